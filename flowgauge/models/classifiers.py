@@ -1,0 +1,223 @@
+"""Models that learn from the site's own labels: incident tickets, the inventory and port numbers."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flowgauge.functions import clock
+from flowgauge.functions.addresses import is_monitored, port_number
+from flowgauge.functions.numbers import any_of
+from flowgauge.functions.rows import each_of, record
+from flowgauge.models.vectors import log_features
+from flowgauge.operators.connections import number_runs
+from flowgauge.operators.features import merged_host_minute_features
+from flowgauge.operators.services import LAST_WELL_KNOWN_PORT
+from flowgauge.operators.skew import salted_join
+from flowgauge.settings import DEFAULT_SITE, Site
+from flowgauge.storage import checkpoint, checkpoint_with
+
+# Services and the destination ports on which they are normally offered.
+SERVICE_PORTS = {
+    "web": ("80", "443"),
+    "dns": ("53",),
+    "mail": ("25", "993"),
+    "remote": ("22", "3389"),
+    "files": ("445",),
+    "time": ("123",),
+}
+
+# Hosts whose address ends in one of these are kept out of training, to measure accuracy on.
+HELD_OUT_ENDINGS = ("0", "3", "7")
+
+# The finest grid has this many cells for each doubling of a measure; each further grid has half
+# as many, down to a single cell.
+_CELLS_PER_DOUBLING = 4
+_GRID_SHIFTS = (0, 1, 2, 3, 4, 16)
+
+
+def attack_minute_scores(
+    records: DataFrame, incidents: DataFrame, train_before: datetime, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """The chance of an attack, from 0 to 1, for each host-minute from ``train_before`` on.
+
+    A logistic regression learns from the 32 features of the earlier minutes, of which those
+    covered by a ticket on the host are attacks. Attacks are rare, so both classes are given the
+    same total weight. ``label`` is the ticket's verdict, for judging the scores.
+    """
+    is_training = F.col("minute") < clock.micros_of(train_before)
+    label = F.col("label")
+    examples, attacks, others = checkpoint_with(
+        _label_minutes(merged_host_minute_features(records, site), incidents),
+        F.count_if(is_training & label),
+        F.count_if(is_training & ~label),
+    )
+    examples = examples.withColumn("features", array_to_vector("features"))
+    later = examples.where(~is_training)
+    if attacks and others:
+        weight = F.when(label, others / attacks).otherwise(1.0)
+        training = examples.where(is_training).select(
+            "features", label.cast("double").alias("label"), weight.alias("weight")
+        )
+        model = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=20).fit(training)
+        scored = model.transform(later).withColumn("score", vector_to_array("probability")[1])
+    else:
+        scored = later.withColumn("score", F.lit(1.0 if attacks else 0.0))
+    return scored.select("keyIp", "tstamp", "label", "score")
+
+
+def _label_minutes(features: DataFrame, incidents: DataFrame) -> DataFrame:
+    """A host's overlapping tickets are merged first, so that a minute matches at most one."""
+    tickets = incidents.groupBy(
+        "host_ip", clock.floor_to(clock.micros("begin_ts"), clock.MINUTE).alias("start")
+    ).agg(F.max(clock.micros(F.coalesce("end_ts", "begin_ts"))).alias("end"))
+    attacks = (
+        number_runs(tickets, ["host_ip"], max_gap=0)
+        .groupBy("host_ip", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+    minutes = features.select(
+        "keyIp",
+        "tstamp",
+        clock.read_minute_label("tstamp").alias("minute"),
+        F.array(*log_features()).alias("features"),
+    )
+    during = F.col("minute").between(F.col("start"), F.col("end"))
+    return minutes.join(attacks, (F.col("keyIp") == F.col("host_ip")) & during, "left").select(
+        *minutes.columns, F.isnotnull("host_ip").alias("label")
+    )
+
+
+def host_roles(
+    records: DataFrame,
+    inventory: DataFrame,
+    site: Site = DEFAULT_SITE,
+    held_out_endings: Sequence[str] = HELD_OUT_ENDINGS,
+) -> DataFrame:
+    """The likely role of each monitored sender that is unlisted or held out of training.
+
+    A multinomial logistic regression learns from what the listed hosts offer and use. It never
+    sees an address. Without any listed host, the prediction is null.
+    """
+    is_held_out = any_of(F.col("host_ip").endswith(ending) for ending in held_out_endings)
+    is_training = F.isnotnull("known_role") & ~is_held_out
+    known = inventory.select("host_ip", F.col("host_role").alias("known_role"))
+    hosts, first_role, last_role = checkpoint_with(
+        _host_habits(records, site).join(known, "host_ip", "left"),
+        F.min(F.when(is_training, F.col("known_role"))),
+        F.max(F.when(is_training, F.col("known_role"))),
+    )
+    hosts = hosts.withColumn("features", array_to_vector("features"))
+    training, others = hosts.where(is_training), hosts.where(~is_training)
+    predicted = F.lit(first_role).cast("string")
+    if first_role != last_role:
+        roles = StringIndexer(inputCol="known_role", outputCol="label").fit(training)
+        model = LogisticRegression(regParam=0.01, maxIter=30).fit(roles.transform(training))
+        others = model.transform(others)
+        predicted = F.get(F.lit(roles.labels), F.col("prediction").cast("int"))
+    return others.select("host_ip", "known_role", predicted.alias("predicted_role"))
+
+
+def _host_habits(records: DataFrame, site: Site) -> DataFrame:
+    """For each monitored sender, the shares of its flows by kind, and their typical size."""
+    own_port, other_port = F.col("own_port"), F.col("other_port")
+    kinds = [
+        F.col("sent"),
+        F.col("protocol") == "TCP",
+        F.col("protocol") == "UDP",
+        F.col("own_number") < F.col("other_number"),
+        F.col("own_number") <= LAST_WELL_KNOWN_PORT,
+        F.least("own_number", "other_number") > LAST_WELL_KNOWN_PORT,
+        *(own_port.isin(*ports) for ports in SERVICE_PORTS.values()),
+        *(other_port.isin(*ports) for ports in SERVICE_PORTS.values()),
+    ]
+    habits = [
+        F.log(F.count("*")),
+        *(F.sqrt(F.count_if(kind) / F.count("*")) for kind in kinds),
+        *(F.avg(F.log1p(F.greatest(size, F.lit(0)))) for size in ("bytes", "packets", "duration_ms")),
+    ]
+    ends = each_of(
+        record(host_ip="src_ip", own_port="src_port", other_port="dst_port", sent=True),
+        record(host_ip="dst_ip", own_port="dst_port", other_port="src_port", sent=False),
+    )
+    return (
+        records.select("*", ends)
+        .where(is_monitored("host_ip", site))
+        .withColumns({"own_number": port_number(own_port), "other_number": port_number(other_port)})
+        .groupBy("host_ip")
+        .agg(F.array(*habits).alias("features"), F.bool_or("sent").alias("sends"))
+        .where("sends")
+        .drop("sends")
+    )
+
+
+def port_blind_services(
+    records: DataFrame,
+    train_before: datetime,
+    service_ports: Mapping[str, Sequence[str]] = SERVICE_PORTS,
+    min_examples: int = 20,
+) -> DataFrame:
+    """The service of each flow from ``train_before`` on, by its port and as guessed without it.
+
+    Flows are placed on nested grids by protocol, duration, packets and packet length. A flow gets
+    the commonest service of the finest cell around it that holds ``min_examples`` earlier flows.
+    Training is counting, so it takes one pass and does not depend on the order of the rows.
+    """
+    service = F.coalesce(
+        *(F.when(F.col("dst_port").isin(*ports), name) for name, ports in service_ports.items())
+    )
+    measures = (F.col("duration_ms"), F.col("packets"), F.col("bytes") / F.col("packets"))
+    position = (F.floor(F.log2(1.0 + measure) * _CELLS_PER_DOUBLING) for measure in measures)
+    examples = checkpoint(
+        records.where((F.col("packets") > 0) & (F.col("bytes") >= 0) & (F.col("duration_ms") >= 0))
+        .select(
+            "record_id",
+            service.alias("service"),
+            (clock.micros("start_ts") < clock.micros_of(train_before)).alias("is_training"),
+            record(protocol="protocol", position=F.array(*position)).alias("cell"),
+        )
+        .where(F.isnotnull("service"))
+        .distinct()
+    )
+    later = examples.where(~F.col("is_training"))
+    guesses = checkpoint(_guess_by_cell(examples, min_examples))
+    return salted_join(later, guesses, ["cell"], ["record_id"], "flows", how="left").select(
+        "record_id", "service", "predicted_service"
+    )
+
+
+def _guess_by_cell(examples: DataFrame, min_examples: int) -> DataFrame:
+    """For each finest cell that holds later flows, their number and the service to guess."""
+
+    def enclosing(shift: int) -> Column:
+        position = F.transform("cell.position", lambda place: F.shiftright(place, shift))
+        protocol = F.when(F.lit(shift != _GRID_SHIFTS[-1]), F.col("cell.protocol"))
+        return record(shift=shift, protocol=protocol, position=position)
+
+    areas = F.explode(F.array(*map(enclosing, _GRID_SHIFTS))).alias("area")
+    votes = (
+        examples.where("is_training")
+        .groupBy("cell", "service")
+        .count()
+        .select(areas, "service", "count")
+        .groupBy("area", "service")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("area")
+        .agg(F.max(F.struct("count", "service"))["service"].alias("guess"), F.sum("count").alias("n"))
+        .where((F.col("n") >= min_examples) | (F.col("area.shift") == _GRID_SHIFTS[-1]))
+    )
+    return (
+        examples.where(~F.col("is_training"))
+        .groupBy("cell")
+        .agg(F.count("*").alias("flows"))
+        .select("cell", "flows", areas)
+        .join(votes, "area")
+        .groupBy("cell", "flows")
+        .agg(F.min_by("guess", "area.shift").alias("predicted_service"))
+    )

@@ -1,0 +1,158 @@
+"""Live findings: sources that fan out, and TCP flows that nobody answered."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flowgauge.functions import clock
+from flowgauge.operators.skew import first_per_group, salted_join
+from flowgauge.sinks.upsert_table import UpsertTable, days_of
+from flowgauge.streaming.runner import LiveAggregation, LiveJob, wall_clock
+
+_SOURCE_HOUR = {"src_ip": "string", "hour_start": "timestamp_ntz"}
+_ENDPOINTS = dict.fromkeys(("src_ip", "src_port", "dst_ip", "dst_port"), "string")
+_TCP_FLOW = {"record_id": "bigint", "start_ts": "timestamp_ntz", **_ENDPOINTS}
+
+
+@dataclass(frozen=True)
+class LiveFanoutAlerts(LiveAggregation):
+    """One alert for each source and hour in which it contacts ``min_peers`` different hosts.
+
+    ``alert_ts`` is when the count was reached; a late flow can move it earlier. The state store
+    is keyed by contact, so a scanner's peers are spread over all tasks. For each source and hour
+    the table keeps only their number and the ``min_peers`` earliest of them.
+    """
+
+    min_peers: int = 30
+
+    @property
+    def table(self) -> UpsertTable:
+        earliest = "array<struct<first_ts: timestamp_ntz, dst_ip: string>>"
+        schema = {**_SOURCE_HOUR, "peers": "bigint", "earliest": earliest}
+        return self._table("fanout", schema, list(_SOURCE_HOUR), "hour_start")
+
+    def updates(self, records: DataFrame) -> DataFrame:
+        """Each contact's first time so far; ``peers`` is 1 in the batch that first sees it."""
+        is_new = F.min("batch_time") == F.max("batch_time")
+        return (
+            self._with_event_time(records, clock.floor_to(clock.micros("start_ts"), clock.HOUR))
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("src_ip", "event_time", "dst_ip")
+            .agg(F.min("start_ts").alias("first_ts"), is_new.cast("bigint").alias("peers"))
+            .withColumn("hour_start", wall_clock("event_time"))
+        )
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        key = list(_SOURCE_HOUR)
+        days = days_of(batch, F.col("hour_start"))
+        gained = batch.groupBy(*key).agg(F.sum("peers").alias("gained"))
+        touched = gained.join(self.table.read_before(batch_id, days), key, "left")
+        contacts = (
+            touched.select(*key, F.inline("earliest"))
+            .unionByName(batch.select(*key, "first_ts", "dst_ip"))
+            .groupBy(*key, "dst_ip")
+            .agg(F.min("first_ts").alias("first_ts"))
+        )
+        earliest = (
+            first_per_group(contacts, key, ["first_ts", "dst_ip"], self.min_peers)
+            .groupBy(*key)
+            .agg(F.sort_array(F.collect_list(F.struct("first_ts", "dst_ip"))).alias("earliest"))
+        )
+        peers = touched.select(*key, (F.col("gained") + F.zeroifnull("peers")).alias("peers"))
+        self.table.upsert(peers.join(earliest, key), batch_id)
+
+    def read(self) -> DataFrame:
+        alert_ts = F.get("earliest", self.min_peers - 1)["first_ts"]
+        return (
+            self.table.read(F.col("peers") >= self.min_peers)
+            .select(*_SOURCE_HOUR, alert_ts.alias("alert_ts"), "peers")
+        )
+
+
+@dataclass(frozen=True)
+class LiveUnansweredFlows(LiveJob):
+    """TCP flows for which no other record runs the opposite way within ``max_delay_seconds``.
+
+    A stream-to-stream join would pair every flow of a busy connection with every reply. Instead
+    time is cut into slots as long as the delay, and each connection's slot is kept as its first
+    and last start. Any reply in a flow's own slot is near enough; of the slots next to it only
+    the nearest start can be. So one lookup per flow decides it.
+    """
+
+    max_delay_seconds: int = 5
+
+    @property
+    def slots(self) -> UpsertTable:
+        key = {**_ENDPOINTS, "slot_start": "timestamp_ntz"}
+        span = {"first_ts": "timestamp_ntz", "last_ts": "timestamp_ntz"}
+        records = {"lowest_id": "bigint", "highest_id": "bigint"}
+        return self._table("slots", key | span | records, list(key), "slot_start")
+
+    @property
+    def table(self) -> UpsertTable:
+        return self._table("flows", {**_TCP_FLOW, "answered": "boolean"}, ["record_id"], "start_ts")
+
+    def updates(self, records: DataFrame) -> DataFrame:
+        has_ports = F.isnotnull("src_port") & F.isnotnull("dst_port")
+        return records.where((F.col("protocol") == "TCP") & has_ports).select(*_TCP_FLOW)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store new flows that have no answer yet, and mark the waiting ones that got theirs."""
+        start, delay = F.col("start_ts"), F.lit(timedelta(seconds=self.max_delay_seconds))
+        days = days_of(batch, start - delay, start + delay)
+        self.slots.upsert(
+            self._in_slots(batch)
+            .groupBy(*self.slots.key)
+            .agg(
+                F.min(start).alias("first_ts"),
+                F.max(start).alias("last_ts"),
+                F.min("record_id").alias("lowest_id"),
+                F.max("record_id").alias("highest_id"),
+            ),
+            batch_id,
+        )
+        waiting = self.table.read_before(batch_id, days).where(~F.col("answered"))
+        flows = self._in_slots(batch.distinct().unionByName(waiting, allowMissingColumns=True))
+        is_stored = F.isnotnull("answered")
+        has_answer = F.coalesce(
+            (F.col("lowest_id") != F.col("record_id"))
+            | (F.col("highest_id") != F.col("record_id"))
+            | (F.col("last_before") >= start - delay)
+            | (F.col("first_after") <= start + delay),
+            F.lit(False),
+        )
+        checked = salted_join(flows, self._replies(days), self.slots.key, ["record_id"], how="left")
+        changed = checked.where(has_answer == is_stored).withColumn("answered", is_stored)
+        self.table.upsert(changed, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read().where(~F.col("answered")).drop("answered")
+
+    def _in_slots(self, flows: DataFrame) -> DataFrame:
+        slot = clock.floor_to(clock.micros("start_ts"), self.max_delay_seconds * clock.SECOND)
+        return flows.withColumn("slot_start", clock.as_timestamp(slot))
+
+    def _replies(self, days: Column) -> DataFrame:
+        """For each connection and slot, what all batches saw of the opposite way in and around it."""
+        step, delay = F.col("step"), F.lit(timedelta(seconds=self.max_delay_seconds))
+        return (
+            self.slots.versions(days)
+            .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+            .groupBy(
+                F.col("dst_ip").alias("src_ip"),
+                F.col("dst_port").alias("src_port"),
+                F.col("src_ip").alias("dst_ip"),
+                F.col("src_port").alias("dst_port"),
+                (F.col("slot_start") + delay * step).alias("slot_start"),
+            )
+            .agg(
+                F.min(F.when(step == 0, F.col("lowest_id"))).alias("lowest_id"),
+                F.max(F.when(step == 0, F.col("highest_id"))).alias("highest_id"),
+                F.max(F.when(step == 1, F.col("last_ts"))).alias("last_before"),
+                F.min(F.when(step == -1, F.col("first_ts"))).alias("first_after"),
+            )
+        )
