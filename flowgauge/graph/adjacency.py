@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions.rows import each_of, record
 from flowgauge.operators import skew
-from flowgauge.storage import checkpoint, checkpoint_with
+from flowgauge.storage import checkpoint
 
 
 def undirected_links(records: DataFrame) -> DataFrame:
@@ -48,18 +48,18 @@ class Adjacency:
 
 
 @contextmanager
-def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
-    """Keep saved ``edges``, which have ``src``, ``dst`` and any other columns, ready for joins.
+def adjacency(edges: DataFrame, heaviest: int) -> Iterator[Adjacency]:
+    """Keep ``edges``, which have ``src``, ``dst`` and any other columns, ready for joins.
 
     The lists are cached partitioned and sorted by their join key, so they are never shuffled
-    again. The list of hubs is broadcast and has at most ``HOT_KEYS`` rows.
+    again. ``heaviest`` bounds the edges of any one node; if it allows for hubs, a list of at most
+    ``HOT_KEYS`` of them is broadcast.
     """
     payload = edges.drop("src").columns
     edges = edges.withColumnRenamed("src", "node")
-    heaviest, hub_count = checkpoint_with(skew.hot_keys(edges, ["node"]), F.count("*"))
     hubs, key = None, ["node"]
-    if hub_count:
-        hubs, key = F.broadcast(heaviest), ["node", "shard"]
+    if heaviest > skew.ROWS_PER_SHARD:
+        hubs, key = F.broadcast(checkpoint(skew.hot_keys(edges, ["node"]))), ["node", "shard"]
         shard = F.pmod(F.xxhash64(*payload), F.coalesce("last_shard", F.lit(0)) + 1)
         edges = edges.join(hubs, "node", "left").withColumn("shard", shard)
     saved = checkpoint(edges.groupBy(*key).agg(F.collect_list(F.struct(*payload)).alias("edges")))

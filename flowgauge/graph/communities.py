@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions.rows import record
+from flowgauge.functions.numbers import total
 from flowgauge.graph.adjacency import Adjacency, adjacency, both_ways, undirected_links
-from flowgauge.graph.contraction import contract, describe_groups, final_leaders, save_links
+from flowgauge.graph.contraction import Merge, contract, describe_groups, final_leaders, save_links
 from flowgauge.operators.skew import salted_join
-from flowgauge.storage import checkpoint, write_table, write_table_with
+from flowgauge.storage import checkpoint, write_table_with
 
 # Were all nodes to move at once, neighbours would swap communities for ever.
 _MOVING_PERCENT = 60
 
 
-def host_communities(records: DataFrame, sweeps: int = 4, min_gain: float = 0.02) -> DataFrame:
+def host_communities(records: DataFrame, sweeps: int = 4, min_gain: float = 0.03) -> DataFrame:
     """Each linked host's ``community``, named by its lowest address, as a basis for segments.
 
     This is the Louvain method (Blondel and others, 2008) with parallel moves. For ``sweeps``
@@ -23,63 +23,63 @@ def host_communities(records: DataFrame, sweeps: int = 4, min_gain: float = 0.02
     community becomes one node, and the same is done again until modularity has gained less than
     ``min_gain``. Modularity charges a community for its size, so a gateway that talks to everyone
     does not swallow the graph as it would under label propagation.
+
+    A node's ``volume`` is the summed degree of the hosts inside it.
     """
     links, all_links = save_links(undirected_links(records).withColumn("weight", F.lit(1)))
-    nodes = both_ways(links).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("volume"))
     all_volume = 2 * max(all_links, 1)
-    crowding = F.coalesce(F.sum(F.pow(F.col("volume") / all_volume, 2)), F.lit(0.0))
-    nodes, expected_inside = write_table_with(nodes, crowding)
-    modularity, gain = -expected_inside, 1.0
-    merges: list[DataFrame] = []
-    while gain >= min_gain:
-        merge = _move_nodes(links, nodes, all_volume, sweeps, seed=len(merges))
-        merges.append(merge)
-        links, crossing = contract(links, merge)
-        merged = merge.groupBy(F.col("leader").alias("node")).agg(F.sum("volume").alias("volume"))
-        nodes, expected_inside = write_table_with(merged, crowding)
-        reached = 2 * (all_links - crossing) / all_volume - expected_inside
-        modularity, gain = reached, reached - modularity
-    return describe_groups(final_leaders(merges), "community")
+    measures = total(F.pow(F.col("volume") / all_volume, 2)), F.count("*")
+    nodes, expected_inside, node_count = write_table_with(
+        both_ways(links).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("volume")),
+        *measures,
+    )
+    modularity = -expected_inside
+    merges: list[Merge] = []
+    while True:
+        seeds = range(len(merges) * sweeps, (len(merges) + 1) * sweeps)
+        members = _move_nodes(links, nodes, node_count, all_volume, seeds)
+        merges.append(Merge(members, node_count))
+        links, crossing = contract(links, merges[-1])
+        nodes, expected_inside, node_count = write_table_with(
+            members.groupBy(F.col("leader").alias("node")).agg(F.sum("volume").alias("volume")),
+            *measures,
+        )
+        before, modularity = modularity, 2 * (all_links - crossing) / all_volume - expected_inside
+        if modularity - before < min_gain or not crossing:
+            return describe_groups(final_leaders(merges), "community")
 
 
 def _move_nodes(
-    links: DataFrame, nodes: DataFrame, all_volume: int, sweeps: int, seed: int
+    links: DataFrame, nodes: DataFrame, node_count: int, all_volume: int, seeds: range
 ) -> DataFrame:
-    """One level's merge. A node's ``volume`` is the summed degree of the hosts inside it."""
+    """Each node with the ``leader`` of its community after one sweep for each seed."""
+    targets = nodes.toDF("dst", "volume")
+    edges = salted_join(both_ways(links), targets, ["dst"], ["src"], heaviest=node_count)
     members = nodes.withColumn("leader", F.col("node"))
-    offers = members.withColumn("community_volume", F.col("volume"))
-    with adjacency(both_ways(links)) as graph:
-        for sweep in range(sweeps - 1):
-            members = checkpoint(_sweep(graph, offers, all_volume, seed * sweeps + sweep))
-            communities = members.groupBy("leader").agg(F.sum("volume").alias("community_volume"))
-            offers = salted_join(members, communities, ["leader"], ["node"], "community_volume")
-        return write_table(_sweep(graph, offers, all_volume, -1 - seed))
+    offers = members.withColumn("leader_volume", F.col("volume"))
+    with adjacency(edges, heaviest=node_count) as graph:
+        for seed in seeds:
+            members = checkpoint(_sweep(graph, offers, all_volume, seed))
+            communities = members.groupBy("leader").agg(F.sum("volume").alias("leader_volume"))
+            offers = salted_join(members, communities, ["leader"], ["node"], heaviest=node_count)
+    return members
 
 
 def _sweep(graph: Adjacency, offers: DataFrame, all_volume: int, seed: int) -> DataFrame:
-    """Let some nodes join the community with the best gain, which may be their own."""
+    """Let the nodes whose turn it is join the community that gains most, or stay in their own."""
+    has_turn = F.pmod(F.xxhash64(F.lit(seed), "dst"), F.lit(100)) < _MOVING_PERCENT
     heard = (
-        graph.send(offers.drop("volume", "degree"))
-        .groupBy(F.col("dst").alias("node"), F.col("leader").alias("option"))
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.count("*").alias("links"),
-            F.max("community_volume").alias("option_volume"),
-        )
-    )
-    is_own = F.col("option") == F.col("leader")
-    share = F.col("volume") / all_volume
-    staying = F.sum(F.when(is_own, F.col("weight")).otherwise(0)) - share * (
-        F.col("community_volume") - F.col("volume")
-    )
-    best = F.max(
-        F.when(~is_own, record(gain=F.col("weight") - share * F.col("option_volume"), to="option"))
+        graph.send(offers.drop("volume"))
+        .where(has_turn)
+        .select(F.col("dst").alias("node"), "volume", "leader", "leader_volume", "weight")
     )
-    has_turn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < _MOVING_PERCENT
-    leader = F.when(has_turn & (best["gain"] > staying), best["to"]).otherwise(F.col("leader"))
+    is_own = F.bool_or(F.isnull("weight"))
+    others_volume = F.col("leader_volume") - F.when(is_own, F.col("volume")).otherwise(0)
+    gain = total("weight") - F.col("volume") / all_volume * others_volume
     return (
-        salted_join(heard, offers.drop("degree"), ["node"], ["option"], "volume")
-        .groupBy("node", "volume", "leader", "community_volume")
-        .agg(leader.alias("next_leader"), F.sum("links").alias("degree"))
-        .select("node", "volume", F.col("next_leader").alias("leader"), "degree")
+        heard.unionByName(offers, allowMissingColumns=True)
+        .groupBy("node", "volume", "leader", "leader_volume")
+        .agg(gain.alias("gain"), is_own.alias("is_own"))
+        .groupBy("node", "volume")
+        .agg(F.max(F.struct("gain", "is_own", "leader"))["leader"].alias("leader"))
     )

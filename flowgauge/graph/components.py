@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions.addresses import is_monitored, port_number
 from flowgauge.graph.adjacency import both_ways, undirected_links
-from flowgauge.graph.contraction import contract, describe_groups, final_leaders, save_links
+from flowgauge.graph.contraction import Merge, contract, describe_groups, final_leaders, save_links
 from flowgauge.settings import DEFAULT_SITE, Site
-from flowgauge.storage import write_table
+from flowgauge.storage import write_table_with
 
 FIRST_HIGH_PORT = 1024
 
@@ -23,9 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     step works on a smaller graph.
     """
     links, remaining = save_links(links.withColumn("weight", F.lit(1)))
-    merges: list[DataFrame] = []
+    merges: list[Merge] = []
     while remaining or not merges:
-        merges.append(write_table(_follow_lowest_hash(links, seed=len(merges))))
+        leaders = _follow_lowest_hash(links, seed=len(merges))
+        merges.append(Merge(*write_table_with(leaders, F.zeroifnull(F.max("degree")))))
         links, remaining = contract(links, merges[-1])
     return final_leaders(merges)
 

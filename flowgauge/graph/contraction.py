@@ -1,7 +1,6 @@
 """Shrinking a graph by merging nodes, and tracing the merges back to the hosts.
 
-``links`` has ``src``, ``dst`` and ``weight``. A merge is a table that gives each linked ``node``
-its ``leader`` and its ``degree``, the number of its links.
+``links`` is a table of ``src``, ``dst`` and ``weight`` that lists each pair of nodes once.
 
 Every step is written as a table instead of being checkpointed. A checkpoint inherits its plan's
 size estimate, and joins multiply estimates, which after some dozen steps stalls the optimizer.
@@ -10,21 +9,33 @@ size estimate, and joins multiply estimates, which after some dozen steps stalls
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowgauge.functions.numbers import total
 from flowgauge.operators.skew import salted_join
 from flowgauge.storage import checkpoint, write_table_with
 
 
-def contract(links: DataFrame, merge: DataFrame) -> tuple[DataFrame, int]:
+class Merge(NamedTuple):
+    """Each ``node`` with its ``leader``, and a bound on the links and followers of any node."""
+
+    leaders: DataFrame
+    heaviest: int
+
+
+def save_links(links: DataFrame) -> tuple[DataFrame, int]:
+    """The links as a written table, and their total weight."""
+    return write_table_with(links, total("weight"))
+
+
+def contract(links: DataFrame, merge: Merge) -> tuple[DataFrame, int]:
     """The links between different leaders, and their total weight."""
     for end, other_end in (("src", "dst"), ("dst", "src")):
-        leaders = merge.select(
-            F.col("node").alias(end), F.col("leader").alias(f"{end}_leader"), "degree"
-        )
-        links = salted_join(links, leaders, [end], [other_end], "degree").drop("degree")
+        leaders = merge.leaders.select("node", "leader").toDF(end, f"{end}_leader")
+        links = salted_join(links, leaders, [end], [other_end], heaviest=merge.heaviest)
     ends = ("src_leader", "dst_leader")
     return save_links(
         links.where(F.col("src_leader") != F.col("dst_leader"))
@@ -33,25 +44,16 @@ def contract(links: DataFrame, merge: DataFrame) -> tuple[DataFrame, int]:
     )
 
 
-def save_links(links: DataFrame) -> tuple[DataFrame, int]:
-    """The links as a written table, and their total weight."""
-    saved, weight = write_table_with(links, F.sum("weight"))
-    return saved, weight or 0
-
-
-def final_leaders(merges: Sequence[DataFrame]) -> DataFrame:
-    """The first merge, with each ``leader`` followed through all later ones.
+def final_leaders(merges: Sequence[Merge]) -> DataFrame:
+    """The nodes of the first merge, with each ``leader`` followed through all later ones.
 
     Working from the last merge backwards joins the small tables first.
     """
-    resolved = merges[-1]
-    for merge in reversed(merges[:-1]):
-        later = resolved.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        resolved = (
-            salted_join(merge, later, ["leader"], ["node"], how="left")
-            .withColumn("leader", F.coalesce("final", "leader"))
-            .drop("final")
-        )
+    resolved = merges[-1].leaders.select("node", "leader")
+    for leaders, heaviest in reversed(merges[:-1]):
+        later = resolved.toDF("leader", "final")
+        followed = salted_join(leaders, later, ["leader"], ["node"], how="left", heaviest=heaviest)
+        resolved = followed.select("node", F.coalesce("final", "leader").alias("leader"))
     return checkpoint(resolved)
 
 
@@ -61,5 +63,5 @@ def describe_groups(members: DataFrame, name: str, *aggregates: Column) -> DataF
     groups = members.groupBy("leader").agg(
         F.min("node").alias(name), F.count("*").alias(size), *aggregates
     )
-    hosts = members.select(F.col("node").alias("host_ip"), "leader")
+    hosts = members.withColumnRenamed("node", "host_ip")
     return salted_join(hosts, groups, ["leader"], ["host_ip"], size).drop("leader")

@@ -24,10 +24,12 @@ def host_core_numbers(records: DataFrame) -> DataFrame:
     edges = both_ways(checkpoint(undirected_links(records)))
     core = F.col("core_number")
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    active, lowest = checkpoint_with(degrees.withColumn("core_number", F.col("degree")), F.min(core))
+    active, lowest, heaviest = checkpoint_with(
+        degrees.withColumn("core_number", F.col("degree")), F.min(core), F.zeroifnull(F.max(core))
+    )
     settled: list[DataFrame] = []
     floor = 0
-    with adjacency(edges) as graph:
+    with adjacency(edges, heaviest) as graph:
         while lowest is not None:
             if lowest > floor:
                 floor = lowest

@@ -27,13 +27,16 @@ def host_pagerank(records: DataFrame, iterations: int = 20, damping: float = 0.8
     )
     degrees = [F.sum(name).alias(name) for name in ("in_degree", "out_degree")]
     is_sink = F.col("out_degree") == 0
-    nodes, hosts, sinks = checkpoint_with(
-        edges.select(ends).groupBy("node").agg(*degrees), F.count("*"), F.count_if(is_sink)
+    nodes, hosts, sinks, heaviest = checkpoint_with(
+        edges.select(ends).groupBy("node").agg(*degrees),
+        F.count("*"),
+        F.count_if(is_sink),
+        F.zeroifnull(F.max("out_degree")),
     )
     hosts = max(hosts, 1)
     nodes, stranded = nodes.withColumn("score", F.lit(1 / hosts)), sinks / hosts
     share = (F.col("score") / F.col("out_degree")).alias("share")
-    with adjacency(edges) as graph:
+    with adjacency(edges, heaviest) as graph:
         for _ in range(iterations):
             base = (1 - damping + damping * stranded) / hosts
             updated = (

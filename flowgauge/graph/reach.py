@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.graph.adjacency import adjacency
 from flowgauge.operators.detection import MAX_PROBE_PACKETS
-from flowgauge.storage import checkpoint, checkpoint_with
+from flowgauge.storage import checkpoint_with
 
 # SSH, SMB and remote desktop.
 REMOTE_ACCESS_PORTS = ("22", "445", "3389")
@@ -24,14 +24,15 @@ def lateral_movement_reach(
     opens from then on reaches the other end at the session's start. Each iteration follows the
     sessions of only those hosts whose time has just improved.
     """
-    hops = checkpoint(
+    hops, hop_count = checkpoint_with(
         records.where(
             (F.col("protocol") == "TCP")
             & F.col("dst_port").isin(list(ports))
             & (F.col("packets") > MAX_PROBE_PACKETS)
         )
         .select(F.col("src_ip").alias("src"), F.col("dst_ip").alias("dst"), "start_ts")
-        .distinct()
+        .distinct(),
+        F.count("*"),
     )
     reached = (
         incidents.where(F.isnotnull("host_ip"))
@@ -41,7 +42,7 @@ def lateral_movement_reach(
     )
     known, offered = F.min("reached_at"), F.min("start_ts")
     improvements = 1
-    with adjacency(hops) as graph:
+    with adjacency(hops, heaviest=hop_count) as graph:
         while improvements:
             updated = (
                 graph.send(reached.where("improved").select("node", "reached_at"))

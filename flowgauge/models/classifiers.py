@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,18 +58,27 @@ def attack_minute_scores(
         F.count_if(is_training & label),
         F.count_if(is_training & ~label),
     )
-    examples = examples.withColumn("features", array_to_vector("features"))
-    later = examples.where(~is_training)
+    score = F.lit(1.0 if attacks else 0.0)
     if attacks and others:
         weight = F.when(label, others / attacks).otherwise(1.0)
         training = examples.where(is_training).select(
-            "features", label.cast("double").alias("label"), weight.alias("weight")
+            array_to_vector("features").alias("features"),
+            label.cast("double").alias("label"),
+            weight.alias("weight"),
         )
         model = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=20).fit(training)
-        scored = model.transform(later).withColumn("score", vector_to_array("probability")[1])
-    else:
-        scored = later.withColumn("score", F.lit(1.0 if attacks else 0.0))
-    return scored.select("keyIp", "tstamp", "label", "score")
+        (log_odds,) = _margins(model)
+        score = 1 / (1 + F.exp(-log_odds))
+    return examples.where(~is_training).select("keyIp", "tstamp", "label", score.alias("score"))
+
+
+def _margins(model: LogisticRegressionModel) -> list[Column]:
+    """Each class's linear score of the array ``features``, as expressions that need no model."""
+    weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+    return [
+        F.expr(" + ".join(f"features[{at}] * {weight!r}D" for at, weight in enumerate(row))) + bias
+        for row, bias in zip(weights.tolist(), intercepts.tolist(), strict=True)
+    ]
 
 
 def _label_minutes(features: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -113,14 +122,14 @@ def host_roles(
         F.min(F.when(is_training, F.col("known_role"))),
         F.max(F.when(is_training, F.col("known_role"))),
     )
-    hosts = hosts.withColumn("features", array_to_vector("features"))
-    training, others = hosts.where(is_training), hosts.where(~is_training)
     predicted = F.lit(first_role).cast("string")
     if first_role != last_role:
+        training = hosts.where(is_training).withColumn("features", array_to_vector("features"))
         roles = StringIndexer(inputCol="known_role", outputCol="label").fit(training)
-        model = LogisticRegression(regParam=0.01, maxIter=30).fit(roles.transform(training))
-        others = model.transform(others)
-        predicted = F.get(F.lit(roles.labels), F.col("prediction").cast("int"))
+        learner = LogisticRegression(family="multinomial", regParam=0.01, maxIter=30)
+        margins = zip(_margins(learner.fit(roles.transform(training))), roles.labels, strict=True)
+        predicted = F.greatest(*(record(margin=m, role=F.lit(role)) for m, role in margins))["role"]
+    others = hosts.where(~is_training)
     return others.select("host_ip", "known_role", predicted.alias("predicted_role"))
 
 
