@@ -1 +1,30 @@
 """Traffic features, reports and models for router flow logs, as Spark jobs."""
+
+from flowgauge.ingest import IngestJob, RunMode, logs_to_database, logs_to_split_files
+from flowgauge.operators.features import host_minute_features
+from flowgauge.operators.parsing import parse_flows, rejected_lines
+from flowgauge.settings import Site
+from flowgauge.sinks.database import Connection, DatabaseTable
+from flowgauge.sinks.parquet_table import ParquetTable
+from flowgauge.sinks.split_text import SplitTextFolder
+from flowgauge.sources.ledger import Ledger, read_text_ledger
+from flowgauge.sources.logs import LogFolder, LogTable
+
+__all__ = [
+    "Connection",
+    "DatabaseTable",
+    "IngestJob",
+    "Ledger",
+    "LogFolder",
+    "LogTable",
+    "ParquetTable",
+    "RunMode",
+    "Site",
+    "SplitTextFolder",
+    "host_minute_features",
+    "logs_to_database",
+    "logs_to_split_files",
+    "parse_flows",
+    "read_text_ledger",
+    "rejected_lines",
+]
