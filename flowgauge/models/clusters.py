@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from flowgauge import schemas
 from flowgauge.functions.numbers import sum_of
 from flowgauge.models.vectors import DIMENSIONS, fit_scaling, standardised, training_rows
-from flowgauge.storage import checkpoint, empty_frame
+from flowgauge.storage import checkpoint
 
 
 def behaviour_clusters(features: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
     """Each host-minute's k-means ``cluster``, and its ``distance`` from that cluster's mean."""
     rows = checkpoint(training_rows(features))
     scaling = fit_scaling(rows)
-    if not scaling.count:
-        result = {**schemas.FEATURE_KEY, "cluster": "int", "distance": "double"}
-        return empty_frame(features.sparkSession, result)
+    if not scaling.inverse_deviation.any():
+        all_alike = {"cluster": F.lit(0), "distance": F.lit(0.0)}
+        return rows.select(*schemas.FEATURE_KEY).withColumns(all_alike)
     vectors = rows.select(*schemas.FEATURE_KEY, F.array(*standardised(scaling)).alias("vector"))
     examples = vectors.withColumn("features", array_to_vector("vector"))
     model = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster").fit(examples)

@@ -94,19 +94,23 @@ def heavy_conversations(records: DataFrame, one_in: int = 2000) -> DataFrame:
     addresses = F.substr("item", F.length(length_text) + 2)
     source_length = length_text.cast("int")
     heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
+    # Spark cannot combine zero sketches, so a row without a pair makes sure that there is one.
+    no_pair = records.sparkSession.range(1, numPartitions=1).select(F.lit(None))
     return (
-        records.select(pair.alias("pair"), _merge_group().alias("merge_group"))
+        records.select(pair.alias("pair"))
+        .union(no_pair)
+        .withColumn("merge_group", _merge_group())
         .groupBy("merge_group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("pair"), counters).alias("sketch"),
-            F.count("*").alias("all_flows"),
+            F.count("pair").alias("all_flows"),
         )
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
             F.sum("all_flows").alias("all_flows"),
         )
         .select("all_flows", F.inline(heaviest))
-        .where(F.col("count") * one_in > F.col("all_flows"))
+        .where(F.isnotnull("item") & (F.col("count") * one_in > F.col("all_flows")))
         .select(
             F.left(addresses, source_length).alias("src_ip"),
             F.substr(addresses, source_length + 1).alias("dst_ip"),

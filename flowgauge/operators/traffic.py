@@ -20,6 +20,14 @@ from flowgauge.settings import DEFAULT_SITE, Site
 
 UNKNOWN_PROTOCOL = "UNKNOWN"
 
+# The levels of the service rollup, and the columns that each keeps apart.
+GRAINS = {
+    "port": ("flow_date", "protocol", "service_port"),
+    "protocol": ("flow_date", "protocol"),
+    "day": ("flow_date",),
+    "all": (),
+}
+
 WINDOW_SECONDS = clock.FIVE_MINUTES // clock.SECOND
 WINDOWS_PER_DAY = clock.DAY // clock.FIVE_MINUTES
 
@@ -133,21 +141,25 @@ def service_traffic_rollup(records: DataFrame) -> DataFrame:
         "protocol": F.coalesce(F.upper("protocol"), F.lit(UNKNOWN_PROTOCOL)),
         "service_port": service_port.otherwise(-1),
     }
-    grain = F.get(F.lit(["port", "protocol", "day", "all"]), F.bit_count(F.grouping_id()))
-    measures = ("flow_count", "packets", "bytes")
+    subtotals = (
+        record(grain=F.lit(grain), **{c: F.when(F.lit(c in kept), F.col(c)) for c in levels})
+        for grain, kept in GRAINS.items()
+    )
+    # Adds nothing to any sum, but gives a table without flows its grand total of zeros.
+    seed = records.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
     return (
         records.withColumn("src_number", port_number("src_port"))
         .withColumn("dst_number", port_number("dst_port"))
         .withColumns(levels)
-        .rollup(*levels)
+        .select(each_of(*subtotals), "src_ip", "packets", "bytes")
+        .unionByName(seed, allowMissingColumns=True)
+        .groupBy("grain", *levels)
         .agg(
-            grain.alias("grain"),
-            F.count("*").alias("flow_count"),
+            F.count("src_ip").alias("flow_count"),
             total("packets").alias("packets"),
             total("bytes").alias("bytes"),
             F.count_distinct("src_ip").alias("sources"),
         )
-        .select("grain", *levels, *measures, "sources")
     )
 
 

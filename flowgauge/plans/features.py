@@ -11,17 +11,16 @@ from pyspark.sql import functions as F
 from flowgauge import schemas
 from flowgauge.functions.addresses import scope
 from flowgauge.operators import features
-from flowgauge.plans.flows import logged_flows
 from flowgauge.schemas import RECEIVED, SENT
 from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.sinks.split_text import export_lines
-from flowgauge.sources.tables import read_features
+from flowgauge.sources.tables import read_features, read_flows
 from flowgauge.storage import work_folder
 
 
 def host_minute_features(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The main job: from raw logs to 32 traffic features per file, host and minute."""
-    return features.host_minute_features(logged_flows(spark, data_dir, site))
+    return features.host_minute_features(read_flows(spark, data_dir, site))
 
 
 def host_minute_groups(spark: SparkSession, data_dir: str) -> DataFrame:

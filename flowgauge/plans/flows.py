@@ -6,23 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.functions import clock
 from flowgauge.operators import features, parsing
-from flowgauge.settings import DEFAULT_SITE, Site
-from flowgauge.sources.tables import read_lines
+from flowgauge.sources.tables import read_flows, read_lines
 from flowgauge.storage import write_table
 
 
-def logged_flows(
-    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE, strict: bool = False
-) -> DataFrame:
-    """The valid monitored lines of all logs, as typed flows."""
-    return parsing.parse_flows(read_lines(spark, data_dir), site, strict)
-
-
 def parsed_flows(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the typed flows. With ``strict``, a malformed line fails the job and is named."""
-    return write_table(logged_flows(spark, data_dir, strict=strict), output)
+    return write_table(read_flows(spark, data_dir, strict=strict), output)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -32,23 +24,23 @@ def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None
 
 def flow_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address and port at either end of each flow."""
-    return logged_flows(spark, data_dir).select("filename", "src_ip", "src_port", "dst_ip", "dst_port")
+    return read_flows(spark, data_dir).select("filename", "src_ip", "src_port", "dst_ip", "dst_port")
 
 
 def oriented_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flow as inner host, outer host and direction."""
-    return parsing.orient(logged_flows(spark, data_dir))
+    return parsing.orient(read_flows(spark, data_dir))
 
 
 def flow_end_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute to which each flow is booked: the one in which it ends."""
     label = clock.minute_label(clock.flow_end()).alias("tstamp")
-    return logged_flows(spark, data_dir).select("filename", "start_ts", "duration_ms", label)
+    return read_flows(spark, data_dir).select("filename", "start_ts", "duration_ms", label)
 
 
 def host_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows behind every feature row, for drilling down."""
-    return features.host_flow_details(logged_flows(spark, data_dir))
+    return features.host_flow_details(read_flows(spark, data_dir))
 
 
 def flow_direction(spark: SparkSession, data_dir: str) -> DataFrame:

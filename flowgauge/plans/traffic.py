@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.operators import connections, features, host_series, networks, peers, traffic
-from flowgauge.plans.flows import logged_flows
-from flowgauge.sources.tables import read_records, read_table
+from flowgauge.sources.tables import read_flows, read_records, read_table
 
 
 def merged_host_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +55,12 @@ def two_way_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw logs to the ten busiest inner and outer hosts of each hour."""
-    return traffic.top_talkers(logged_flows(spark, data_dir))
+    return traffic.top_talkers(read_flows(spark, data_dir))
 
 
 def border_traffic_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbound, outbound and internal traffic per five minutes, from both collectors."""
-    collectors = {"text": logged_flows(spark, data_dir), "decoded": read_records(spark, data_dir)}
+    collectors = {"text": read_flows(spark, data_dir), "decoded": read_records(spark, data_dir)}
     return traffic.border_traffic_series(collectors)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge import schemas
+from flowgauge.operators.parsing import parse_flows
+from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.storage import literal_path
 
 TABLES = {
@@ -49,6 +51,13 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() <= cores else lines
 
 
+def read_flows(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE, strict: bool = False
+) -> DataFrame:
+    """The valid monitored lines of all logs, as typed flows."""
+    return parse_flows(read_lines(spark, data_dir), site, strict)
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows that a collector has already decoded."""
     return read_table(spark, data_dir, "flow_records")

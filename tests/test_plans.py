@@ -8,6 +8,7 @@ import pytest
 
 from flowgauge.plans.catalog import PLANS
 from flowgauge.plans.definitions import definition
+from tests.building import write_tables
 from tests.comparing import assert_same, run_sql
 
 STATEMENTS = {path.stem for path in (resources.files("flowgauge.plans") / "sql").iterdir()}
@@ -48,3 +49,9 @@ def test_plan_on_awkward_tables_with_salted_joins(spark, awkward_tables, tiny_sh
 def test_plan_on_site_tables(spark, site_tables, name):
     expected = run_sql(definition(DEFINED_BY[name]), site_tables)
     assert_same(PLANS[name](spark, site_tables), expected)
+
+
+@pytest.mark.parametrize("name", [n for n, plan in PLANS.items() if "features" not in plan.__module__])
+def test_plan_on_empty_tables(spark, tmp_path, name):
+    rows_regardless = {"feature_correlations": 496, "service_traffic_rollup": 1}
+    assert len(PLANS[name](spark, write_tables(tmp_path)).collect()) == rows_regardless.get(name, 0)
