@@ -48,6 +48,12 @@ def weighted_deviation(value: Column, weight: Column) -> Column:
     return F.sqrt(F.greatest(weighted_covariance(value, value, weight), F.lit(0.0)))
 
 
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The inner product of two arrays of doubles."""
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+
+
 def zero_below(value: Column, threshold: float) -> Column:
     """``value``, with floating-point noise under ``threshold`` reported as exactly 0."""
     return F.when(value < threshold, 0.0).otherwise(value)

@@ -1,4 +1,4 @@
-"""Generators that turn one row into several within a single scan."""
+"""Reshaping rows, above all turning one row into several within a single scan."""
 
 from __future__ import annotations
 
@@ -26,6 +26,11 @@ def both_ends() -> Column:
     )
 
 
+def either(condition: Column | str, if_true: str, otherwise: str) -> Column:
+    """One of two columns."""
+    return F.when(as_column(condition), F.col(if_true)).otherwise(F.col(otherwise))
+
+
 def direction_name() -> Column:
     """``sent`` or ``received``, for a row of :func:`both_ends`."""
     return F.when(F.col("sent"), "sent").otherwise("received")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions.rows import each_of, record
 from flowgauge.operators import skew
-from flowgauge.storage import checkpoint
+from flowgauge.storage import cached, checkpoint
 
 
 def undirected_links(records: DataFrame) -> DataFrame:
@@ -64,8 +64,5 @@ def adjacency(edges: DataFrame, heaviest: int) -> Iterator[Adjacency]:
         edges = edges.join(hubs, "node", "left").withColumn("shard", shard)
     saved = checkpoint(edges.groupBy(*key).agg(F.collect_list(F.struct(*payload)).alias("edges")))
     partitions = max(saved.rdd.getNumPartitions(), 2)
-    lists = saved.repartition(partitions, *key).sortWithinPartitions(*key).persist()
-    try:
+    with cached(saved.repartition(partitions, *key).sortWithinPartitions(*key)) as lists:
         yield Adjacency(lists, hubs)
-    finally:
-        lists.unpersist()

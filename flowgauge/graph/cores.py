@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge.graph.adjacency import Adjacency, adjacency, both_ways, undirected_links
+from flowgauge.operators.skew import salted_join
 from flowgauge.storage import checkpoint, checkpoint_with
 
 
@@ -19,30 +20,41 @@ def host_core_numbers(records: DataFrame) -> DataFrame:
     neighbours' estimates until none changes (Montresor, De Pellegrini and Miorandi, 2013).
 
     An estimate can fall only as far as a neighbour's just did. So hosts at or under the lowest
-    new estimate are final and leave the iteration, and its long tail runs on the core alone.
+    new estimate are final and leave the iteration. Once most have left, so do their edges, and
+    the long tail of the iteration runs on the core alone.
     """
     edges = both_ways(checkpoint(undirected_links(records)))
     core = F.col("core_number")
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    active, lowest, heaviest = checkpoint_with(
-        degrees.withColumn("core_number", F.col("degree")), F.min(core), F.zeroifnull(F.max(core))
+    active, lowest, remaining = checkpoint_with(
+        degrees.withColumn("core_number", F.col("degree")), F.min(core), F.count("*")
     )
+    lowest_change = F.min(F.when(core < F.col("before"), core))
     settled: list[DataFrame] = []
     floor = 0
-    with adjacency(edges, heaviest) as graph:
-        while lowest is not None:
-            if lowest > floor:
-                floor = lowest
-                settled.append(active.where(core <= floor))
-                active = active.where(core > floor)
-            lowered, lowest = checkpoint_with(
-                _lower_estimates(graph, active, floor), F.min(F.when(core < F.col("before"), core))
-            )
-            active = lowered.drop("before")
+    while lowest is not None:
+        with adjacency(edges, heaviest=remaining) as graph:
+            worth_shrinking = remaining // 4
+            while lowest is not None and remaining > worth_shrinking:
+                if lowest > floor:
+                    floor = lowest
+                    settled.append(active.where(core <= floor))
+                    active = active.where(core > floor)
+                lowered, lowest, remaining = checkpoint_with(
+                    _lower_estimates(graph, active, floor), lowest_change, F.count("*")
+                )
+                active = lowered.drop("before")
+            if lowest is not None:
+                edges = checkpoint(_edges_among(graph, active.select("node"), remaining))
     hosts = reduce(DataFrame.unionByName, settled, active)
     return hosts.select(F.col("node").alias("host_ip"), "degree", "core_number")
 
 
+def _edges_among(graph: Adjacency, nodes: DataFrame, count: int) -> DataFrame:
+    leaving = graph.send(nodes).withColumnRenamed("node", "src")
+    return salted_join(leaving, nodes.toDF("dst"), ["dst"], ["src"], heaviest=count)
+
+
 def _lower_estimates(graph: Adjacency, active: DataFrame, floor: int) -> DataFrame:
     """One h-index step. Neighbours are counted by estimate first, so a hub's window is short."""
     heard = graph.send(active.select("node", "core_number")).select(

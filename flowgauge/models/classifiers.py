@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import is_monitored, port_number
-from flowgauge.functions.numbers import any_of
+from flowgauge.functions.numbers import any_of, dot
 from flowgauge.functions.rows import each_of, record
 from flowgauge.models.vectors import log_features
 from flowgauge.operators.connections import number_runs
@@ -51,13 +51,14 @@ def attack_minute_scores(
     covered by a ticket on the host are attacks. Attacks are rare, so both classes are given the
     same total weight. ``label`` is the ticket's verdict, for judging the scores.
     """
-    is_training = F.col("minute") < clock.micros_of(train_before)
+    is_training = F.col("tstamp") < clock.minute_label(F.lit(clock.micros_of(train_before)))
     label = F.col("label")
     examples, attacks, others = checkpoint_with(
         _label_minutes(merged_host_minute_features(records, site), incidents),
         F.count_if(is_training & label),
         F.count_if(is_training & ~label),
     )
+    examples = examples.withColumn("features", F.array(*log_features()))
     score = F.lit(1.0 if attacks else 0.0)
     if attacks and others:
         weight = F.when(label, others / attacks).otherwise(1.0)
@@ -76,7 +77,7 @@ def _margins(model: LogisticRegressionModel) -> list[Column]:
     """Each class's linear score of the array ``features``, as expressions that need no model."""
     weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
     return [
-        F.expr(" + ".join(f"features[{at}] * {weight!r}D" for at, weight in enumerate(row))) + bias
+        dot("features", F.lit(row)) + bias
         for row, bias in zip(weights.tolist(), intercepts.tolist(), strict=True)
     ]
 
@@ -89,17 +90,14 @@ def _label_minutes(features: DataFrame, incidents: DataFrame) -> DataFrame:
     attacks = (
         number_runs(tickets, ["host_ip"], max_gap=0)
         .groupBy("host_ip", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    )
-    minutes = features.select(
-        "keyIp",
-        "tstamp",
-        clock.read_minute_label("tstamp").alias("minute"),
-        F.array(*log_features()).alias("features"),
+        .agg(
+            clock.minute_label(F.min("start")).alias("first_minute"),
+            clock.minute_label(F.max("end")).alias("last_minute"),
+        )
     )
-    during = F.col("minute").between(F.col("start"), F.col("end"))
-    return minutes.join(attacks, (F.col("keyIp") == F.col("host_ip")) & during, "left").select(
-        *minutes.columns, F.isnotnull("host_ip").alias("label")
+    during = F.col("tstamp").between(F.col("first_minute"), F.col("last_minute"))
+    return features.join(attacks, (F.col("keyIp") == F.col("host_ip")) & during, "left").select(
+        *features.columns, F.isnotnull("host_ip").alias("label")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge import schemas
-from flowgauge.functions.numbers import sum_of
+from flowgauge.functions.numbers import dot
 from flowgauge.models.vectors import DIMENSIONS, fit_scaling, standardised, training_rows
 from flowgauge.storage import checkpoint
 
@@ -26,10 +26,10 @@ def behaviour_clusters(features: DataFrame, clusters: int = 8, seed: int = 0) ->
     assigned = model.transform(examples)
 
     # The last assignment moves some rows, so the means are taken again. There is one per cluster.
-    elements = [F.col("vector")[at] for at in range(DIMENSIONS)]
+    elements = (F.col("vector")[at] for at in range(DIMENSIONS))
     means = assigned.groupBy("cluster").agg(F.array(*map(F.avg, elements)).alias("mean"))
-    offsets = (element - F.col("mean")[at] for at, element in enumerate(elements))
-    distance = F.sqrt(sum_of(F.pow(offset, 2) for offset in offsets))
-    return assigned.join(F.broadcast(means), "cluster").select(
-        *schemas.FEATURE_KEY, "cluster", distance.alias("distance")
+    return (
+        assigned.join(F.broadcast(means), "cluster")
+        .withColumn("offset", F.zip_with("vector", "mean", lambda value, mean: value - mean))
+        .select(*schemas.FEATURE_KEY, "cluster", F.sqrt(dot("offset", "offset")).alias("distance"))
     )

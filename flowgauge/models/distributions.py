@@ -18,10 +18,13 @@ from flowgauge import schemas
 from flowgauge.functions.addresses import scope
 from flowgauge.functions.numbers import total, weighted_deviation
 from flowgauge.models.vectors import DIMENSIONS, FEATURE_NAMES, Moments, training_rows
-from flowgauge.operators.skew import running_count, salted_join
+from flowgauge.operators.skew import running_count
 from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.storage import checkpoint
 
+# The ranks of this many of the commonest values are broadcast.
+COMMON_VALUES = 50_000
+
 _CORRELATIONS = pa.schema(
     {"feature_a": pa.string(), "feature_b": pa.string(), "correlation": pa.float64()}
 )
@@ -72,11 +75,7 @@ def feature_correlations(features: DataFrame) -> DataFrame:
         )
     )
     rank_of = (F.max(F.when(F.col("feature") == at, F.col("rank"))) for at in range(DIMENSIONS))
-    ranked_rows = (
-        salted_join(cells, ranks, ["feature", "value"], ["row"], "rows")
-        .groupBy("row")
-        .agg(F.array(*rank_of).alias("ranks"))
-    )
+    ranked_rows = _with_ranks(cells, ranks).groupBy("row").agg(F.array(*rank_of).alias("ranks"))
     moments = Moments.of(ranked_rows, F.col("ranks"))
     varies, correlation = moments.inverse_deviation > 0, np.clip(moments.correlation, -1, 1)
     by_name = sorted(range(DIMENSIONS), key=FEATURE_NAMES.__getitem__)
@@ -91,6 +90,14 @@ def feature_correlations(features: DataFrame) -> DataFrame:
     return features.sparkSession.createDataFrame(pa.Table.from_pylist(pairs, _CORRELATIONS))
 
 
+def _with_ranks(cells: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Most cells hold a common value and are ranked where they lie; the rest have no hot key."""
+    key = ["feature", "value"]
+    common = F.broadcast(checkpoint(ranks.orderBy(F.desc("rows"), *key).limit(COMMON_VALUES)))
+    rare = cells.join(common, key, "left_anti").join(ranks, key)
+    return cells.join(common, key).unionByName(rare)
+
+
 def _cells() -> Column:
     """One row for each feature of a row: its position, ``feature``, and its ``value``."""
     values = F.array(*(F.col(name).cast("double") for name in schemas.FEATURES))

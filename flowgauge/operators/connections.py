@@ -10,9 +10,26 @@ from pyspark.sql import functions as F
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import is_monitored, touches_monitored
 from flowgauge.functions.numbers import total
-from flowgauge.functions.rows import each_of, record
+from flowgauge.functions.rows import each_of, either, record
 from flowgauge.settings import DEFAULT_SITE, Site
 
+# A pair of endpoints, whichever of them sends. The hash comes first because Spark's sorter looks
+# at the leading eight bytes of a key, and addresses tend to begin alike.
+ENDPOINT_PAIR = ("pair_hash", "low_ip", "low_port", "high_ip", "high_port")
+
+
+def with_endpoint_pair(flows: DataFrame) -> DataFrame:
+    """Add the ``ENDPOINT_PAIR`` columns, and ``from_low``: whether the low endpoint is the source."""
+    from_low = record(ip="src_ip", port="src_port") <= record(ip="dst_ip", port="dst_port")
+    ends = {
+        "low_ip": either("from_low", "src_ip", "dst_ip"),
+        "low_port": either("from_low", "src_port", "dst_port"),
+        "high_ip": either("from_low", "dst_ip", "src_ip"),
+        "high_port": either("from_low", "dst_port", "src_port"),
+    }
+    paired = flows.withColumn("from_low", from_low).withColumns(ends)
+    return paired.withColumn("pair_hash", F.xxhash64(*ends))
+
 
 def number_runs(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
     """Add ``run``, which goes up whenever a span starts over ``max_gap`` after all earlier ends.
@@ -87,63 +104,50 @@ def two_way_connections(records: DataFrame, max_gap_seconds: int = 60) -> DataFr
     aggregation and only the slots are put in order.
     """
     max_gap = max_gap_seconds * clock.SECOND
-    ascending = F.col("ascending")
-
-    def either(if_ascending: str, otherwise: str) -> Column:
-        return F.when(ascending, F.col(if_ascending)).otherwise(F.col(otherwise))
-
-    duration = F.greatest("duration_ms", F.lit(0)) * clock.MILLISECOND
+    from_low = F.col("from_low")
+    start = clock.micros("start_ts")
+    end = start + F.greatest("duration_ms", F.lit(0)) * clock.MILLISECOND
+    key = [*ENDPOINT_PAIR, "protocol"]
     flows = (
-        records.withColumn(
-            "ascending", record(ip="src_ip", port="src_port") <= record(ip="dst_ip", port="dst_port")
-        )
-        .select(
-            "protocol",
-            either("src_ip", "dst_ip").alias("low_ip"),
-            either("src_port", "dst_port").alias("low_port"),
-            either("dst_ip", "src_ip").alias("high_ip"),
-            either("dst_port", "src_port").alias("high_port"),
-            "ascending",
-            "record_id",
-            clock.micros("start_ts").alias("start"),
-            (clock.micros("start_ts") + duration).alias("end"),
-            "bytes",
-        )
+        with_endpoint_pair(records)
+        .select(*key, from_low, "record_id", start.alias("start"), end.alias("end"), "bytes")
         .distinct()
     )
-    key = ["protocol", "low_ip", "low_port", "high_ip", "high_port"]
     sums = {
-        "low_flows": F.count_if(ascending),
-        "low_bytes": total("bytes", ascending),
-        "high_flows": F.count_if(~ascending),
-        "high_bytes": total("bytes", ~ascending),
+        "low_flows": F.count_if(from_low),
+        "low_bytes": total("bytes", from_low),
+        "high_flows": F.count_if(~from_low),
+        "high_bytes": total("bytes", ~from_low),
     }
     slots = flows.groupBy(*key, clock.floor_to("start", max(max_gap, 1)).alias("slot")).agg(
-        F.min(F.struct("start", "record_id", "ascending")).alias("first"),
+        F.min(F.struct("start", "record_id", from_low)).alias("first"),
         F.max("end").alias("end"),
         *(value.alias(name) for name, value in sums.items()),
     )
+
+    def by_role(*fields: str) -> list[Column]:
+        return [
+            either(from_low, f"{own}_{field}", f"{other}_{field}").alias(f"{role}_{field}")
+            for role, own, other in (("client", "low", "high"), ("server", "high", "low"))
+            for field in fields
+        ]
+
     return (
         number_runs(slots.withColumn("start", F.col("first.start")), key, max_gap)
         .groupBy(*key, "run")
         .agg(
-            F.min("first").alias("first"),
+            F.min("start").alias("start"),
             F.max("end").alias("end"),
+            F.min_by("first.record_id", "start").alias("record_id"),
+            F.min_by("first.from_low", "start").alias("from_low"),
             *(F.sum(name).alias(name) for name in sums),
         )
-        .select("*", "first.*")
         .select(
             "record_id",
             "protocol",
-            either("low_ip", "high_ip").alias("client_ip"),
-            either("low_port", "high_port").alias("client_port"),
-            either("high_ip", "low_ip").alias("server_ip"),
-            either("high_port", "low_port").alias("server_port"),
+            *by_role("ip", "port"),
             clock.as_timestamp("start").alias("start_ts"),
             clock.as_timestamp("end").alias("end_ts"),
-            either("low_flows", "high_flows").alias("client_flows"),
-            either("low_bytes", "high_bytes").alias("client_bytes"),
-            either("high_flows", "low_flows").alias("server_flows"),
-            either("high_bytes", "low_bytes").alias("server_bytes"),
+            *by_role("flows", "bytes"),
         )
     )

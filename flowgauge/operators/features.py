@@ -12,6 +12,7 @@ from flowgauge import schemas
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import scope, touches_monitored
 from flowgauge.functions.numbers import div, wide
+from flowgauge.functions.rows import either
 from flowgauge.schemas import DIRECTIONS, RECEIVED, SENT, DirectionColumns
 from flowgauge.settings import DEFAULT_SITE, Site
 
@@ -36,13 +37,13 @@ def host_flows(flows: DataFrame) -> DataFrame:
 
 def host_flow_details(flows: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The flows behind every feature row, labelled with that row's key."""
-    return host_flows(flows).select(
+    return host_flows(flows.withColumn("tstamp", clock.minute_label(clock.flow_end()))).select(
         "filename",
         "keyIp",
-        clock.minute_label("minute").alias("tstamp"),
+        "tstamp",
         scope("keyIp", site).alias("scope"),
         "is_forward",
-        F.when(F.col("is_forward"), F.col("dst_ip")).otherwise(F.col("src_ip")).alias("peer_ip"),
+        either("is_forward", "dst_ip", "src_ip").alias("peer_ip"),
         "duration_ms",
         "packets",
         "bytes",

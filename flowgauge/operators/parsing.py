@@ -20,7 +20,7 @@ from flowgauge import schemas
 from flowgauge.functions import clock, tokens
 from flowgauge.functions.addresses import is_monitored
 from flowgauge.functions.filenames import is_log_name
-from flowgauge.functions.rows import computed_once
+from flowgauge.functions.rows import computed_once, either
 from flowgauge.settings import DEFAULT_SITE, Site
 
 FIELDS = ("date", "time", "duration", "protocol", "src", "dst", "packets", "bytes", "flows")
@@ -102,18 +102,14 @@ def rejected_lines(lines: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 def orient(flows: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Flows as inner and outer endpoint. The source is the inner one whenever it is monitored."""
     outbound = is_monitored("src_ip", site)
-
-    def pick(if_outbound: str, otherwise: str) -> Column:
-        return F.when(outbound, F.col(if_outbound)).otherwise(F.col(otherwise))
-
     return flows.select(
         "filename",
         "start_ts",
         "protocol",
-        pick("src_ip", "dst_ip").alias("inner_ip"),
-        pick("src_port", "dst_port").alias("inner_port"),
-        pick("dst_ip", "src_ip").alias("outer_ip"),
-        pick("dst_port", "src_port").alias("outer_port"),
+        either(outbound, "src_ip", "dst_ip").alias("inner_ip"),
+        either(outbound, "src_port", "dst_port").alias("inner_port"),
+        either(outbound, "dst_ip", "src_ip").alias("outer_ip"),
+        either(outbound, "dst_port", "src_port").alias("outer_port"),
         outbound.alias("outbound"),
         "packets",
         "bytes",

@@ -64,13 +64,14 @@ class SplitTextFolder:
         """
         fixed = {name: kind for name, kind in schemas.FEATURE_LINE.items() if name != "keyIp"}
         columns = {
-            name: F.nullif(F.element_at("fields", place), F.lit("")).cast(kind)
-            for place, (name, kind) in enumerate(fixed.items(), start=-len(fixed))
+            name: F.get("backwards", place).try_cast(fixed[name])
+            for place, name in enumerate(reversed(fixed))
         }
         columns["keyIp"] = F.array_join(F.slice("fields", 1, F.size("fields") - len(fixed)), ",")
         return (
             self._lines()
             .withColumn("fields", F.split("value", ","))
+            .withColumn("backwards", F.reverse("fields"))
             .withColumns(columns)
             .select("batch", "scope", *schemas.FEATURE_TABLE)
         )

@@ -48,7 +48,7 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, "flow_lines")
     cores = spark.sparkContext.defaultParallelism
-    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() <= cores else lines
+    return lines.repartition(cores, "value") if 2 * lines.rdd.getNumPartitions() <= cores else lines
 
 
 def read_flows(

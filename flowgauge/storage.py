@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -46,6 +47,15 @@ def checkpoint_with(frame: DataFrame, *measures: Column) -> tuple[DataFrame, *tu
     return _measured(checkpoint, frame, measures)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for a while. Its lineage stays, so a loss is made good."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def write_table(
     frame: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge.functions import clock
+from flowgauge.operators.connections import ENDPOINT_PAIR, with_endpoint_pair
 from flowgauge.operators.skew import first_per_group, salted_join
 from flowgauge.sinks.upsert_table import UpsertTable, days_of
+from flowgauge.storage import cached, checkpoint_with
 from flowgauge.streaming.runner import LiveAggregation, LiveJob, wall_clock
 
 _SOURCE_HOUR = {"src_ip": "string", "hour_start": "timestamp_ntz"}
-_ENDPOINTS = dict.fromkeys(("src_ip", "src_port", "dst_ip", "dst_port"), "string")
-_TCP_FLOW = {"record_id": "bigint", "start_ts": "timestamp_ntz", **_ENDPOINTS}
+
+_TCP_FLOW = {
+    "record_id": "bigint",
+    "start_ts": "timestamp_ntz",
+    **dict.fromkeys(("src_ip", "src_port", "dst_ip", "dst_port"), "string"),
+}
+
+_SLOT_KEY = (*ENDPOINT_PAIR, "slot_start")
 
 
 @dataclass(frozen=True)
@@ -36,41 +43,45 @@ class LiveFanoutAlerts(LiveAggregation):
         return self._table("fanout", schema, list(_SOURCE_HOUR), "hour_start")
 
     def updates(self, records: DataFrame) -> DataFrame:
-        """Each contact's first time so far; ``peers`` is 1 in the batch that first sees it."""
+        """Each contact's first time so far, and whether this batch is the first to see it."""
         is_new = F.min("batch_time") == F.max("batch_time")
         return (
             self._with_event_time(records, clock.floor_to(clock.micros("start_ts"), clock.HOUR))
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("src_ip", "event_time", "dst_ip")
-            .agg(F.min("start_ts").alias("first_ts"), is_new.cast("bigint").alias("peers"))
+            .agg(F.min("start_ts").alias("first_ts"), is_new.alias("is_new"))
             .withColumn("hour_start", wall_clock("event_time"))
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         key = list(_SOURCE_HOUR)
-        days = days_of(batch, F.col("hour_start"))
-        gained = batch.groupBy(*key).agg(F.sum("peers").alias("gained"))
-        touched = gained.join(self.table.read_before(batch_id, days), key, "left")
-        contacts = (
-            touched.select(*key, F.inline("earliest"))
-            .unionByName(batch.select(*key, "first_ts", "dst_ip"))
-            .groupBy(*key, "dst_ip")
-            .agg(F.min("first_ts").alias("first_ts"))
-        )
-        earliest = (
-            first_per_group(contacts, key, ["first_ts", "dst_ip"], self.min_peers)
-            .groupBy(*key)
-            .agg(F.sort_array(F.collect_list(F.struct("first_ts", "dst_ip"))).alias("earliest"))
-        )
-        peers = touched.select(*key, (F.col("gained") + F.zeroifnull("peers")).alias("peers"))
-        self.table.upsert(peers.join(earliest, key), batch_id)
+        contact = ["first_ts", "dst_ip"]
+        with cached(batch):
+            stored = self.table.read_before(batch_id, days_of(batch, F.col("hour_start")))
+            gained = batch.groupBy(*key).agg(F.count_if("is_new").alias("gained"))
+            arrived = (
+                first_per_group(batch, key, contact, self.min_peers)
+                .groupBy(*key)
+                .agg(F.collect_list(F.struct(*contact)).alias("arrived"))
+            )
+            both = F.coalesce(F.concat("arrived", "earliest"), "arrived")
+            first_with_each_peer = F.filter(
+                "contacts", lambda met, at: F.array_position("met", met["dst_ip"]) == at + 1
+            )
+            merged = (
+                arrived.join(gained, key)
+                .join(stored, key, "left")
+                .withColumn("peers", F.zeroifnull("peers") + F.col("gained"))
+                .withColumn("contacts", F.sort_array(both))
+                .withColumn("met", F.col("contacts.dst_ip"))
+                .withColumn("earliest", F.slice(first_with_each_peer, 1, self.min_peers))
+            )
+            self.table.upsert(merged, batch_id)
 
     def read(self) -> DataFrame:
         alert_ts = F.get("earliest", self.min_peers - 1)["first_ts"]
-        return (
-            self.table.read(F.col("peers") >= self.min_peers)
-            .select(*_SOURCE_HOUR, alert_ts.alias("alert_ts"), "peers")
-        )
+        alerts = self.table.read(F.col("peers") >= self.min_peers)
+        return alerts.select(*_SOURCE_HOUR, alert_ts.alias("alert_ts"), "peers")
 
 
 @dataclass(frozen=True)
@@ -78,23 +89,24 @@ class LiveUnansweredFlows(LiveJob):
     """TCP flows for which no other record runs the opposite way within ``max_delay_seconds``.
 
     A stream-to-stream join would pair every flow of a busy connection with every reply. Instead
-    time is cut into slots as long as the delay, and each connection's slot is kept as its first
-    and last start. Any reply in a flow's own slot is near enough; of the slots next to it only
-    the nearest start can be. So one lookup per flow decides it.
+    time is cut into slots as long as the delay, and of each connection's slot only the first and
+    last start in either direction are kept. Any reply in a flow's own slot is near enough, and of
+    the slots next to it only the nearest start can be. So one lookup per flow decides it.
     """
 
     max_delay_seconds: int = 5
 
     @property
     def slots(self) -> UpsertTable:
-        key = {**_ENDPOINTS, "slot_start": "timestamp_ntz"}
-        span = {"first_ts": "timestamp_ntz", "last_ts": "timestamp_ntz"}
-        records = {"lowest_id": "bigint", "highest_id": "bigint"}
-        return self._table("slots", key | span | records, list(key), "slot_start")
+        """What each batch saw of each slot. Rows of different batches add to each other."""
+        numbers = ("pair_hash", "low_first", "low_last", "high_first", "high_last", "min_id", "max_id")
+        schema = dict.fromkeys(ENDPOINT_PAIR, "string") | dict.fromkeys((*numbers, "rows"), "bigint")
+        schema["slot_start"] = "timestamp_ntz"
+        return self._table("slots", schema, list(_SLOT_KEY), "slot_start")
 
     @property
     def table(self) -> UpsertTable:
-        return self._table("flows", {**_TCP_FLOW, "answered": "boolean"}, ["record_id"], "start_ts")
+        return self._table("flows", {**_TCP_FLOW, "answered": "boolean"}, list(_TCP_FLOW), "start_ts")
 
     def updates(self, records: DataFrame) -> DataFrame:
         has_ports = F.isnotnull("src_port") & F.isnotnull("dst_port")
@@ -102,31 +114,20 @@ class LiveUnansweredFlows(LiveJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store new flows that have no answer yet, and mark the waiting ones that got theirs."""
-        start, delay = F.col("start_ts"), F.lit(timedelta(seconds=self.max_delay_seconds))
-        days = days_of(batch, start - delay, start + delay)
-        self.slots.upsert(
-            self._in_slots(batch)
-            .groupBy(*self.slots.key)
-            .agg(
-                F.min(start).alias("first_ts"),
-                F.max(start).alias("last_ts"),
-                F.min("record_id").alias("lowest_id"),
-                F.max("record_id").alias("highest_id"),
-            ),
-            batch_id,
+        start, delay = clock.micros("start_ts"), self.max_delay_seconds * clock.SECOND
+        days = days_of(batch, clock.as_timestamp(start - delay), clock.as_timestamp(start + delay))
+        self.slots.upsert(_summarise_slots(self._in_slots(batch)), batch_id)
+        one_sided, heaviest = checkpoint_with(
+            _one_sided_slots(self.slots.versions(days)), F.zeroifnull(F.max("rows"))
         )
+
         waiting = self.table.read_before(batch_id, days).where(~F.col("answered"))
         flows = self._in_slots(batch.distinct().unionByName(waiting, allowMissingColumns=True))
-        is_stored = F.isnotnull("answered")
-        has_answer = F.coalesce(
-            (F.col("lowest_id") != F.col("record_id"))
-            | (F.col("highest_id") != F.col("record_id"))
-            | (F.col("last_before") >= start - delay)
-            | (F.col("first_after") <= start + delay),
-            F.lit(False),
-        )
-        checked = salted_join(flows, self._replies(days), self.slots.key, ["record_id"], how="left")
-        changed = checked.where(has_answer == is_stored).withColumn("answered", is_stored)
+        checked = salted_join(flows, one_sided, _SLOT_KEY, ["record_id"], "rows", "left", heaviest)
+        is_near = (F.col("reply_before") >= start - delay) | (F.col("reply_after") <= start + delay)
+        has_answer = F.isnull("rows") | F.coalesce(is_near, F.lit(False))
+        was_waiting = F.isnotnull("answered")
+        changed = checked.where(has_answer == was_waiting).withColumn("answered", was_waiting)
         self.table.upsert(changed, batch_id)
 
     def read(self) -> DataFrame:
@@ -134,25 +135,47 @@ class LiveUnansweredFlows(LiveJob):
 
     def _in_slots(self, flows: DataFrame) -> DataFrame:
         slot = clock.floor_to(clock.micros("start_ts"), self.max_delay_seconds * clock.SECOND)
-        return flows.withColumn("slot_start", clock.as_timestamp(slot))
+        return with_endpoint_pair(flows).withColumn("slot_start", clock.as_timestamp(slot))
 
-    def _replies(self, days: Column) -> DataFrame:
-        """For each connection and slot, what all batches saw of the opposite way in and around it."""
-        step, delay = F.col("step"), F.lit(timedelta(seconds=self.max_delay_seconds))
-        return (
-            self.slots.versions(days)
-            .withColumn("step", F.explode(F.lit([-1, 0, 1])))
-            .groupBy(
-                F.col("dst_ip").alias("src_ip"),
-                F.col("dst_port").alias("src_port"),
-                F.col("src_ip").alias("dst_ip"),
-                F.col("src_port").alias("dst_port"),
-                (F.col("slot_start") + delay * step).alias("slot_start"),
-            )
-            .agg(
-                F.min(F.when(step == 0, F.col("lowest_id"))).alias("lowest_id"),
-                F.max(F.when(step == 0, F.col("highest_id"))).alias("highest_id"),
-                F.max(F.when(step == 1, F.col("last_ts"))).alias("last_before"),
-                F.min(F.when(step == -1, F.col("first_ts"))).alias("first_after"),
-            )
+
+def _summarise_slots(flows: DataFrame) -> DataFrame:
+    start, from_low = clock.micros("start_ts"), F.col("from_low")
+    return flows.groupBy(*_SLOT_KEY).agg(
+        F.min(F.when(from_low, start)).alias("low_first"),
+        F.max(F.when(from_low, start)).alias("low_last"),
+        F.min(F.when(~from_low, start)).alias("high_first"),
+        F.max(F.when(~from_low, start)).alias("high_last"),
+        F.min("record_id").alias("min_id"),
+        F.max("record_id").alias("max_id"),
+        F.count("*").alias("rows"),
+    )
+
+
+def _one_sided_slots(summaries: DataFrame) -> DataFrame:
+    """The slots whose flows find no reply within them, with the nearest in the slots around.
+
+    Between an endpoint and itself, every other record is a reply.
+    """
+    to_itself = (F.col("low_ip") == F.col("high_ip")) & (F.col("low_port") == F.col("high_port"))
+    replies_from_low = to_itself | F.isnull("low_first")
+    in_order = Window.partitionBy(*ENDPOINT_PAIR).orderBy("slot_start")
+
+    def nearest(edge: str, offset: int) -> Column:
+        low, high = (F.lead(f"{side}_{edge}", offset).over(in_order) for side in ("low", "high"))
+        return F.when(replies_from_low, low).otherwise(high)
+
+    is_one_sided = F.when(to_itself, F.col("min_id") == F.col("max_id")).otherwise(
+        F.isnull("low_first") | F.isnull("high_first")
+    )
+    return (
+        summaries.repartition("pair_hash")
+        .groupBy(*_SLOT_KEY)
+        .agg(
+            *(F.min(name).alias(name) for name in ("low_first", "high_first", "min_id")),
+            *(F.max(name).alias(name) for name in ("low_last", "high_last", "max_id")),
+            F.sum("rows").alias("rows"),
         )
+        .withColumns({"reply_before": nearest("last", -1), "reply_after": nearest("first", 1)})
+        .where(is_one_sided)
+        .select(*_SLOT_KEY, "reply_before", "reply_after", "rows")
+    )

@@ -23,6 +23,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -87,7 +88,8 @@ class LiveJob(ABC):
 
     def run(self, records: DataFrame, keep_polling: bool = False) -> None:
         """Take in a stream of records, from where the last run stopped."""
-        run_stream(self.updates(records), self._on_batch, f"{self.folder}/checkpoint", keep_polling)
+        checkpoint = f"{self.folder}/checkpoint"
+        run_stream(self.updates(records), self.write_batch, checkpoint, keep_polling)
 
     @abstractmethod
     def updates(self, records: DataFrame) -> DataFrame:
@@ -101,13 +103,6 @@ class LiveJob(ABC):
     def read(self) -> DataFrame:
         """The result as of now."""
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     def _table(self, name: str, schema: schemas.Schema, key: list[str], time: str) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key, time)
 

@@ -12,6 +12,7 @@ from flowgauge.functions.numbers import total
 from flowgauge.operators.features import feature_totals, host_flows, measurable_flows
 from flowgauge.operators.traffic import UNKNOWN_PROTOCOL, WINDOW_SECONDS
 from flowgauge.sinks.upsert_table import UpsertTable, days_of
+from flowgauge.storage import cached
 from flowgauge.streaming.runner import LiveAggregation, wall_clock
 
 LIVE_FEATURES = (
@@ -114,14 +115,15 @@ class LiveDistinctTraffic(LiveAggregation):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         table = self.table
-        earlier = table.read_before(batch_id, days_of(batch, F.col("hour_start")))
-        totals = (
-            batch.withColumn("changed", F.lit(True))
-            .unionByName(earlier, allowMissingColumns=True)
-            .groupBy(*table.key)
-            .agg(F.bool_or("changed").alias("changed"), *(total(c).alias(c) for c in _VOLUME))
-        )
-        table.upsert(totals.where("changed"), batch_id)
+        with cached(batch):
+            earlier = table.read_before(batch_id, days_of(batch, F.col("hour_start")))
+            totals = (
+                batch.withColumn("changed", F.lit(True))
+                .unionByName(earlier, allowMissingColumns=True)
+                .groupBy(*table.key)
+                .agg(F.bool_or("changed").alias("changed"), *(total(c).alias(c) for c in _VOLUME))
+            )
+            table.upsert(totals.where("changed"), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

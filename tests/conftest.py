@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from flowgauge.models import distributions
 from flowgauge.operators import skew
 from flowgauge.session import build_session
 from tests.awkward import write_awkward_tables
@@ -49,3 +50,4 @@ def awkward_tables(tmp_path_factory) -> str:
 def tiny_shards(monkeypatch):
     """Make a few rows count as a hot key, so that small tables take the salted paths."""
     monkeypatch.setattr(skew, "ROWS_PER_SHARD", 4)
+    monkeypatch.setattr(distributions, "COMMON_VALUES", 40)
