@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_BIGINT = 2**63 - 1
+
 
 def as_column(value: Column | str | int | float) -> Column:
     """A column for a column, a column name or a number."""

@@ -18,26 +18,22 @@ _FRACTION_DIGITS = 20
 
 
 def split_words(line: Column) -> Column:
-    """The runs of characters between spaces. Tabs do not separate."""
-    return F.regexp_extract_all(line, F.lit("[^ ]++"), 0)
+    """The runs of characters between spaces, less any plain arrow. Tabs do not separate."""
+    return F.array_remove(F.regexp_extract_all(line, F.lit("[^ ]++"), 0), ARROW)
 
 
-def field_tokens(line: Column, words: Column, suffixes: Iterable[str]) -> Column:
-    """A line's words without those that hold an arrow, and with lone unit letters joined left.
+def field_tokens(words: Column, suffixes: Iterable[str]) -> Column:
+    """The words without those that hold an arrow, and with lone unit letters joined to the left.
 
-    Nearly every line has one arrow between its endpoints and no unit letter. Those skip the two
-    rewriting passes, which cost several times as much as splitting the line.
+    Nearly every line has neither, and skips the two rewriting passes, which cost several times as
+    much as splitting the line.
     """
     letters = "".join(suffixes)
-    is_plain = (
-        (F.get(words, 5) == ARROW)
-        & (F.substring_index(line, ARROW, 2) == line)
-        & ~any_of(F.array_contains(words, letter) for letter in letters)
-    )
-    spaced = F.concat(F.lit(" "), F.array_join(words, " "))
+    spaced = F.concat_ws(" ", F.lit(""), words)
+    has_lone_unit = any_of(F.array_contains(words, letter) for letter in letters)
     without_arrows = F.ltrim(F.regexp_replace(spaced, f" [^ ]*{ARROW}[^ ]*", ""))
-    units_joined = F.regexp_replace(without_arrows, f" (?=[{letters}](?![^ ]))", "")
-    return F.when(is_plain, F.array_remove(words, ARROW)).otherwise(F.split(units_joined, " "))
+    rewritten = F.split(F.regexp_replace(without_arrows, f" (?=[{letters}](?![^ ]))", ""), " ")
+    return F.when(has_lone_unit | spaced.contains(ARROW), rewritten).otherwise(words)
 
 
 def read_milliseconds(token: Column) -> Column:

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from flowgauge import schemas
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import scope, touches_monitored
-from flowgauge.functions.numbers import div, wide
+from flowgauge.functions.numbers import MAX_BIGINT, div, wide
 from flowgauge.functions.rows import either
 from flowgauge.schemas import DIRECTIONS, RECEIVED, SENT, DirectionColumns
 from flowgauge.settings import DEFAULT_SITE, Site
 
+# The columns of a flow on which its features depend.
+FEATURE_INPUTS = ("start_ts", "duration_ms", "src_ip", "dst_ip", "packets", "bytes")
+
 # Flows are counted in four disjoint size buckets, cut at these byte counts.
 SIZE_LIMITS = (100, 500, 1000)
 
@@ -63,7 +66,7 @@ def host_minute_features(flows: DataFrame, by: Sequence[str] = ("filename",)) ->
         host_flows(flows)
         .groupBy(*by, "keyIp", "minute")
         .agg(*(aggregate.alias(name) for name, aggregate in feature_totals().items()))
-        .withColumns({names.size_deviation: _squared_deviations(names) for names in DIRECTIONS})
+        .withColumns({f"{names.bytes}_spread": _squared_deviations(names) for names in DIRECTIONS})
         .withColumns(_derived_features(SENT) | _derived_features(RECEIVED))
         .select(*by, "keyIp", clock.minute_label("minute").alias("tstamp"), *schemas.FEATURES)
     )
@@ -123,22 +126,31 @@ def _squared_deviations(names: DirectionColumns) -> Column:
 
 def _derived_features(names: DirectionColumns) -> dict[str, Column]:
     """The features of one direction that follow from its totals."""
-    flows, squared_deviations = F.col(names.flows), F.col(names.size_deviation)
+    flows = F.col(names.flows)
     divisor = F.greatest(flows, F.lit(1))
-    divisible = squared_deviations - squared_deviations % flows
-    # A decimal quotient holds 32 digits; beyond that a double is as close as the result can be.
-    floored_variance = F.coalesce(
-        F.try_divide(divisible, flows).cast("double"), divisible.cast("double") / flows
-    )
+    variance = _floored_quotient(F.col(f"{names.bytes}_spread"), flows)
     return {
         names.byte_rate: div(names.bytes, 60),
         names.mean_size: div(names.bytes, divisor),
-        names.size_deviation: F.when(flows > 1, F.sqrt(floored_variance)).otherwise(0.0),
+        names.size_deviation: F.when(flows > 1, F.sqrt(variance)).otherwise(0.0),
         names.mean_seconds: F.col(names.total_seconds) / divisor,
         names.short_flows: flows - F.col(names.long_flows),
     }
 
 
+def _floored_quotient(decimal: Column, divisor: Column) -> Column:
+    """floor(decimal / divisor) as a double. Decimals divide slowly, so integers do where they can.
+
+    A decimal quotient holds 32 digits; beyond that, doubles are as close as the result can be.
+    """
+    divisible = decimal - decimal % divisor
+    return F.coalesce(
+        F.when(decimal <= MAX_BIGINT, div(decimal.cast("bigint"), divisor).cast("double")),
+        F.try_divide(divisible, divisor).cast("double"),
+        divisible.cast("double") / divisor,
+    )
+
+
 def feature_lines(features: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each feature row's key and scope, and its 34 fields as one comma-separated ``line``."""
     fields = (F.col(name).cast("string") for name in schemas.FEATURE_LINE)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowgauge.functions import clock
 from flowgauge.functions.numbers import total
 from flowgauge.functions.rows import both_ends
+from flowgauge.operators.skew import broadcast_if_small
 from flowgauge.storage import checkpoint
 
 # The flows of one host in one hour are dealt into this many cells.
@@ -24,11 +25,13 @@ def incident_contacts(incidents: DataFrame, records: DataFrame) -> DataFrame:
     task. So flows are put into cells by host, hour and shard, tickets are matched to the cells'
     time ranges first, and a flow meets only the tickets that overlap its own cell.
     """
-    tickets = incidents.select(
-        "incident_id",
-        "host_ip",
-        clock.micros("begin_ts").alias("opened"),
-        clock.micros("end_ts").alias("closed"),
+    tickets = broadcast_if_small(
+        incidents.select(
+            "incident_id",
+            "host_ip",
+            clock.micros("begin_ts").alias("opened"),
+            clock.micros("end_ts").alias("closed"),
+        )
     )
     cell = ["host_ip", "hour", "shard"]
     flows = checkpoint(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowgauge.functions.addresses import IPV4_BITS, ipv4_number, ipv4_text, is_monitored
 from flowgauge.functions.numbers import total
 from flowgauge.functions.rows import both_ends, computed_once
-from flowgauge.operators.skew import MAX_BROADCAST_ROWS
+from flowgauge.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
 from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.storage import checkpoint_with
 
@@ -92,7 +92,7 @@ def cidr_scoped_traffic(
     return (
         BlockIndex(networks)
         .locate(hosts, "host_ip", "network_id")
-        .join(networks, "network_id", "left")
+        .join(broadcast_if_small(networks.select("network_id", "monitored")), "network_id", "left")
         .select(
             "host_ip",
             "network_id",

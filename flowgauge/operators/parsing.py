@@ -39,7 +39,6 @@ def check_lines(lines: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
     The fields as written stay available as ``packets_text``, ``bytes_text`` and so on.
     """
-    line = F.col("value")
     text = {name: F.col(f"{name}_text") for name in FIELDS}
     typed = {
         "start_ts": clock.read_timestamp(F.concat_ws(" ", text["date"], text["time"])),
@@ -54,8 +53,8 @@ def check_lines(lines: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
         "flows": tokens.read_count(text["flows"], site.units),
     }
     return (
-        lines.withColumn("words", tokens.split_words(line))
-        .withColumn("tokens", tokens.field_tokens(line, F.col("words"), site.units))
+        lines.withColumn("words", tokens.split_words(F.col("value")))
+        .withColumn("tokens", tokens.field_tokens(F.col("words"), site.units))
         .withColumns({f"{name}_text": F.get("tokens", at) for at, name in enumerate(FIELDS)})
         .withColumns(typed)
         .withColumn("reason", computed_once(_first_defect()))
@@ -75,13 +74,13 @@ def _first_defect() -> Column:
     return F.coalesce(*(F.when(met, None).otherwise(reason) for reason, met in requirements))
 
 
-def valid_flows(checked: DataFrame, strict: bool = False) -> DataFrame:
-    """The flows among checked lines. With ``strict``, a malformed line fails the job instead."""
+def valid_lines(checked: DataFrame, strict: bool = False) -> DataFrame:
+    """The checked lines without a defect. With ``strict``, any other fails the job instead."""
     is_valid = F.isnull("reason")
     if strict:
         message = F.format_string("malformed line (%s) in %s: %s", "reason", "filename", "value")
         is_valid = F.isnull(F.assert_true(is_valid, message))
-    return checked.where(is_valid).select(*schemas.FLOWS)
+    return checked.where(is_valid)
 
 
 def rejects(checked: DataFrame) -> DataFrame:
@@ -91,7 +90,8 @@ def rejects(checked: DataFrame) -> DataFrame:
 
 def parse_flows(lines: DataFrame, site: Site = DEFAULT_SITE, strict: bool = False) -> DataFrame:
     """One typed flow for each valid monitored line; repeated lines stay."""
-    return valid_flows(check_lines(monitored_lines(lines, site), site), strict)
+    checked = check_lines(monitored_lines(lines, site), site)
+    return valid_lines(checked, strict).select(*schemas.FLOWS)
 
 
 def rejected_lines(lines: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

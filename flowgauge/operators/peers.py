@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import is_monitored, touches_monitored
 from flowgauge.functions.rows import each_of, record
-from flowgauge.operators.skew import first_per_group
+from flowgauge.operators.skew import first_per_group, salted_join
 from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.storage import checkpoint
 
@@ -106,7 +106,8 @@ def similar_hosts(
         .agg(F.count("*").alias("size"))
         .where(F.col("size") >= min_shared)
     )
-    hosts = contacts.where(F.col("senders") > 1).join(set_sizes, "host_ip")
+    in_company = contacts.where(F.col("senders") > 1)
+    hosts = salted_join(in_company, set_sizes, ["host_ip"], ["dst_ip"], "size")
     others = hosts.select(
         "dst_ip", F.col("host_ip").alias("other_ip"), F.col("size").alias("other_size")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -27,13 +28,21 @@ def frequent_port_sets(
     thousand ports adds no combinations of its own, and sets beyond ``max_size`` are never formed.
     Hosts with the same services are counted together.
     """
-    baskets, all_hosts = checkpoint_with(_baskets(records), total("hosts"))
-    is_frequent = (F.col("host_count") >= min_hosts) & (
-        F.col("host_count") * 100 >= all_hosts * min_percent
+    is_well_known = port_number("dst_port", max_digits=4).between(1, LAST_WELL_KNOWN_PORT)
+    used = checkpoint(
+        records.where(F.isnotnull("protocol") & is_well_known)
+        .select("src_ip", F.concat_ws("/", "protocol", "dst_port").alias("service"))
+        .distinct()
+    )
+    all_hosts = used.select("src_ip").distinct().count()
+    is_frequent = F.col("host_count") >= max(min_hosts, math.ceil(all_hosts * min_percent / 100))
+    common = used.groupBy("service").agg(F.count("*").alias("host_count")).where(is_frequent)
+    growing = _baskets(
+        salted_join(used, common, ["service"], ["src_ip"], "host_count", heaviest=all_hosts)
     )
-    growing = baskets.withColumn("services", F.array().cast("array<string>"))
     levels = []
-    for size in range(1, max_size + 1):
+    for _ in range(max_size):
+        growing, rows = checkpoint_with(growing, F.count("*"))
         candidates = growing.select("*", F.posexplode("rest").alias("at", "service")).select(
             F.array_append("services", F.col("service")).alias("services"),
             F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
@@ -45,28 +54,27 @@ def frequent_port_sets(
             .where(is_frequent)
         )
         levels.append(frequent)
-        if size < max_size:
-            growing = checkpoint(_still_growing(candidates, frequent))
+        growing = _still_growing(candidates, frequent, heaviest=rows)
     return reduce(DataFrame.unionByName, levels).select(
         "services", "host_count", (F.col("host_count") / max(all_hosts, 1)).alias("support")
     )
 
 
-def _baskets(records: DataFrame) -> DataFrame:
-    """Each distinct sorted list of services, of at most 1,023 ports a protocol, with its hosts."""
-    is_well_known = port_number("dst_port", max_digits=4).between(1, LAST_WELL_KNOWN_PORT)
+def _baskets(used: DataFrame) -> DataFrame:
+    """The empty set of ``services``, once for each sorted list that it could grow by, ``rest``.
+
+    A list has at most the well-known ports of each protocol, and stands for ``hosts`` hosts.
+    """
     return (
-        records.where(F.isnotnull("protocol") & is_well_known)
-        .select("src_ip", F.concat_ws("/", "protocol", "dst_port").alias("service"))
-        .distinct()
-        .groupBy("src_ip")
+        used.groupBy("src_ip")
         .agg(F.sort_array(F.collect_list("service")).alias("rest"))
         .groupBy("rest")
         .agg(F.count("*").alias("hosts"))
+        .withColumn("services", F.array().cast("array<string>"))
     )
 
 
-def _still_growing(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
+def _still_growing(candidates: DataFrame, frequent: DataFrame, heaviest: int) -> DataFrame:
     """The frequent candidates, each keeping only the services that could extend it.
 
     Set A+x can be extended by y only if A+y is frequent too.
@@ -81,7 +89,7 @@ def _still_growing(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
         .select(F.inline("members"), "siblings")
     )
     return (
-        salted_join(candidates, with_siblings, ["services"], ["rest"], "rows")
+        salted_join(candidates, with_siblings, ["services"], ["rest"], "rows", heaviest=heaviest)
         .groupBy("services", F.array_intersect("rest", "siblings").alias("rest"))
         .agg(F.sum("hosts").alias("hosts"))
     )

@@ -22,6 +22,14 @@ HOT_KEYS = 10_000
 _BANDS_PER_E_FOLD = 256
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count ``table`` and mark it for broadcast if it is small.
+
+    Otherwise joins with it shuffle, and adaptive execution splits any partition that is too large.
+    """
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -41,29 +41,37 @@ class UpsertTable:
             .parquet(self.path)
         )
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows; a condition on ``day`` or ``batch_id`` limits what is looked at."""
+    def read(self, days: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
+        """The newest version of each key, among those of ``days`` that meet ``where``."""
+        versions = self.versions(days)
         values = [name for name in self.schema if name not in self.key]
         return (
-            self.versions(where)
+            (versions if where is None else versions.where(where))
             .groupBy(*self.key)
             .agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
             .select(*self.schema)
         )
 
-    def read_before(self, batch_id: int, days: Column) -> DataFrame:
+    def read_before(self, batch_id: int, days: Sequence[str]) -> DataFrame:
         """The rows of some days as a batch found them, even if it has already written once."""
-        return self.read(days & (F.col("batch_id") < batch_id))
+        return self.read(days, F.col("batch_id") < batch_id)
 
-    def versions(self, where: Column | None = None) -> DataFrame:
-        """Every row ever written, with its ``batch_id`` and ``day``."""
-        schema = {**self.schema, "batch_id": "bigint", "day": "date"}
-        rows = storage.read_if_written(self.spark, self.path, schema)
-        return rows if where is None else rows.where(where)
+    def versions(self, days: Sequence[str] | None = None) -> DataFrame:
+        """Every row ever written for ``days``, or for all; other days are not even listed."""
+        schema = {**self.schema, "batch_id": "bigint"}
+        folders = (f"{self.path}/day={day}" for day in (self.days() if days is None else days))
+        paths = [storage.literal_path(f) for f in folders if storage.exists(self.spark, f)]
+        if not paths:
+            return storage.empty_frame(self.spark, schema)
+        return self.spark.read.schema(schemas.ddl(schema)).parquet(*paths)
 
+    def days(self) -> list[str]:
+        """The days that have rows, as ``yyyy-MM-dd``."""
+        folders = storage.glob(self.spark, f"{storage.literal_path(self.path)}/day=*")
+        return [folder.rpartition("=")[2] for folder in folders]
 
-def days_of(rows: DataFrame, *times: Column) -> Column:
-    """A condition on ``day`` that selects the calendar days on which these times fall."""
+
+def days_of(rows: DataFrame, *times: Column) -> list[str]:
+    """The calendar days on which these times fall, as ``yyyy-MM-dd``."""
     days = rows.select(F.explode(F.array(*(time.cast("date") for time in times))).alias("day"))
-    names = [row[0] for row in days.distinct().select(F.col("day").cast("string")).collect()]
-    return F.col("day").isin([F.lit(name).cast("date") for name in names])
+    return [row.day for row in days.distinct().select(F.col("day").cast("string")).collect()]

@@ -18,12 +18,17 @@ from flowgauge.schemas import Schema, ddl
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every node can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="flowgauge-")
     if not context.getCheckpointDir():
@@ -112,6 +117,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    file_system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location)]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its scheme."""
     file_system, location = locate(spark, path)

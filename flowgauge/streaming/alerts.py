@@ -80,7 +80,7 @@ class LiveFanoutAlerts(LiveAggregation):
 
     def read(self) -> DataFrame:
         alert_ts = F.get("earliest", self.min_peers - 1)["first_ts"]
-        alerts = self.table.read(F.col("peers") >= self.min_peers)
+        alerts = self.table.read(where=F.col("peers") >= self.min_peers)
         return alerts.select(*_SOURCE_HOUR, alert_ts.alias("alert_ts"), "peers")
 
 

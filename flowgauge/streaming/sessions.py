@@ -46,8 +46,9 @@ class LiveHostSessions(LiveJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         max_gap = self.max_gap_seconds * clock.SECOND
-        earliest = batch.agg(F.min("time")).first()[0]
-        if earliest is None:
+        reach = F.min("time") - max_gap
+        earliest_end, first_day = batch.agg(reach, clock.as_date(reach).cast("string")).first()
+        if earliest_end is None:
             return
         # Flows within one slot cannot be apart, so a busy host's flows merge before the shuffle.
         arrived = (
@@ -60,11 +61,10 @@ class LiveHostSessions(LiveJob):
             )
             .drop("slot")
         )
-        reach = clock.as_timestamp(F.lit(earliest - max_gap))
         stored = (
-            self.table.read_before(batch_id, F.col("day") >= reach.cast("date"))
-            .where(~F.col("absorbed") & (F.col("last_ts") >= reach))
+            self.table.read_before(batch_id, [day for day in self.table.days() if day >= first_day])
             .withColumns({"start": clock.micros("first_ts"), "end": clock.micros("last_ts")})
+            .where(~F.col("absorbed") & (F.col("end") >= earliest_end))
         )
         spans = arrived.unionByName(stored, allowMissingColumns=True)
         self.table.upsert(_changed_sessions(number_runs(spans, ["host_ip"], max_gap)), batch_id)
