@@ -1,4 +1,4 @@
-"""The command line: ingest a log folder, or run a named plan."""
+"""The command line: ingest a log folder, run a named plan, or keep a live view up to date."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge import schemas
 from flowgauge.ingest import IngestJob, RunMode
@@ -20,7 +20,21 @@ from flowgauge.sinks.parquet_table import ParquetTable
 from flowgauge.sinks.split_text import SplitTextFolder
 from flowgauge.sources.ledger import Ledger, read_text_ledger
 from flowgauge.sources.logs import LogFolder
+from flowgauge.streaming.fanout import LiveFanoutAlerts
 from flowgauge.streaming.logs import watch_logs
+from flowgauge.streaming.runner import read_record_stream
+from flowgauge.streaming.sessions import LiveHostSessions
+from flowgauge.streaming.traffic import LiveDistinctTraffic, LiveHostMinutes, LiveHostRates
+from flowgauge.streaming.unanswered import LiveUnansweredFlows
+
+LIVE_VIEWS = {
+    "host_minutes": LiveHostMinutes,
+    "host_rates": LiveHostRates,
+    "distinct_traffic": LiveDistinctTraffic,
+    "host_sessions": LiveHostSessions,
+    "fanout_alerts": LiveFanoutAlerts,
+    "unanswered_flows": LiveUnansweredFlows,
+}
 
 # Read from the environment so that the password shows up in no process listing.
 PASSWORD_VARIABLE = "FLOWGAUGE_DB_PASSWORD"
@@ -65,6 +79,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder of the site's Parquet tables")
     run.add_argument("--output", help="new Parquet table for the result; else some rows are shown")
 
+    live = commands.add_parser("live", help="bring a live view up to date with arriving records")
+    live.set_defaults(action=_update_view)
+    live.add_argument("view", choices=LIVE_VIEWS)
+    live.add_argument("inbox", help="folder into which Parquet files of decoded records are moved")
+    live.add_argument("state", help="folder for the view's tables and stream progress")
+    live.add_argument("--watch", action="store_true", help="look for new records every minute")
+    live.add_argument("--output", help="new Parquet table for the view; else some rows are shown")
+
     commands.add_parser("list", help="list the named plans").set_defaults(action=_list_plans)
     return parser
 
@@ -99,9 +121,19 @@ def _sink(spark: SparkSession, options: argparse.Namespace, site: Site) -> FileS
 
 
 def _run_plan(options: argparse.Namespace) -> None:
-    result = PLANS[options.plan](build_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(PLANS[options.plan](build_session(), options.data_dir), options.output)
+
+
+def _update_view(options: argparse.Namespace) -> None:
+    spark = build_session()
+    view = LIVE_VIEWS[options.view](spark, options.state)
+    view.run(read_record_stream(spark, options.inbox), keep_polling=options.watch)
+    _deliver(view.read(), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 

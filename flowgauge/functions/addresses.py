@@ -10,6 +10,18 @@ from flowgauge.settings import Site
 
 IPV4_BITS = 32
 
+LAST_WELL_KNOWN_PORT = 1023
+
+# Services and the destination ports on which they are normally offered.
+SERVICE_PORTS = {
+    "web": ("80", "443"),
+    "dns": ("53",),
+    "mail": ("25", "993"),
+    "remote": ("22", "3389"),
+    "files": ("445",),
+    "time": ("123",),
+}
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _IPV4 = rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 _OCTET_SHIFTS = (24, 16, 8, 0)

@@ -16,9 +16,10 @@ from flowgauge.storage import cached, checkpoint
 
 def undirected_links(records: DataFrame) -> DataFrame:
     """Each pair of different hosts with a flow between them, once, with ``src`` before ``dst``."""
+    ends = ("src_ip", "dst_ip")
     return (
         records.where(F.col("src_ip") != F.col("dst_ip"))
-        .select(F.least("src_ip", "dst_ip").alias("src"), F.greatest("src_ip", "dst_ip").alias("dst"))
+        .select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
         .distinct()
     )
 
@@ -44,7 +45,8 @@ class Adjacency:
             shards = F.explode(F.sequence(F.lit(0), F.coalesce("last_shard", F.lit(0))))
             addressed = nodes.join(self.hubs, "node", "left").withColumn("shard", shards)
             key = ["node", "shard"]
-        return addressed.hint("merge").join(self.lists, key).select(*nodes.columns, F.inline("edges"))
+        joined = addressed.hint("merge").join(self.lists, key)
+        return joined.select(*nodes.columns, F.inline("edges"))
 
 
 @contextmanager

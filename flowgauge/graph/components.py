@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions.addresses import is_monitored, port_number
+from flowgauge.functions.addresses import LAST_WELL_KNOWN_PORT, is_monitored, port_number
 from flowgauge.graph.adjacency import both_ways, undirected_links
 from flowgauge.graph.contraction import Merge, contract, describe_groups, final_leaders, save_links
 from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.storage import write_table_with
 
-FIRST_HIGH_PORT = 1024
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with a ``leader`` that it shares with exactly its component.
@@ -46,8 +44,8 @@ def peer_swarms(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Peer-to-peer swarms: hosts linked, directly or through others, by UDP between high ports."""
     between_high_ports = (
         (F.col("protocol") == "UDP")
-        & (port_number("src_port") >= FIRST_HIGH_PORT)
-        & (port_number("dst_port") >= FIRST_HIGH_PORT)
+        & (port_number("src_port") > LAST_WELL_KNOWN_PORT)
+        & (port_number("dst_port") > LAST_WELL_KNOWN_PORT)
     )
     members = connected_components(undirected_links(records.where(between_high_ports)))
     monitored = F.count_if(is_monitored("node", site)).alias("monitored_members")

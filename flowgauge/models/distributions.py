@@ -40,7 +40,7 @@ def feature_profile(
         is_reached = F.col("running") * 100 >= F.col("overall") * percent
         return F.min(F.when(is_reached, value)).alias(f"p{percent}")
 
-    cells = training_rows(features).withColumn("scope", scope("keyIp", site)).select("scope", _cells())
+    cells = training_rows(features).select(scope("keyIp", site).alias("scope"), _cells())
     return (
         _ranked_histogram(cells, ["scope", "feature"])
         .groupBy("scope", "feature")

@@ -9,6 +9,7 @@ bounded size; each tile is one matrix product and returns only its best matches.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,11 @@ MAX_PIVOTS = 16384
 # Distances to all pivots are computed for this many hosts at a time, in at most 32 MB.
 _CHUNK = 256
 
+# Profiles nearer than this differ only by floating-point noise.
+_NOISE = 1e-6
+
+_MATCHES = "host_ip string, other_ip string, distance double"
+
 
 def host_profiles(features: DataFrame) -> DataFrame:
     """Each ``host_ip`` with the mean ``vector`` of its feature rows."""
@@ -45,7 +51,7 @@ class NeighbourSearch:
     """
 
     neighbours: int = 5
-    slack: float = 0.25
+    slack: float = 0.5
     cell_size: int = 500
     tile_size: int = 2000
 
@@ -69,7 +75,7 @@ class NeighbourSearch:
             .select("host_ip", "vector", F.explode(F.slice("cells", 2, MAX_PIVOTS)).alias("cell"))
         )
         nearest = self._best(at_home.drop("place").unionByName(self._search(visits, findable)))
-        distance = zero_below(F.col("distance"), 1e-6).alias("distance")
+        distance = zero_below(F.col("distance"), _NOISE).alias("distance")
         return nearest.select("host_ip", "place", "other_ip", distance)
 
     def _pick_pivots(self, profiles: DataFrame, count: int) -> Broadcast:
@@ -102,9 +108,7 @@ class NeighbourSearch:
             in_tiles(visitors.withColumn("visits", F.lit(True)), "rows", "columns")
             .unionByName(in_tiles(residents.withColumn("visits", F.lit(False)), "columns", "rows"))
             .groupBy("cell", "rows", "columns")
-            .applyInArrow(
-                _tile_matcher(self.neighbours + 1), "host_ip string, other_ip string, distance double"
-            )
+            .applyInArrow(_tile_matcher(self.neighbours + 1), _MATCHES)
             .where(F.col("host_ip") != F.col("other_ip"))
         )
 
@@ -120,14 +124,15 @@ def _cells_within(pivots: Broadcast, vector: Column, radius: Column) -> Column:
     def cells(vectors: pa.Array, radii: pa.Array) -> pa.Array:
         centres = pivots.value
         norms = np.square(centres).sum(axis=1)
-        points, radii = vectors.flatten().to_numpy().reshape(-1, DIMENSIONS), radii.to_numpy()
         found = []
-        for at in range(0, len(points), _CHUNK):
-            excess = norms - 2 * points[at : at + _CHUNK] @ centres.T
+        for at in range(0, len(vectors), _CHUNK):
+            points = vectors.slice(at, _CHUNK).flatten().to_numpy().reshape(-1, DIMENSIONS)
+            excess = norms - 2 * points @ centres.T
             own = excess.argmin(axis=1)
             excess -= excess.min(axis=1, keepdims=True)
-            apart = np.sqrt(np.maximum(norms[own, None] + norms - 2 * centres[own] @ centres.T, 1e-12))
-            near = excess < 2 * apart * radii[at : at + _CHUNK, None]
+            squared_spacing = norms[own, None] + norms - 2 * centres[own] @ centres.T
+            border = excess / (2 * np.sqrt(np.maximum(squared_spacing, _NOISE**2)))
+            near = border < radii.slice(at, _CHUNK).to_numpy()[:, None]
             near[np.arange(len(own)), own] = False
             found += [[cell, *np.flatnonzero(row)] for cell, row in zip(own, near, strict=True)]
         return pa.array(found, pa.list_(pa.int32()))
@@ -135,20 +140,19 @@ def _cells_within(pivots: Broadcast, vector: Column, radius: Column) -> Column:
     return cells(vector, radius)
 
 
-def _tile_matcher(keep: int):
+def _tile_matcher(keep: int) -> Callable[[pa.Table], pa.Table]:
     """A function that finds, within one tile, the ``keep`` residents nearest to each visitor."""
 
     def match(tile: pa.Table) -> pa.Table:
         vectors = tile["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
         visits = tile["visits"].to_numpy()
         visitors, residents = np.flatnonzero(visits), np.flatnonzero(~visits)
-        centred = vectors - vectors[0]
-        remoteness = np.square(centred[residents]).sum(1) - 2 * centred[visitors] @ centred[residents].T
-        if len(residents) > keep:
-            chosen = residents[np.argpartition(remoteness, keep - 1, axis=1)[:, :keep]]
-        else:
-            chosen = np.tile(residents, (len(visitors), 1))
-        hosts, others = np.repeat(visitors, chosen.shape[1]), chosen.ravel()
+        searching, sought = vectors[visitors] - vectors[0], vectors[residents] - vectors[0]
+        # The squared distance, less a term that is the same along a visitor's whole row.
+        remoteness = np.square(sought).sum(axis=1) - 2 * searching @ sought.T
+        count = min(keep, len(residents))
+        nearest = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
+        hosts, others = np.repeat(visitors, count), residents[nearest].ravel()
         return pa.table(
             {
                 "host_ip": tile["host_ip"].take(hosts),

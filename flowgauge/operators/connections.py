@@ -15,11 +15,14 @@ from flowgauge.settings import DEFAULT_SITE, Site
 
 # A pair of endpoints, whichever of them sends. The hash comes first because Spark's sorter looks
 # at the leading eight bytes of a key, and addresses tend to begin alike.
-ENDPOINT_PAIR = ("pair_hash", "low_ip", "low_port", "high_ip", "high_port")
+ENDPOINT_PAIR = {
+    "pair_hash": "bigint",
+    **dict.fromkeys(("low_ip", "low_port", "high_ip", "high_port"), "string"),
+}
 
 
 def with_endpoint_pair(flows: DataFrame) -> DataFrame:
-    """Add the ``ENDPOINT_PAIR`` columns, and ``from_low``: whether the low endpoint is the source."""
+    """Add the ``ENDPOINT_PAIR`` columns, and ``from_low``: whether the low endpoint sends."""
     from_low = record(ip="src_ip", port="src_port") <= record(ip="dst_ip", port="dst_port")
     ends = {
         "low_ip": either("from_low", "src_ip", "dst_ip"),

@@ -61,11 +61,12 @@ def dense_host_series(features: DataFrame, site: Site = DEFAULT_SITE) -> DataFra
             minutes, lambda at: F.coalesce(F.try_element_at("active", at)[measure], F.lit(0))
         )
 
+    sums = F.struct(*(F.sum(value).alias(name) for name, value in measures.items()))
     per_minute = (
         features.where(is_monitored("keyIp", site))
         .distinct()
         .groupBy("keyIp", "tstamp")
-        .agg(F.struct(*(F.sum(value).alias(name) for name, value in measures.items())).alias("sums"))
+        .agg(sums.alias("sums"))
         .withColumn("minute", computed_once(clock.read_minute_label("tstamp")))
         .where(F.isnotnull("minute"))
     )

@@ -8,13 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions.addresses import port_number
-from flowgauge.functions.numbers import total
+from flowgauge.functions.addresses import LAST_WELL_KNOWN_PORT, port_number
 from flowgauge.operators.skew import salted_join
 from flowgauge.storage import checkpoint, checkpoint_with
 
-LAST_WELL_KNOWN_PORT = 1023
-
 
 def frequent_port_sets(
     records: DataFrame, max_size: int = 4, min_hosts: int = 5, min_percent: int = 1

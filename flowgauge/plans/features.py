@@ -18,7 +18,9 @@ from flowgauge.sources.tables import read_features, read_flows
 from flowgauge.storage import work_folder
 
 
-def host_minute_features(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def host_minute_features(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """The main job: from raw logs to 32 traffic features per file, host and minute."""
     return features.host_minute_features(read_flows(spark, data_dir, site))
 

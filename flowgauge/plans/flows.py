@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.functions import clock
 from flowgauge.operators import features, parsing
+from flowgauge.schemas import FEATURE_KEY
 from flowgauge.sources.tables import read_flows, read_lines
 from flowgauge.storage import write_table
 
@@ -24,7 +25,8 @@ def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None
 
 def flow_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address and port at either end of each flow."""
-    return read_flows(spark, data_dir).select("filename", "src_ip", "src_port", "dst_ip", "dst_port")
+    flows = read_flows(spark, data_dir)
+    return flows.select("filename", "src_ip", "src_port", "dst_ip", "dst_port")
 
 
 def oriented_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +47,4 @@ def host_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each flow counts as sent or as received for each of its two hosts."""
-    return host_flows(spark, data_dir).select("filename", "keyIp", "tstamp", "peer_ip", "is_forward")
+    return host_flows(spark, data_dir).select(*FEATURE_KEY, "peer_ip", "is_forward")

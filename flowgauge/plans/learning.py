@@ -6,7 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowgauge.models import anomalies, classifiers, clusters, distributions, forecast, neighbours
+from flowgauge.models import (
+    anomalies,
+    attacks,
+    clusters,
+    distributions,
+    forecast,
+    neighbours,
+    port_blind,
+    roles,
+)
 from flowgauge.sources.tables import read_features, read_records, read_table
 
 # Unless told otherwise, models train on what came before this day and are tested from it on.
@@ -40,7 +49,8 @@ def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_behaviour_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every host, the five hosts whose features look most like its own."""
-    return neighbours.NeighbourSearch().run(neighbours.host_profiles(read_features(spark, data_dir)))
+    profiles = neighbours.host_profiles(read_features(spark, data_dir))
+    return neighbours.NeighbourSearch().run(profiles)
 
 
 def attack_minute_classifier(
@@ -48,20 +58,20 @@ def attack_minute_classifier(
 ) -> DataFrame:
     """Learn attack minutes from the tickets, and score the host-minutes from ``test_day`` on."""
     tickets = read_table(spark, data_dir, "incidents")
-    return classifiers.attack_minute_scores(read_records(spark, data_dir), tickets, test_day)
+    return attacks.attack_minute_scores(read_records(spark, data_dir), tickets, test_day)
 
 
 def host_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each monitored host is, inferred from its traffic and a partly filled inventory."""
     inventory = read_table(spark, data_dir, "host_roles")
-    return classifiers.host_roles(read_records(spark, data_dir), inventory)
+    return roles.host_roles(read_records(spark, data_dir), inventory)
 
 
 def port_blind_service_classifier(
     spark: SparkSession, data_dir: str, test_day: datetime = TEST_DAY
 ) -> DataFrame:
     """Recognise a flow's service from size and timing, to spot services on unusual ports."""
-    return classifiers.port_blind_services(read_records(spark, data_dir), test_day)
+    return port_blind.port_blind_services(read_records(spark, data_dir), test_day)
 
 
 def subnet_load_forecast(

@@ -1,18 +1,21 @@
 -- Each monitored line with its typed fields and its first defect, if any.
 -- uses: monitored_lines
 WITH words AS (
-    SELECT *, list_filter(string_split(value, ' '), lambda w: w <> '' AND NOT contains(w, '->')) AS w
+    SELECT *, list_filter(string_split(value, ' '), lambda w: w <> '' AND NOT contains(w, '->'))
+        AS w
     FROM monitored_lines
 ), tokens AS (
     SELECT filename, value, string_split(trim(array_to_string(
-        list_transform(w, lambda x: CASE WHEN x IN ('M', 'G') THEN x ELSE ' ' || x END), ''), ' '), ' ') AS t
+        list_transform(w, lambda x: CASE WHEN x IN ('M', 'G') THEN x ELSE ' ' || x END), ''), ' '),
+            ' ') AS t
     FROM words
 ), numbers AS (
     -- A number is kept as its digits without the point, the matching power of ten, and its unit.
     SELECT *, list_transform([t[3], t[7], t[8], t[9]], lambda x: CASE
         WHEN regexp_full_match(x, '[0-9]+([.][0-9]+)?[MG]?') THEN {
             digits: try_cast(regexp_replace(x, '[^0-9]', '', 'g') AS HUGEINT),
-            scale: try_cast('1' || repeat('0', length(regexp_extract(x, '[.]([0-9]+)', 1))) AS HUGEINT),
+            scale: try_cast('1' || repeat('0', length(regexp_extract(x, '[.]([0-9]+)', 1)))
+                AS HUGEINT),
             unit: regexp_extract(x, '[MG]')} END) AS n
     FROM tokens
 ), fields AS (

@@ -4,7 +4,8 @@ WITH stored AS (
     WHERE (contains(keyip, '202.113.') OR contains(keyip, '59.67.'))
         AND strftime(minute_start, '%Y-%m-%d-%H:%M') = tstamp
 ), grid AS (
-    SELECT *, unnest(range(hour_start, hour_start + INTERVAL 1 HOUR, INTERVAL 1 MINUTE)) AS minute_start
+    SELECT *, unnest(range(hour_start, hour_start + INTERVAL 1 HOUR, INTERVAL 1 MINUTE))
+        AS minute_start
     FROM (SELECT DISTINCT keyip, date_trunc('hour', minute_start) AS hour_start FROM stored)
 ), cells AS (
     SELECT keyip, hour_start, minute_start, coalesce(sum(fbytes), 0)::BIGINT AS sent,

@@ -1,7 +1,7 @@
 -- One row for each feature of each distinct, sound stored row.
 WITH numbered AS (
     SELECT row_number() OVER () AS row_id,
-        if((contains(keyip, '202.113.') OR contains(keyip, '59.67.')), 'inner', 'outer') AS scope,
+        if(contains(keyip, '202.113.') OR contains(keyip, '59.67.'), 'inner', 'outer') AS scope,
         COLUMNS(* EXCLUDE (filename, keyip, tstamp))::DOUBLE
     FROM (SELECT DISTINCT * FROM stored_features)
 )

@@ -4,7 +4,8 @@ WITH RECURSIVE used AS (
     WHERE protocol IS NOT NULL AND regexp_full_match(dst_port, '[0-9]{1,4}')
         AND try_cast(dst_port AS INT) BETWEEN 1 AND 1023
 ), hosts AS (SELECT count(DISTINCT src_ip) FROM used),
-common AS (FROM used QUALIFY count(*) OVER (PARTITION BY service) >= greatest(5, (FROM hosts) / 100)),
+common AS (FROM used QUALIFY count(*)
+    OVER (PARTITION BY service) >= greatest(5, (FROM hosts) / 100)),
 combinations AS (
     SELECT src_ip, [service] AS services FROM common
     UNION ALL

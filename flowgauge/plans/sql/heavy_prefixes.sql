@@ -8,7 +8,8 @@ c_blocks AS (
     SELECT *, count(*) FILTER (NOT by_32) OVER (PARTITION BY octets[:3]) * 200 >= n AS by_24
     FROM hosts
 ), b_blocks AS (
-    SELECT *, count(*) FILTER (NOT (by_32 OR by_24)) OVER (PARTITION BY octets[:2]) * 200 >= n AS by_16
+    SELECT *, count(*) FILTER (NOT (by_32 OR by_24))
+        OVER (PARTITION BY octets[:2]) * 200 >= n AS by_16
     FROM c_blocks
 ), levels AS (
     SELECT octets, n, unnest([4, 3, 2, 1]) AS kept,

@@ -25,9 +25,11 @@ SELECT filename, keyIp, tstamp,
     coalesce(b.smallest, 0) AS minBpktLen, coalesce(b.largest, 0) AS maxBpktLn,
     coalesce(b.mean, 0) AS meanLenBsm, coalesce(b.deviation, 0) AS stdLenBqsm,
     coalesce(f.seconds, 0) AS Ftotalduration, coalesce(f.mean_seconds, 0) AS Favgduration,
-    coalesce(f.long_flows, 0) AS FcountdurationMore1, coalesce(f.short_flows, 0) AS FcountdurationLess1,
+    coalesce(f.long_flows, 0) AS FcountdurationMore1,
+    coalesce(f.short_flows, 0) AS FcountdurationLess1,
     coalesce(b.seconds, 0) AS Btotalduration, coalesce(b.mean_seconds, 0) AS Bavgduration,
-    coalesce(b.long_flows, 0) AS BcountdurationMore1, coalesce(b.short_flows, 0) AS BcountdurationLess1,
+    coalesce(b.long_flows, 0) AS BcountdurationMore1,
+    coalesce(b.short_flows, 0) AS BcountdurationLess1,
     coalesce(f.tiny, 0) AS fLess100, coalesce(b.tiny, 0) AS bLess100,
     coalesce(f.small, 0) AS fLess500, coalesce(b.small, 0) AS bLess500,
     coalesce(f.medium, 0) AS fLess1000, coalesce(b.medium, 0) AS bLess1000,

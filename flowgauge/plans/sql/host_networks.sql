@@ -1,7 +1,8 @@
 -- The most specific block of each address that lies in one.
 -- uses: ipv4_hosts
 WITH parts AS (
-    SELECT *, split_part(cidr, '/', 1) AS address, try_cast(split_part(cidr, '/', 2) AS INT) AS bits,
+    SELECT *, split_part(cidr, '/', 1) AS address,
+        try_cast(split_part(cidr, '/', 2) AS INT) AS bits,
         CASE WHEN regexp_full_match(address, '[0-9]{1,3}([.][0-9]{1,3}){3}')
         THEN string_split(address, '.')::BIGINT[] END AS octets
     FROM networks WHERE regexp_full_match(cidr, '[^/]+/[0-9]+')

@@ -4,7 +4,8 @@ SELECT keyip AS keyIp, tstamp[:13] AS hour_label, count(DISTINCT tstamp) AS acti
     sum(s.bpackets)::BIGINT AS bPackets, sum(s.bbytes)::BIGINT AS bBytes,
     coalesce(min(s.minfpktlen) FILTER (s.inneronetomulty > 0), 0) AS minFpktLen,
     coalesce(max(s.maxfpktlen) FILTER (s.inneronetomulty > 0), 0) AS maxFpktLen,
-    if(sum(s.inneronetomulty) > 0, sum(s.fbytes) // sum(s.inneronetomulty), 0)::BIGINT AS meanLenFsm,
+    if(sum(s.inneronetomulty) > 0, sum(s.fbytes) // sum(s.inneronetomulty), 0)::BIGINT
+        AS meanLenFsm,
     coalesce(min(s.minbpktlen) FILTER (s.outonetomulty > 0), 0) AS minBpktLen,
     coalesce(max(s.maxbpktln) FILTER (s.outonetomulty > 0), 0) AS maxBpktLn,
     if(sum(s.outonetomulty) > 0, sum(s.bbytes) // sum(s.outonetomulty), 0)::BIGINT AS meanLenBsm,

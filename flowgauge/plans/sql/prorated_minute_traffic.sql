@@ -2,7 +2,8 @@
 -- uses: record_ends
 WITH flows AS (FROM record_ends WHERE monitored AND bytes > 0),
 spread AS (
-    SELECT *, unnest(range(date_trunc('minute', start_ts), end_ts, INTERVAL 1 MINUTE)) AS minute_start
+    SELECT *, unnest(range(date_trunc('minute', start_ts), end_ts, INTERVAL 1 MINUTE))
+        AS minute_start
     FROM flows WHERE duration_ms BETWEEN 1 AND 86400000
 ), shares AS (
     SELECT host_ip, direction, minute_start, bytes / (duration_ms * 1000) * date_diff('microsecond',

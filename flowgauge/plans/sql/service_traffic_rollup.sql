@@ -2,7 +2,8 @@
 -- uses: timed_records
 WITH flows AS (
     SELECT end_ts::DATE AS flow_date, coalesce(upper(protocol), 'UNKNOWN') AS protocol,
-        CASE WHEN regexp_full_match(src_port, '[0-9]{1,5}') AND regexp_full_match(dst_port, '[0-9]{1,5}')
+        CASE WHEN regexp_full_match(src_port, '[0-9]{1,5}')
+            AND regexp_full_match(dst_port, '[0-9]{1,5}')
              THEN least(src_port::INT, dst_port::INT) ELSE -1 END AS service_port,
         src_ip, packets, bytes
     FROM timed_records

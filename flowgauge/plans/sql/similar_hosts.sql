@@ -1,7 +1,8 @@
 -- The five monitored hosts most alike in their uncommon destinations.
 -- uses: timed_records
 WITH uncommon AS (
-    FROM (SELECT DISTINCT src_ip, dst_ip FROM timed_records WHERE src_monitored AND NOT dst_monitored)
+    FROM (SELECT DISTINCT src_ip, dst_ip FROM timed_records WHERE src_monitored
+        AND NOT dst_monitored)
     QUALIFY count(*) OVER (PARTITION BY dst_ip) <= 100
 ), sized AS (SELECT *, count(*) OVER (PARTITION BY src_ip) AS size FROM uncommon),
 pairs AS (

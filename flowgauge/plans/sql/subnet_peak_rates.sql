@@ -12,6 +12,7 @@ WITH active AS (
     SELECT grid.*, coalesce(rate, 0) AS rate
     FROM grid LEFT JOIN active USING (subnet, flow_date, direction, end_window)
 )
-SELECT subnet, flow_date, direction, avg(rate) AS mean_bps, list(rate ORDER BY rate)[274] AS p95_bps,
+SELECT subnet, flow_date, direction, avg(rate) AS mean_bps,
+    list(rate ORDER BY rate)[274] AS p95_bps,
     max(rate) AS peak_bps, first(end_window ORDER BY rate DESC, end_window) AS peak_start
 FROM rates GROUP BY ALL

@@ -2,7 +2,7 @@
 -- uses: host_minute_features
 WITH hosts AS (
     SELECT tstamp[:13] AS hour_label, keyIp,
-        if((contains(keyIp, '202.113.') OR contains(keyIp, '59.67.')), 'inner', 'outer') AS scope,
+        if(contains(keyIp, '202.113.') OR contains(keyIp, '59.67.'), 'inner', 'outer') AS scope,
         sum(fBytes)::BIGINT AS sent_bytes, sum(bBytes)::BIGINT AS received_bytes,
         sum(InnerOneToMulty + OutOneToMulty)::BIGINT AS flow_count, sum(fBytes + bBytes) AS volume
     FROM host_minute_features GROUP BY ALL

@@ -8,7 +8,8 @@ WITH flows AS (
         ORDER BY start_ts, record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS opens
     FROM flows
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY protocol, ends ORDER BY start_ts, record_id)
+    SELECT *, count(*) FILTER (opens)
+        OVER (PARTITION BY protocol, ends ORDER BY start_ts, record_id)
         AS number
     FROM marked
 ), opened AS (
@@ -16,7 +17,8 @@ WITH flows AS (
         PARTITION BY protocol, ends, number ORDER BY start_ts, record_id) AS opener
     FROM numbered
 ), sided AS (
-    SELECT *, src_ip = opener.src_ip AND src_port IS NOT DISTINCT FROM opener.src_port AS from_client
+    SELECT *, src_ip = opener.src_ip AND src_port IS NOT DISTINCT
+        FROM opener.src_port AS from_client
     FROM opened
 )
 SELECT opener.record_id AS record_id, protocol, opener.src_ip AS client_ip,

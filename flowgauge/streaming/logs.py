@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowgauge import schemas
 from flowgauge.ingest import IngestJob
 from flowgauge.models.anomalies import score_against
-from flowgauge.models.vectors import Moments
+from flowgauge.models.vectors import Moments, fit_scaling, training_rows
 from flowgauge.operators.bookkeeping import uncommitted
 from flowgauge.sinks.parquet_table import ParquetTable
 from flowgauge.sources.logs import LogFolder
@@ -35,6 +35,11 @@ def watch_logs(job: IngestJob, checkpoint: str, keep_polling: bool = False) -> N
     run_stream(job.logs.arrivals(job.files_per_commit), commit, checkpoint, keep_polling)
 
 
+def save_usual_traffic(features: DataFrame, model_path: str) -> None:
+    """Learn what is usual from stored features, and save that for a :class:`ScoreTable`."""
+    fit_scaling(training_rows(features)).save(features.sparkSession, model_path)
+
+
 @dataclass(frozen=True)
 class ScoreTable:
     """A sink that stores, in place of feature rows, their distance from usual traffic."""

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge import schemas, storage
+from flowgauge import storage
 from flowgauge.functions import clock
+from flowgauge.schemas import FLOW_RECORDS, Schema, ddl
 from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.sinks.upsert_table import UpsertTable
 
@@ -30,7 +31,7 @@ _STATE_SETTINGS = {
 def read_record_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
     """Decoded records from the Parquet files that are moved into ``inbox`` or its subfolders."""
     return (
-        spark.readStream.schema(schemas.ddl(schemas.FLOW_RECORDS))
+        spark.readStream.schema(ddl(FLOW_RECORDS))
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         .parquet(storage.literal_path(inbox))
     )
@@ -91,20 +92,25 @@ class LiveJob(ABC):
         checkpoint = f"{self.folder}/checkpoint"
         run_stream(self.updates(records), self.write_batch, checkpoint, keep_polling)
 
+    @property
+    @abstractmethod
+    def table(self) -> UpsertTable:
+        """Where the result is kept."""
+
     @abstractmethod
     def updates(self, records: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
-    @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of :meth:`updates`. Doing so twice must equal doing so once."""
+        self.table.upsert(batch, batch_id)
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result as of now."""
+        return self.table.read()
 
-    def _table(self, name: str, schema: schemas.Schema, key: list[str], time: str) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key, time)
+    def _table(self, name: str, schema: Schema, key: Iterable[str], time: str) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, tuple(key), time)
 
 
 @dataclass(frozen=True)
@@ -119,10 +125,20 @@ class LiveAggregation(LiveJob):
 
     def _with_event_time(self, records: DataFrame, time: Column) -> DataFrame:
         """Watermarks need a zoned timestamp, so ``event_time`` is the wall clock taken as UTC."""
-        timed = records.withColumn("event_time", F.timestamp_micros(time))
+        timed = records.withColumns(
+            {"event_time": F.timestamp_micros(time), "batch_time": F.current_timestamp()}
+        )
         return timed.withWatermark("event_time", self.horizon) if self.horizon else timed
 
 
+def is_new_group() -> Column:
+    """An aggregate that is true only in the batch that first sees a group.
+
+    Spark fixes each batch's time in the checkpoint, so a replayed batch gets the same answer.
+    """
+    return F.min("batch_time") == F.max("batch_time")
+
+
 def wall_clock(event_time: Column | str) -> Column:
     """An event time as the wall-clock time that it stands for."""
     return clock.as_timestamp(F.unix_micros(event_time))

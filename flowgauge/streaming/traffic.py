@@ -13,7 +13,7 @@ from flowgauge.operators.features import feature_totals, host_flows, measurable_
 from flowgauge.operators.traffic import UNKNOWN_PROTOCOL, WINDOW_SECONDS
 from flowgauge.sinks.upsert_table import UpsertTable, days_of
 from flowgauge.storage import cached
-from flowgauge.streaming.runner import LiveAggregation, wall_clock
+from flowgauge.streaming.runner import LiveAggregation, is_new_group, wall_clock
 
 LIVE_FEATURES = (
     "fPackets",
@@ -36,7 +36,7 @@ class LiveHostMinutes(LiveAggregation):
     def table(self) -> UpsertTable:
         key = {"keyIp": "string", "minute_start": "timestamp_ntz"}
         schema = key | dict.fromkeys(LIVE_FEATURES, "bigint")
-        return self._table("host_minutes", schema, list(key), "minute_start")
+        return self._table("host_minutes", schema, key, "minute_start")
 
     def updates(self, records: DataFrame) -> DataFrame:
         totals = feature_totals()
@@ -47,9 +47,6 @@ class LiveHostMinutes(LiveAggregation):
             .withColumn("minute_start", wall_clock("event_time"))
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
-
     def read(self) -> DataFrame:
         label = clock.minute_label(clock.micros("minute_start"))
         return self.table.read().select("keyIp", label.alias("tstamp"), *LIVE_FEATURES)
@@ -61,13 +58,14 @@ class LiveHostRates(LiveAggregation):
     @property
     def table(self) -> UpsertTable:
         key = {"host_ip": "string", "window_start": "timestamp_ntz"}
-        return self._table("host_rates", key | _VOLUME, list(key), "window_start")
+        return self._table("host_rates", key | _VOLUME, key, "window_start")
 
     def updates(self, records: DataFrame) -> DataFrame:
         sent = records.where(is_monitored("src_ip", self.site))
+        window = F.window("event_time", f"{WINDOW_SECONDS} seconds", "1 minute")
         return (
             self._with_event_time(sent, clock.flow_end())
-            .groupBy(F.col("src_ip").alias("host_ip"), F.window("event_time", "5 minutes", "1 minute"))
+            .groupBy(F.col("src_ip").alias("host_ip"), window)
             .agg(
                 F.count("*").alias("flow_count"),
                 total("packets").alias("packets"),
@@ -76,9 +74,6 @@ class LiveHostRates(LiveAggregation):
             .select("host_ip", wall_clock("window.start").alias("window_start"), *_VOLUME)
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
-
     def read(self) -> DataFrame:
         return self.table.read().withColumn("bytes_per_second", F.col("bytes") / WINDOW_SECONDS)
 
@@ -89,20 +84,18 @@ class LiveDistinctTraffic(LiveAggregation):
     @property
     def table(self) -> UpsertTable:
         key = {"hour_start": "timestamp_ntz", "protocol": "string"}
-        return self._table("hourly_traffic", key | _VOLUME, list(key), "hour_start")
+        return self._table("hourly_traffic", key | _VOLUME, key, "hour_start")
 
     def updates(self, records: DataFrame) -> DataFrame:
         """The flows that are seen for the first time.
 
         ``dropDuplicates`` would send every copy of a flow to the one task that owns it, whereas an
-        aggregation merges copies where they are read. The batch time is fixed in the checkpoint,
-        so a flow is new exactly while its first and last batch time agree, also on a replay.
+        aggregation merges copies where they are read.
         """
         return (
             self._with_event_time(records, clock.end_window(clock.HOUR))
-            .withColumn("batch_time", F.current_timestamp())
             .groupBy("event_time", *schemas.FLOW_IDENTITY)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .agg(is_new_group().alias("is_new"))
             .where("is_new")
             .select(
                 wall_clock("event_time").alias("hour_start"),
@@ -124,6 +117,3 @@ class LiveDistinctTraffic(LiveAggregation):
                 .agg(F.bool_or("changed").alias("changed"), *(total(c).alias(c) for c in _VOLUME))
             )
             table.upsert(totals.where("changed"), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.table.read()

@@ -1,4 +1,4 @@
-"""Live findings: sources that fan out, and TCP flows that nobody answered."""
+"""Live matching of TCP flows with their counterpart in the other direction."""
 
 from __future__ import annotations
 
@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions import clock
 from flowgauge.operators.connections import ENDPOINT_PAIR, with_endpoint_pair
-from flowgauge.operators.skew import first_per_group, salted_join
+from flowgauge.operators.skew import salted_join
 from flowgauge.sinks.upsert_table import UpsertTable, days_of
-from flowgauge.storage import cached, checkpoint_with
-from flowgauge.streaming.runner import LiveAggregation, LiveJob, wall_clock
-
-_SOURCE_HOUR = {"src_ip": "string", "hour_start": "timestamp_ntz"}
+from flowgauge.storage import checkpoint_with
+from flowgauge.streaming.runner import LiveJob
 
 _TCP_FLOW = {
     "record_id": "bigint",
@@ -24,64 +22,13 @@ _TCP_FLOW = {
 
 _SLOT_KEY = (*ENDPOINT_PAIR, "slot_start")
 
-
-@dataclass(frozen=True)
-class LiveFanoutAlerts(LiveAggregation):
-    """One alert for each source and hour in which it contacts ``min_peers`` different hosts.
-
-    ``alert_ts`` is when the count was reached; a late flow can move it earlier. The state store
-    is keyed by contact, so a scanner's peers are spread over all tasks. For each source and hour
-    the table keeps only their number and the ``min_peers`` earliest of them.
-    """
-
-    min_peers: int = 30
-
-    @property
-    def table(self) -> UpsertTable:
-        earliest = "array<struct<first_ts: timestamp_ntz, dst_ip: string>>"
-        schema = {**_SOURCE_HOUR, "peers": "bigint", "earliest": earliest}
-        return self._table("fanout", schema, list(_SOURCE_HOUR), "hour_start")
-
-    def updates(self, records: DataFrame) -> DataFrame:
-        """Each contact's first time so far, and whether this batch is the first to see it."""
-        is_new = F.min("batch_time") == F.max("batch_time")
-        return (
-            self._with_event_time(records, clock.floor_to(clock.micros("start_ts"), clock.HOUR))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("src_ip", "event_time", "dst_ip")
-            .agg(F.min("start_ts").alias("first_ts"), is_new.alias("is_new"))
-            .withColumn("hour_start", wall_clock("event_time"))
-        )
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = list(_SOURCE_HOUR)
-        contact = ["first_ts", "dst_ip"]
-        with cached(batch):
-            stored = self.table.read_before(batch_id, days_of(batch, F.col("hour_start")))
-            gained = batch.groupBy(*key).agg(F.count_if("is_new").alias("gained"))
-            arrived = (
-                first_per_group(batch, key, contact, self.min_peers)
-                .groupBy(*key)
-                .agg(F.collect_list(F.struct(*contact)).alias("arrived"))
-            )
-            both = F.coalesce(F.concat("arrived", "earliest"), "arrived")
-            first_with_each_peer = F.filter(
-                "contacts", lambda met, at: F.array_position("met", met["dst_ip"]) == at + 1
-            )
-            merged = (
-                arrived.join(gained, key)
-                .join(stored, key, "left")
-                .withColumn("peers", F.zeroifnull("peers") + F.col("gained"))
-                .withColumn("contacts", F.sort_array(both))
-                .withColumn("met", F.col("contacts.dst_ip"))
-                .withColumn("earliest", F.slice(first_with_each_peer, 1, self.min_peers))
-            )
-            self.table.upsert(merged, batch_id)
-
-    def read(self) -> DataFrame:
-        alert_ts = F.get("earliest", self.min_peers - 1)["first_ts"]
-        alerts = self.table.read(where=F.col("peers") >= self.min_peers)
-        return alerts.select(*_SOURCE_HOUR, alert_ts.alias("alert_ts"), "peers")
+# For either sender, the first and last start in microseconds; and the range of record numbers.
+_SLOT_SUMMARY = {
+    **ENDPOINT_PAIR,
+    "slot_start": "timestamp_ntz",
+    **dict.fromkeys(("low_first", "low_last", "high_first", "high_last"), "bigint"),
+    **dict.fromkeys(("min_id", "max_id", "rows"), "bigint"),
+}
 
 
 @dataclass(frozen=True)
@@ -99,14 +46,11 @@ class LiveUnansweredFlows(LiveJob):
     @property
     def slots(self) -> UpsertTable:
         """What each batch saw of each slot. Rows of different batches add to each other."""
-        numbers = ("pair_hash", "low_first", "low_last", "high_first", "high_last", "min_id", "max_id")
-        schema = dict.fromkeys(ENDPOINT_PAIR, "string") | dict.fromkeys((*numbers, "rows"), "bigint")
-        schema["slot_start"] = "timestamp_ntz"
-        return self._table("slots", schema, list(_SLOT_KEY), "slot_start")
+        return self._table("slots", _SLOT_SUMMARY, _SLOT_KEY, "slot_start")
 
     @property
     def table(self) -> UpsertTable:
-        return self._table("flows", {**_TCP_FLOW, "answered": "boolean"}, list(_TCP_FLOW), "start_ts")
+        return self._table("flows", {**_TCP_FLOW, "answered": "boolean"}, _TCP_FLOW, "start_ts")
 
     def updates(self, records: DataFrame) -> DataFrame:
         has_ports = F.isnotnull("src_port") & F.isnotnull("dst_port")

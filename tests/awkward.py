@@ -17,7 +17,7 @@ from tests.building import INNER, NOON, OUTER, feature_row, flow, write_tables
 
 INNER_HOSTS = [f"10.202.113.{n}" for n in range(1, 9)] + [f"240.59.67.{n}" for n in range(1, 9)]
 OUTER_HOSTS = [f"198.51.{n % 3 + 100}.{n}" for n in range(1, 40)]
-ODD_HOSTS = ["2001:db8::1", "10.159.67.4", "010.202.113.001", "10.202.113.300", "59.67.", "", "größe"]
+ODD_HOSTS = ["2001:db8::1", "10.159.67.4", "010.202.113.001", "10.202.113.300", "59.67.", "", "ö"]
 PORTS = ["22", "445", "3389", "53", "80", "0080", "443", "1023", "1024", "40000", "8.0", "0", None]
 
 # Around a midnight, in an hour that New York skips, and on both sides of 1970.
@@ -119,7 +119,8 @@ def _lines(chance: random.Random) -> list[dict]:
 
     def endpoint() -> str:
         host = chance.choice([*INNER_HOSTS[:2], "240.59.67.1", OUTER, 'a,"b"'])
-        return mostly([f"{host}:80", f"{host}:8.0"], [host, f"{host}:", ":80", f"{host}:1:2", "::1"])
+        damaged = [host, f"{host}:", ":80", f"{host}:1:2", "::1"]
+        return mostly([f"{host}:80", f"{host}:8.0"], damaged)
 
     def count() -> str:
         return mostly(
@@ -130,8 +131,12 @@ def _lines(chance: random.Random) -> list[dict]:
     def flow_line() -> str:
         fields = [
             mostly(["2024-02-28", "2024-03-10"], ["2024-02-30", "2024-2-28", "9999-12-31", "M"]),
-            mostly(["23:59:59.500", "02:30:00"], ["24:00:00", "12:00:60", "12:00", "00:00:00.1234567"]),
-            mostly(["0", "0.4994", "0.4995", "1.000", "1.001"], ["-1", "1,5", "9" * 12, "1 M", "1e2"]),
+            mostly(
+                ["23:59:59.500", "02:30:00"], ["24:00:00", "12:00:60", "12:00", "00:00:00.1234567"]
+            ),
+            mostly(
+                ["0", "0.4994", "0.4995", "1.000", "1.001"], ["-1", "1,5", "9" * 12, "1 M", "1e2"]
+            ),
             mostly(["TCP", "UDP"], ["G", "größe", "a->b"]),
             endpoint(),
             mostly(["->"], ["", "<->", "-> ->", "-> M"]),

@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

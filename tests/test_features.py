@@ -83,11 +83,13 @@ def test_computed_features_keep_every_law_in_any_row_order(spark, awkward_tables
     flows = read_flows(spark, awkward_tables)
     features = host_minute_features(flows)
     assert audit_features(features).isEmpty()
-    assert features.selectExpr("sum(InnerOneToMulty + OutOneToMulty)").first()[0] == 2 * flows.count()
+    counted = features.selectExpr("sum(InnerOneToMulty + OutOneToMulty)").first()[0]
+    assert counted == 2 * flows.count()
     assert_same(host_minute_features(flows.repartition(5, "bytes")), features)
 
 
 def test_exported_lines_read_back_to_the_stored_values(spark, site_tables, tmp_path):
+    stored = read_features(spark, site_tables)
     returned = plans.feature_csv_lines(spark, site_tables, str(tmp_path / "out"))
     written = [
         (part.parent.name.removeprefix("scope="), text)
@@ -95,6 +97,5 @@ def test_exported_lines_read_back_to_the_stored_values(spark, site_tables, tmp_p
         for text in part.read_text().splitlines()
     ]
     assert sorted(written) == sorted(rows_of(returned.select("scope", "line")))
-    readers = [{"string": str, "bigint": int, "double": float}[t] for t in schemas.FEATURE_LINE.values()]
-    parsed = [tuple(r(v) for r, v in zip(readers, text.split(","), strict=True)) for _, text in written]
-    assert sorted(parsed) == sorted(rows_of(read_features(spark, site_tables).drop("filename")))
+    parsed = spark.read.schema(schemas.ddl(schemas.FEATURE_LINE)).csv(str(tmp_path / "out"))
+    assert rows_of(parsed.drop("scope")) == rows_of(stored.drop("filename"))

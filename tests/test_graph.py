@@ -74,7 +74,10 @@ def test_communities_recover_planted_groups_despite_a_gateway(spark, tiny_shards
 
 def test_one_pagerank_iteration_shares_out_the_score_of_a_sink(spark):
     ranked = host_pagerank(graph(spark, [("a", "b"), ("a", "b"), ("b", "b")]), iterations=1)
-    assert rows_of(ranked) == [("a", pytest.approx(0.2875), 0, 1), ("b", pytest.approx(0.7125), 1, 0)]
+    assert rows_of(ranked) == [
+        ("a", pytest.approx(0.2875), 0, 1),
+        ("b", pytest.approx(0.7125), 1, 0),
+    ]
 
 
 def test_an_intruder_moves_only_forward_in_time(spark):

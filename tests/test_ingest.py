@@ -103,7 +103,7 @@ def test_a_run_stores_features_and_rejects_and_commits_every_file(job_with_any_s
     assert committed_names(job) == sorted([*ODD_NAMES, "nfcapd.empty", "nfcapd.damaged"])
 
 
-def test_a_restart_replaces_interrupted_rows_and_discards_orphans(job_with_any_sink, logs, tmp_path):
+def test_a_restart_redoes_interrupted_files_and_drops_orphans(job_with_any_sink, logs, tmp_path):
     job = job_with_any_sink
     before_crash = dict.fromkeys(["nfcapd.changed", "nfcapd.emptied 50%", "nfcapd.gone"], log_of(1))
     crashing = replace(
@@ -157,7 +157,7 @@ def test_file_mode_writes_plain_lines_for_both_scopes(spark, job, logs, tmp_path
     assert (inner.count(","), outer) == (33, "")
 
 
-def test_rows_inserted_twice_by_a_repeated_task_do_not_stay(spark, job, logs, database, monkeypatch):
+def test_rows_doubled_by_a_repeated_task_do_not_stay(spark, job, logs, database, monkeypatch):
     write_logs(logs, {"nfcapd.1": log_of(7)})
     DatabaseTable(spark, database, "repeated").create()
     insert, attempts = DatabaseTable._insert, []

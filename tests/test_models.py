@@ -15,7 +15,7 @@ from flowgauge.models.neighbours import NeighbourSearch, host_profiles
 from flowgauge.models.vectors import FEATURE_NAMES, fit_scaling, training_rows
 from flowgauge.operators.features import host_minute_features
 from flowgauge.operators.parsing import parse_flows
-from flowgauge.streaming.logs import ScoreTable, watch_logs
+from flowgauge.streaming.logs import ScoreTable, save_usual_traffic, watch_logs
 from tests.building import feature_row, line, table, write_logs
 from tests.comparing import rows_of
 
@@ -104,13 +104,14 @@ def test_a_profile_is_the_mean_vector_of_its_host(stored, values):
     assert profiles["h3"] == pytest.approx(standardise(values, values)[3::HOSTS].mean(axis=0))
 
 
-@pytest.mark.parametrize("slack", [0, 0.25])
+@pytest.mark.parametrize("slack", [0, 0.25, 0.5])
 def test_neighbours_are_within_the_slack_of_brute_force(spark, values, slack):
     points = standardise(values, values)
     points[::3] = points[3]
     profiles = pa.table({"host_ip": [f"{n:03}" for n in range(ROWS)], "vector": points.tolist()})
     search = NeighbourSearch(slack=slack, cell_size=12, tile_size=20)
-    hosts, _, others, found = zip(*rows_of(search.run(spark.createDataFrame(profiles))), strict=True)
+    rows = rows_of(search.run(spark.createDataFrame(profiles)))
+    hosts, _, others, found = zip(*rows, strict=True)
     hosts, others, found = np.array(hosts, int), np.array(others, int), np.array(found)
 
     distances = np.linalg.norm(points[:, None] - points, axis=2) + np.diag([np.inf] * ROWS)
@@ -122,7 +123,7 @@ def test_neighbours_are_within_the_slack_of_brute_force(spark, values, slack):
 def test_arriving_logs_are_scored_with_the_saved_model(spark, stored, values, tmp_path):
     files = {f"nfcapd.{n}": [line(counts=f"{n} {10**n} 1")] for n in range(1, 4)}
     logs = LogFolder(spark, write_logs(tmp_path / "logs", files))
-    fit_scaling(training_rows(stored)).save(spark, str(tmp_path / "model"))
+    save_usual_traffic(stored, str(tmp_path / "model"))
     scores = ScoreTable.open(spark, str(tmp_path / "scores"), str(tmp_path / "model"))
     rejects = ParquetTable(spark, str(tmp_path / "rejects"), schemas.REJECTS)
     ledger = Ledger(spark, str(tmp_path / "ledger"))

@@ -51,7 +51,7 @@ def test_plan_on_site_tables(spark, site_tables, name):
     assert_same(PLANS[name](spark, site_tables), expected)
 
 
-@pytest.mark.parametrize("name", [n for n, plan in PLANS.items() if "features" not in plan.__module__])
+@pytest.mark.parametrize("name", PLANS)
 def test_plan_on_empty_tables(spark, tmp_path, name):
     rows_regardless = {"feature_correlations": 496, "service_traffic_rollup": 1}
     assert len(PLANS[name](spark, write_tables(tmp_path)).collect()) == rows_regardless.get(name, 0)

@@ -6,10 +6,15 @@ from collections import Counter
 from datetime import timedelta
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from flowgauge.models import classifiers, forecast
+from flowgauge.models.attacks import attack_minute_scores
+from flowgauge.models.forecast import subnet_load_forecast
+from flowgauge.models.port_blind import port_blind_services
+from flowgauge.models.roles import host_roles
 from flowgauge.plans import learning
 from flowgauge.plans.definitions import definition
+from flowgauge.sources.tables import read_records, read_table
 from tests.building import INNER, NOON, OUTER, flow, records, table
 from tests.comparing import assert_same, rows_of, run_sql
 
@@ -18,7 +23,8 @@ NEXT_DAY = 86400
 
 def test_attack_minutes_outscore_others_on_the_held_out_day(spark, site_tables):
     rows = rows_of(learning.attack_minute_classifier(spark, site_tables).select("label", "score"))
-    attacks, others = (np.array([s for label, s in rows if label is kind]) for kind in (True, False))
+    attacks = np.array([score for label, score in rows if label])
+    others = np.array([score for label, score in rows if not label])
     assert all(0 <= score <= 1 for _, score in rows)
     assert (np.sign(attacks[:, None] - others).mean() + 1) / 2 > 0.8
 
@@ -28,16 +34,31 @@ def test_overlapping_and_open_tickets_label_each_minute_once(spark, awkward_tabl
     assert_same(labelled, run_sql(definition("attack_minute_labels"), awkward_tables))
 
 
+def test_attack_scores_depend_on_neither_addresses_nor_row_order(spark, awkward_tables):
+    traffic = read_records(spark, awkward_tables)
+    tickets = read_table(spark, awkward_tables, "incidents")
+
+    def renamed(rows, *columns):
+        return rows.withColumns({name: F.concat(F.lit("x"), name) for name in columns})
+
+    scores = attack_minute_scores(traffic, tickets, learning.TEST_DAY)
+    shuffled = renamed(traffic, "src_ip", "dst_ip").repartition(3)
+    again = attack_minute_scores(shuffled, renamed(tickets, "host_ip"), learning.TEST_DAY)
+    assert_same(again, renamed(scores, "keyIp"))
+
+
 def test_later_tickets_do_not_train_the_attack_model(spark):
     ticket = {"incident_id": 1, "host_ip": OUTER, "begin_ts": NOON + timedelta(days=1, seconds=30)}
-    traffic, tickets = records(spark, [flow(), flow(at=NEXT_DAY)]), table(spark, "incidents", [ticket])
-    scores = classifiers.attack_minute_scores(traffic, tickets, learning.TEST_DAY)
+    traffic = records(spark, [flow(), flow(at=NEXT_DAY)])
+    tickets = table(spark, "incidents", [ticket])
+    scores = attack_minute_scores(traffic, tickets, learning.TEST_DAY)
     assert rows_of(scores.drop("tstamp")) == [(INNER, False, 0.0), (OUTER, True, 0.0)]
 
 
 def test_roles_of_held_out_hosts_are_mostly_right(spark, site_tables):
     rows = rows_of(learning.host_role_classifier(spark, site_tables))
-    assert all(predicted and (known is None or host[-1] in "037") for host, known, predicted in rows)
+    assert all(predicted for *_, predicted in rows)
+    assert all(known is None or host[-1] in "037" for host, known, _ in rows)
     assert np.mean([known == predicted for _, known, predicted in rows if known]) > 0.7
 
 
@@ -47,7 +68,7 @@ def test_only_the_roles_of_training_hosts_are_predicted(spark):
 
     def predictions(roles):
         listed = ({"host_ip": host, "host_role": role} for host, role in zip(hosts, roles))
-        return rows_of(classifiers.host_roles(traffic, table(spark, "host_roles", listed)))[-2:]
+        return rows_of(host_roles(traffic, table(spark, "host_roles", listed)))[-2:]
 
     assert predictions(["dns", "web", "secret"]) == [
         ("10.59.67.3", "secret", "dns"),
@@ -73,9 +94,9 @@ def test_a_service_on_an_unusual_port_is_recognised_by_its_shape(spark):
         flow(at=NEXT_DAY, dst_port="0443"),
         flow(at=NEXT_DAY, packets=None),
     ]
-    guesses = classifiers.port_blind_services(records(spark, training + later), learning.TEST_DAY)
+    guesses = port_blind_services(records(spark, training + later), learning.TEST_DAY)
     assert rows_of(guesses) == [(50, "web", "dns"), (51, "remote", "web")]
-    untrained = classifiers.port_blind_services(records(spark, later), learning.TEST_DAY)
+    untrained = port_blind_services(records(spark, later), learning.TEST_DAY)
     assert rows_of(untrained) == [(0, "web", None), (1, "remote", None)]
 
 
@@ -91,7 +112,7 @@ def test_a_forecast_uses_only_hours_that_have_ended(spark):
     history = [flow(at=3600 * hour) for hour in range(-37, 36)] + [flow("1.59.67.1", at=NEXT_DAY)]
     burst = [flow(at=NEXT_DAY)] * 50
     calm, busy = (
-        sorted(rows_of(forecast.subnet_load_forecast(records(spark, rows), learning.TEST_DAY)))
+        sorted(rows_of(subnet_load_forecast(records(spark, rows), learning.TEST_DAY)))
         for rows in (history, history + burst)
     )
     assert [row[2:4] for row in busy] == [(1, 1.0)] * 12 + [(51, 1.0)] + [(1, 1.0)] * 11

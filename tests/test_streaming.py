@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flowgauge import cli
 from flowgauge.plans.definitions import definition
-from flowgauge.streaming.alerts import LiveFanoutAlerts, LiveUnansweredFlows
+from flowgauge.streaming.fanout import LiveFanoutAlerts
 from flowgauge.streaming.runner import LiveJob, read_record_stream
 from flowgauge.streaming.sessions import LiveHostSessions
 from flowgauge.streaming.traffic import LiveDistinctTraffic, LiveHostMinutes, LiveHostRates
+from flowgauge.streaming.unanswered import LiveUnansweredFlows
 from tests.building import INNER, OUTER, arrow_table, flow
 from tests.comparing import assert_same, rows_of, run_sql
 
@@ -97,3 +99,11 @@ def test_the_session_keeps_its_own_state_settings(spark, deliver, tmp_path):
     deliver(LiveHostRates(spark, str(tmp_path / "job")), [flow()])
     assert spark.conf.getAll == before
     assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+
+
+def test_the_command_line_continues_a_view(spark, deliver, tmp_path, capsys):
+    job = LiveHostMinutes(spark, str(tmp_path / "job"))
+    deliver(job, [flow(bytes=4000)])
+    pq.write_table(arrow_table("flow_records", [flow(bytes=321)]), tmp_path / "inbox/late.parquet")
+    cli.main(["live", "host_minutes", str(tmp_path / "inbox"), job.folder])
+    assert "4321" in capsys.readouterr().out
