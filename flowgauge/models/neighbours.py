@@ -63,16 +63,18 @@ class NeighbourSearch:
             first_per_group(profiles, ["vector"], ["host_ip"], self.neighbours + 1), F.count("*")
         )
         pivots = self._pick_pivots(findable, count)
-        home = F.get(_cells_within(pivots, F.col("vector"), F.lit(0.0)), 0)
+        home = _nearest_pivot(pivots, F.col("vector"))
         findable = checkpoint(findable.select("host_ip", "vector", home.alias("cell")))
+        placed = checkpoint(profiles.withColumn("cell", home))
 
-        at_home = checkpoint(self._best(self._search(profiles.withColumn("cell", home), findable)))
+        at_home = checkpoint(self._best(self._search(placed, findable)))
         radii = at_home.where(F.col("place") == self.neighbours).select("host_ip", "distance")
         radius = F.coalesce(F.col("distance") / (1 + self.slack), F.lit(math.inf))
-        visits = (
-            profiles.join(radii, "host_ip", "left")
-            .withColumn("cells", _cells_within(pivots, F.col("vector"), radius))
-            .select("host_ip", "vector", F.explode(F.slice("cells", 2, MAX_PIVOTS)).alias("cell"))
+        nearby = _other_cells_within(pivots, F.col("vector"), F.col("cell"), radius)
+        visits = checkpoint(
+            placed.join(radii, "host_ip", "left")
+            .withColumn("cell", F.explode(nearby))
+            .drop("distance")
         )
         nearest = self._best(at_home.drop("place").unionByName(self._search(visits, findable)))
         distance = zero_below(F.col("distance"), _NOISE).alias("distance")
@@ -90,7 +92,6 @@ class NeighbourSearch:
 
     def _search(self, visitors: DataFrame, residents: DataFrame) -> DataFrame:
         """Each visitor's best matches in each tile of the cell that it visits."""
-        visitors = checkpoint(visitors)
 
         def parts(hosts: DataFrame, name: str) -> DataFrame:
             return hosts.groupBy("cell").agg((div(F.count("*"), self.tile_size) + 1).alias(name))
@@ -113,31 +114,43 @@ class NeighbourSearch:
         )
 
 
-def _cells_within(pivots: Broadcast, vector: Column, radius: Column) -> Column:
-    """A vector's own cell, followed by every cell whose border is nearer than ``radius``.
+def _nearest_pivot(pivots: Broadcast, vector: Column) -> Column:
+    @F.arrow_udf("bigint")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        centres = pivots.value
+        norms = np.square(centres).sum(axis=1)
+        points = vectors.flatten().to_numpy().reshape(-1, DIMENSIONS)
+        chunks = np.array_split(points, len(points) // _CHUNK + 1)
+        return pa.array(np.hstack([(norms - 2 * c @ centres.T).argmin(axis=1) for c in chunks]))
+
+    return nearest(vector)
+
+
+def _other_cells_within(pivots: Broadcast, vector: Column, home: Column, radius: Column) -> Column:
+    """The cells other than ``home`` whose border is nearer to a vector than ``radius``.
 
     The plane halfway between the own pivot and another lies (d^2 - own d^2) / (2 * their distance)
     away, and no member of the other cell can be nearer than that.
     """
 
-    @F.arrow_udf("array<int>")
-    def cells(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<bigint>")
+    def cells(vectors: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
         centres = pivots.value
         norms = np.square(centres).sum(axis=1)
         found = []
         for at in range(0, len(vectors), _CHUNK):
             points = vectors.slice(at, _CHUNK).flatten().to_numpy().reshape(-1, DIMENSIONS)
+            own = homes.slice(at, _CHUNK).to_numpy()
             excess = norms - 2 * points @ centres.T
-            own = excess.argmin(axis=1)
-            excess -= excess.min(axis=1, keepdims=True)
+            excess -= np.take_along_axis(excess, own[:, None], axis=1)
             squared_spacing = norms[own, None] + norms - 2 * centres[own] @ centres.T
             border = excess / (2 * np.sqrt(np.maximum(squared_spacing, _NOISE**2)))
             near = border < radii.slice(at, _CHUNK).to_numpy()[:, None]
-            near[np.arange(len(own)), own] = False
-            found += [[cell, *np.flatnonzero(row)] for cell, row in zip(own, near, strict=True)]
-        return pa.array(found, pa.list_(pa.int32()))
+            np.put_along_axis(near, own[:, None], False, axis=1)
+            found += map(np.flatnonzero, near)
+        return pa.array(found, pa.list_(pa.int64()))
 
-    return cells(vector, radius)
+    return cells(vector, home, radius)
 
 
 def _tile_matcher(keep: int) -> Callable[[pa.Table], pa.Table]:

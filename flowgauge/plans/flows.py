@@ -18,9 +18,17 @@ def parsed_flows(
     return write_table(read_flows(spark, data_dir, strict=strict), output)
 
 
-def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the monitored lines that cannot be parsed, each with its reason."""
-    return write_table(parsing.rejected_lines(read_lines(spark, data_dir)), output)
+def rejected_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Quarantine the monitored lines that cannot be parsed, each with its reason.
+
+    With ``strict``, finding any such line then fails the job, naming the line and its file.
+    """
+    quarantined = write_table(parsing.rejected_lines(read_lines(spark, data_dir)), output)
+    if strict:
+        parsing.valid_lines(quarantined, strict=True).count()
+    return quarantined
 
 
 def flow_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def run_stream(
     more every minute until stopped.
     """
     trigger = {"processingTime": POLL_INTERVAL} if keep_polling else {"availableNow": True}
-    with _state_on_disk(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(write_batch)
@@ -64,11 +64,15 @@ def run_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be taken back after."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if storage.is_local(spark):
+        # Spark never merges state partitions, and its default of 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

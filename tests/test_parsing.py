@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from flowgauge.operators.parsing import check_lines, monitored_lines, parse_flows, rejected_lines
+from flowgauge.plans import flows
 from flowgauge.settings import Site
 from tests.building import INNER, OUTER, line, lines, table
 from tests.comparing import rows_of
@@ -100,3 +101,10 @@ def test_strict_parsing_fails_on_a_malformed_line_and_names_its_file(spark):
     damaged = lines(spark, [line(), line(counts="5 n/a 1")], "nfcapd.damaged")
     with pytest.raises(PySparkException, match=r"malformed line \(count\) in nfcapd.damaged"):
         parse_flows(damaged, strict=True).count()
+
+
+def test_a_strict_quarantine_keeps_the_lines_that_fail_it(spark, awkward_tables, tmp_path):
+    quarantine = str(tmp_path / "quarantine")
+    with pytest.raises(PySparkException, match="malformed line .* in nfcapd"):
+        flows.rejected_lines(spark, awkward_tables, quarantine, strict=True)
+    assert not spark.read.parquet(quarantine).isEmpty()
