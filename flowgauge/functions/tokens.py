@@ -64,7 +64,7 @@ def read_count(token: Column, units: Mapping[str, int]) -> Column:
     multiplier = F.coalesce(
         *(F.when(token.endswith(letter), F.lit(units[letter]).cast("bigint")) for letter in letters)
     )
-    scaled = _truncated_product(F.rtrim(token, F.lit(letters)), multiplier)
+    scaled = _truncated_product(F.left(token, F.length(token) - 1), multiplier)
     return F.when(is_plain_count(token), token.try_cast("bigint")).when(has_unit, scaled)
 
 

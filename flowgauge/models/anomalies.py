@@ -18,7 +18,7 @@ from flowgauge.models.vectors import (
     standardised,
     training_rows,
 )
-from flowgauge.storage import checkpoint, checkpoint_with
+from flowgauge.storage import checkpoint_with, write_table
 
 # Loadings and scores under this size are floating-point noise.
 NOISE = 1e-9
@@ -67,7 +67,7 @@ def anomaly_scores(features: DataFrame, components: int = 3, deviations: float =
 
     A row is an anomaly if its score lies over ``deviations`` standard deviations above the mean.
     """
-    rows = checkpoint(training_rows(features))
+    rows = write_table(training_rows(features))
     scaling = fit_scaling(rows)
     _, axes = principal_axes(scaling)
     unexplained = squared_length_after(axes[:, components:], F.array(*standardised(scaling)))

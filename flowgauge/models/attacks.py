@@ -14,7 +14,7 @@ from flowgauge.functions import clock
 from flowgauge.operators.connections import number_runs
 from flowgauge.operators.features import merged_host_minute_features
 from flowgauge.settings import DEFAULT_SITE, Site
-from flowgauge.storage import cached, checkpoint_with
+from flowgauge.storage import cached, write_table_with
 
 _EXAMPLES_PER_TASK = 250_000
 _MIN_TASKS = 8
@@ -30,7 +30,7 @@ def attack_minute_scores(
     the tickets' verdict, for judging the scores.
     """
     is_training = F.col("tstamp") < clock.minute_label(F.lit(clock.micros_of(train_before)))
-    examples, attacks, others = checkpoint_with(
+    examples, attacks, others = write_table_with(
         _label_minutes(merged_host_minute_features(records, site), incidents),
         F.count_if(is_training & F.col("label")),
         F.count_if(is_training & ~F.col("label")),

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from flowgauge import schemas
 from flowgauge.functions.numbers import dot
 from flowgauge.models.vectors import DIMENSIONS, fit_scaling, standardised, training_rows
-from flowgauge.storage import checkpoint
+from flowgauge.storage import write_table
 
 
 def behaviour_clusters(features: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
     """Each host-minute's k-means ``cluster``, and its ``distance`` from that cluster's mean."""
-    rows = checkpoint(training_rows(features))
+    rows = write_table(training_rows(features))
     scaling = fit_scaling(rows)
     if not scaling.inverse_deviation.any():
         all_alike = {"cluster": F.lit(0), "distance": F.lit(0.0)}

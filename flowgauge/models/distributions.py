@@ -20,7 +20,7 @@ from flowgauge.functions.numbers import total, weighted_deviation
 from flowgauge.models.vectors import DIMENSIONS, FEATURE_NAMES, Moments, training_rows
 from flowgauge.operators.skew import running_count
 from flowgauge.settings import DEFAULT_SITE, Site
-from flowgauge.storage import checkpoint
+from flowgauge.storage import checkpoint, write_table
 
 # The ranks of this many of the commonest values are broadcast.
 COMMON_VALUES = 50_000
@@ -62,7 +62,7 @@ def feature_correlations(features: DataFrame) -> DataFrame:
 
     Tied values share their average rank. Pairs near 1 or -1 carry the same information.
     """
-    rows = checkpoint(
+    rows = write_table(
         training_rows(features).select(
             F.monotonically_increasing_id().alias("row"), *schemas.FEATURES
         )

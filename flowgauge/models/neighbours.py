@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flowgauge.functions.numbers import div, zero_below
 from flowgauge.models.vectors import DIMENSIONS, fit_scaling, standardised, training_rows
 from flowgauge.operators.skew import first_per_group
-from flowgauge.storage import checkpoint, checkpoint_with
+from flowgauge.storage import checkpoint, checkpoint_with, write_table
 
 # Bounds what is broadcast: 4 MB of pivots, and one row for each cell.
 MAX_PIVOTS = 16384
@@ -37,7 +37,7 @@ _MATCHES = "host_ip string, other_ip string, distance double"
 
 def host_profiles(features: DataFrame) -> DataFrame:
     """Each ``host_ip`` with the mean ``vector`` of its feature rows."""
-    rows = checkpoint(training_rows(features))
+    rows = write_table(training_rows(features))
     means = map(F.avg, standardised(fit_scaling(rows)))
     return rows.groupBy(F.col("keyIp").alias("host_ip")).agg(F.array(*means).alias("vector"))
 

@@ -64,7 +64,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def write_table(
     frame: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write a new Parquet table, by default into a work folder, and return it as read back."""
+    """Write a new Parquet table, by default into a work folder, and return it as read back.
+
+    This cuts lineage like a checkpoint, and for wide rows takes a fraction of the space.
+    """
     spark = frame.sparkSession
     path = path or work_folder(spark, "table")
     laid_out = frame.hint("rebalance", *partition_by) if partition_by else frame
