@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +51,11 @@ def weighted_deviation(value: Column, weight: Column) -> Column:
     return F.sqrt(F.greatest(weighted_covariance(value, value, weight), F.lit(0.0)))
 
 
+def increments(running_totals: Iterable[Column]) -> list[Column]:
+    """What each running total adds to the one before it."""
+    return [upper - lower for lower, upper in pairwise([F.lit(0), *running_totals])]
+
+
 def dot(left: Column | str, right: Column | str) -> Column:
     """The inner product of two arrays of doubles."""
     products = F.zip_with(left, right, lambda a, b: a * b)

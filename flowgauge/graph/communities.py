@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions.numbers import total
 from flowgauge.graph.adjacency import Adjacency, adjacency, both_ways, undirected_links
-from flowgauge.graph.contraction import Merge, contract, describe_groups, final_leaders, save_links
+from flowgauge.graph.contraction import (
+    Merge,
+    collapse,
+    final_leaders,
+    hosts_with_groups,
+    name_groups,
+    save_links,
+)
 from flowgauge.operators.skew import salted_join
 from flowgauge.storage import checkpoint, write_table_with
 
@@ -18,6 +25,8 @@ _MOVING_PERCENT = 60
 def host_communities(records: DataFrame, sweeps: int = 4, min_gain: float = 0.03) -> DataFrame:
     """Each linked host's ``community``, named by its lowest address, as a basis for segments.
 
+    ``internal_share`` is the part of the members' links that stay inside the community.
+
     This is the Louvain method (Blondel and others, 2008) with parallel moves. For ``sweeps``
     steps, nodes move to the neighbouring community that raises modularity most. Then every
     community becomes one node, and the same is done again until modularity has gained less than
@@ -39,14 +48,23 @@ def host_communities(records: DataFrame, sweeps: int = 4, min_gain: float = 0.03
         seeds = range(len(merges) * sweeps, (len(merges) + 1) * sweeps)
         members = _move_nodes(links, nodes, node_count, all_volume, seeds)
         merges.append(Merge(members, node_count))
-        links, crossing = contract(links, merges[-1])
+        links, crossing = collapse(links, merges[-1])
         nodes, expected_inside, node_count = write_table_with(
             members.groupBy(F.col("leader").alias("node")).agg(F.sum("volume").alias("volume")),
             *measures,
         )
         before, modularity = modularity, 2 * (all_links - crossing) / all_volume - expected_inside
         if modularity - before < min_gain or not crossing:
-            return describe_groups(final_leaders(merges), "community")
+            return _describe(final_leaders(merges), nodes, links)
+
+
+def _describe(members: DataFrame, communities: DataFrame, links: DataFrame) -> DataFrame:
+    leaving = both_ways(links).groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out"))
+    cohesion = communities.join(leaving, "node", "left").select(
+        F.col("node").alias("leader"),
+        (1 - F.zeroifnull("out") / F.col("volume")).alias("internal_share"),
+    )
+    return hosts_with_groups(members, name_groups(members, "community").join(cohesion, "leader"))
 
 
 def _move_nodes(

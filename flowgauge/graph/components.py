@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions.addresses import LAST_WELL_KNOWN_PORT, is_monitored, port_number
 from flowgauge.graph.adjacency import both_ways, undirected_links
-from flowgauge.graph.contraction import Merge, contract, describe_groups, final_leaders, save_links
+from flowgauge.graph.contraction import (
+    Merge,
+    collapse,
+    final_leaders,
+    hosts_with_groups,
+    name_groups,
+    save_links,
+)
 from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.storage import write_table_with
 
@@ -25,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while remaining or not merges:
         leaders = _follow_lowest_hash(links, seed=len(merges))
         merges.append(Merge(*write_table_with(leaders, F.zeroifnull(F.max("degree")))))
-        links, remaining = contract(links, merges[-1])
+        links, remaining = collapse(links, merges[-1])
     return final_leaders(merges)
 
 
@@ -49,4 +56,4 @@ def peer_swarms(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     )
     members = connected_components(undirected_links(records.where(between_high_ports)))
     monitored = F.count_if(is_monitored("node", site)).alias("monitored_members")
-    return describe_groups(members, "swarm", monitored)
+    return hosts_with_groups(members, name_groups(members, "swarm", monitored))

@@ -31,7 +31,7 @@ def save_links(links: DataFrame) -> tuple[DataFrame, int]:
     return write_table_with(links, total("weight"))
 
 
-def contract(links: DataFrame, merge: Merge) -> tuple[DataFrame, int]:
+def collapse(links: DataFrame, merge: Merge) -> tuple[DataFrame, int]:
     """The links between different leaders, and their total weight."""
     for end, other_end in (("src", "dst"), ("dst", "src")):
         leaders = merge.leaders.select("node", "leader").toDF(end, f"{end}_leader")
@@ -57,11 +57,13 @@ def final_leaders(merges: Sequence[Merge]) -> DataFrame:
     return checkpoint(resolved)
 
 
-def describe_groups(members: DataFrame, name: str, *aggregates: Column) -> DataFrame:
-    """Give each member its group's lowest address as ``name``, its size and other aggregates."""
-    size = f"{name}_size"
-    groups = members.groupBy("leader").agg(
-        F.min("node").alias(name), F.count("*").alias(size), *aggregates
-    )
+def name_groups(members: DataFrame, name: str, *aggregates: Column) -> DataFrame:
+    """For each ``leader``, its group's lowest address as ``name``, its size and more aggregates."""
+    size = F.count("*").alias(f"{name}_size")
+    return members.groupBy("leader").agg(F.min("node").alias(name), size, *aggregates)
+
+
+def hosts_with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each member as ``host_ip``, with the columns of its group. One group may hold most hosts."""
     hosts = members.withColumnRenamed("node", "host_ip")
-    return salted_join(hosts, groups, ["leader"], ["host_ip"], size).drop("leader")
+    return salted_join(hosts, groups, ["leader"], ["host_ip"]).drop("leader")

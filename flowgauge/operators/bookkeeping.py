@@ -6,6 +6,8 @@ one short row per log, and Spark broadcasts it only while its measured size allo
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +15,12 @@ from flowgauge.functions import clock
 from flowgauge.functions.addresses import is_monitored
 from flowgauge.functions.filenames import capture_time, is_log_name
 from flowgauge.functions.numbers import div
-from flowgauge.functions.rows import record
+from flowgauge.functions.rows import computed_once
 from flowgauge.settings import DEFAULT_SITE, Site
 
+# Five levels of 64 cover the five-minute slots of all years from 1 to 9999.
+_SPAN_PARTS, _SPAN_LEVELS = 64, 5
+
 
 def processed_files(entries: DataFrame) -> DataFrame:
     """The committed names, each once."""
@@ -95,27 +100,24 @@ def reconcile_files(listing: DataFrame, entries: DataFrame, features: DataFrame)
 def missing_capture_slots(files: DataFrame) -> DataFrame:
     """Collector outages: the runs of five-minute slots for which no log is named in ``files``.
 
-    Slots are first folded into one row per day, of at most 288, so the one ordered pass that
-    links each day to the day before it sees 365 rows a year.
+    Nothing puts all slots in order. Time is cut into nested spans, each made of 64 smaller ones,
+    and every gap shows exactly once: between two neighbouring occupied parts of the same span.
     """
     slots = (
         files.where(is_log_name())
         .select("filename")
         .distinct()
-        .select(clock.floor_to(capture_time(), clock.FIVE_MINUTES).alias("slot"))
-    )
-    days = (
-        slots.groupBy(clock.floor_to("slot", clock.DAY).alias("day"))
-        .agg(F.sort_array(F.collect_set("slot")).alias("slots"), F.max("slot").alias("last_slot"))
-        .withColumn("slot_before", F.lag("last_slot").over(Window.orderBy("day")))
-    )
-    steps = F.zip_with(
-        F.array_prepend("slots", F.col("slot_before")),
-        "slots",
-        lambda previous, slot: record(expected=previous + clock.FIVE_MINUTES, found=slot),
+        .select(computed_once(clock.floor_to(capture_time(), clock.FIVE_MINUTES)).alias("slot"))
+        .where(F.isnotnull("slot"))
     )
+    number = div(F.col("slot") - clock.micros_of(datetime.min), clock.FIVE_MINUTES)
+    spans = F.array(*(div(number, _SPAN_PARTS**level) for level in range(_SPAN_LEVELS)))
+    siblings = Window.partitionBy("level", div("span", _SPAN_PARTS)).orderBy("span")
     return (
-        days.select(F.inline(steps))
+        slots.select("slot", F.posexplode(spans).alias("level", "span"))
+        .groupBy("level", "span")
+        .agg(F.min("slot").alias("found"), F.max("slot").alias("last"))
+        .withColumn("expected", F.lag("last").over(siblings) + clock.FIVE_MINUTES)
         .where(F.col("found") > F.col("expected"))
         .select(
             clock.as_timestamp("expected").alias("gap_start"),

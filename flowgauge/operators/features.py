@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from flowgauge import schemas
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import scope, touches_monitored
-from flowgauge.functions.numbers import MAX_BIGINT, div, wide
+from flowgauge.functions.numbers import MAX_BIGINT, div, increments, wide
 from flowgauge.functions.rows import either
 from flowgauge.schemas import DIRECTIONS, RECEIVED, SENT, DirectionColumns
 from flowgauge.settings import DEFAULT_SITE, Site
@@ -98,8 +97,7 @@ def _totals(names: DirectionColumns, included: Column) -> dict[str, Column]:
         return F.try_sum(F.when(included, F.col(column)).otherwise(0))
 
     size = F.when(included, F.col("bytes"))
-    smaller_than = [F.lit(0), *(F.count_if(size < limit) for limit in SIZE_LIMITS), F.count(size)]
-    buckets = (upper - lower for lower, upper in pairwise(smaller_than))
+    buckets = increments([*(F.count_if(size < limit) for limit in SIZE_LIMITS), F.count(size)])
     return {
         names.flows: F.count(size),
         names.packets: summed("packets"),

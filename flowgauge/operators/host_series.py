@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import is_monitored
-from flowgauge.functions.numbers import div, total, weighted_deviation, zero_below
+from flowgauge.functions.numbers import div, increments, total, weighted_deviation, zero_below
 from flowgauge.functions.rows import both_ends, direction_name, each_of, record
 from flowgauge.operators.features import SIZE_LIMITS
 from flowgauge.settings import DEFAULT_SITE, Site
@@ -44,8 +43,7 @@ def packet_length_features(records: DataFrame, site: Site = DEFAULT_SITE) -> Dat
     """
     length, packets = F.col("length"), F.sum("packets")
     whole_length = div("bytes", "packets")
-    shorter_than = [F.lit(0), *(total("packets", whole_length < n) for n in SIZE_LIMITS), packets]
-    buckets = (upper - lower for lower, upper in pairwise(shorter_than))
+    buckets = increments([*(total("packets", whole_length < n) for n in SIZE_LIMITS), packets])
     bucket_names = [*(f"under_{limit}" for limit in SIZE_LIMITS), f"from_{SIZE_LIMITS[-1]}"]
     return (
         records.where((F.col("packets") > 0) & (F.col("bytes") >= 0))

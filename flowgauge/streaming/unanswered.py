@@ -66,13 +66,18 @@ class LiveUnansweredFlows(LiveJob):
         )
 
         waiting = self.table.read_before(batch_id, days).where(~F.col("answered"))
-        flows = self._in_slots(batch.distinct().unionByName(waiting, allowMissingColumns=True))
-        checked = salted_join(flows, one_sided, _SLOT_KEY, ["record_id"], "rows", "left", heaviest)
-        is_near = (F.col("reply_before") >= start - delay) | (F.col("reply_after") <= start + delay)
-        has_answer = F.isnull("rows") | F.coalesce(is_near, F.lit(False))
-        was_waiting = F.isnotnull("answered")
-        changed = checked.where(has_answer == was_waiting).withColumn("answered", was_waiting)
-        self.table.upsert(changed, batch_id)
+        flows = self._in_slots(
+            batch.distinct()
+            .withColumn("was_waiting", F.lit(False))
+            .unionByName(waiting.select(*_TCP_FLOW, F.lit(True).alias("was_waiting")))
+        )
+        checked = salted_join(
+            flows, one_sided, _SLOT_KEY, ["record_id"], "rows", how="left", heaviest=heaviest
+        )
+        in_own_slot = F.isnull("rows")
+        nearby = (F.col("reply_before") >= start - delay) | (F.col("reply_after") <= start + delay)
+        judged = checked.withColumn("answered", in_own_slot | F.coalesce(nearby, F.lit(False)))
+        self.table.upsert(judged.where(F.col("answered") == F.col("was_waiting")), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().where(~F.col("answered")).drop("answered")

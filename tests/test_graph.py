@@ -66,10 +66,13 @@ def test_communities_recover_planted_groups_despite_a_gateway(spark, tiny_shards
     pairs = [pair for group in groups for pair in combinations(group, 2) if chance.random() < 0.7]
     pairs += [("gateway", host) for group in groups for host in group] + [("x", "y")]
     rows = rows_of(host_communities(graph(spark, pairs)))
-    community = {host: name for host, name, _ in rows}
+    community = {host: name for host, name, *_ in rows}
     assert [{community[host] for host in group} for group in groups] == [{g[0]} for g in groups]
     assert community["x"] == community["y"] == "x"
-    assert all(size == Counter(community.values())[name] for _, name, size in rows)
+    assert all(size == Counter(community.values())[name] for _, name, size, _ in rows)
+    for _, name, _, internal_share in rows:
+        ends = [b for pair in pairs for a, b in (pair, pair[::-1]) if community[a] == name]
+        assert internal_share == pytest.approx(sum(community[b] == name for b in ends) / len(ends))
 
 
 def test_one_pagerank_iteration_shares_out_the_score_of_a_sink(spark):
