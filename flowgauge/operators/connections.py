@@ -54,7 +54,8 @@ def peak_concurrent_flows(records: DataFrame, site: Site = DEFAULT_SITE) -> Data
 
     A flow is open from its start up to, but not including, its end. The sweep over starts and
     ends runs inside each minute separately; a second sweep over the minutes adds the flows that
-    were already open when each minute began.
+    were already open when each minute began. Flows of the same instant are merged beforehand, so
+    neither sweep can be longer than the clock has ticks.
     """
     events = each_of(
         record(instant=clock.micros("start_ts"), change=1),
