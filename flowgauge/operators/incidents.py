@@ -9,11 +9,13 @@ from flowgauge.functions import clock
 from flowgauge.functions.numbers import total
 from flowgauge.functions.rows import both_ends
 from flowgauge.operators.skew import broadcast_if_small
-from flowgauge.storage import checkpoint
+from flowgauge.storage import write_table
 
-# The flows of one host in one hour are dealt into this many cells.
+# The rows of one host in one hour are dealt among this many tasks.
 _SHARDS = 32
 
+_CELL = ["host_ip", "start_hour", "end_hour"]
+
 
 def incident_contacts(incidents: DataFrame, records: DataFrame) -> DataFrame:
     """For each ticket, the flows, bytes and peers of its host while the incident lasted.
@@ -22,8 +24,9 @@ def incident_contacts(incidents: DataFrame, records: DataFrame) -> DataFrame:
     peer with the most bytes.
 
     Joining on the host alone would pair each of a busy host's tickets with all its flows, in one
-    task. So flows are put into cells by host, hour and shard, tickets are matched to the cells'
-    time ranges first, and a flow meets only the tickets that overlap its own cell.
+    task. So flows are put into cells by host and by the hours in which they start and end, and
+    tickets are matched to cells first. From a cell that it covers whole, a ticket takes one total
+    per peer; only at its edges does it look at single flows.
     """
     tickets = broadcast_if_small(
         incidents.select(
@@ -33,33 +36,26 @@ def incident_contacts(incidents: DataFrame, records: DataFrame) -> DataFrame:
             clock.micros("end_ts").alias("closed"),
         )
     )
-    cell = ["host_ip", "hour", "shard"]
-    flows = checkpoint(
-        records.select(
-            "record_id",
-            clock.micros("start_ts").alias("start"),
-            clock.flow_end().alias("end"),
-            "bytes",
-            both_ends(),
-        )
-        .drop("sent")
-        .join(tickets, "host_ip", "left_semi")
-        .distinct()
-        .withColumn("hour", clock.floor_to("start", clock.HOUR))
-        .withColumn("shard", F.pmod(F.xxhash64("record_id"), F.lit(_SHARDS)))
-    )
+    flows = write_table(_flows_of_ticketed_hosts(records, tickets))
     ticket_cells = (
-        flows.groupBy(*cell)
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        flows.groupBy(*_CELL)
+        .agg(
+            F.min("start").alias("first_start"),
+            F.max("start").alias("last_start"),
+            F.min("end").alias("first_end"),
+            F.max("end").alias("last_end"),
+        )
         .join(tickets, "host_ip")
-        .where(_overlaps_ticket())
-        .drop("start", "end")
+        .where(_overlaps_ticket("first_start", "last_end"))
+        .withColumn("whole", _overlaps_ticket("last_start", "first_end"))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(_SHARDS - 1))))
     )
     summaries = (
-        flows.join(ticket_cells, cell)
-        .where(_overlaps_ticket())
+        _totals_and_single_flows(flows)
+        .join(ticket_cells, [*_CELL, "whole", "shard"])
+        .where(F.col("whole") | _overlaps_ticket("start", "end"))
         .groupBy("incident_id", "peer_ip")
-        .agg(F.count("*").alias("flow_count"), total("bytes").alias("bytes"))
+        .agg(F.sum("flow_count").alias("flow_count"), total("bytes").alias("bytes"))
         .groupBy("incident_id")
         .agg(
             F.sum("flow_count").alias("flow_count"),
@@ -71,6 +67,36 @@ def incident_contacts(incidents: DataFrame, records: DataFrame) -> DataFrame:
     return incidents.select("incident_id").join(summaries, "incident_id", "left").fillna(0)
 
 
-def _overlaps_ticket() -> Column:
-    before_close = F.isnull("closed") | (F.col("start") <= F.col("closed"))
-    return (F.col("end") >= F.col("opened")) & before_close
+def _flows_of_ticketed_hosts(records: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Repeated records and the two views of a self-flow count once."""
+    start, end = clock.micros("start_ts").alias("start"), clock.flow_end().alias("end")
+    return (
+        records.select("record_id", start, end, "bytes", both_ends())
+        .drop("sent")
+        .join(tickets, "host_ip", "left_semi")
+        .distinct()
+        .withColumn("start_hour", clock.floor_to("start", clock.HOUR))
+        .withColumn("end_hour", clock.floor_to("end", clock.HOUR))
+    )
+
+
+def _totals_and_single_flows(flows: DataFrame) -> DataFrame:
+    """Each cell twice: as totals per peer, marked ``whole``, and flow by flow."""
+
+    def shard_by(column: str) -> Column:
+        return F.pmod(F.hash(column), F.lit(_SHARDS))
+
+    totals = (
+        flows.groupBy(*_CELL, "peer_ip")
+        .agg(F.count("*").alias("flow_count"), total("bytes").alias("bytes"))
+        .withColumns({"whole": F.lit(True), "shard": shard_by("peer_ip")})
+    )
+    singles = flows.withColumns(
+        {"flow_count": F.lit(1), "whole": F.lit(False), "shard": shard_by("record_id")}
+    )
+    return singles.unionByName(totals, allowMissingColumns=True)
+
+
+def _overlaps_ticket(start: str, end: str) -> Column:
+    before_close = F.isnull("closed") | (F.col(start) <= F.col("closed"))
+    return (F.col(end) >= F.col("opened")) & before_close

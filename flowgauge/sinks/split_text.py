@@ -73,7 +73,7 @@ class SplitTextFolder:
             .withColumn("fields", F.split("value", ","))
             .withColumn("backwards", F.reverse("fields"))
             .withColumns(columns)
-            .select("batch", "scope", *schemas.FEATURE_TABLE)
+            .select(batch_tag().alias("batch"), "scope", *schemas.FEATURE_TABLE)
         )
 
     def _lines(self) -> DataFrame:

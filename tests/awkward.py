@@ -36,6 +36,7 @@ LOG_NAMES = [
     "nfcapd.202402301200.txt",
     "nfcapd_it's+50%",
     "nfcapd.2024030112001.txt",
+    "nfcapd..txt",
 ]
 
 
@@ -157,10 +158,11 @@ def _lines(chance: random.Random) -> list[dict]:
 def _features(chance: random.Random) -> list[dict]:
     pick = chance.choice
     labels = ["2024-02-27-12:00", "2024-02-27-12:59", "2024-02-27-13:00", "2024-03-10-02:30"]
+    filenames = [*LOG_NAMES[:4], "nfcapd.0", "nfcapd.gone", "nfcapd.old", "by/hand: 1", ""]
     unreal = ["2024-13-28-00:00", "2024-02-30-00:00", "2024-02-27 12:00", "2024-2-7-1:00", ""]
     rows = [
         feature_row(
-            filename=pick([*LOG_NAMES[:4], "nfcapd.0", "nfcapd.gone", "nfcapd.old", "by/hand: 1"]),
+            filename=pick(filenames),
             keyIp=_host(chance),
             tstamp=pick(unreal if chance.random() < 0.1 else labels),
             **{name: pick([0, 0, 1, 2, 60, 61, 10**12]) for name in list(schemas.FEATURES)[1:]},
