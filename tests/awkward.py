@@ -9,10 +9,15 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 from flowgauge import schemas
+from flowgauge.models import distributions
+from flowgauge.operators import skew
 from tests.building import INNER, NOON, OUTER, feature_row, flow, write_tables
 
 INNER_HOSTS = [f"10.202.113.{n}" for n in range(1, 9)] + [f"240.59.67.{n}" for n in range(1, 9)]
@@ -40,6 +45,13 @@ LOG_NAMES = [
 ]
 
 
+@contextmanager
+def everything_hot() -> Iterator[None]:
+    """Lower the limits from which a key counts as hot to a few rows."""
+    with patch.object(skew, "ROWS_PER_SHARD", 4), patch.object(distributions, "COMMON_VALUES", 40):
+        yield
+
+
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     """Store a full set of tables."""
     chance = random.Random(seed)

@@ -7,10 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from flowgauge.models import distributions
-from flowgauge.operators import skew
 from flowgauge.session import build_session
-from tests.awkward import write_awkward_tables
+from tests.awkward import everything_hot, write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +44,7 @@ def awkward_tables(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def tiny_shards(monkeypatch):
-    """Make a few rows count as a hot key, so that small tables take the salted paths."""
-    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 4)
-    monkeypatch.setattr(distributions, "COMMON_VALUES", 40)
+def tiny_shards():
+    """Small tables take the paths that are meant for hot keys."""
+    with everything_hot():
+        yield

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import resources
 
 import pytest
 
 from flowgauge.plans.catalog import PLANS
 from flowgauge.plans.definitions import definition
+from tests.awkward import everything_hot
 from tests.building import write_tables
 from tests.comparing import assert_same, run_sql
 
@@ -38,20 +40,43 @@ ON_REAL_TRAFFIC = [
 ]
 
 
+def run_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the plans that the selected tests need, several at once; alone they leave cores idle."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {n: pool.submit(lambda n: PLANS[n](spark, data_dir).toArrow(), n) for n in names}
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_tables):
+    with everything_hot():
+        return run_selected(request, spark, awkward_tables)
+
+
+@pytest.fixture(scope="module")
+def site_results(request, spark, site_tables):
+    return run_selected(request, spark, site_tables)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
+
+
 @pytest.mark.parametrize("name", DEFINED_BY)
-def test_plan_on_awkward_tables_with_salted_joins(spark, awkward_tables, tiny_shards, name):
+def test_plan_on_awkward_tables_with_salted_joins(awkward_results, awkward_tables, name):
     expected = run_sql(definition(DEFINED_BY[name]), awkward_tables)
     assert expected.num_rows > 0
-    assert_same(PLANS[name](spark, awkward_tables), expected)
+    assert_same(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ON_REAL_TRAFFIC)
-def test_plan_on_site_tables(spark, site_tables, name):
-    expected = run_sql(definition(DEFINED_BY[name]), site_tables)
-    assert_same(PLANS[name](spark, site_tables), expected)
+def test_plan_on_site_tables(site_results, site_tables, name):
+    assert_same(site_results[name].result(), run_sql(definition(DEFINED_BY[name]), site_tables))
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_on_empty_tables(spark, tmp_path, name):
+def test_plan_on_empty_tables(empty_results, name):
     rows_regardless = {"feature_correlations": 496, "service_traffic_rollup": 1}
-    assert len(PLANS[name](spark, write_tables(tmp_path)).collect()) == rows_regardless.get(name, 0)
+    assert empty_results[name].result().num_rows == rows_regardless.get(name, 0)
