@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--mode", type=RunMode, choices=list(RunMode), default=RunMode.NORMAL)
     ingest.add_argument("--watch", action="store_true", help="then look for new logs every minute")
     ingest.add_argument("--strict", action="store_true", help="fail on a malformed line")
+    ingest.add_argument("--files-per-commit", type=int, default=IngestJob.files_per_commit)
     ingest.add_argument("--text-ledger", help="text ledger whose files also count as committed")
     ingest.add_argument("--marker", action="append", help="text that marks a monitored address")
     ingest.add_argument("--decimal-units", action="store_true", help="read M as 10^6, G as 10^9")
@@ -104,6 +105,7 @@ def _ingest(options: argparse.Namespace) -> None:
         Ledger(spark, f"{options.state}/ledger", inherited),
         site,
         options.strict,
+        options.files_per_commit,
     )
     print(f"{job.run(options.mode)} files processed")
     if options.watch:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,25 @@ from flowgauge.storage import checkpoint, write_table_with
 _MOVING_PERCENT = 60
 
 
+class _Level(NamedTuple):
+    """A graph whose nodes are communities; a node's ``volume`` is its hosts' summed degree."""
+
+    nodes: DataFrame
+    node_count: int
+    links: DataFrame
+    modularity: float
+
+    @classmethod
+    def of(cls, members: DataFrame, links: DataFrame, link_weight: int, all_volume: int) -> _Level:
+        """The level with one node for each ``leader`` of ``members``."""
+        nodes, node_count, inside_by_chance = write_table_with(
+            members.groupBy(F.col("leader").alias("node")).agg(F.sum("volume").alias("volume")),
+            F.count("*"),
+            total(F.pow(F.col("volume") / all_volume, 2)),
+        )
+        return cls(nodes, node_count, links, 1 - 2 * link_weight / all_volume - inside_by_chance)
+
+
 def host_communities(records: DataFrame, sweeps: int = 4, min_gain: float = 0.03) -> DataFrame:
     """Each linked host's ``community``, named by its lowest address, as a basis for segments.
 
@@ -29,57 +51,49 @@ def host_communities(records: DataFrame, sweeps: int = 4, min_gain: float = 0.03
 
     This is the Louvain method (Blondel and others, 2008) with parallel moves. For ``sweeps``
     steps, nodes move to the neighbouring community that raises modularity most. Then every
-    community becomes one node, and the same is done again until modularity has gained less than
+    community becomes one node, and the same is done again until modularity gains no more than
     ``min_gain``. Modularity charges a community for its size, so a gateway that talks to everyone
     does not swallow the graph as it would under label propagation.
-
-    A node's ``volume`` is the summed degree of the hosts inside it.
     """
     links, all_links = save_links(undirected_links(records).withColumn("weight", F.lit(1)))
     all_volume = 2 * max(all_links, 1)
-    measures = total(F.pow(F.col("volume") / all_volume, 2)), F.count("*")
-    nodes, expected_inside, node_count = write_table_with(
-        both_ways(links).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("volume")),
-        *measures,
-    )
-    modularity = -expected_inside
+    volumes = both_ways(links).select(F.col("src").alias("leader"), F.lit(1).alias("volume"))
+    level = _Level.of(volumes, links, all_links, all_volume)
     merges: list[Merge] = []
-    while True:
+    gain = math.inf
+    while gain > min_gain:
         seeds = range(len(merges) * sweeps, (len(merges) + 1) * sweeps)
-        members = _move_nodes(links, nodes, node_count, all_volume, seeds)
-        merges.append(Merge(members, node_count))
-        links, crossing = collapse(links, merges[-1])
-        nodes, expected_inside, node_count = write_table_with(
-            members.groupBy(F.col("leader").alias("node")).agg(F.sum("volume").alias("volume")),
-            *measures,
-        )
-        before, modularity = modularity, 2 * (all_links - crossing) / all_volume - expected_inside
-        if modularity - before < min_gain or not crossing:
-            return _describe(final_leaders(merges), nodes, links)
+        merge = Merge(_move_nodes(level, all_volume, seeds), level.node_count)
+        coarser = _Level.of(merge.leaders, *collapse(level.links, merge), all_volume)
+        gain = coarser.modularity - level.modularity
+        # Moves made side by side can add up to a loss, and such a level is left out.
+        if gain > 0 or not merges:
+            merges.append(merge)
+            level = coarser
+    return _describe(final_leaders(merges), level)
 
 
-def _describe(members: DataFrame, communities: DataFrame, links: DataFrame) -> DataFrame:
-    leaving = both_ways(links).groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out"))
-    cohesion = communities.join(leaving, "node", "left").select(
+def _describe(members: DataFrame, level: _Level) -> DataFrame:
+    leaving = both_ways(level.links).groupBy(F.col("src").alias("node")).sum("weight")
+    cohesion = level.nodes.join(leaving.toDF("node", "leaving"), "node", "left").select(
         F.col("node").alias("leader"),
-        (1 - F.zeroifnull("out") / F.col("volume")).alias("internal_share"),
+        (1 - F.zeroifnull("leaving") / F.col("volume")).alias("internal_share"),
     )
     return hosts_with_groups(members, name_groups(members, "community").join(cohesion, "leader"))
 
 
-def _move_nodes(
-    links: DataFrame, nodes: DataFrame, node_count: int, all_volume: int, seeds: range
-) -> DataFrame:
+def _move_nodes(level: _Level, all_volume: int, seeds: range) -> DataFrame:
     """Each node with the ``leader`` of its community after one sweep for each seed."""
-    targets = nodes.toDF("dst", "volume")
-    edges = salted_join(both_ways(links), targets, ["dst"], ["src"], heaviest=node_count)
-    members = nodes.withColumn("leader", F.col("node"))
+    heaviest = level.node_count
+    targets = level.nodes.withColumnRenamed("node", "dst")
+    edges = salted_join(both_ways(level.links), targets, ["dst"], ["src"], heaviest=heaviest)
+    members = level.nodes.withColumn("leader", F.col("node"))
     offers = members.withColumn("leader_volume", F.col("volume"))
-    with adjacency(edges, heaviest=node_count) as graph:
+    with adjacency(edges, heaviest) as graph:
         for seed in seeds:
             members = checkpoint(_sweep(graph, offers, all_volume, seed))
             communities = members.groupBy("leader").agg(F.sum("volume").alias("leader_volume"))
-            offers = salted_join(members, communities, ["leader"], ["node"], heaviest=node_count)
+            offers = salted_join(members, communities, ["leader"], ["node"], heaviest=heaviest)
     return members
 
 

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs wait for measurements that arrive as events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

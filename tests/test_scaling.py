@@ -16,6 +16,7 @@ from flowgauge.operators.networks import network_traffic_matrix
 from flowgauge.operators.parsing import parse_flows
 from flowgauge.plans import security, traffic
 from flowgauge.plans.definitions import definition
+from flowgauge.sinks.database import embedded_database
 from flowgauge.sources.tables import read_records, read_table
 from tests.comparing import assert_same, run_sql
 
@@ -84,14 +85,26 @@ def test_blocks_too_many_to_broadcast_give_the_same_matrix(spark, awkward_tables
     assert_same(matrix, run_sql(definition("network_traffic_matrix"), awkward_tables))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
-        context = SimpleNamespace(
-            master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None
-        )
-        return SimpleNamespace(conf=settings, sparkContext=context)
+def stand_in_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
 
-    configured = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
+def test_a_cluster_must_name_its_shared_folder():
+    configured = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert storage.work_folder(configured, "job").startswith("hdfs:///shared/job-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        storage.work_folder(cluster({}), "job")
+        storage.work_folder(stand_in_session("yarn", {}), "job")
+
+
+def test_a_local_session_gets_one_folder_of_its_own():
+    session = stand_in_session("local[2]", {})
+    assert storage.shared_root(session) == storage.shared_root(session)
+
+
+def test_a_cluster_is_refused_an_embedded_database():
+    with pytest.raises(ValueError, match="server"):
+        embedded_database(stand_in_session("yarn", {}), "database")
