@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowgauge.functions.rows import record
+from flowgauge.llm.chat_format import format_conversations
 from flowgauge.llm.decontamination import decontaminate
+from flowgauge.llm.licenses import scan_licenses
 from flowgauge.llm.line_dedup import remove_repeated_lines
 from flowgauge.llm.packing import PackingRules, pack_documents
+from flowgauge.llm.pii import redact_personal_data
+from flowgauge.llm.pii_candidates import CERTAIN_KINDS, KINDS
+from flowgauge.llm.quality_classifier import fit_quality_model, score_quality
 from flowgauge.llm.quality_rules import STATISTICS, apply_quality_rules
 from flowgauge.llm.simhash import near_duplicate_groups
 from flowgauge.llm.suffix_dedup import remove_repeated_passages
@@ -47,17 +53,61 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, without repeating any of it.
+
+    ``spans`` lists ``kind:start:end`` by kind and start. The counts and ``base_sha256`` cover the
+    four kinds that do not depend on the model, so they can be compared across models.
+    """
+    certain = F.filter("spans", lambda span: span.kind.isin(*CERTAIN_KINDS))
+
+    def count(kind: str) -> Column:
+        found = F.filter("spans", lambda span: span.kind == kind)
+        return F.size(found).cast("bigint").alias(f"n_{kind}")
+
+    return redact_personal_data(_texts(spark, data_dir)).select(
+        "doc_id",
+        *map(count, CERTAIN_KINDS),
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     return near_duplicate_groups(_texts(spark, data_dir))
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as ChatML, with the assistant's texts under the loss mask."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     texts = _texts(spark, data_dir)
     return pack_documents(texts, tokenizer_file(tokenizer_dir), PACKING).drop("ids")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned without the labels of a ``held_out`` third."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    texts = _texts(spark, data_dir)
+    model = fit_quality_model(texts, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_quality(texts, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and how restrictive they are."""
+    return scan_licenses(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        "license_category",
+        F.array_join("license_sentences", ",").alias("license_sentences"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
     found = decontaminate(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -73,3 +123,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _listed(spans: Column) -> Column:
+    def entry(span: Column) -> Column:
+        label = F.concat_ws(":", span.kind, span.start, span.end)
+        return record(kind=F.array_position(F.lit(list(KINDS)), span.kind), at=span.start, label=label)
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")
