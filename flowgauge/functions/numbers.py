@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 MAX_BIGINT = 2**63 - 1
 
+# Holds the sum of any number of 64-bit counts that could ever be stored.
+WIDE_TOTAL = "decimal(38,0)"
+
 
 def as_column(value: Column | str | int | float) -> Column:
     """A column for a column, a column name or a number."""
@@ -34,6 +37,16 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0))
 
 
+def wide_total(value: Column | str, where: Column | None = None) -> Column:
+    """As :func:`total`, for counters that a router reports: however corrupt, they cannot overflow."""
+    return total(as_column(value).cast(WIDE_TOTAL), where)
+
+
+def narrow(value: Column | str) -> Column:
+    """A wide integer as a 64-bit one, or null if it does not fit."""
+    return as_column(value).try_cast("bigint")
+
+
 def weighted_covariance(x: Column, y: Column, weight: Column) -> Column:
     """The population covariance of ``x`` and ``y``, each row counting ``weight`` times.
 

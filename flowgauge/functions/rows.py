@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +45,11 @@ def computed_once(value: Column) -> Column:
     For a costly expression that repeats the work at every mention.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once.
+
+    Catalyst may inline a column into a lambda that uses it, and so recompute it per element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -64,14 +64,25 @@ def read_count(token: Column, units: Mapping[str, int]) -> Column:
     multiplier = F.coalesce(
         *(F.when(token.endswith(letter), F.lit(units[letter]).cast("bigint")) for letter in letters)
     )
-    scaled = _truncated_product(F.left(token, F.length(token) - 1), multiplier)
+    decimal_text = F.left(token, F.length(token) - 1)
+    whole = F.substring_index(decimal_text, ".", 1).try_cast("bigint")
+    digits = F.regexp_extract(decimal_text, r"\.(\d+)", 1)
+    only_first_digits_count = all(10**_FRACTION_DIGITS % unit == 0 for unit in units.values())
+    scale = _scale_first_digits if only_first_digits_count else _scale_all_digits
+    # Whole and fractional part are scaled apart, as no one decimal type holds both exactly.
+    scaled = F.try_add(F.try_multiply(whole, multiplier), scale(digits, multiplier))
     return F.when(is_plain_count(token), token.try_cast("bigint")).when(has_unit, scaled)
 
 
-def _truncated_product(decimal_text: Column, multiplier: Column) -> Column:
-    """Whole and fractional part are scaled apart, as no one decimal type holds both exactly."""
-    whole = F.substring_index(decimal_text, ".", 1).try_cast("bigint")
-    digits = F.rpad(F.regexp_extract(decimal_text, r"\.(\d+)", 1), _FRACTION_DIGITS, "0")
-    numerator = digits.try_cast(f"decimal({_FRACTION_DIGITS},0)")
-    fraction = div(numerator * multiplier, F.expr(f"{10**_FRACTION_DIGITS}BD"))
-    return F.try_add(F.try_multiply(whole, multiplier), fraction)
+def _scale_first_digits(digits: Column, multiplier: Column) -> Column:
+    """The whole part of ``0.<digits>`` times a divisor of 10**20, within generated code."""
+    numerator = F.rpad(digits, _FRACTION_DIGITS, "0").try_cast(f"decimal({_FRACTION_DIGITS},0)")
+    return div(numerator * multiplier, F.expr(f"{10**_FRACTION_DIGITS}BD"))
+
+
+def _scale_all_digits(digits: Column, multiplier: Column) -> Column:
+    """The same for any multiplier: the last carry of a long multiplication from the right."""
+    backwards = F.reverse(F.regexp_extract_all(digits, F.lit(r"\d"), 0)).cast("array<bigint>")
+    return F.aggregate(
+        backwards, F.lit(0).cast("bigint"), lambda carry, digit: div(digit * multiplier + carry, 10)
+    )

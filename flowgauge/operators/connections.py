@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import is_monitored, touches_monitored
-from flowgauge.functions.numbers import total
+from flowgauge.functions.numbers import narrow, wide_total
 from flowgauge.functions.rows import each_of, either, record
 from flowgauge.settings import DEFAULT_SITE, Site
 
@@ -119,9 +119,9 @@ def two_way_connections(records: DataFrame, max_gap_seconds: int = 60) -> DataFr
     )
     sums = {
         "low_flows": F.count_if(from_low),
-        "low_bytes": total("bytes", from_low),
+        "low_bytes": wide_total("bytes", from_low),
         "high_flows": F.count_if(~from_low),
-        "high_bytes": total("bytes", ~from_low),
+        "high_bytes": wide_total("bytes", ~from_low),
     }
     slots = flows.groupBy(*key, clock.floor_to("start", max(max_gap, 1)).alias("slot")).agg(
         F.min(F.struct("start", "record_id", from_low)).alias("first"),
@@ -144,7 +144,7 @@ def two_way_connections(records: DataFrame, max_gap_seconds: int = 60) -> DataFr
             F.max("end").alias("end"),
             F.min_by("first.record_id", "start").alias("record_id"),
             F.min_by("first.from_low", "start").alias("from_low"),
-            *(F.sum(name).alias(name) for name in sums),
+            *(narrow(F.sum(name)).alias(name) for name in sums),
         )
         .select(
             "record_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import is_monitored
-from flowgauge.functions.numbers import div, total
+from flowgauge.functions.numbers import div, narrow, total, wide_total
 from flowgauge.functions.rows import both_ends, computed_once, each_of, record
 from flowgauge.operators.host_series import sent_bytes_per_minute
 from flowgauge.operators.skew import salted_join
@@ -58,7 +58,7 @@ def flood_episodes(records: DataFrame, min_sources: int = 15) -> DataFrame:
             clock.end_window(clock.MINUTE).alias("minute"),
             "src_ip",
         )
-        .agg(F.count("*").alias("probes"), total("bytes").alias("bytes"))
+        .agg(F.count("*").alias("probes"), wide_total("bytes").alias("bytes"))
     )
     # Along consecutive minutes, the minute and its position advance together.
     position = F.row_number().over(Window.partitionBy("victim_ip").orderBy("minute"))
@@ -77,7 +77,7 @@ def flood_episodes(records: DataFrame, min_sources: int = 15) -> DataFrame:
             F.sum("probes").alias("probes"),
             F.count_distinct("src_ip").alias("sources"),
             F.max("minute_sources").alias("peak_sources"),
-            F.sum("bytes").alias("bytes"),
+            narrow(F.sum("bytes")).alias("bytes"),
         )
         .drop("episode")
     )
@@ -210,10 +210,12 @@ def lopsided_uploads(
     uploads = (
         crossings.groupBy("inner_ip", "outer_ip", "flow_date")
         .agg(
-            total("bytes", sent).alias("sent_bytes"), total("bytes", ~sent).alias("received_bytes")
+            wide_total("bytes", sent).alias("sent_bytes"),
+            wide_total("bytes", ~sent).alias("received_bytes"),
         )
         .where(F.col("sent_bytes") >= min_bytes)
-        .where(div("sent_bytes", ratio) >= F.col("received_bytes"))
+        .where(F.col("sent_bytes") >= ratio * F.col("received_bytes"))
+        .withColumns({name: narrow(name) for name in ("sent_bytes", "received_bytes")})
     )
     senders = (
         records.where(is_monitored("src_ip", site) & ~is_monitored("dst_ip", site))

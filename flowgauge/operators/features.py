@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from flowgauge import schemas
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import scope, touches_monitored
 from flowgauge.functions.numbers import MAX_BIGINT, div, increments, wide
-from flowgauge.functions.rows import either
+from flowgauge.functions.rows import either, let, record
 from flowgauge.schemas import DIRECTIONS, RECEIVED, SENT, DirectionColumns
 from flowgauge.settings import DEFAULT_SITE, Site
 
@@ -24,6 +25,10 @@ SIZE_LIMITS = (100, 500, 1000)
 # A flow is long if it lasts more than this; exactly one second is still short.
 SHORT_FLOW_MS = 1000
 
+# Sizes are summed in three pieces of this many bits, which is exact for a trillion flows a group.
+_PIECE_BITS = 21
+_HIGH_UNIT = 2 ** (2 * _PIECE_BITS)
+
 
 def host_flows(flows: DataFrame) -> DataFrame:
     """Each flow once for each of its endpoints, ``keyIp``, in the ``minute`` in which it ends.
@@ -55,8 +60,8 @@ def host_flow_details(flows: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 def host_minute_features(flows: DataFrame, by: Sequence[str] = ("filename",)) -> DataFrame:
     """One row of 32 features for each host, minute and combination of the ``by`` columns.
 
-    A direction without flows gives zeros. A corrupt counter that takes a total beyond 64 bits
-    makes that total and what follows from it null, rather than failing the whole run.
+    A direction without flows gives zeros. No formula overflows: an integer whose own value
+    exceeds 64 bits is null, and nothing else is.
 
     All features derive from sums, counts and extremes, so the job is one shuffle of fixed-size
     partial results. A host with a third of all flows sends one row per task and minute.
@@ -65,7 +70,7 @@ def host_minute_features(flows: DataFrame, by: Sequence[str] = ("filename",)) ->
         host_flows(flows)
         .groupBy(*by, "keyIp", "minute")
         .agg(*(aggregate.alias(name) for name, aggregate in feature_totals().items()))
-        .withColumns({f"{names.bytes}_spread": _squared_deviations(names) for names in DIRECTIONS})
+        .withColumns(_spreads(SENT) | _spreads(RECEIVED))
         .withColumns(_derived_features(SENT) | _derived_features(RECEIVED))
         .select(*by, "keyIp", clock.minute_label("minute").alias("tstamp"), *schemas.FEATURES)
     )
@@ -93,43 +98,86 @@ def feature_totals() -> dict[str, Column]:
 
 
 def _totals(names: DirectionColumns, included: Column) -> dict[str, Column]:
-    def summed(column: str) -> Column:
-        return F.try_sum(F.when(included, F.col(column)).otherwise(0))
+    """A flow's bytes are summed as ``high * 2**42 + low``, in pieces that cannot overflow.
+
+    Only a corrupt counter has a high part, so ordinary flows add to just one decimal.
+    """
+
+    def or_zero(value: Column) -> Column:
+        return F.when(included, value).otherwise(0)
 
     size = F.when(included, F.col("bytes"))
+    high, low = _split(size)
     buckets = increments([*(F.count_if(size < limit) for limit in SIZE_LIMITS), F.count(size)])
     return {
         names.flows: F.count(size),
-        names.packets: summed("packets"),
-        names.bytes: summed("bytes"),
+        names.packets: F.try_sum(or_zero(F.col("packets"))),
+        names.bytes: F.try_sum(or_zero(F.col("bytes"))),
         names.min_size: F.coalesce(F.min(size), F.lit(0)),
         names.max_size: F.coalesce(F.max(size), F.lit(0)),
         **dict(zip(names.size_buckets, buckets, strict=True)),
-        names.total_seconds: summed("duration_ms") / 1000,
+        names.total_seconds: F.sum(or_zero(F.col("duration_ms").cast("double"))) / 1000,
         names.long_flows: F.count_if(included & (F.col("duration_ms") > SHORT_FLOW_MS)),
-        f"{names.bytes}_squares": F.try_sum(wide(size) * wide(size)),
+        f"{names.bytes}_high": F.sum(high),
+        f"{names.bytes}_middle": F.sum(F.shiftright(low, _PIECE_BITS)),
+        f"{names.bytes}_bottom": F.sum(low.bitwiseAND(2**_PIECE_BITS - 1)),
+        f"{names.bytes}_low_squares": F.sum(wide(low) * wide(low)),
+        f"{names.bytes}_high_squares": F.sum(F.when(high != 0, high * (wide(size) + low))),
     }
 
 
-def _squared_deviations(names: DirectionColumns) -> Column:
+def _split(size: Column) -> tuple[Column, Column]:
+    return F.shiftright(size, 2 * _PIECE_BITS), size.bitwiseAND(_HIGH_UNIT - 1)
+
+
+def _spreads(names: DirectionColumns) -> dict[str, Column]:
     """sum((x - m)^2) about the truncated mean m, exactly and without a second pass.
 
-    With sum(x) = n * m + r it equals sum(x^2) - m * (sum(x) + r). Null for fewer than two flows.
+    With sum(x) = n * m + r it equals sum(x^2) - m * (sum(x) + r); null for fewer than two flows.
+    A group whose sums are too large for that gets its byte features as ``huge`` instead.
     """
     flows, total_bytes = F.col(names.flows), F.col(names.bytes)
     mean, remainder = wide(div(total_bytes, flows)), wide(total_bytes % flows)
-    squares = F.col(f"{names.bytes}_squares")
-    return F.when(flows > 1, squares - mean * (wide(total_bytes) + remainder))
+    spread = F.col(f"{names.bytes}_low_squares") - mean * (wide(total_bytes) + remainder)
+    is_huge = (F.col(f"{names.bytes}_high") != 0) | total_bytes.isNull()
+    return {
+        f"{names.bytes}_spread": F.when((flows > 1) & ~is_huge, spread),
+        f"{names.bytes}_huge": F.when(is_huge, _huge_byte_features(names)),
+    }
+
+
+def _huge_byte_features(names: DirectionColumns) -> Column:
+    """The same formulas on high and low parts, which keeps every product within 38 digits."""
+    flows = F.col(names.flows)
+    high, middle, bottom = (wide(f"{names.bytes}_{part}") for part in ("high", "middle", "bottom"))
+    low = middle * 2**_PIECE_BITS + bottom
+    total = high * _HIGH_UNIT + low
+
+    def about(mean: Column) -> Column:
+        mean_high, mean_low = map(wide, _split(mean))
+        factor_high, factor_low = 2 * high - flows * mean_high, 2 * low - flows * mean_low
+        upper = F.col(f"{names.bytes}_high_squares") - mean * factor_high - mean_high * factor_low
+        lower = F.col(f"{names.bytes}_low_squares") - mean_low * factor_low
+        exact = F.try_add(F.try_multiply(F.zeroifnull(upper), F.lit(_HIGH_UNIT)), lower)
+        # Beyond 38 digits the two parts cannot cancel, so doubles lose nothing there.
+        rounded = (upper.cast("double") * _HIGH_UNIT + lower.cast("double")) / flows
+        return record(
+            rate=F.when(total < F.lit(Decimal(60 * (MAX_BIGINT + 1))), div(total, 60)),
+            mean=mean,
+            variance=F.coalesce(let(exact, lambda spread: _floored_quotient(spread, flows)), rounded),
+        )
+
+    return let(div(total, flows), about)
 
 
 def _derived_features(names: DirectionColumns) -> dict[str, Column]:
     """The features of one direction that follow from its totals."""
-    flows = F.col(names.flows)
+    flows, huge = F.col(names.flows), F.col(f"{names.bytes}_huge")
     divisor = F.greatest(flows, F.lit(1))
-    variance = _floored_quotient(F.col(f"{names.bytes}_spread"), flows)
+    variance = F.coalesce(huge.variance, _floored_quotient(F.col(f"{names.bytes}_spread"), flows))
     return {
-        names.byte_rate: div(names.bytes, 60),
-        names.mean_size: div(names.bytes, divisor),
+        names.byte_rate: F.coalesce(div(names.bytes, 60), huge.rate),
+        names.mean_size: F.coalesce(div(names.bytes, divisor), huge.mean),
         names.size_deviation: F.when(flows > 1, F.sqrt(variance)).otherwise(0.0),
         names.mean_seconds: F.col(names.total_seconds) / divisor,
         names.short_flows: flows - F.col(names.long_flows),

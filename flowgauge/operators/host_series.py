@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import is_monitored
-from flowgauge.functions.numbers import div, increments, total, weighted_deviation, zero_below
+from flowgauge.functions.numbers import (
+    div,
+    increments,
+    narrow,
+    total,
+    weighted_deviation,
+    wide_total,
+    zero_below,
+)
 from flowgauge.functions.rows import both_ends, direction_name, each_of, record
 from flowgauge.operators.features import SIZE_LIMITS
 from flowgauge.settings import DEFAULT_SITE, Site
@@ -130,7 +138,7 @@ def rolling_host_features(
             "dst_ip",
             div(clock.end_window(clock.MINUTE), clock.MINUTE).alias("minute"),
         )
-        .agg(F.count("*").alias("flows"), total("bytes").alias("bytes"))
+        .agg(F.count("*").alias("flows"), wide_total("bytes").alias("bytes"))
     )
     minute = F.col("minute")
     next_contact = F.lead(minute).over(Window.partitionBy("host_ip", "dst_ip").orderBy(minute))
@@ -158,7 +166,7 @@ def rolling_host_features(
         recent = in_order.rangeBetween(1 - width, Window.currentRow)
         rolling += [
             F.sum("flows").over(recent).alias(f"flows_{width}"),
-            F.sum("bytes").over(recent).alias(f"bytes_{width}"),
+            narrow(F.sum("bytes").over(recent)).alias(f"bytes_{width}"),
             F.col(f"peers_{width}"),
         ]
     return (

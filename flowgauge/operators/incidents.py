@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions import clock
-from flowgauge.functions.numbers import total
+from flowgauge.functions.numbers import narrow, wide_total
 from flowgauge.functions.rows import both_ends
 from flowgauge.operators.skew import broadcast_if_small
 from flowgauge.storage import write_table
@@ -55,11 +55,11 @@ def incident_contacts(incidents: DataFrame, records: DataFrame) -> DataFrame:
         .join(ticket_cells, [*_CELL, "whole", "shard"])
         .where(F.col("whole") | _overlaps_ticket("start", "end"))
         .groupBy("incident_id", "peer_ip")
-        .agg(F.sum("flow_count").alias("flow_count"), total("bytes").alias("bytes"))
+        .agg(F.sum("flow_count").alias("flow_count"), wide_total("bytes").alias("bytes"))
         .groupBy("incident_id")
         .agg(
             F.sum("flow_count").alias("flow_count"),
-            F.sum("bytes").alias("bytes"),
+            narrow(F.sum("bytes")).alias("bytes"),
             F.count("*").alias("peers"),
             F.min_by("peer_ip", F.struct(-F.col("bytes"), "peer_ip")).alias("top_peer"),
         )
@@ -88,7 +88,7 @@ def _totals_and_single_flows(flows: DataFrame) -> DataFrame:
 
     totals = (
         flows.groupBy(*_CELL, "peer_ip")
-        .agg(F.count("*").alias("flow_count"), total("bytes").alias("bytes"))
+        .agg(F.count("*").alias("flow_count"), wide_total("bytes").alias("bytes"))
         .withColumns({"whole": F.lit(True), "shard": shard_by("peer_ip")})
     )
     singles = flows.withColumns(

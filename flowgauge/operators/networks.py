@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.addresses import IPV4_BITS, ipv4_number, ipv4_text, is_monitored
-from flowgauge.functions.numbers import total
+from flowgauge.functions.numbers import narrow, total, wide_total
 from flowgauge.functions.rows import both_ends, computed_once
 from flowgauge.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
 from flowgauge.settings import DEFAULT_SITE, Site
@@ -84,9 +84,9 @@ def cidr_scoped_traffic(
         .groupBy("host_ip")
         .agg(
             F.count_if(sent).alias("sent_flows"),
-            total("bytes", sent).alias("sent_bytes"),
+            narrow(wide_total("bytes", sent)).alias("sent_bytes"),
             F.count_if(~sent).alias("received_flows"),
-            total("bytes", ~sent).alias("received_bytes"),
+            narrow(wide_total("bytes", ~sent)).alias("received_bytes"),
         )
     )
     return (
@@ -110,8 +110,8 @@ def network_traffic_matrix(
     """Flows, packets and bytes between each pair of networks; null stands for no known block."""
 
     def summed(rows: DataFrame, *keys: str) -> DataFrame:
-        measures = ("flow_count", "packets", "bytes")
-        return rows.groupBy(*keys).agg(*(total(name).alias(name) for name in measures))
+        volumes = (wide_total(name).alias(name) for name in ("packets", "bytes"))
+        return rows.groupBy(*keys).agg(total("flow_count").alias("flow_count"), *volumes)
 
     index = BlockIndex(networks, max_broadcast_rows)
     traffic = records.withColumn("flow_count", F.lit(1))
@@ -132,8 +132,8 @@ def network_traffic_matrix(
         "src_network_name",
         "dst_network_name",
         "flow_count",
-        "packets",
-        "bytes",
+        narrow("packets").alias("packets"),
+        narrow("bytes").alias("bytes"),
     )
 
 

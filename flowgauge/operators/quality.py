@@ -12,7 +12,7 @@ from flowgauge import schemas
 from flowgauge.functions import clock, tokens
 from flowgauge.functions.addresses import is_monitored
 from flowgauge.functions.filenames import capture_time, is_log_name
-from flowgauge.functions.numbers import all_of, any_of, div, sum_of, total, wide
+from flowgauge.functions.numbers import all_of, any_of, div, narrow, sum_of, wide, wide_total
 from flowgauge.functions.rows import computed_once, each_of, record
 from flowgauge.operators.parsing import check_lines, monitored_lines
 from flowgauge.operators.skew import running_count
@@ -27,14 +27,15 @@ DECLARED_FLOWS = r"\ASummary: total flows: (\d{1,18})(?!\d)"
 
 def log_file_quality(lines: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Line counts for each log, and whether it holds as many flows as its summaries declare."""
-    line = F.col("value")
+    line = F.col("line")
     is_summary = line.startswith(SUMMARY_START)
     is_body = ~(is_summary | line.startswith(HEADER_START) | (F.trim(line) == ""))
     declared = F.when(is_summary, F.regexp_extract(line, DECLARED_FLOWS, 1).try_cast("bigint"))
     monitored = F.col("monitored")
+    logs = lines.where(is_log_name()).withColumnRenamed("value", "line")
+    logs = logs.withColumn("monitored", is_monitored(line, site))
     return (
-        check_lines(lines.where(is_log_name()), site)
-        .withColumn("monitored", is_monitored(line, site))
+        check_lines(logs.withColumn("value", F.when(monitored, line)), site)
         .groupBy("filename")
         .agg(
             F.count("*").alias("line_count"),
@@ -85,7 +86,7 @@ def late_flow_report(records: DataFrame) -> DataFrame:
     A log opens at the time in its name; records of logs without one are left out.
     """
     per_file = records.groupBy("filename", clock.end_window(clock.MINUTE).alias("minute")).agg(
-        F.count("*").alias("flow_count"), total("bytes").alias("bytes")
+        F.count("*").alias("flow_count"), wide_total("bytes").alias("bytes")
     )
     delay = F.greatest(div(F.col("opened") - F.col("minute"), clock.MINUTE), F.lit(0))
     per_delay = (
@@ -94,7 +95,7 @@ def late_flow_report(records: DataFrame) -> DataFrame:
         .groupBy(delay.alias("minutes_late"))
         .agg(
             F.sum("flow_count").alias("flow_count"),
-            F.sum("bytes").alias("bytes"),
+            narrow(F.sum("bytes")).alias("bytes"),
             F.count_distinct("filename").alias("file_count"),
         )
     )

@@ -1,4 +1,4 @@
-"""Site-wide traffic reports."""
+"""Site-wide traffic reports. A total that exceeds 64 bits is null, and spoils nothing else."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowgauge import schemas
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import is_monitored, port_number, scope, subnet
-from flowgauge.functions.numbers import total
+from flowgauge.functions.numbers import narrow, wide_total
 from flowgauge.functions.rows import both_ends, direction_name, each_of, record
 from flowgauge.operators.features import host_flows
 from flowgauge.operators.skew import first_per_group
@@ -43,8 +43,8 @@ def top_talkers(flows: DataFrame, site: Site = DEFAULT_SITE, top: int = 10) -> D
         host_flows(flows)
         .groupBy(clock.floor_to("minute", clock.HOUR).alias("hour"), "keyIp")
         .agg(
-            total("bytes", forward).alias("sent_bytes"),
-            total("bytes", ~forward).alias("received_bytes"),
+            wide_total("bytes", forward).alias("sent_bytes"),
+            wide_total("bytes", ~forward).alias("received_bytes"),
             F.count("*").alias("flow_count"),
         )
         .withColumn("scope", scope("keyIp", site))
@@ -54,17 +54,18 @@ def top_talkers(flows: DataFrame, site: Site = DEFAULT_SITE, top: int = 10) -> D
         *(F.sum(name).alias(name) for name in measures)
     )
     volume = F.col("sent_bytes") + F.col("received_bytes")
+    overall = F.max(volume).over(Window.partitionBy(*group))
     order = [volume.desc(), F.asc_nulls_first("keyIp")]
     return (
         first_per_group(with_totals, group, order, top + 1)
-        .withColumn("share", F.try_divide(volume, F.max(volume).over(Window.partitionBy(*group))))
+        .withColumn("share", F.try_divide(volume.cast("double"), overall))
         .where(F.isnotnull("keyIp"))
         .select(
             clock.hour_label(clock.minute_label("hour")).alias("hour_label"),
             "scope",
             (F.col("place") - 1).alias("place"),
             "keyIp",
-            *measures,
+            *(narrow(name).alias(name) for name in measures),
             "share",
         )
     )
@@ -97,9 +98,9 @@ def border_traffic_series(
         .groupBy(*key)
         .agg(
             F.count_if(counts).alias("flow_count"),
-            total("packets", counts).alias("packets"),
-            total("bytes", counts).alias("bytes"),
-            (total("bytes", counts) * 8.0 / WINDOW_SECONDS).alias("bits_per_second"),
+            narrow(wide_total("packets", counts)).alias("packets"),
+            narrow(wide_total("bytes", counts)).alias("bytes"),
+            (wide_total("bytes", counts) * 8.0 / WINDOW_SECONDS).alias("bits_per_second"),
             F.count_distinct("host_ip").alias("inner_hosts"),
         )
     )
@@ -156,8 +157,8 @@ def service_traffic_rollup(records: DataFrame) -> DataFrame:
         .groupBy("grain", *levels)
         .agg(
             F.count("src_ip").alias("flow_count"),
-            total("packets").alias("packets"),
-            total("bytes").alias("bytes"),
+            narrow(wide_total("packets")).alias("packets"),
+            narrow(wide_total("bytes")).alias("bytes"),
             F.count_distinct("src_ip").alias("sources"),
         )
     )
@@ -171,7 +172,7 @@ def subnet_peak_rates(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
     windows_above_p95 = WINDOWS_PER_DAY - math.ceil(WINDOWS_PER_DAY * 0.95)
     descending = F.sort_array(F.collect_list("bytes"), asc=False)
     window_bytes = {
-        "mean_bps": F.sum("bytes") / WINDOWS_PER_DAY,
+        "mean_bps": F.sum("bytes").cast("double") / WINDOWS_PER_DAY,
         "p95_bps": F.coalesce(F.get(descending, windows_above_p95), F.lit(0)),
         "peak_bps": F.max("bytes"),
     }
@@ -181,7 +182,7 @@ def subnet_peak_rates(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
         .select(clock.end_window(clock.FIVE_MINUTES).alias("window"), "bytes", both_ends())
         .where(is_monitored("host_ip", site))
         .groupBy(subnet("host_ip").alias("subnet"), "window", "sent")
-        .agg(F.sum("bytes").alias("bytes"))
+        .agg(wide_total("bytes").alias("bytes"))
         .groupBy(
             "subnet",
             clock.as_date("window").alias("flow_date"),

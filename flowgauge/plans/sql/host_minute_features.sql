@@ -5,8 +5,8 @@ WITH centred AS (
     FROM host_flows WINDOW side AS (PARTITION BY filename, keyIp, tstamp, is_forward)
 ), sides AS (
     SELECT filename, keyIp, tstamp, is_forward, count(*) AS n,
-        sum(packets)::BIGINT AS packets, sum(bytes)::BIGINT AS bytes,
-        (sum(bytes) // 60)::BIGINT AS rate, min(bytes) AS smallest, max(bytes) AS largest,
+        sum(packets) AS packets, sum(bytes) AS bytes,
+        sum(bytes) // 60 AS rate, min(bytes) AS smallest, max(bytes) AS largest,
         min(m) AS mean, sqrt(sum((bytes - m)::HUGEINT * (bytes - m)) // count(*)) AS deviation,
         sum(duration_ms) / 1000 AS seconds, sum(duration_ms) / 1000 / count(*) AS mean_seconds,
         count(*) FILTER (duration_ms > 1000) AS long_flows,
@@ -18,8 +18,10 @@ WITH centred AS (
     FROM centred GROUP BY ALL
 )
 SELECT filename, keyIp, tstamp,
-    coalesce(f.packets, 0) AS fPackets, coalesce(f.bytes, 0) AS fBytes,
-    coalesce(b.packets, 0) AS bPackets, coalesce(b.bytes, 0) AS bBytes,
+    try_cast(coalesce(f.packets, 0) AS BIGINT) AS fPackets,
+    try_cast(coalesce(f.bytes, 0) AS BIGINT) AS fBytes,
+    try_cast(coalesce(b.packets, 0) AS BIGINT) AS bPackets,
+    try_cast(coalesce(b.bytes, 0) AS BIGINT) AS bBytes,
     coalesce(f.smallest, 0) AS minFpktLen, coalesce(f.largest, 0) AS maxFpktLen,
     coalesce(f.mean, 0) AS meanLenFsm, coalesce(f.deviation, 0) AS stdLenFqsm,
     coalesce(b.smallest, 0) AS minBpktLen, coalesce(b.largest, 0) AS maxBpktLn,
@@ -34,7 +36,8 @@ SELECT filename, keyIp, tstamp,
     coalesce(f.small, 0) AS fLess500, coalesce(b.small, 0) AS bLess500,
     coalesce(f.medium, 0) AS fLess1000, coalesce(b.medium, 0) AS bLess1000,
     coalesce(f.big, 0) AS fBig1000, coalesce(b.big, 0) AS bBig1000,
-    coalesce(f.rate, 0) AS FavePktPerSecond, coalesce(b.rate, 0) AS BavePktPerSecond,
+    try_cast(coalesce(f.rate, 0) AS BIGINT) AS FavePktPerSecond,
+    try_cast(coalesce(b.rate, 0) AS BIGINT) AS BavePktPerSecond,
     coalesce(f.n, 0) AS InnerOneToMulty, coalesce(b.n, 0) AS OutOneToMulty
 FROM (FROM sides WHERE is_forward) f
 FULL JOIN (FROM sides WHERE NOT is_forward) b USING (filename, keyIp, tstamp)

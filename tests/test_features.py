@@ -64,19 +64,18 @@ def test_a_flow_belongs_to_the_real_calendar_minute_of_its_end(spark):
     assert rows_of(features.select("fPackets", "tstamp")) == list(enumerate(c[2] for c in cases))
 
 
-@pytest.mark.parametrize("sizes", [[2**33 + 1, 2**33, 2**33 + 3], [0, 1, 2**62], [2**61] * 3])
-def test_the_deviation_of_huge_flows_is_exact(spark, sizes):
-    features = host_minute_features(records(spark, (flow(bytes=size) for size in sizes)))
-    mean = sum(sizes) // len(sizes)
-    expected = math.sqrt(sum((size - mean) ** 2 for size in sizes) // len(sizes))
-    sender = features.where(f"keyIp = '{INNER}'").first()
-    assert (sender.meanLenFsm, sender.stdLenFqsm) == (mean, pytest.approx(expected, rel=1e-15))
-
-
-def test_a_total_beyond_64_bits_does_not_fail_the_run(spark):
-    features = host_minute_features(records(spark, [flow(bytes=2**63 - 1)] * 3))
-    sender = features.where(f"keyIp = '{INNER}'").first()
-    assert (sender.fBytes, sender.stdLenFqsm, sender.fPackets) == (None, None, 15)
+def test_huge_flows_give_what_unbounded_integers_give(spark):
+    top = 2**63 - 1
+    cases = [[2**33 + 1, 2**33, 2**33 + 3], [0, 1, 2**62], [2**61] * 3, [2**62] * 2, [top] * 3]
+    cases += [[top, top - 1, top - 7], [0, 0, 5, top, top, top], [top] * 61, [2**42 - 1, 2**42]]
+    flows = (flow(at=60 * n, bytes=size) for n, sizes in enumerate(cases) for size in sizes)
+    rows = host_minute_features(records(spark, flows)).where(f"keyIp = '{INNER}'").orderBy("tstamp")
+    for row, sizes in zip(rows.collect(), cases, strict=True):
+        mean = sum(sizes) // len(sizes)
+        deviation = math.sqrt(sum((size - mean) ** 2 for size in sizes) // len(sizes))
+        total, rate = (value if value <= top else None for value in (sum(sizes), sum(sizes) // 60))
+        assert (row.fBytes, row.FavePktPerSecond, row.fPackets) == (total, rate, 5 * len(sizes))
+        assert (row.meanLenFsm, row.stdLenFqsm) == (mean, pytest.approx(deviation, rel=1e-15))
 
 
 def test_computed_features_keep_every_law_in_any_row_order(spark, awkward_tables):

@@ -46,6 +46,16 @@ def test_counts_are_scaled_exactly_and_truncated(spark):
     assert field_by_line(spark, values, "bytes") == list(expected.values())
 
 
+def test_long_fractions_are_exact_for_any_multiplier(spark):
+    site = Site(units={"G": 2**30, "T": 3})
+    one_part = f"0.{5**30:030}"
+    expected = {f"{one_part} G": 1, f"{one_part[:-1]}4 G": 0, "1.5 G": 3 * 2**29, "2 T": 6}
+    expected |= {f"0.{'3' * 60} T": 0, f"0.{'3' * 60}4 T": 1}
+    values = (line(counts=f"{n} {text} 1") for n, text in enumerate(expected))
+    parsed = parse_flows(lines(spark, values), site).select("packets", "bytes")
+    assert rows_of(parsed) == list(enumerate(expected.values()))
+
+
 def test_half_a_millisecond_goes_up(spark):
     values = [line(duration=text) for text in ("0.0005", f"0.0004{'9' * 50}", "7", "4294967.295")]
     assert field_by_line(spark, values, "duration_ms") == [1, 0, 7000, 4294967295]
