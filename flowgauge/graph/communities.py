@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.numbers import total
+from flowgauge.functions.rows import either
 from flowgauge.graph.adjacency import Adjacency, adjacency, both_ways, undirected_links
 from flowgauge.graph.contraction import (
     Merge,
@@ -19,10 +20,10 @@ from flowgauge.graph.contraction import (
     save_links,
 )
 from flowgauge.operators.skew import salted_join
-from flowgauge.storage import checkpoint, write_table_with
+from flowgauge.storage import write_table_with
 
 # Were all nodes to move at once, neighbours would swap communities for ever.
-_MOVING_PERCENT = 60
+_MOVING_SHARE = 0.8
 
 
 class _Level(NamedTuple):
@@ -31,46 +32,44 @@ class _Level(NamedTuple):
     nodes: DataFrame
     node_count: int
     links: DataFrame
-    modularity: float
 
     @classmethod
-    def of(cls, members: DataFrame, links: DataFrame, link_weight: int, all_volume: int) -> _Level:
+    def of(cls, members: DataFrame, links: DataFrame) -> _Level:
         """The level with one node for each ``leader`` of ``members``."""
-        nodes, node_count, inside_by_chance = write_table_with(
-            members.groupBy(F.col("leader").alias("node")).agg(F.sum("volume").alias("volume")),
-            F.count("*"),
-            total(F.pow(F.col("volume") / all_volume, 2)),
-        )
-        return cls(nodes, node_count, links, 1 - 2 * link_weight / all_volume - inside_by_chance)
+        nodes = members.groupBy(F.col("leader").alias("node")).agg(F.sum("volume").alias("volume"))
+        return cls(*write_table_with(nodes, F.count("*")), links)
+
+
+class _Survey(NamedTuple):
+    """Each node's ``leader``, the ``best`` one for it and what that would ``gain`` in modularity."""
+
+    nodes: DataFrame
+    modularity: float
+    best_gain: float
+    keenest: str | None
 
 
-def host_communities(records: DataFrame, sweeps: int = 4, min_gain: float = 0.03) -> DataFrame:
+def host_communities(records: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Each linked host's ``community``, named by its lowest address, as a basis for segments.
 
     ``internal_share`` is the part of the members' links that stay inside the community.
 
-    This is the Louvain method (Blondel and others, 2008) with parallel moves. For ``sweeps``
-    steps, nodes move to the neighbouring community that raises modularity most. Then every
-    community becomes one node, and the same is done again until modularity gains no more than
-    ``min_gain``. Modularity charges a community for its size, so a gateway that talks to everyone
-    does not swallow the graph as it would under label propagation.
+    This is the Louvain method (Blondel and others, 2008) with parallel moves. Nodes move to the
+    neighbouring community that raises modularity most, until no move gains more than the numerical
+    ``tolerance``. Then every community becomes one node, and the same is done again until nothing
+    moves. Modularity charges a community for its size, so a gateway that talks to everyone does not
+    swallow the graph as it would under label propagation.
     """
     links, all_links = save_links(undirected_links(records).withColumn("weight", F.lit(1)))
     all_volume = 2 * max(all_links, 1)
     volumes = both_ways(links).select(F.col("src").alias("leader"), F.lit(1).alias("volume"))
-    level = _Level.of(volumes, links, all_links, all_volume)
+    level = _Level.of(volumes, links)
     merges: list[Merge] = []
-    gain = math.inf
-    while gain > min_gain:
-        seeds = range(len(merges) * sweeps, (len(merges) + 1) * sweeps)
-        merge = Merge(_move_nodes(level, all_volume, seeds), level.node_count)
-        coarser = _Level.of(merge.leaders, *collapse(level.links, merge), all_volume)
-        gain = coarser.modularity - level.modularity
-        # Moves made side by side can add up to a loss, and such a level is left out.
-        if gain > 0 or not merges:
-            merges.append(merge)
-            level = coarser
-    return _describe(final_leaders(merges), level)
+    while True:
+        merges.append(Merge(_move_nodes(level, all_volume, tolerance), level.node_count))
+        finer, level = level, _Level.of(merges[-1].leaders, collapse(level.links, merges[-1])[0])
+        if level.node_count == finer.node_count:
+            return _describe(final_leaders(merges), level)
 
 
 def _describe(members: DataFrame, level: _Level) -> DataFrame:
@@ -82,36 +81,56 @@ def _describe(members: DataFrame, level: _Level) -> DataFrame:
     return hosts_with_groups(members, name_groups(members, "community").join(cohesion, "leader"))
 
 
-def _move_nodes(level: _Level, all_volume: int, seeds: range) -> DataFrame:
-    """Each node with the ``leader`` of its community after one sweep for each seed."""
+def _move_nodes(level: _Level, all_volume: int, tolerance: float) -> DataFrame:
+    """Each node with the ``leader`` of a community that it has no reason to leave.
+
+    Moves made side by side can add up to a loss. Such a sweep is taken back and tried with fewer
+    nodes. The keenest node always moves, and alone it must gain, so the sweeps come to an end.
+    """
     heaviest = level.node_count
     targets = level.nodes.withColumnRenamed("node", "dst")
     edges = salted_join(both_ways(level.links), targets, ["dst"], ["src"], heaviest=heaviest)
-    members = level.nodes.withColumn("leader", F.col("node"))
-    offers = members.withColumn("leader_volume", F.col("volume"))
     with adjacency(edges, heaviest) as graph:
-        for seed in seeds:
-            members = checkpoint(_sweep(graph, offers, all_volume, seed))
+        alone = level.nodes.withColumns({"leader": F.col("node"), "leader_volume": F.col("volume")})
+        current, share, seeds = _survey(graph, alone, all_volume), _MOVING_SHARE, count()
+        while current.best_gain > tolerance:
+            draw = F.pmod(F.xxhash64(F.lit(next(seeds)), "node"), F.lit(2**53)) / 2**53
+            moves = (draw < share) | (F.col("node") == current.keenest)
+            members = current.nodes.select(
+                "node", "volume", either(moves, "best", "leader").alias("leader")
+            )
             communities = members.groupBy("leader").agg(F.sum("volume").alias("leader_volume"))
             offers = salted_join(members, communities, ["leader"], ["node"], heaviest=heaviest)
-    return members
-
-
-def _sweep(graph: Adjacency, offers: DataFrame, all_volume: int, seed: int) -> DataFrame:
-    """Let the nodes whose turn it is join the community that gains most, or stay in their own."""
-    has_turn = F.pmod(F.xxhash64(F.lit(seed), "dst"), F.lit(100)) < _MOVING_PERCENT
-    heard = (
-        graph.send(offers.drop("volume"))
-        .where(has_turn)
-        .select(F.col("dst").alias("node"), "volume", "leader", "leader_volume", "weight")
+            moved = _survey(graph, offers, all_volume)
+            if moved.modularity > current.modularity + tolerance / 2:
+                current, share = moved, min(2 * share, _MOVING_SHARE)
+            else:
+                share /= 2
+    return current.nodes.select("node", "volume", "leader")
+
+
+def _survey(graph: Adjacency, offers: DataFrame, all_volume: int) -> _Survey:
+    """Weigh, for every node, its own community against those of its neighbours."""
+    heard = graph.send(offers.drop("volume")).select(
+        F.col("dst").alias("node"), "volume", "leader", "leader_volume", "weight"
     )
     is_own = F.bool_or(F.isnull("weight"))
     others_volume = F.col("leader_volume") - F.when(is_own, F.col("volume")).otherwise(0)
-    gain = total("weight") - F.col("volume") / all_volume * others_volume
-    return (
+    fit = (total("weight") - F.col("volume") / all_volume * others_volume) / all_volume
+    own = F.max(F.when(F.col("is_own"), F.struct("fit", "leader")))
+    best = F.max(F.struct("fit", "is_own", "leader"))
+    nodes = (
         heard.unionByName(offers, allowMissingColumns=True)
         .groupBy("node", "volume", "leader", "leader_volume")
-        .agg(gain.alias("gain"), is_own.alias("is_own"))
+        .agg(fit.alias("fit"), is_own.alias("is_own"))
         .groupBy("node", "volume")
-        .agg(F.max(F.struct("gain", "is_own", "leader"))["leader"].alias("leader"))
+        .agg(
+            own["leader"].alias("leader"),
+            own["fit"].alias("fit"),
+            best["leader"].alias("best"),
+            (2 * (best["fit"] - own["fit"])).alias("gain"),
+        )
     )
+    # The fits add up to the modularity, less a term that is constant within a level.
+    measures = (total("fit"), F.zeroifnull(F.max("gain")), F.max(F.struct("gain", "node"))["node"])
+    return _Survey(*write_table_with(nodes, *measures))

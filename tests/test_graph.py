@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 
+from flowgauge.graph import communities
 from flowgauge.graph.adjacency import undirected_links
 from flowgauge.graph.communities import host_communities
 from flowgauge.graph.components import connected_components
@@ -75,6 +76,35 @@ def test_communities_recover_planted_groups_despite_a_gateway(spark, tiny_shards
         assert internal_share == pytest.approx(sum(community[b] == name for b in ends) / len(ends))
 
 
+def test_no_further_sweep_would_raise_modularity(spark, monkeypatch):
+    chance = random.Random(11)
+    hosts = [f"h{n:02}" for n in range(60)]
+    pairs = [(a, b) for a, b in combinations(hosts, 2) if chance.random() < 0.02 + 0.3 * (a[1] == b[1])]
+    move_nodes, levels = communities._move_nodes, []
+
+    def remember(*arguments):
+        levels.append(move_nodes(*arguments))
+        return levels[-1]
+
+    def modularity(community):
+        volumes = Counter(community[host] for pair in pairs for host in pair)
+        inside = sum(community[a] == community[b] for a, b in pairs) / len(pairs)
+        return inside - sum((volume / 2 / len(pairs)) ** 2 for volume in volumes.values())
+
+    monkeypatch.setattr(communities, "_move_nodes", remember)
+    final = {host: name for host, name, *_ in rows_of(host_communities(graph(spark, pairs)))}
+    node_of = {host: host for host in final}
+    for level in levels:
+        leaders = dict(rows_of(level.select("node", "leader")))
+        reached = modularity({host: leaders[node] for host, node in node_of.items()})
+        for mover, target in product(leaders, set(leaders.values())):
+            moved = leaders | {mover: target}
+            assert modularity({host: moved[node] for host, node in node_of.items()}) < reached + 1e-9
+        node_of = {host: leaders[node] for host, node in node_of.items()}
+    assert all(node == leader for node, leader in leaders.items())
+    assert modularity(final) == pytest.approx(reached)
+
+
 def test_one_pagerank_iteration_shares_out_the_score_of_a_sink(spark):
     ranked = host_pagerank(graph(spark, [("a", "b"), ("a", "b"), ("b", "b")]), iterations=1)
     assert rows_of(ranked) == [
