@@ -1,9 +1,9 @@
 """For every host, the hosts that behave most like it.
 
-Some hosts are picked as pivots, and every host belongs to the cell of its nearest pivot. A host
-first searches its own cell, which tells it how far it has to look. It then searches exactly those
-other cells whose border is nearer than that. Searches are grouped by cell and cut into tiles of
-bounded size; each tile is one matrix product and returns only its best matches.
+A few hosts are picked as pivots, and every host goes to the cell of its nearest one. Crowded cells
+are divided again in the same way, so a host meets only the pivots along its own path. It is then
+compared with the hosts of its final cell. Near neighbours that a border separates meet in another
+such tree, with other pivots. All work is done in tiles of bounded size, each one matrix product.
 """
 
 from __future__ import annotations
@@ -11,28 +11,24 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.numbers import div, zero_below
 from flowgauge.models.vectors import DIMENSIONS, fit_scaling, standardised, training_rows
-from flowgauge.operators.skew import first_per_group
+from flowgauge.operators.skew import broadcast_if_small, first_per_group
 from flowgauge.storage import checkpoint, checkpoint_with, write_table
 
-# Bounds what is broadcast: 4 MB of pivots, and one row for each cell.
-MAX_PIVOTS = 16384
-
-# Distances to all pivots are computed for this many hosts at a time, in at most 32 MB.
-_CHUNK = 256
-
 # Profiles nearer than this differ only by floating-point noise.
 _NOISE = 1e-6
 
 _MATCHES = "host_ip string, other_ip string, distance double"
+_VISITS = "host_ip string, vector array<double>, copy int, radius double, cell bigint"
 
 
 def host_profiles(features: DataFrame) -> DataFrame:
@@ -42,135 +38,172 @@ def host_profiles(features: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("keyIp").alias("host_ip")).agg(F.array(*means).alias("vector"))
 
 
+class _Tree(NamedTuple):
+    """The number of the top cell, the pivots of each level, and every host in its final cell."""
+
+    root: int
+    levels: list[DataFrame]
+    placed: DataFrame
+
+
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """Finds each profile's ``neighbours`` nearest other profiles.
+    """Finds each profile's ``neighbours`` nearest other profiles, within the fraction ``slack``.
+
+    If ``proven``, each host also searches every cell whose border is near enough to matter. Then no
+    reported distance exceeds the true one by more than the slack, and with 0 the search is exact;
+    but where profiles vary in many directions, the work per host grows with their number.
 
-    No reported distance exceeds the true one of the same place by more than the fraction
-    ``slack``; with 0 the search is exact. The sizes affect speed and memory, not that promise.
+    Otherwise trees are added until a new one beats the slack for at most ``settled_share`` of the
+    hosts. The work per host then stays level, and a few hosts may miss the slack.
+
+    The sizes affect speed and memory; ``cell_size`` must exceed ``neighbours``.
     """
 
     neighbours: int = 5
     slack: float = 0.5
-    cell_size: int = 500
+    proven: bool = True
+    settled_share: float = 0.02
+    cell_size: int = 1000
+    pivots_per_cell: int = 64
     tile_size: int = 2000
 
     def run(self, profiles: DataFrame) -> DataFrame:
         """``host_ip``, ``place``, ``other_ip`` and their true Euclidean ``distance``."""
-        profiles = checkpoint(profiles)
+        profiles, count = checkpoint_with(profiles, F.count("*"))
         # Of many identical profiles, a few are enough to be found, though all of them search.
-        findable, count = checkpoint_with(
-            first_per_group(profiles, ["vector"], ["host_ip"], self.neighbours + 1), F.count("*")
-        )
-        pivots = self._pick_pivots(findable, count)
-        home = _nearest_pivot(pivots, F.col("vector"))
-        findable = checkpoint(findable.select("host_ip", "vector", home.alias("cell")))
-        placed = checkpoint(profiles.withColumn("cell", home))
-
-        at_home = checkpoint(self._best(self._search(placed, findable)))
-        radii = at_home.where(F.col("place") == self.neighbours).select("host_ip", "distance")
-        radius = F.coalesce(F.col("distance") / (1 + self.slack), F.lit(math.inf))
-        nearby = _other_cells_within(pivots, F.col("vector"), F.col("cell"), radius)
-        visits = checkpoint(
-            placed.join(radii, "host_ip", "left")
-            .withColumn("cell", F.explode(nearby))
-            .drop("distance")
-        )
-        nearest = self._best(at_home.drop("place").unionByName(self._search(visits, findable)))
+        findable = first_per_group(profiles, ["vector"], ["host_ip"], self.neighbours + 1)
+        copies = findable.select("host_ip", F.col("place").alias("copy"))
+        hosts = write_table(profiles.join(copies, "host_ip", "left"))
+
+        tree = self._grow(hosts, root=0)
+        best = write_table(self._best(self._search(tree.placed, tree)))
+        improved = 0 if self.proven or not tree.levels else count
+        while improved > self.settled_share * count:
+            tree, wanted = self._grow(hosts, tree.root + 1), self._with_radius(hosts, best)
+            best = write_table(self._best(best, self._search(tree.placed, tree)))
+            nearer = F.col("distance") < F.col("radius")
+            improved = self._last(best).join(wanted, "host_ip").where(nearer).count()
+
+        # Without a proof, only hosts that have not met enough others look further.
+        is_open = F.col("radius") > 0 if self.proven else F.col("radius") == math.inf
+        searching = checkpoint(self._with_radius(hosts, best).where(is_open))
+        if not searching.isEmpty():
+            best = self._best(best, self._search(self._walk(searching, tree), tree))
         distance = zero_below(F.col("distance"), _NOISE).alias("distance")
-        return nearest.select("host_ip", "place", "other_ip", distance)
-
-    def _pick_pivots(self, profiles: DataFrame, count: int) -> Broadcast:
-        """A random choice of profiles, so that dense regions get many small cells."""
-        wanted = min(count // self.cell_size + 1, MAX_PIVOTS)
-        chosen = profiles.orderBy(F.xxhash64("host_ip")).select("vector").limit(wanted).collect()
-        vectors = np.reshape([row.vector for row in chosen], (-1, DIMENSIONS))
-        return profiles.sparkSession.sparkContext.broadcast(np.unique(vectors, axis=0))
-
-    def _best(self, matches: DataFrame) -> DataFrame:
-        return first_per_group(matches, ["host_ip"], ["distance", "other_ip"], self.neighbours)
-
-    def _search(self, visitors: DataFrame, residents: DataFrame) -> DataFrame:
-        """Each visitor's best matches in each tile of the cell that it visits."""
-
-        def parts(hosts: DataFrame, name: str) -> DataFrame:
-            return hosts.groupBy("cell").agg((div(F.count("*"), self.tile_size) + 1).alias(name))
-
-        grid = checkpoint(parts(visitors, "rows").join(parts(residents, "columns"), "cell"))
-
-        def in_tiles(hosts: DataFrame, dealt: str, repeated: str) -> DataFrame:
-            return (
-                hosts.join(F.broadcast(grid), "cell")
-                .withColumn(dealt, F.pmod(F.hash("host_ip"), F.col(dealt)))
-                .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))
-            )
-
-        return (
-            in_tiles(visitors.withColumn("visits", F.lit(True)), "rows", "columns")
-            .unionByName(in_tiles(residents.withColumn("visits", F.lit(False)), "columns", "rows"))
-            .groupBy("cell", "rows", "columns")
-            .applyInArrow(_tile_matcher(self.neighbours + 1), _MATCHES)
-            .where(F.col("host_ip") != F.col("other_ip"))
+        return best.select("host_ip", "place", "other_ip", distance)
+
+    def _grow(self, hosts: DataFrame, root: int) -> _Tree:
+        """Divide cells until none has more than ``cell_size`` hosts that can be found."""
+        hosts = hosts.withColumns({"radius": F.lit(0.0), "cell": F.lit(root).cast("bigint")})
+        levels, settled = [], []
+        while True:
+            sizes = hosts.groupBy("cell").agg(F.count("copy").alias("size"))
+            crowded = checkpoint(sizes.where(F.col("size") > self.cell_size))
+            if crowded.isEmpty():
+                return _Tree(root, levels, reduce(DataFrame.unionByName, settled, hosts))
+            sized = hosts.join(broadcast_if_small(crowded), "cell", "left")
+            settled.append(sized.where(F.isnull("size")).drop("size"))
+            moving = sized.where(F.isnotnull("size"))
+            named = moving.where("copy = 1").withColumn("child", F.xxhash64("cell", "host_ip"))
+            pivots = first_per_group(named, ["cell"], ["child"], self.pivots_per_cell)
+            enough = F.col("place") <= 3 * F.col("size") / self.cell_size
+            levels.append(checkpoint(pivots.where(enough).select("cell", "child", "vector")))
+            hosts = write_table(self._meet(moving.drop("size"), levels[-1], _router(), _VISITS))
+
+    def _walk(self, hosts: DataFrame, tree: _Tree) -> DataFrame:
+        """Each host once for every cell that lies within its ``radius``."""
+        visits = [hosts.withColumn("cell", F.lit(tree.root).cast("bigint"))]
+        for pivots in tree.levels:
+            visits.append(write_table(self._meet(visits[-1], pivots, _router(), _VISITS)))
+        return reduce(DataFrame.unionByName, visits)
+
+    def _search(self, visitors: DataFrame, tree: _Tree) -> DataFrame:
+        residents = tree.placed.where(F.isnotnull("copy"))
+        matches = self._meet(visitors, residents, _matcher(self.neighbours + 1), _MATCHES)
+        return matches.where(F.col("host_ip") != F.col("other_ip"))
+
+    def _meet(
+        self, visitors: DataFrame, residents: DataFrame, compare: _Comparison, schema: str
+    ) -> DataFrame:
+        """Compare each cell's few residents with its visitors, one tile of those at a time."""
+        counted = visitors.groupBy("cell").agg(div(F.count("*"), self.tile_size).alias("last_tile"))
+        busy = broadcast_if_small(counted.where(F.col("last_tile") > 0))
+        last_tile = F.zeroifnull("last_tile")
+        dealt = visitors.join(busy, "cell", "left").withColumns(
+            {"tile": F.pmod(F.hash("host_ip"), last_tile + 1), "visits": F.lit(True)}
         )
+        repeated = residents.join(busy, "cell", "left").withColumns(
+            {"tile": F.explode(F.sequence(F.lit(0), last_tile)), "visits": F.lit(False)}
+        )
+
+        def in_tile(tile: pa.Table) -> pa.Table:
+            vectors = tile["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
+            visits = tile["visits"].to_numpy()
+            # Measuring from a resident keeps tiny differences from drowning in large products.
+            vectors = vectors - vectors[np.argmin(visits)]
+            return compare(tile.filter(visits), vectors[visits], tile.filter(~visits), vectors[~visits])
+
+        tiles = dealt.unionByName(repeated, allowMissingColumns=True).groupBy("cell", "tile")
+        return tiles.applyInArrow(in_tile, schema)
+
+    def _best(self, *found: DataFrame) -> DataFrame:
+        pair = ["host_ip", "other_ip"]
+        matches = reduce(DataFrame.union, (some.select(*pair, "distance") for some in found))
+        once = matches.groupBy(*pair).agg(F.min("distance").alias("distance"))
+        return first_per_group(once, ["host_ip"], ["distance", "other_ip"], self.neighbours)
+
+    def _last(self, best: DataFrame) -> DataFrame:
+        return best.where(F.col("place") == self.neighbours).select("host_ip", "distance")
 
+    def _with_radius(self, hosts: DataFrame, best: DataFrame) -> DataFrame:
+        """Adds the ``radius`` within which another host would beat the slack."""
+        radius = F.coalesce(F.col("distance") / (1 + self.slack), F.lit(math.inf))
+        found = hosts.join(self._last(best), "host_ip", "left")
+        return found.withColumn("radius", radius).drop("distance")
 
-def _nearest_pivot(pivots: Broadcast, vector: Column) -> Column:
-    @F.arrow_udf("bigint")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        centres = pivots.value
-        norms = np.square(centres).sum(axis=1)
-        points = vectors.flatten().to_numpy().reshape(-1, DIMENSIONS)
-        chunks = np.array_split(points, len(points) // _CHUNK + 1)
-        return pa.array(np.hstack([(norms - 2 * c @ centres.T).argmin(axis=1) for c in chunks]))
 
-    return nearest(vector)
+# Takes a tile's visitors and their vectors, then its residents and theirs.
+_Comparison = Callable[[pa.Table, np.ndarray, pa.Table, np.ndarray], pa.Table]
 
 
-def _other_cells_within(pivots: Broadcast, vector: Column, home: Column, radius: Column) -> Column:
-    """The cells other than ``home`` whose border is nearer to a vector than ``radius``.
+def _router() -> _Comparison:
+    """Sends each visitor to its nearest pivot's cell, and to all others within its radius.
 
     The plane halfway between the own pivot and another lies (d^2 - own d^2) / (2 * their distance)
     away, and no member of the other cell can be nearer than that.
     """
 
-    @F.arrow_udf("array<bigint>")
-    def cells(vectors: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
-        centres = pivots.value
-        norms = np.square(centres).sum(axis=1)
-        found = []
-        for at in range(0, len(vectors), _CHUNK):
-            points = vectors.slice(at, _CHUNK).flatten().to_numpy().reshape(-1, DIMENSIONS)
-            own = homes.slice(at, _CHUNK).to_numpy()
-            excess = norms - 2 * points @ centres.T
-            excess -= np.take_along_axis(excess, own[:, None], axis=1)
-            squared_spacing = norms[own, None] + norms - 2 * centres[own] @ centres.T
-            border = excess / (2 * np.sqrt(np.maximum(squared_spacing, _NOISE**2)))
-            near = border < radii.slice(at, _CHUNK).to_numpy()[:, None]
-            np.put_along_axis(near, own[:, None], False, axis=1)
-            found += map(np.flatnonzero, near)
-        return pa.array(found, pa.list_(pa.int64()))
-
-    return cells(vector, home, radius)
-
-
-def _tile_matcher(keep: int) -> Callable[[pa.Table], pa.Table]:
-    """A function that finds, within one tile, the ``keep`` residents nearest to each visitor."""
-
-    def match(tile: pa.Table) -> pa.Table:
-        vectors = tile["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
-        visits = tile["visits"].to_numpy()
-        visitors, residents = np.flatnonzero(visits), np.flatnonzero(~visits)
-        searching, sought = vectors[visitors] - vectors[0], vectors[residents] - vectors[0]
+    def route(hosts: pa.Table, points: np.ndarray, pivots: pa.Table, centres: np.ndarray) -> pa.Table:
+        excess = np.square(centres).sum(axis=1) - 2 * points @ centres.T
+        near = np.zeros(excess.shape, bool)
+        if len(pivots):
+            own = excess.argmin(axis=1)
+            spacing = np.linalg.norm(centres[:, None] - centres, axis=2)[own]
+            excess -= excess.min(axis=1, keepdims=True)
+            near = excess < 2 * np.maximum(spacing, _NOISE) * hosts["radius"].to_numpy()[:, None]
+            near[np.arange(len(hosts)), own] = True
+        rows, cells = np.nonzero(near)
+        sent = hosts.select(["host_ip", "vector", "copy", "radius"]).take(rows)
+        return sent.append_column("cell", pivots["child"].take(cells))
+
+    return route
+
+
+def _matcher(keep: int) -> _Comparison:
+    """Finds the ``keep`` residents nearest to each visitor."""
+
+    def match(hosts: pa.Table, points: np.ndarray, others: pa.Table, sought: np.ndarray) -> pa.Table:
         # The squared distance, less a term that is the same along a visitor's whole row.
-        remoteness = np.square(sought).sum(axis=1) - 2 * searching @ sought.T
-        count = min(keep, len(residents))
-        nearest = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
-        hosts, others = np.repeat(visitors, count), residents[nearest].ravel()
+        remoteness = np.square(sought).sum(axis=1) - 2 * points @ sought.T
+        count = min(keep, len(others))
+        nearest = np.argpartition(remoteness, count - 1, axis=1)[:, :count].ravel()
+        rows = np.repeat(np.arange(len(hosts)), count)
         return pa.table(
             {
-                "host_ip": tile["host_ip"].take(hosts),
-                "other_ip": tile["host_ip"].take(others),
-                "distance": np.linalg.norm(vectors[hosts] - vectors[others], axis=1),
+                "host_ip": hosts["host_ip"].take(rows),
+                "other_ip": others["host_ip"].take(nearest),
+                "distance": np.linalg.norm(points[rows] - sought[nearest], axis=1),
             }
         )
 

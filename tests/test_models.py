@@ -120,6 +120,21 @@ def test_neighbours_are_within_the_slack_of_brute_force(spark, values, slack):
     assert np.all(found <= np.sort(distances)[:, :5].ravel() * (1 + slack) + 1e-9)
 
 
+def test_added_trees_bring_nearly_all_hosts_within_the_slack(spark):
+    chance = np.random.default_rng(0)
+    points = chance.normal(size=(1500, 3)) @ chance.normal(size=(3, 32))
+    points[::3] = points[3]
+    names = [f"{n:04}" for n in range(len(points))]
+    profiles = spark.createDataFrame(pa.table({"host_ip": names, "vector": points.tolist()}))
+    search = NeighbourSearch(proven=False, cell_size=120, pivots_per_cell=8, tile_size=200)
+    hosts, _, others, found = map(np.array, zip(*rows_of(search.run(profiles)), strict=True))
+
+    distances = np.stack([np.linalg.norm(points - point, axis=1) for point in points])
+    assert found == pytest.approx(distances[hosts.astype(int), others.astype(int)])
+    assert len(set(zip(hosts, others, strict=True))) == 5 * len(points) == sum(hosts != others)
+    assert np.mean(found[4::5] <= 1.5 * np.sort(distances)[:, 5] + 1e-9) > 0.98
+
+
 def test_arriving_logs_are_scored_with_the_saved_model(spark, stored, values, tmp_path):
     files = {f"nfcapd.{n}": [line(counts=f"{n} {10**n} 1")] for n in range(1, 4)}
     logs = LogFolder(spark, write_logs(tmp_path / "logs", files))
