@@ -1,6 +1,12 @@
 """Traffic features, reports and models for router flow logs, as Spark jobs."""
 
-from flowgauge.ingest import IngestJob, RunMode, logs_to_database, logs_to_split_files
+from flowgauge.ingest import (
+    IngestJob,
+    RunMode,
+    backfill_database,
+    logs_to_database,
+    logs_to_split_files,
+)
 from flowgauge.operators.features import host_minute_features
 from flowgauge.operators.parsing import parse_flows, rejected_lines
 from flowgauge.settings import Site
@@ -21,6 +27,7 @@ __all__ = [
     "RunMode",
     "Site",
     "SplitTextFolder",
+    "backfill_database",
     "host_minute_features",
     "logs_to_database",
     "logs_to_split_files",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Sequence
@@ -69,9 +70,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--strict", action="store_true", help="fail on a malformed line")
     ingest.add_argument("--files-per-commit", type=int, default=IngestJob.files_per_commit)
     ingest.add_argument("--text-ledger", help="text ledger whose files also count as committed")
-    ingest.add_argument("--marker", action="append", help="text that marks a monitored address")
-    ingest.add_argument("--decimal-units", action="store_true", help="read M as 10^6, G as 10^9")
     ingest.add_argument("--table", help="existing database table")
+    ingest.add_argument("--driver", help="JDBC class, for a jar that comes with the job")
     ingest.add_argument("--user", help=f"database user, whose password is in ${PASSWORD_VARIABLE}")
 
     run = commands.add_parser("run", help="run a named plan on a folder of tables")
@@ -88,14 +88,23 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--watch", action="store_true", help="look for new records every minute")
     live.add_argument("--output", help="new Parquet table for the view; else some rows are shown")
 
+    for command in (ingest, run, live):
+        command.add_argument("--marker", action="append", help="text in every monitored address")
+    for command in (ingest, run):
+        command.add_argument("--decimal-units", action="store_true", help="M is 10^6 and G 10^9")
+    live.set_defaults(decimal_units=False)
+
     commands.add_parser("list", help="list the named plans").set_defaults(action=_list_plans)
     return parser
 
 
-def _ingest(options: argparse.Namespace) -> None:
-    spark = build_session()
+def _site(options: argparse.Namespace) -> Site:
     units = DECIMAL_UNITS if options.decimal_units else DEFAULT_UNITS
-    site = Site(tuple(options.marker or DEFAULT_MARKERS), units)
+    return Site(tuple(options.marker or DEFAULT_MARKERS), units)
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    spark, site = build_session(), _site(options)
     inherited = read_text_ledger(spark, options.text_ledger) if options.text_ledger else None
     job = IngestJob(
         spark,
@@ -118,17 +127,19 @@ def _sink(spark: SparkSession, options: argparse.Namespace, site: Site) -> FileS
     if options.sink == "parquet":
         return ParquetTable(spark, options.destination)
     login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    connection = Connection(options.destination, {key: v for key, v in login.items() if v})
-    return DatabaseTable(spark, connection, options.table)
+    properties = {key: value for key, value in (login | {"driver": options.driver}).items() if value}
+    return DatabaseTable(spark, Connection(options.destination, properties), options.table)
 
 
 def _run_plan(options: argparse.Namespace) -> None:
-    _deliver(PLANS[options.plan](build_session(), options.data_dir), options.output)
+    plan = PLANS[options.plan]
+    settings = {"site": _site(options)} if "site" in inspect.signature(plan).parameters else {}
+    _deliver(plan(build_session(), options.data_dir, **settings), options.output)
 
 
 def _update_view(options: argparse.Namespace) -> None:
     spark = build_session()
-    view = LIVE_VIEWS[options.view](spark, options.state)
+    view = LIVE_VIEWS[options.view](spark, options.state, _site(options))
     view.run(read_record_stream(spark, options.inbox), keep_polling=options.watch)
     _deliver(view.read(), options.output)
 

@@ -1,7 +1,7 @@
 """Which files are done, which are waiting, and which never arrived.
 
 ``entries`` is a ledger: any table whose ``filename`` column lists the committed files. It grows by
-one short row per log, and Spark broadcasts it only while its measured size allows.
+one short row per log, and is only ever joined to other lists of file names.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from flowgauge.functions.addresses import is_monitored
 from flowgauge.functions.filenames import capture_time, is_log_name
 from flowgauge.functions.numbers import div
 from flowgauge.functions.rows import computed_once
+from flowgauge.operators import skew
 from flowgauge.settings import DEFAULT_SITE, Site
+from flowgauge.storage import checkpoint_with
 
 # Five levels of 64 cover the five-minute slots of all years from 1 to 9999.
 _SPAN_PARTS, _SPAN_LEVELS = 64, 5
@@ -27,27 +29,50 @@ def processed_files(entries: DataFrame) -> DataFrame:
     return entries.select("filename").distinct()
 
 
+def uncommitted_files(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """Of a table with one row for each file, those that are not in the ledger.
+
+    Catalyst would push an anti-join below the aggregation that made ``files``, and so shuffle every
+    row behind them. It leaves an outer join where it is.
+    """
+    listed = processed_files(entries).withColumn("listed", F.lit(True))
+    return files.join(listed, "filename", "left").where(F.isnull("listed")).drop("listed")
+
+
 def committed(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows whose file is in the ledger."""
-    return rows.join(entries.select("filename"), "filename", "left_semi")
+    files = rows.select("filename").distinct()
+    return rows_of_files(rows, files.join(processed_files(entries), "filename"))
 
 
 def uncommitted(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows whose file is not in the ledger."""
-    return rows.join(entries.select("filename"), "filename", "left_anti")
+    return rows_of_files(rows, uncommitted_files(rows.select("filename").distinct(), entries))
+
+
+def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows whose file is among the distinct names in ``files``.
+
+    The names are counted and broadcast, so no row is shuffled. Only if they are too many for that
+    are the rows joined to them, with those of a large file dealt among tasks.
+    """
+    # The alias makes it a column of its own, even if ``files`` derives from ``rows``.
+    names, count = checkpoint_with(files.select(F.col("filename").alias("filename")), F.count("*"))
+    if count <= skew.MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(names), "filename", "left_semi")
+    return skew.salted_join(rows, names, ["filename"], rows.columns)
 
 
-def ledger_summary(earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """One row per file with its number of entries, and the times of those in ``added``."""
+def ledger_summary(entries: DataFrame, added: DataFrame) -> DataFrame:
+    """One row per file with its number of entries, and with its times if it is among ``added``."""
+    is_new = F.bool_or(F.isnotnull("added"))
     return (
-        added.withColumn("is_new", F.lit(True))
-        .unionByName(earlier.select("filename", F.lit(False).alias("is_new")), True)
+        entries.join(added.select("filename", F.lit(True).alias("added")), "filename", "left")
         .groupBy("filename")
         .agg(
-            F.bool_or("is_new").alias("is_new"),
+            is_new.alias("is_new"),
             F.count("*").alias("entries"),
-            F.max("processed_at").alias("processed_at"),
-            F.max("elapsed_s").alias("elapsed_s"),
+            *(F.when(is_new, F.max(name)).alias(name) for name in ("processed_at", "elapsed_s")),
         )
     )
 
@@ -60,7 +85,7 @@ def pending_files(
         F.count("*").alias("line_count"),
         F.count_if(is_monitored("value", site)).alias("monitored_count"),
     )
-    backlog = uncommitted(_listed_logs(listing), entries).select("filename", "modified_at")
+    backlog = uncommitted_files(_listed_logs(listing), entries).select("filename", "modified_at")
     return backlog.join(work, "filename", "left").fillna(0)
 
 

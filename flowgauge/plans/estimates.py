@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.operators import sketches
+from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.sources.tables import read_records
 from flowgauge.storage import write_table
 
 
 def approx_distinct_peers(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Store a small sketch per host and day, and estimate distinct destinations from those."""
-    daily = sketches.daily_peer_sketches(read_records(spark, data_dir))
+    daily = sketches.daily_peer_sketches(read_records(spark, data_dir), site)
     return sketches.estimate_peers(write_table(daily, output, partition_by=["flow_date"]))
 
 

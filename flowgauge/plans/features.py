@@ -25,72 +25,75 @@ def host_minute_features(
     return features.host_minute_features(read_flows(spark, data_dir, site))
 
 
-def host_minute_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_minute_groups(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The number of flows behind each feature row."""
     flow_count = (F.col(SENT.flows) + F.col(RECEIVED.flows)).alias("flow_count")
-    return host_minute_features(spark, data_dir).select(*schemas.FEATURE_KEY, flow_count)
+    return host_minute_features(spark, data_dir, site).select(*schemas.FEATURE_KEY, flow_count)
 
 
-def host_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_scope(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Whether each feature row is that of an inner or an outer host."""
-    label = scope("keyIp", DEFAULT_SITE).alias("scope")
-    return host_minute_features(spark, data_dir).select(*schemas.FEATURE_KEY, label)
+    label = scope("keyIp", site).alias("scope")
+    return host_minute_features(spark, data_dir, site).select(*schemas.FEATURE_KEY, label)
 
 
-def traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_volume(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Packets and bytes, sent and received."""
-    return _family(spark, data_dir, SENT.packets, SENT.bytes, RECEIVED.packets, RECEIVED.bytes)
+    totals = (SENT.packets, SENT.bytes, RECEIVED.packets, RECEIVED.bytes)
+    return _family(spark, data_dir, site, *totals)
 
 
-def flow_size_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_size_range(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The smallest and the largest flow in bytes."""
     sizes = (SENT.min_size, SENT.max_size, RECEIVED.min_size, RECEIVED.max_size)
-    return _family(spark, data_dir, *sizes)
+    return _family(spark, data_dir, site, *sizes)
 
 
-def flow_size_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_size_mean(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Mean bytes per flow, truncated."""
-    return _family(spark, data_dir, SENT.mean_size, RECEIVED.mean_size)
+    return _family(spark, data_dir, site, SENT.mean_size, RECEIVED.mean_size)
 
 
-def flow_size_std(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_size_std(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The deviation of flow sizes about their truncated mean."""
-    return _family(spark, data_dir, SENT.size_deviation, RECEIVED.size_deviation)
+    return _family(spark, data_dir, site, SENT.size_deviation, RECEIVED.size_deviation)
 
 
-def flow_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_size_histogram(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Flows in four disjoint size buckets."""
-    return _family(spark, data_dir, *SENT.size_buckets, *RECEIVED.size_buckets)
+    return _family(spark, data_dir, site, *SENT.size_buckets, *RECEIVED.size_buckets)
 
 
-def duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_stats(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Total and mean duration in seconds."""
     seconds = (SENT.total_seconds, SENT.mean_seconds, RECEIVED.total_seconds, RECEIVED.mean_seconds)
-    return _family(spark, data_dir, *seconds)
+    return _family(spark, data_dir, site, *seconds)
 
 
-def duration_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_classes(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Flows that last over a second, and the rest."""
     counts = (SENT.long_flows, SENT.short_flows, RECEIVED.long_flows, RECEIVED.short_flows)
-    return _family(spark, data_dir, *counts)
+    return _family(spark, data_dir, site, *counts)
 
 
-def byte_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def byte_rate(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Whole bytes per second over the minute."""
-    return _family(spark, data_dir, SENT.byte_rate, RECEIVED.byte_rate)
+    return _family(spark, data_dir, site, SENT.byte_rate, RECEIVED.byte_rate)
 
 
-def flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_counts(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Flows sent and received."""
-    return _family(spark, data_dir, SENT.flows, RECEIVED.flows)
+    return _family(spark, data_dir, site, SENT.flows, RECEIVED.flows)
 
 
-def feature_csv_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feature_csv_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Export the stored features as 34-field text, inner and outer apart, and return the lines."""
-    lines = features.feature_lines(read_features(spark, data_dir))
+    lines = features.feature_lines(read_features(spark, data_dir), site)
     export_lines(lines, output or work_folder(spark, "feature-lines"))
     return lines
 
 
-def _family(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return host_minute_features(spark, data_dir).select(*schemas.FEATURE_KEY, *names)
+def _family(spark: SparkSession, data_dir: str, site: Site, *names: str) -> DataFrame:
+    return host_minute_features(spark, data_dir, site).select(*schemas.FEATURE_KEY, *names)

@@ -7,52 +7,61 @@ from pyspark.sql import DataFrame, SparkSession
 from flowgauge.functions import clock
 from flowgauge.operators import features, parsing
 from flowgauge.schemas import FEATURE_KEY
+from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.sources.tables import read_flows, read_lines
 from flowgauge.storage import write_table
 
 
 def parsed_flows(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """Store the typed flows. With ``strict``, a malformed line fails the job and is named."""
-    return write_table(read_flows(spark, data_dir, strict=strict), output)
+    return write_table(read_flows(spark, data_dir, site, strict), output)
 
 
 def rejected_lines(
-    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """Quarantine the monitored lines that cannot be parsed, each with its reason.
 
     With ``strict``, finding any such line then fails the job, naming the line and its file.
     """
-    quarantined = write_table(parsing.rejected_lines(read_lines(spark, data_dir)), output)
+    quarantined = write_table(parsing.rejected_lines(read_lines(spark, data_dir), site), output)
     if strict:
         parsing.valid_lines(quarantined, strict=True).count()
     return quarantined
 
 
-def flow_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_endpoints(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The address and port at either end of each flow."""
-    flows = read_flows(spark, data_dir)
+    flows = read_flows(spark, data_dir, site)
     return flows.select("filename", "src_ip", "src_port", "dst_ip", "dst_port")
 
 
-def oriented_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def oriented_flows(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each flow as inner host, outer host and direction."""
-    return parsing.orient(read_flows(spark, data_dir))
+    return parsing.orient(read_flows(spark, data_dir, site), site)
 
 
-def flow_end_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_end_minute(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The minute to which each flow is booked: the one in which it ends."""
     label = clock.minute_label(clock.flow_end()).alias("tstamp")
-    return read_flows(spark, data_dir).select("filename", "start_ts", "duration_ms", label)
+    return read_flows(spark, data_dir, site).select("filename", "start_ts", "duration_ms", label)
 
 
-def host_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_flows(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The flows behind every feature row, for drilling down."""
-    return features.host_flow_details(read_flows(spark, data_dir))
+    return features.host_flow_details(read_flows(spark, data_dir, site), site)
 
 
-def flow_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_direction(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Whether each flow counts as sent or as received for each of its two hosts."""
-    return host_flows(spark, data_dir).select(*FEATURE_KEY, "peer_ip", "is_forward")
+    return host_flows(spark, data_dir, site).select(*FEATURE_KEY, "peer_ip", "is_forward")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.graph import communities, components, cores, pagerank, reach
+from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.sources.tables import read_records, read_table
 
 
-def peer_swarms(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_swarms(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Hosts grouped into peer-to-peer swarms."""
-    return components.peer_swarms(read_records(spark, data_dir))
+    return components.peer_swarms(read_records(spark, data_dir), site)
 
 
 def host_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,15 +16,16 @@ from flowgauge.models import (
     port_blind,
     roles,
 )
+from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.sources.tables import read_features, read_records, read_table
 
 # Unless told otherwise, models train on what came before this day and are tested from it on.
 TEST_DAY = datetime(2024, 2, 28)
 
 
-def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_profile(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The distribution of each feature, for inner and outer hosts."""
-    return distributions.feature_profile(read_features(spark, data_dir))
+    return distributions.feature_profile(read_features(spark, data_dir), site)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,21 +51,23 @@ def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_behaviour_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every host, the five hosts whose features look most like its own."""
     profiles = neighbours.host_profiles(read_features(spark, data_dir))
-    return neighbours.NeighbourSearch().run(profiles)
+    return neighbours.NeighbourSearch(proven=False).run(profiles)
 
 
 def attack_minute_classifier(
-    spark: SparkSession, data_dir: str, test_day: datetime = TEST_DAY
+    spark: SparkSession, data_dir: str, test_day: datetime = TEST_DAY, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Learn attack minutes from the tickets, and score the host-minutes from ``test_day`` on."""
     tickets = read_table(spark, data_dir, "incidents")
-    return attacks.attack_minute_scores(read_records(spark, data_dir), tickets, test_day)
+    return attacks.attack_minute_scores(read_records(spark, data_dir), tickets, test_day, site)
 
 
-def host_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_role_classifier(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """What each monitored host is, inferred from its traffic and a partly filled inventory."""
     inventory = read_table(spark, data_dir, "host_roles")
-    return roles.host_roles(read_records(spark, data_dir), inventory)
+    return roles.host_roles(read_records(spark, data_dir), inventory, site)
 
 
 def port_blind_service_classifier(
@@ -75,7 +78,7 @@ def port_blind_service_classifier(
 
 
 def subnet_load_forecast(
-    spark: SparkSession, data_dir: str, test_day: datetime = TEST_DAY
+    spark: SparkSession, data_dir: str, test_day: datetime = TEST_DAY, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Forecast each monitored subnet's flows an hour ahead, back-tested on ``test_day``."""
-    return forecast.subnet_load_forecast(read_records(spark, data_dir), test_day)
+    return forecast.subnet_load_forecast(read_records(spark, data_dir), test_day, site=site)

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import time
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.functions.filenames import batch_tag, is_log_name
 from flowgauge.operators import bookkeeping
+from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.sources.ledger import Ledger, parse_text_ledger
-from flowgauge.sources.logs import LogTable
+from flowgauge.sources.logs import LogTable, names_in
 from flowgauge.sources.tables import read_features, read_table
 from flowgauge.storage import checkpoint, work_folder
 
+_ENTRIES_PER_WRITE = 100_000
+
 
 def ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text ledger of earlier runs as a typed table."""
@@ -27,11 +31,11 @@ def processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Record every uncommitted log in the ledger at ``output``, and list all processed files."""
     started = time.monotonic()
-    earlier = ledger_entries(spark, data_dir)
-    ledger = Ledger(spark, output or work_folder(spark, "ledger"), earlier)
-    new_files = checkpoint(bookkeeping.uncommitted(_log_names(spark, data_dir), ledger.entries()))
-    ledger.record(new_files, int(time.monotonic() - started))
-    return bookkeeping.ledger_summary(earlier, ledger.recorded())
+    ledger = Ledger(spark, output or work_folder(spark, "ledger"), ledger_entries(spark, data_dir))
+    added = checkpoint(bookkeeping.uncommitted_files(_log_names(spark, data_dir), ledger.entries()))
+    for filenames in batched(names_in(added), _ENTRIES_PER_WRITE):
+        ledger.record(filenames, int(time.monotonic() - started))
+    return bookkeeping.ledger_summary(ledger.entries(), added)
 
 
 def unprocessed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +49,13 @@ def committed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookkeeping.committed(read_features(spark, data_dir), ledger_entries(spark, data_dir))
 
 
-def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_files(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The backlog: logs that are not committed yet, with the work that each holds."""
     return bookkeeping.pending_files(
         read_table(spark, data_dir, "log_files"),
         ledger_entries(spark, data_dir),
         read_table(spark, data_dir, "flow_lines"),
+        site,
     )
 
 

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.operators import history, quality
+from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.sources.tables import read_features, read_lines, read_records
 from flowgauge.storage import write_table
 
 
-def log_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_file_quality(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each log's line counts and rejects, and whether it is as long as it says it is."""
-    return quality.log_file_quality(read_lines(spark, data_dir))
+    return quality.log_file_quality(read_lines(spark, data_dir), site)
 
 
-def unit_scaled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_scaled_counts(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """How much of each log's traffic the default M and G multipliers hide."""
-    return quality.unit_scaled_counts(read_lines(spark, data_dir))
+    return quality.unit_scaled_counts(read_lines(spark, data_dir), site)
 
 
 def late_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,6 @@ def hourly_feature_rollup(
     return write_table(hourly.withColumn("day", day), output, partition_by=["day"]).drop("day")
 
 
-def dense_host_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_host_series(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Gap-free minute series per monitored host and hour, for time-series algorithms."""
-    return history.dense_host_series(read_features(spark, data_dir))
+    return history.dense_host_series(read_features(spark, data_dir), site)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.operators import detection, incidents, peers, services
+from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.sources.tables import read_records, read_table
 
 
@@ -18,19 +19,19 @@ def flood_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.flood_episodes(read_records(spark, data_dir))
 
 
-def beaconing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def beaconing_pairs(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Monitored hosts that call one service at a steady pace, as remote-controlled ones do."""
-    return detection.beaconing_pairs(read_records(spark, data_dir))
+    return detection.beaconing_pairs(read_records(spark, data_dir), site)
 
 
-def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_spikes(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Minutes in which a monitored host sends far more than it usually does."""
-    return detection.volume_spikes(read_records(spark, data_dir))
+    return detection.volume_spikes(read_records(spark, data_dir), site)
 
 
-def lopsided_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def lopsided_uploads(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Monitored hosts that push far more to an outside host than they get back."""
-    return detection.lopsided_uploads(read_records(spark, data_dir))
+    return detection.lopsided_uploads(read_records(spark, data_dir), site)
 
 
 def incident_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +40,9 @@ def incident_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.incident_contacts(tickets, read_records(spark, data_dir))
 
 
-def similar_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_hosts(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Monitored hosts that share uncommon destinations, as members of a botnet or team do."""
-    return peers.similar_hosts(read_records(spark, data_dir))
+    return peers.similar_hosts(read_records(spark, data_dir), site)
 
 
 def frequent_port_sets(spark: SparkSession, data_dir: str) -> DataFrame:

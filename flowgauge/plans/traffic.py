@@ -5,47 +5,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.operators import connections, features, host_series, networks, peers, traffic
+from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.sources.tables import read_flows, read_records, read_table
 
 
-def merged_host_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_host_minute_features(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """The 32 features of decoded records across files, so that late flows join their minute."""
-    return features.merged_host_minute_features(read_records(spark, data_dir))
+    return features.merged_host_minute_features(read_records(spark, data_dir), site)
 
 
-def distinct_peer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_peer_counts(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """True fan-out and fan-in per host and minute: distinct peers and ports, not flows."""
-    return peers.distinct_peer_counts(read_records(spark, data_dir))
+    return peers.distinct_peer_counts(read_records(spark, data_dir), site)
 
 
-def daily_peer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_peer_churn(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """How many of a monitored host's destinations are new, kept or dropped each day."""
-    return peers.daily_peer_churn(read_records(spark, data_dir))
+    return peers.daily_peer_churn(read_records(spark, data_dir), site)
 
 
-def packet_length_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def packet_length_features(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Length statistics over packets, where the standard features measure whole flows."""
-    return host_series.packet_length_features(read_records(spark, data_dir))
+    return host_series.packet_length_features(read_records(spark, data_dir), site)
 
 
-def prorated_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def prorated_minute_traffic(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Bytes per monitored host and minute, with long flows spread over their minutes."""
-    return host_series.prorated_minute_traffic(read_records(spark, data_dir))
+    return host_series.prorated_minute_traffic(read_records(spark, data_dir), site)
 
 
-def rolling_host_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_host_features(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Each host-minute's flows, bytes and destinations over the last 5 and 60 minutes."""
-    return host_series.rolling_host_features(read_records(spark, data_dir))
+    return host_series.rolling_host_features(read_records(spark, data_dir), site)
 
 
-def smoothed_host_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_host_baseline(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """An exponentially fading baseline of each monitored host's sending rate."""
-    return host_series.smoothed_host_baseline(read_records(spark, data_dir))
+    return host_series.smoothed_host_baseline(read_records(spark, data_dir), site)
 
 
-def peak_concurrent_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_flows(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """How many flows each monitored host had open at once, and when."""
-    return connections.peak_concurrent_flows(read_records(spark, data_dir))
+    return connections.peak_concurrent_flows(read_records(spark, data_dir), site)
 
 
 def two_way_connections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +68,17 @@ def two_way_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.two_way_connections(read_records(spark, data_dir))
 
 
-def top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_talkers(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """From raw logs to the ten busiest inner and outer hosts of each hour."""
-    return traffic.top_talkers(read_flows(spark, data_dir))
+    return traffic.top_talkers(read_flows(spark, data_dir, site), site)
 
 
-def border_traffic_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def border_traffic_series(
+    spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Inbound, outbound and internal traffic per five minutes, from both collectors."""
-    collectors = {"text": read_flows(spark, data_dir), "decoded": read_records(spark, data_dir)}
-    return traffic.border_traffic_series(collectors)
+    text, decoded = read_flows(spark, data_dir, site), read_records(spark, data_dir)
+    return traffic.border_traffic_series({"text": text, "decoded": decoded}, site)
 
 
 def traffic_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +91,15 @@ def service_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.service_traffic_rollup(read_records(spark, data_dir))
 
 
-def subnet_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def subnet_peak_rates(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Daily 95th-percentile and peak rates of monitored subnets, for planning and billing."""
-    return traffic.subnet_peak_rates(read_records(spark, data_dir))
+    return traffic.subnet_peak_rates(read_records(spark, data_dir), site)
 
 
-def cidr_scoped_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def cidr_scoped_traffic(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Hosts monitored by address block or by substring, and where the two tests disagree."""
     blocks = read_table(spark, data_dir, "networks")
-    return networks.cidr_scoped_traffic(read_records(spark, data_dir), blocks)
+    return networks.cidr_scoped_traffic(read_records(spark, data_dir), blocks, site)
 
 
 def network_traffic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

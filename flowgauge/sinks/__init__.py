@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+OnStored = Callable[[Sequence[str]], None]
+
+
+def ignore(filenames: Sequence[str]) -> None:
+    """For a caller that need not know when files are stored."""
+
 
 class FileSink(Protocol):
     """A table in which the rows that came from one log file are replaced together."""
 
-    def replace(self, rows: DataFrame, filenames: Sequence[str]) -> None:
-        """Make ``rows`` the only rows of these files, also of those that now have none."""
+    def replace(
+        self, rows: DataFrame, filenames: Sequence[str], on_stored: OnStored = ignore
+    ) -> None:
+        """Make ``rows`` the only rows of these files, also of those that now have none.
+
+        ``on_stored`` is told of each file, alone or with others, once all its rows are in place.
+        """
 
     def filenames(self) -> DataFrame:
         """The distinct names of the files that have rows."""

@@ -12,21 +12,13 @@ from flowgauge import schemas, storage
 from flowgauge.functions.filenames import batch_tag
 from flowgauge.operators.features import feature_lines
 from flowgauge.settings import DEFAULT_SITE, Site
+from flowgauge.sinks import OnStored, ignore
+from flowgauge.sinks.partitions import replace_partitions
 
 SCOPES = ("inner", "outer")
 
 _FOLDERS = {"batch": "string", "filename": "string", "scope": "string"}
 
-# With these options the CSV writer copies one column as it is. Unlike the text writer it leaves
-# out a null row, which is how a partition can be overwritten with an empty file.
-_VERBATIM = {
-    "sep": "\n",
-    "quote": "",
-    "escapeQuotes": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 @dataclass(frozen=True)
 class SplitTextFolder:
@@ -36,22 +28,16 @@ class SplitTextFolder:
     path: str
     site: Site = DEFAULT_SITE
 
-    def replace(self, rows: DataFrame, filenames: Sequence[str]) -> None:
-        """Overwrite both scopes of these files; a scope without hosts gets an empty file."""
-        every_scope = storage.filename_frame(self.spark, filenames).withColumn(
-            "scope", F.explode(F.lit(list(SCOPES)))
-        )
-        (
-            feature_lines(rows, self.site)
-            .select("filename", "scope", "line")
-            .unionByName(every_scope, allowMissingColumns=True)
-            .withColumn("batch", batch_tag())
-            .hint("rebalance", "filename", "scope")
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", **_VERBATIM)
-            .partitionBy(*_FOLDERS)
-            .csv(self.path)
+    def replace(
+        self, rows: DataFrame, filenames: Sequence[str], on_stored: OnStored = ignore
+    ) -> None:
+        """Make ``rows`` the only lines of these files, in both scopes."""
+        lines = feature_lines(rows, self.site).withColumn("batch", batch_tag())
+        folders = storage.filename_frame(self.spark, filenames).select(
+            batch_tag().alias("batch"), "filename", F.explode(F.lit(list(SCOPES))).alias("scope")
         )
+        replace_partitions(lines.select(*_FOLDERS, "line"), self.path, "text", folders)
+        on_stored(filenames)
 
     def filenames(self) -> DataFrame:
         """The distinct names of the files that have lines."""

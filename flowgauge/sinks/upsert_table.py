@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge import schemas, storage
+from flowgauge.functions import clock
+from flowgauge.functions.numbers import div
+from flowgauge.operators import skew
+from flowgauge.sinks.partitions import overwrite_partitions
+
+# An hour is compacted before it would have more parts than this to read.
+MAX_PARTS = 8
+
+_PART = re.compile(r"hour=(-?\d+)/part=(\d+)-(base|changes)$")
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """One current row for each ``key``.
-
-    A batch appends its changed rows together with its number, and readers take each key's row
-    from the newest batch. So a write costs only as much as it changes, however old the rows are,
-    and a batch that is written again merely repeats rows that readers take once.
+    """One current row for each ``key``, which includes ``time_column``.
 
-    Rows are partitioned by the ``day`` of ``time_column``, which must not change for a key.
+    Rows lie in a folder for each ``hour`` of that column, counted from 1970. There, batch N writes
+    its rows as the part ``N-changes``; written again, it replaces that part. So a write costs what
+    it changes, however old the rows are. When an hour has many parts, the batch also writes
+    ``N-base``, the hour's rows as it found them. Readers start from the newest base, and a replay of
+    the batch finds the same rows with or without it.
     """
 
     spark: SparkSession
@@ -30,48 +43,76 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the current rows of their keys."""
-        (
-            rows.select(
-                *(F.col(name).cast(kind) for name, kind in self.schema.items()),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                F.col(self.time_column).cast("date").alias("day"),
+        typed = (F.col(name).cast(kind) for name, kind in self.schema.items())
+        with storage.cached(rows.select(*typed)) as changes:
+            parts = self._parts(self._rows_by_hour(changes), batch_id)
+            crowded = (folders for folders in parts if len(folders) >= MAX_PARTS)
+            base = self._newest(self._scan(crowded))
+            # Whether a base is written before or after the changes, no reader misses a row.
+            labelled = self._as_part(changes, batch_id, f"{batch_id}-changes").union(
+                self._as_part(base, batch_id - 1, f"{batch_id}-base")
             )
-            .write.mode("append")
-            .partitionBy("day")
-            .parquet(self.path)
-        )
-
-    def read(self, days: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
-        """The newest version of each key, among those of ``days`` that meet ``where``."""
-        versions = self.versions(days)
-        values = [name for name in self.schema if name not in self.key]
-        return (
-            (versions if where is None else versions.where(where))
-            .groupBy(*self.key)
-            .agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
-            .select(*self.schema)
-        )
-
-    def read_before(self, batch_id: int, days: Sequence[str]) -> DataFrame:
-        """The rows of some days as a batch found them, even if it has already written once."""
-        return self.read(days, F.col("batch_id") < batch_id)
-
-    def versions(self, days: Sequence[str] | None = None) -> DataFrame:
-        """Every row ever written for ``days``, or for all; other days are not even listed."""
+            folders = ["hour", "part"]
+            overwrite_partitions(labelled.hint("rebalance", *folders), self.path, "parquet", folders)
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The newest version of each key, among the versions that meet ``where``."""
+        return self._newest(self.versions() if where is None else self.versions().where(where))
+
+    def read_before(self, batch_id: int, touched: DataFrame) -> DataFrame:
+        """The rows as a batch found them, even if it has already written once.
+
+        ``touched`` has ``time_column`` and any other key columns. Only its hours are listed and
+        read, and only the versions that match one of its rows are shuffled.
+        """
+        hours = self._rows_by_hour(touched)
+        if sum(hours.values()) <= skew.MAX_BROADCAST_ROWS:
+            touched = F.broadcast(touched)
+        versions = self._scan(self._parts(hours, batch_id))
+        return self._newest(versions.join(touched, touched.columns, "left_semi"))
+
+    def versions(self) -> DataFrame:
+        """Every row that a reader has to consider, with its ``batch_id``."""
+        return self._scan(self._parts(["*"]))
+
+    def superseded(self) -> list[str]:
+        """The folders that compaction has replaced, which may be deleted between batches."""
+        folders = storage.glob(self.spark, f"{storage.literal_path(self.path)}/hour=*/part=*")
+        return sorted(set(folders).difference(*self._parts(["*"])))
+
+    def _hour(self) -> Column:
+        start = clock.floor_to(clock.micros(self.time_column), clock.HOUR)
+        return div(start, clock.HOUR).alias("hour")
+
+    def _rows_by_hour(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._hour()).count().collect())
+
+    def _as_part(self, rows: DataFrame, batch_id: int, part: str) -> DataFrame:
+        version = F.lit(batch_id).cast("bigint").alias("batch_id")
+        return rows.select("*", version, self._hour(), F.lit(part).alias("part"))
+
+    def _parts(self, hours: Iterable[int | str], before: float = math.inf) -> list[list[str]]:
+        """For each of the hours, the folders that hold its rows as batch ``before`` found them."""
+        root = storage.literal_path(self.path)
+        found = []
+        for pattern in hours:
+            for folder in storage.glob(self.spark, f"{root}/hour={pattern}/part=*"):
+                hour, batch_id, kind = _PART.search(folder).groups()
+                if (int(batch_id), kind) <= (before, "base"):
+                    found.append((int(batch_id), kind, hour, folder))
+        needed = defaultdict(list)
+        for _, kind, hour, folder in sorted(found):
+            needed[hour] = [folder] if kind == "base" else [*needed[hour], folder]
+        return list(needed.values())
+
+    def _scan(self, parts: Iterable[Sequence[str]]) -> DataFrame:
         schema = {**self.schema, "batch_id": "bigint"}
-        folders = (f"{self.path}/day={day}" for day in (self.days() if days is None else days))
-        paths = [storage.literal_path(f) for f in folders if storage.exists(self.spark, f)]
+        paths = list(map(storage.literal_path, chain.from_iterable(parts)))
         if not paths:
             return storage.empty_frame(self.spark, schema)
         return self.spark.read.schema(schemas.ddl(schema)).parquet(*paths)
 
-    def days(self) -> list[str]:
-        """The days that have rows, as ``yyyy-MM-dd``."""
-        folders = storage.glob(self.spark, f"{storage.literal_path(self.path)}/day=*")
-        return [folder.rpartition("=")[2] for folder in folders]
-
-
-def days_of(rows: DataFrame, *times: Column) -> list[str]:
-    """The calendar days on which these times fall, as ``yyyy-MM-dd``."""
-    days = rows.select(F.explode(F.array(*(time.cast("date") for time in times))).alias("day"))
-    return [row.day for row in days.distinct().select(F.col("day").cast("string")).collect()]
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = (name for name in self.schema if name not in self.key)
+        newest = (F.max_by(name, "batch_id").alias(name) for name in values)
+        return versions.groupBy(*self.key).agg(*newest).select(*self.schema)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,11 +61,12 @@ class Ledger:
             return self.recorded()
         return self.recorded().unionByName(self.inherited.select(*LEDGER))
 
-    def record(self, files: DataFrame, elapsed_s: int) -> None:
-        """Commit the files in ``filename``, with the time now and the seconds that they took."""
-        entries = files.select(
-            "filename",
-            F.localtimestamp().alias("processed_at"),
-            F.lit(elapsed_s).cast("bigint").alias("elapsed_s"),
-        )
-        entries.hint("rebalance").write.mode("append").parquet(self.path)
+    def record(self, filenames: Sequence[str], elapsed_s: int) -> None:
+        """Commit these files, with the local time now and the seconds that they took."""
+        count = len(filenames)
+        entries = {
+            "filename": pa.array(filenames, pa.string()),
+            "processed_at": pa.array([datetime.now()] * count, pa.timestamp("us")),
+            "elapsed_s": pa.array([elapsed_s] * count, pa.int64()),
+        }
+        storage.append_file(self.spark, self.path, pa.table(entries))

@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
-from urllib.parse import unquote
+from functools import reduce
+from itertools import batched, groupby
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge import schemas, storage
 from flowgauge.functions.filenames import LOG_PREFIX, is_log_name
+from flowgauge.operators.bookkeeping import rows_of_files
 
-# Recursive lookup stops Spark from taking a subfolder such as ``site=b`` for a table partition.
-# What it finds in subfolders is then left out by its depth.
-_LISTING_OPTIONS = {"pathGlobFilter": f"{LOG_PREFIX}*", "recursiveFileLookup": "true"}
+# Local files are read without Hadoop's checksum layer, which fails on a name with a colon.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
-_FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
+Prepare = Callable[[DataFrame], DataFrame]
+
+
+class LogGroup(NamedTuple):
+    """Some logs, and rows made from their lines that can be read repeatedly at little cost."""
+
+    filenames: Sequence[str]
+    rows: DataFrame
 
 
 class LogSource(Protocol):
@@ -26,54 +38,74 @@ class LogSource(Protocol):
     def filenames(self) -> DataFrame:
         """The distinct names, as the column ``filename``."""
 
-    def lines(self, filenames: Sequence[str]) -> DataFrame:
-        """Every line of these files, as ``filename`` and ``value``."""
+    def groups(self, files: DataFrame, max_files: int, prepare: Prepare) -> Iterator[LogGroup]:
+        """The named logs in groups, each valid until the next is asked for.
+
+        Every line is read once, as ``filename`` and ``value``, and passed through ``prepare``.
+        """
 
 
 @dataclass(frozen=True)
 class LogFolder:
-    """The regular files named ``nfcapd*`` directly inside one local or cluster folder."""
+    """The regular files named ``nfcapd*`` directly inside one local or cluster folder.
+
+    A group of logs holds at most ``bytes_per_group`` of text, unless it is a single file.
+    """
 
     spark: SparkSession
     path: str
+    bytes_per_group: int = 256 << 30
 
     def filenames(self) -> DataFrame:
-        """The names of the logs, empty ones included. No file is opened."""
-        return storage.filename_frame(self.spark, self._listing())
+        """The names of the logs, empty ones included. No file or subfolder is opened."""
+        return storage.filename_frame(self.spark, list(self._sizes()))
 
     def lines(self, filenames: Sequence[str] | None = None) -> DataFrame:
         """Every line of the named logs, or of all. Large files are split among tasks."""
-        filenames = self._listing() if filenames is None else filenames
-        if not filenames:
-            return storage.empty_frame(self.spark, schemas.LINES)
-        paths = [storage.literal_path(f"{self.path}/{name}") for name in filenames]
+        escaped, scans = [], []
+        for name in self._sizes() if filenames is None else filenames:
+            path = f"{self.path}/{name}"
+            # Hadoop cannot unescape a name with a colon, and Spark takes only one path literally.
+            if ":" in name and storage.literal_path(path) != path:
+                scans.append(self._scan([path], __globPaths__="false"))
+            else:
+                escaped.append(storage.literal_path(path))
+        others = self._scan(escaped) if escaped else storage.empty_frame(self.spark, schemas.LINES)
+        return reduce(DataFrame.union, scans, others)
+
+    def groups(self, files: DataFrame, max_files: int, prepare: Prepare) -> Iterator[LogGroup]:
+        """Groups in order of name, cached on the executors. A log that is gone is left out."""
+        for filenames in self._bundle(files, max_files):
+            with storage.cached(prepare(self.lines(filenames))) as rows:
+                yield LogGroup(filenames, rows)
+
+    def _scan(self, paths: list[str], **options: str) -> DataFrame:
         # Spark reports the name as part of a URI, in which a plus sign stands for itself.
         encoded = F.col("_metadata.file_name")
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         filename = F.when(encoded.contains("%"), decoded).otherwise(encoded)
-        return self.spark.read.text(paths).select(filename.alias("filename"), "value")
-
-    def arrivals(self, files_per_batch: int) -> DataFrame:
-        """A stream that names each log with content once, however old the file is.
-
-        Streaming names instead of lines lets a job skip committed files without reading them.
-        """
-        folder = storage.qualified(self.spark, self.path).rstrip("/")
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_FILE_STATUS)
-            .options(**_LISTING_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-            .load(storage.literal_path(self.path))
-        )
-        parts = F.split("path", "/")
-        at_top = F.size(parts) == len(folder.split("/")) + 1
-        return files.where(at_top).select(F.element_at(parts, -1).alias("filename"))
-
-    def _listing(self) -> list[str]:
-        reader = self.spark.read.options(**_LISTING_OPTIONS)
-        found = reader.text(storage.literal_path(self.path)).inputFiles()
-        depth = len(_path_parts(storage.qualified(self.spark, self.path))) + 1
-        return [unquote(parts[-1]) for parts in map(_path_parts, found) if len(parts) == depth]
+        text = self.spark.read.options(**_WITHOUT_CHECKSUMS, **options).text(paths)
+        return text.select(filename.alias("filename"), "value")
+
+    def _bundle(self, files: DataFrame, max_files: int) -> Iterator[list[str]]:
+        sizes, bundle, used = self._sizes(), [], 0
+        for name in filter(sizes.__contains__, names_in(files)):
+            if bundle and (len(bundle) == max_files or used + sizes[name] > self.bytes_per_group):
+                yield bundle
+                bundle, used = [], 0
+            bundle.append(name)
+            used += sizes[name]
+        if bundle:
+            yield bundle
+
+    def _sizes(self) -> dict[str, int]:
+        file_system, folder = storage.locate(self.spark, self.path)
+        entries = ((entry.getPath().getName(), entry) for entry in file_system.listStatus(folder))
+        return {
+            name: entry.getLen()
+            for name, entry in entries
+            if name.startswith(LOG_PREFIX) and entry.isFile()
+        }
 
 
 @dataclass(frozen=True)
@@ -86,10 +118,21 @@ class LogTable:
         """The distinct names that are those of flow logs."""
         return self.table.where(is_log_name()).select("filename").distinct()
 
-    def lines(self, filenames: Sequence[str]) -> DataFrame:
-        """Every line of the named logs; the names are pushed down into the scan."""
-        return self.table.where(F.col("filename").isin(list(filenames)))
-
-
-def _path_parts(uri: str) -> list[str]:
-    return [part for part in uri.split("/") if part]
+    def groups(self, files: DataFrame, max_files: int, prepare: Prepare) -> Iterator[LogGroup]:
+        """One scan of the archive deals the rows into buckets of files in shared storage."""
+        files, count = storage.checkpoint_with(files.select("filename"), F.count("*"))
+        if not count:
+            return
+        bucket = F.pmod(F.hash("filename"), F.lit(math.ceil(count / max_files))).alias("bucket")
+        rows = prepare(rows_of_files(self.table, files)).select("*", bucket)
+        with storage.scratch_table(rows, ["bucket"] if count > max_files else []) as staged:
+            names = files.select(bucket, "filename").orderBy("bucket", "filename").toLocalIterator()
+            for number, in_bucket in groupby(names, lambda row: row.bucket):
+                for filenames in batched((row.filename for row in in_bucket), max_files):
+                    wanted = (F.col("bucket") == number) & F.col("filename").isin(*filenames)
+                    yield LogGroup(filenames, staged.where(wanted).drop("bucket"))
+
+
+def names_in(files: DataFrame) -> Iterator[str]:
+    """The values of ``filename`` in ascending order, fetched a partition at a time."""
+    return (row.filename for row in files.select("filename").orderBy("filename").toLocalIterator())

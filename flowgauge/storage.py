@@ -6,10 +6,11 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +76,28 @@ def write_table(
     return spark.read.schema(frame.schema).parquet(literal_path(path)).select(*frame.columns)
 
 
+@contextmanager
+def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``frame`` as a table in a new work folder, which is removed again afterwards."""
+    path = work_folder(frame.sparkSession, "scratch")
+    try:
+        yield write_table(frame, path, partition_by)
+    finally:
+        file_system, location = locate(frame.sparkSession, path)
+        file_system.delete(location, True)
+
+
+def append_file(spark: SparkSession, folder: str, rows: pa.Table) -> None:
+    """Add a few rows to a Parquet table without a Spark job. The file appears whole or not at all."""
+    content, name = pa.BufferOutputStream(), f"part-{uuid.uuid4().hex}.parquet"
+    pq.write_table(rows, content)
+    file_system, hidden = locate(spark, f"{folder}/_{name}")
+    with closing(file_system.create(hidden)) as stream:
+        stream.write(content.getvalue().to_pybytes())
+    if not file_system.rename(hidden, locate(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"could not add {name} to {folder}")
+
+
 def write_table_with(frame: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
     """Write ``frame``, and return it followed by the values of aggregates over it."""
     return _measured(write_table, frame, measures)
@@ -123,7 +146,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern with wildcards."""
     file_system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location)]
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions import clock
 from flowgauge.operators.skew import first_per_group
-from flowgauge.sinks.upsert_table import UpsertTable, days_of
+from flowgauge.sinks.upsert_table import UpsertTable
 from flowgauge.storage import cached
-from flowgauge.streaming.runner import LiveAggregation, is_new_group, wall_clock
+from flowgauge.streaming.runner import LiveJob, is_new_group, wall_clock, with_event_time
 
 _SOURCE_HOUR = {"src_ip": "string", "hour_start": "timestamp_ntz"}
 
 
 @dataclass(frozen=True)
-class LiveFanoutAlerts(LiveAggregation):
+class LiveFanoutAlerts(LiveJob):
     """One alert for each source and hour in which it contacts ``min_peers`` different hosts.
 
     ``alert_ts`` is when the count was reached; a late flow can move it earlier. The state store
@@ -36,7 +36,7 @@ class LiveFanoutAlerts(LiveAggregation):
     def updates(self, records: DataFrame) -> DataFrame:
         """Each contact's first time so far, and whether this batch is the first to see it."""
         return (
-            self._with_event_time(records, clock.floor_to(clock.micros("start_ts"), clock.HOUR))
+            with_event_time(records, clock.floor_to(clock.micros("start_ts"), clock.HOUR))
             .groupBy("src_ip", "event_time", "dst_ip")
             .agg(F.min("start_ts").alias("first_ts"), is_new_group().alias("is_new"))
             .withColumn("hour_start", wall_clock("event_time"))
@@ -46,7 +46,7 @@ class LiveFanoutAlerts(LiveAggregation):
         key = list(_SOURCE_HOUR)
         contact = ["first_ts", "dst_ip"]
         with cached(batch):
-            stored = self.table.read_before(batch_id, days_of(batch, F.col("hour_start")))
+            stored = self.table.read_before(batch_id, batch.select(*key).distinct())
             gained = batch.groupBy(*key).agg(F.count_if("is_new").alias("gained"))
             arrived = (
                 first_per_group(batch, key, contact, self.min_peers)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from flowgauge import schemas
+from flowgauge import schemas, storage
 from flowgauge.ingest import IngestJob
 from flowgauge.models.anomalies import score_against
 from flowgauge.models.vectors import Moments, fit_scaling, training_rows
-from flowgauge.operators.bookkeeping import uncommitted
+from flowgauge.operators.bookkeeping import uncommitted_files
+from flowgauge.sinks import OnStored, ignore
 from flowgauge.sinks.parquet_table import ParquetTable
-from flowgauge.sources.logs import LogFolder
-from flowgauge.streaming.runner import run_stream
+from flowgauge.sources.logs import names_in
+from flowgauge.streaming.runner import POLL_SECONDS, run_stream
 
 SCORES = {**schemas.FEATURE_KEY, "score": "double", "is_alert": "boolean"}
 
@@ -22,17 +26,33 @@ SCORES = {**schemas.FEATURE_KEY, "score": "double", "is_alert": "boolean"}
 def watch_logs(job: IngestJob, checkpoint: str, keep_polling: bool = False) -> None:
     """Commit each log that appears in the job's folder once, skipping those in its ledger.
 
+    Returns when a fresh listing shows nothing pending, or with ``keep_polling`` looks again every
+    minute. Spark's own file source would miss empty logs and enter subfolders, so pending names are
+    announced in small files under ``checkpoint``, and the stream takes one of those per batch.
+
     Files must be moved into the folder whole. A file never spans batches and is part of every
     feature row's key, so there is no state to keep and no flow is ever too late. After a stop,
     Spark replays the unfinished batch, and the job replaces whatever that had written.
     """
-    if not isinstance(job.logs, LogFolder):
-        raise TypeError("only a folder of log files can be watched")
+    announced = f"{checkpoint}/announced"
+
+    def announce() -> bool:
+        filenames = ()
+        for filenames in batched(names_in(job.pending()), job.files_per_commit):
+            storage.append_file(job.spark, announced, pa.table({"filename": filenames}))
+        return bool(filenames)
 
     def commit(files: DataFrame, _batch_id: int) -> None:
-        job.commit_all(uncommitted(files, job.ledger.entries()))
+        job.commit_all(uncommitted_files(files, job.ledger.entries()))
 
-    run_stream(job.logs.arrivals(job.files_per_commit), commit, checkpoint, keep_polling)
+    reader = job.spark.readStream.schema("filename string").option("maxFilesPerTrigger", 1)
+    while True:
+        while announce():
+            arrivals = reader.parquet(storage.literal_path(announced))
+            run_stream(arrivals, commit, f"{checkpoint}/progress")
+        if not keep_polling:
+            return
+        time.sleep(POLL_SECONDS)
 
 
 def save_usual_traffic(features: DataFrame, model_path: str) -> None:
@@ -52,9 +72,11 @@ class ScoreTable:
         """Load a saved model once; arriving files never change it."""
         return cls(ParquetTable(spark, path, SCORES), Moments.load(spark, model_path))
 
-    def replace(self, rows: DataFrame, filenames: Sequence[str]) -> None:
+    def replace(
+        self, rows: DataFrame, filenames: Sequence[str], on_stored: OnStored = ignore
+    ) -> None:
         """Make the scores of ``rows`` the only scores of these files."""
-        self.table.replace(score_against(rows, self.usual), filenames)
+        self.table.replace(score_against(rows, self.usual), filenames, on_stored)
 
     def filenames(self) -> DataFrame:
         """The distinct names of the files that have scores."""

@@ -16,7 +16,7 @@ from flowgauge.schemas import FLOW_RECORDS, Schema, ddl
 from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.sinks.upsert_table import UpsertTable
 
-POLL_INTERVAL = "60 seconds"
+POLL_SECONDS = 60
 
 # State is kept on disk, and only its changes are uploaded, unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -48,7 +48,8 @@ def run_stream(
     Returns once the input that was there at the start is done, or with ``keep_polling`` looks for
     more every minute until stopped.
     """
-    trigger = {"processingTime": POLL_INTERVAL} if keep_polling else {"availableNow": True}
+    polling = {"processingTime": f"{POLL_SECONDS} seconds"}
+    trigger = polling if keep_polling else {"availableNow": True}
     with _state_defaults(stream.sparkSession):
         query = (
             stream.writeStream.outputMode("update")
@@ -117,22 +118,14 @@ class LiveJob(ABC):
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, tuple(key), time)
 
 
-@dataclass(frozen=True)
-class LiveAggregation(LiveJob):
-    """A live job whose running aggregates are kept in Spark's state store.
+def with_event_time(records: DataFrame, time: Column) -> DataFrame:
+    """Add ``batch_time``, and ``event_time``: the wall clock taken as UTC, for Spark's windows.
 
-    By default no record is ever too late, so the state grows with the keys. A ``horizon`` such as
-    ``"3 days"`` bounds it, at the price of ignoring records that far behind the newest one.
+    No watermark is set, so no record is ever too late and the state grows with the keys.
     """
-
-    horizon: str | None = None
-
-    def _with_event_time(self, records: DataFrame, time: Column) -> DataFrame:
-        """Watermarks need a zoned timestamp, so ``event_time`` is the wall clock taken as UTC."""
-        timed = records.withColumns(
-            {"event_time": F.timestamp_micros(time), "batch_time": F.current_timestamp()}
-        )
-        return timed.withWatermark("event_time", self.horizon) if self.horizon else timed
+    return records.withColumns(
+        {"event_time": F.timestamp_micros(time), "batch_time": F.current_timestamp()}
+    )
 
 
 def is_new_group() -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,18 +10,14 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import is_monitored
-from flowgauge.functions.numbers import total
+from flowgauge.functions.numbers import WIDE_TOTAL, narrow, wide_total
 from flowgauge.operators.connections import number_runs
 from flowgauge.sinks.upsert_table import UpsertTable
+from flowgauge.storage import cached
 from flowgauge.streaming.runner import LiveJob
 
-SESSIONS = {
-    "host_ip": "string",
-    "first_ts": "timestamp_ntz",
-    "last_ts": "timestamp_ntz",
-    "flow_count": "bigint",
-    "bytes": "bigint",
-}
+_HOST_HOUR = {"host_ip": "string", "hour_start": "timestamp_ntz"}
+_SPANS = f"array<struct<start: bigint, end: bigint, flow_count: bigint, bytes: {WIDE_TOTAL}>>"
 
 
 @dataclass(frozen=True)
@@ -28,65 +25,61 @@ class LiveHostSessions(LiveJob):
     """A host's session goes on until it starts no flow for more than ``max_gap_seconds``.
 
     Spark's session windows report a session only after a watermark has closed it for good. Here
-    open sessions are visible too and a late flow may still join two of them: each batch is merged
-    with the stored sessions that it can reach, and those that it absorbs are marked as gone.
+    open sessions are visible too and a late flow may still join two of them. The table keeps each
+    host's spans of activity within each hour, so a flow changes one row however long its session
+    is. Readers join the spans across hours.
     """
 
     max_gap_seconds: int = 300
 
     @property
     def table(self) -> UpsertTable:
-        schema = {**SESSIONS, "absorbed": "boolean"}
-        return self._table("sessions", schema, ["host_ip", "last_ts"], "last_ts")
+        return self._table("sessions", {**_HOST_HOUR, "spans": _SPANS}, _HOST_HOUR, "hour_start")
 
     def updates(self, records: DataFrame) -> DataFrame:
+        start = clock.micros("start_ts")
         return records.where(is_monitored("src_ip", self.site)).select(
-            F.col("src_ip").alias("host_ip"), clock.micros("start_ts").alias("time"), "bytes"
+            F.col("src_ip").alias("host_ip"),
+            clock.as_timestamp(clock.floor_to(start, clock.HOUR)).alias("hour_start"),
+            start.alias("start"),
+            start.alias("end"),
+            F.lit(1).alias("flow_count"),
+            "bytes",
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        max_gap = self.max_gap_seconds * clock.SECOND
-        reach = F.min("time") - max_gap
-        earliest_end, first_day = batch.agg(reach, clock.as_date(reach).cast("string")).first()
-        if earliest_end is None:
-            return
+        key = list(_HOST_HOUR)
         # Flows within one slot cannot be apart, so a busy host's flows merge before the shuffle.
-        arrived = (
-            batch.groupBy("host_ip", clock.floor_to("time", max(max_gap, 1)).alias("slot"))
-            .agg(
-                F.min("time").alias("start"),
-                F.max("time").alias("end"),
-                F.count("*").alias("flow_count"),
-                total("bytes").alias("bytes"),
-            )
-            .drop("slot")
-        )
-        stored = (
-            self.table.read_before(batch_id, [day for day in self.table.days() if day >= first_day])
-            .withColumns({"start": clock.micros("first_ts"), "end": clock.micros("last_ts")})
-            .where(~F.col("absorbed") & (F.col("end") >= earliest_end))
-        )
-        spans = arrived.unionByName(stored, allowMissingColumns=True)
-        self.table.upsert(_changed_sessions(number_runs(spans, ["host_ip"], max_gap)), batch_id)
+        slot = clock.floor_to("start", max(self.max_gap_seconds * clock.SECOND, 1))
+        with cached(_merge(batch.withColumn("run", slot), key)) as arrived:
+            stored = self.table.read_before(batch_id, arrived.select(*key))
+            spans = self._join_up(arrived.unionByName(stored.select(*key, F.inline("spans"))), key)
+            listed = F.collect_list(F.struct(*spans.drop(*key).columns)).alias("spans")
+            self.table.upsert(spans.groupBy(*key).agg(listed), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(~F.col("absorbed")).drop("absorbed")
+        spans = self.table.read().select("host_ip", F.inline("spans"))
+        return self._join_up(spans, ["host_ip"]).select(
+            "host_ip",
+            clock.as_timestamp("start").alias("first_ts"),
+            clock.as_timestamp("end").alias("last_ts"),
+            "flow_count",
+            narrow("bytes").alias("bytes"),
+        )
+
+    def _join_up(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return _merge(number_runs(spans, keys, self.max_gap_seconds * clock.SECOND), keys)
 
 
-def _changed_sessions(runs: DataFrame) -> DataFrame:
-    """For each run with a new span: the merged session, and a marker for every key it replaces."""
-    end = clock.as_timestamp("end")
+def _merge(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One span for each key and ``run``."""
     return (
-        runs.groupBy("host_ip", "run")
+        spans.groupBy(*keys, "run")
         .agg(
-            clock.as_timestamp(F.min("start")).alias("first_ts"),
+            F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.sum("flow_count").alias("flow_count"),
-            F.sum("bytes").alias("bytes"),
-            F.collect_list("last_ts").alias("stored_ends"),
-            F.bool_or(F.isnull("last_ts")).alias("changed"),
+            wide_total("bytes").alias("bytes"),
         )
-        .where("changed")
-        .withColumn("last_ts", F.explode(F.array_union("stored_ends", F.array(end))))
-        .withColumn("absorbed", F.col("last_ts") != end)
+        .drop("run")
     )

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from flowgauge import schemas
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import is_monitored
-from flowgauge.functions.numbers import total
+from flowgauge.functions.numbers import WIDE_TOTAL, narrow, wide_total
 from flowgauge.operators.features import feature_totals, host_flows, measurable_flows
 from flowgauge.operators.traffic import UNKNOWN_PROTOCOL, WINDOW_SECONDS
-from flowgauge.sinks.upsert_table import UpsertTable, days_of
+from flowgauge.sinks.upsert_table import UpsertTable
 from flowgauge.storage import cached
-from flowgauge.streaming.runner import LiveAggregation, is_new_group, wall_clock
+from flowgauge.streaming.runner import LiveJob, is_new_group, wall_clock, with_event_time
 
 LIVE_FEATURES = (
     "fPackets",
@@ -26,10 +26,10 @@ LIVE_FEATURES = (
     "OutOneToMulty",
 )
 
-_VOLUME = {"flow_count": "bigint", "packets": "bigint", "bytes": "bigint"}
+_VOLUME = {"flow_count": "bigint", "packets": WIDE_TOTAL, "bytes": WIDE_TOTAL}
 
 
-class LiveHostMinutes(LiveAggregation):
+class LiveHostMinutes(LiveJob):
     """One row per host and minute, into which late flows are merged."""
 
     @property
@@ -41,7 +41,7 @@ class LiveHostMinutes(LiveAggregation):
     def updates(self, records: DataFrame) -> DataFrame:
         totals = feature_totals()
         return (
-            self._with_event_time(host_flows(measurable_flows(records, self.site)), F.col("minute"))
+            with_event_time(host_flows(measurable_flows(records, self.site)), F.col("minute"))
             .groupBy("keyIp", "event_time")
             .agg(*(totals[name].alias(name) for name in LIVE_FEATURES))
             .withColumn("minute_start", wall_clock("event_time"))
@@ -52,7 +52,7 @@ class LiveHostMinutes(LiveAggregation):
         return self.table.read().select("keyIp", label.alias("tstamp"), *LIVE_FEATURES)
 
 
-class LiveHostRates(LiveAggregation):
+class LiveHostRates(LiveJob):
     """What each monitored host sent in every five-minute window that starts on a minute."""
 
     @property
@@ -64,21 +64,22 @@ class LiveHostRates(LiveAggregation):
         sent = records.where(is_monitored("src_ip", self.site))
         window = F.window("event_time", f"{WINDOW_SECONDS} seconds", "1 minute")
         return (
-            self._with_event_time(sent, clock.flow_end())
+            with_event_time(sent, clock.flow_end())
             .groupBy(F.col("src_ip").alias("host_ip"), window)
             .agg(
                 F.count("*").alias("flow_count"),
-                total("packets").alias("packets"),
-                total("bytes").alias("bytes"),
+                wide_total("packets").alias("packets"),
+                wide_total("bytes").alias("bytes"),
             )
             .select("host_ip", wall_clock("window.start").alias("window_start"), *_VOLUME)
         )
 
     def read(self) -> DataFrame:
-        return self.table.read().withColumn("bytes_per_second", F.col("bytes") / WINDOW_SECONDS)
+        rate = F.col("bytes").cast("double") / WINDOW_SECONDS
+        return _narrowed(self.table.read().withColumn("bytes_per_second", rate))
 
 
-class LiveDistinctTraffic(LiveAggregation):
+class LiveDistinctTraffic(LiveJob):
     """Traffic per hour and protocol, with each flow counted once however often it is resent."""
 
     @property
@@ -93,7 +94,7 @@ class LiveDistinctTraffic(LiveAggregation):
         aggregation merges copies where they are read.
         """
         return (
-            self._with_event_time(records, clock.end_window(clock.HOUR))
+            with_event_time(records, clock.end_window(clock.HOUR))
             .groupBy("event_time", *schemas.FLOW_IDENTITY)
             .agg(is_new_group().alias("is_new"))
             .where("is_new")
@@ -108,12 +109,17 @@ class LiveDistinctTraffic(LiveAggregation):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         table = self.table
-        with cached(batch):
-            earlier = table.read_before(batch_id, days_of(batch, F.col("hour_start")))
-            totals = (
-                batch.withColumn("changed", F.lit(True))
-                .unionByName(earlier, allowMissingColumns=True)
-                .groupBy(*table.key)
-                .agg(F.bool_or("changed").alias("changed"), *(total(c).alias(c) for c in _VOLUME))
-            )
-            table.upsert(totals.where("changed"), batch_id)
+
+        def totals(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*table.key).agg(*(wide_total(name).alias(name) for name in _VOLUME))
+
+        with cached(totals(batch)) as arrived:
+            earlier = table.read_before(batch_id, arrived.select(*table.key))
+            table.upsert(totals(arrived.unionByName(earlier)), batch_id)
+
+    def read(self) -> DataFrame:
+        return _narrowed(self.table.read())
+
+
+def _narrowed(volumes: DataFrame) -> DataFrame:
+    return volumes.withColumns({name: narrow(name) for name in _VOLUME})

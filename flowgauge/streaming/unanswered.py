@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from flowgauge.functions import clock
 from flowgauge.operators.connections import ENDPOINT_PAIR, with_endpoint_pair
 from flowgauge.operators.skew import salted_join
-from flowgauge.sinks.upsert_table import UpsertTable, days_of
-from flowgauge.storage import checkpoint_with
+from flowgauge.sinks.upsert_table import UpsertTable
+from flowgauge.storage import cached, checkpoint_with
 from flowgauge.streaming.runner import LiveJob
 
 _TCP_FLOW = {
@@ -22,6 +22,9 @@ _TCP_FLOW = {
 
 _SLOT_KEY = (*ENDPOINT_PAIR, "slot_start")
 
+# The short form of a slot's key, by which stored rows are looked up.
+_PLACE = {"pair_hash": "bigint", "slot_start": "timestamp_ntz"}
+
 # For either sender, the first and last start in microseconds; and the range of record numbers.
 _SLOT_SUMMARY = {
     **ENDPOINT_PAIR,
@@ -45,42 +48,49 @@ class LiveUnansweredFlows(LiveJob):
 
     @property
     def slots(self) -> UpsertTable:
-        """What each batch saw of each slot. Rows of different batches add to each other."""
+        """What has been seen of each connection in each slot."""
         return self._table("slots", _SLOT_SUMMARY, _SLOT_KEY, "slot_start")
 
     @property
     def table(self) -> UpsertTable:
-        return self._table("flows", {**_TCP_FLOW, "answered": "boolean"}, _TCP_FLOW, "start_ts")
+        key = {**_PLACE, **_TCP_FLOW}
+        return self._table("flows", {**key, "answered": "boolean"}, key, "slot_start")
 
     def updates(self, records: DataFrame) -> DataFrame:
         has_ports = F.isnotnull("src_port") & F.isnotnull("dst_port")
         return records.where((F.col("protocol") == "TCP") & has_ports).select(*_TCP_FLOW)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store new flows that have no answer yet, and mark the waiting ones that got theirs."""
-        start, delay = clock.micros("start_ts"), self.max_delay_seconds * clock.SECOND
-        days = days_of(batch, clock.as_timestamp(start - delay), clock.as_timestamp(start + delay))
-        self.slots.upsert(_summarise_slots(self._in_slots(batch)), batch_id)
-        one_sided, heaviest = checkpoint_with(
-            _one_sided_slots(self.slots.versions(days)), F.zeroifnull(F.max("rows"))
-        )
+        """Store new flows that have no answer yet, and mark the waiting ones that got theirs.
 
-        waiting = self.table.read_before(batch_id, days).where(~F.col("answered"))
-        flows = self._in_slots(
-            batch.distinct()
-            .withColumn("was_waiting", F.lit(False))
-            .unionByName(waiting.select(*_TCP_FLOW, F.lit(True).alias("was_waiting")))
-        )
-        checked = salted_join(
-            flows, one_sided, _SLOT_KEY, ["record_id"], "rows", how="left", heaviest=heaviest
-        )
-        in_own_slot = F.isnull("rows")
-        nearby = (F.col("reply_before") >= start - delay) | (F.col("reply_after") <= start + delay)
-        judged = checked.withColumn("answered", in_own_slot | F.coalesce(nearby, F.lit(False)))
-        self.table.upsert(judged.where(F.col("answered") == F.col("was_waiting")), batch_id)
+        Only the batch's own slots and those next to them can matter, so no others are looked at.
+        """
+        start, delay = clock.micros("start_ts"), self.max_delay_seconds * clock.SECOND
+        around = (clock.as_timestamp(clock.micros("slot_start") + n * delay) for n in (-1, 0, 1))
+        with cached(_summarise_slots(self._in_slots(batch))) as arrived:
+            near = arrived.select("pair_hash", F.explode(F.array(*around)).alias("slot_start"))
+            waiting = self.table.read_before(batch_id, near).where(~F.col("answered"))
+            slots, heaviest = checkpoint_with(
+                _add_up(self.slots.read_before(batch_id, near), arrived), F.zeroifnull(F.max("rows"))
+            )
+            self.slots.upsert(slots.where("changed"), batch_id)
+
+            flows = self._in_slots(
+                batch.distinct()
+                .withColumn("was_waiting", F.lit(False))
+                .unionByName(waiting.select(*_TCP_FLOW, F.lit(True).alias("was_waiting")))
+            )
+            checked = salted_join(
+                flows, _one_sided(slots), _SLOT_KEY, ["record_id"], "rows", "left", heaviest
+            )
+            before, after = F.col("reply_before"), F.col("reply_after")
+            nearby = F.coalesce((before >= start - delay) | (after <= start + delay), F.lit(False))
+            in_own_slot = F.isnull("rows")
+            judged = checked.withColumn("answered", in_own_slot | nearby)
+            self.table.upsert(judged.where(F.col("answered") == F.col("was_waiting")), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(~F.col("answered")).drop("answered")
+        return self.table.read().where(~F.col("answered")).select(*_TCP_FLOW)
 
     def _in_slots(self, flows: DataFrame) -> DataFrame:
         slot = clock.floor_to(clock.micros("start_ts"), self.max_delay_seconds * clock.SECOND)
@@ -100,7 +110,21 @@ def _summarise_slots(flows: DataFrame) -> DataFrame:
     )
 
 
-def _one_sided_slots(summaries: DataFrame) -> DataFrame:
+def _add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each slot's summary so far, and whether the batch has ``changed`` it."""
+    return (
+        stored.withColumn("changed", F.lit(False))
+        .unionByName(arrived.withColumn("changed", F.lit(True)))
+        .groupBy(*_SLOT_KEY)
+        .agg(
+            *(F.min(name).alias(name) for name in ("low_first", "high_first", "min_id")),
+            *(F.max(name).alias(name) for name in ("low_last", "high_last", "max_id", "changed")),
+            F.sum("rows").alias("rows"),
+        )
+    )
+
+
+def _one_sided(slots: DataFrame) -> DataFrame:
     """The slots whose flows find no reply within them, with the nearest in the slots around.
 
     Between an endpoint and itself, every other record is a reply.
@@ -117,14 +141,7 @@ def _one_sided_slots(summaries: DataFrame) -> DataFrame:
         F.isnull("low_first") | F.isnull("high_first")
     )
     return (
-        summaries.repartition("pair_hash")
-        .groupBy(*_SLOT_KEY)
-        .agg(
-            *(F.min(name).alias(name) for name in ("low_first", "high_first", "min_id")),
-            *(F.max(name).alias(name) for name in ("low_last", "high_last", "max_id")),
-            F.sum("rows").alias("rows"),
-        )
-        .withColumns({"reply_before": nearest("last", -1), "reply_after": nearest("first", 1)})
+        slots.withColumns({"reply_before": nearest("last", -1), "reply_after": nearest("first", 1)})
         .where(is_one_sided)
         .select(*_SLOT_KEY, "reply_before", "reply_after", "rows")
     )

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
+from zipfile import ZipFile
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from flowgauge import (
+    Connection,
     DatabaseTable,
     IngestJob,
     Ledger,
     LogFolder,
+    LogTable,
     ParquetTable,
     SplitTextFolder,
     cli,
@@ -21,20 +25,22 @@ from flowgauge import (
     read_text_ledger,
     schemas,
 )
+from flowgauge.functions.rows import computed_once
 from flowgauge.plans.ledger import ledger_append
 from flowgauge.sinks.database import embedded_database
 from flowgauge.streaming.logs import watch_logs
 from tests.awkward import LOG_NAMES
-from tests.building import INNER, line, write_logs
+from tests.building import INNER, line, table, write_logs
 from tests.comparing import assert_same, rows_of
 
 ODD_NAMES = ["nfcapd.1", "nfcapd.2", "nfcapd.007 (1).txt", "nfcapd it's #1+[5%41]*", "nfcapd"]
+ODD_NAMES += ["nfcapd.21:00", "nfcapd.21:05"]
 
 
 class FailingLedger(Ledger):
     """Stops a run after its rows are written and before they are committed."""
 
-    def record(self, files, elapsed_s):
+    def record(self, filenames, elapsed_s):
         raise RuntimeError("stopped before the commit")
 
 
@@ -104,12 +110,17 @@ def test_a_run_stores_features_and_rejects_and_commits_every_file(job_with_any_s
 
 
 def test_a_restart_redoes_interrupted_files_and_drops_orphans(job_with_any_sink, logs, tmp_path):
+    class LostLedger(Ledger):
+        def record(self, filenames, elapsed_s):
+            if "nfcapd.gone" in filenames:
+                raise RuntimeError("stopped after the last write, with nothing recorded")
+
     job = job_with_any_sink
     before_crash = dict.fromkeys(["nfcapd.changed", "nfcapd.emptied 50%", "nfcapd.gone"], log_of(1))
     crashing = replace(
         job,
         logs=LogFolder(job.spark, write_logs(tmp_path / "earlier", before_crash)),
-        ledger=FailingLedger(job.spark, job.ledger.path),
+        ledger=LostLedger(job.spark, job.ledger.path),
     )
     with pytest.raises(RuntimeError, match="stopped"):
         crashing.run()
@@ -160,19 +171,127 @@ def test_file_mode_writes_plain_lines_for_both_scopes(spark, job, logs, tmp_path
 def test_rows_doubled_by_a_repeated_task_do_not_stay(spark, job, logs, database, monkeypatch):
     write_logs(logs, {"nfcapd.1": log_of(7)})
     DatabaseTable(spark, database, "repeated").create()
-    insert, attempts = DatabaseTable._insert, []
+    append, attempts = DatabaseTable.append, []
 
-    def insert_twice_at_first(table, rows):
-        attempts.append(insert(table, rows))
-        return insert(table, rows) if len(attempts) == 1 else attempts[-1]
+    def append_twice_at_first(table, rows):
+        attempts.append(append(table, rows))
+        return append(table, rows) if len(attempts) == 1 else attempts[-1]
 
-    monkeypatch.setattr(DatabaseTable, "_insert", insert_twice_at_first)
+    monkeypatch.setattr(DatabaseTable, "append", append_twice_at_first)
     results = logs_to_database(
         spark, "normal", str(logs), database, "repeated", job.ledger, job.rejects.path
     )
     assert (len(attempts), sent_bytes(results)) == (2, [("nfcapd.1", 7)])
 
 
+def test_odd_addresses_come_back_and_survive_a_failed_strict_backfill(job_with_any_sink, logs):
+    job, addresses = job_with_any_sink, [f"#{INNER}", f'"{INNER},\\', INNER + "9" * 10_000]
+    write_logs(logs, {"nfcapd.1": [line(ends=f"{address}:1 -> {address}:2") for address in addresses]})
+    job.run()
+    write_logs(logs, {"nfcapd.1": log_of(1), "nfcapd.damaged": [line(duration="soon")]})
+    with pytest.raises(PySparkException, match="nfcapd.damaged"):
+        replace(job, strict=True).run("backfill")
+    assert sorted(row.keyIp for row in job.results.read().collect()) == sorted(addresses)
+
+
+def test_each_file_has_its_own_transaction_and_ledger_time(spark, job, logs, database, tmp_path):
+    class FailingOnce(DatabaseTable):
+        def swap_in(self, link, staging, filename):
+            super().swap_in(link, staging, filename)
+            if filename == "nfcapd.2":
+                raise RuntimeError("stopped inside the transaction")
+
+    job = replace(job, results=DatabaseTable(spark, database, "one_by_one"))
+    job.results.create()
+    write_logs(logs, {f"nfcapd.{n}": log_of(1) for n in (1, 2, 3)})
+    job.run()
+    assert len({entry.processed_at for entry in job.ledger.recorded().collect()}) == 3
+
+    write_logs(logs, {f"nfcapd.{n}": log_of(2) for n in (1, 2, 3)})
+    backfill = replace(job, ledger=Ledger(spark, str(tmp_path / "backfill")))
+    with pytest.raises(ExceptionGroup, match="old rows"):
+        replace(backfill, results=FailingOnce(spark, database, "one_by_one")).run()
+    assert sent_bytes(job.results) == [("nfcapd.1", 2), ("nfcapd.2", 1), ("nfcapd.3", 2)]
+    assert committed_names(backfill) == ["nfcapd.1", "nfcapd.3"]
+    assert backfill.run() == 1
+    assert job.results.ranges()[1:] == [
+        "filename < 'nfcapd.2'",
+        "filename < 'nfcapd.3' AND filename >= 'nfcapd.2'",
+        "filename >= 'nfcapd.3' AND filename >= 'nfcapd.2'",
+    ]
+
+
+def test_a_jdbc_class_that_comes_with_the_job_is_found(spark, job, logs, database, tmp_path):
+    # A made-up vendor whose connections lead to the embedded database.
+    source = """public class VendorJdbc extends org.apache.derby.iapi.jdbc.AutoloadedDriver {
+        public boolean acceptsURL(String url) { return url.startsWith("jdbc:derby-vendor:"); }
+        public java.sql.Connection connect(String url, java.util.Properties login)
+                throws java.sql.SQLException {
+            return acceptsURL(url) ? super.connect(url.replace("-vendor", ""), login) : null;
+        }
+    }"""
+    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook(source)
+    with ZipFile(tmp_path / "vendor.jar", "w") as jar:
+        jar.writestr("VendorJdbc.class", compiler.getBytecodes()["VendorJdbc"])
+    spark.sql(f"ADD JAR '{tmp_path / 'vendor.jar'}'")
+
+    vendor = Connection(database.url.replace("derby:", "derby-vendor:"), {"driver": "VendorJdbc"})
+    DatabaseTable(spark, vendor, "by_vendor").create()
+    write_logs(logs, {"nfcapd.1": log_of(7)})
+    results = logs_to_database(
+        spark, "normal", str(logs), vendor, "by_vendor", job.ledger, job.rejects.path
+    )
+    assert sent_bytes(results) == [("nfcapd.1", 7)]
+
+
+def test_an_emptied_file_leaves_no_row_for_a_plain_reader(spark, job, logs):
+    emptied = ["nfcapd.2", "nfcapd {a,b}: 5%"]
+    write_logs(logs, dict.fromkeys(["nfcapd.1", *emptied], log_of(1)))
+    assert job.run() == 3
+    write_logs(logs, dict.fromkeys(emptied, []))
+    job.run("backfill")
+    plain = spark.read.parquet(job.results.path).select(*schemas.FEATURE_TABLE)
+    assert plain.count() == 2
+    assert_same(plain, job.results.read())
+
+
+def test_an_archive_is_read_once_however_many_groups_it_takes(spark, job):
+    rows = [{"filename": f"nfcapd.{n}", "value": line(counts=f"1 {n} 1")} for n in range(5)]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: reads.add(1) or value)
+    archive = table(spark, "flow_lines", rows)
+
+    class CountedArchive(LogTable):
+        def filenames(self):
+            return LogTable(archive).filenames()
+
+    logs = CountedArchive(archive.withColumn("value", computed_once(counted("value"))))
+    assert replace(job, logs=logs, files_per_commit=2).run() == 5
+    assert sent_bytes(job.results) == [(f"nfcapd.{n}", n) for n in range(5)]
+    assert reads.value == 5
+
+
+def test_groups_of_a_folder_are_bounded_by_bytes(job, logs):
+    write_logs(logs, {"nfcapd.1": ["a" * 9], "nfcapd.2": ["b"], "nfcapd.3": ["c"], "nfcapd.4": ["dd"]})
+    folder = replace(job.logs, bytes_per_group=5)
+    groups = folder.groups(folder.filenames(), 10, lambda lines: lines)
+    assert [len(group.filenames) for group in groups] == [1, 2, 1]
+
+
+def test_a_watch_takes_empty_logs_and_those_that_arrive_meanwhile(spark, job, logs, tmp_path):
+    class DeliveringLedger(Ledger):
+        def record(self, filenames, elapsed_s):
+            write_logs(logs, {"nfcapd.12:05": log_of(2)})
+            super().record(filenames, elapsed_s)
+
+    write_logs(logs, {"nfcapd.1": log_of(1), "nfcapd.empty": []})
+    (logs / "nfcapd.loop").symlink_to(logs)
+    watch_logs(replace(job, ledger=DeliveringLedger(spark, job.ledger.path)), str(tmp_path / "state"))
+    assert committed_names(job) == ["nfcapd.1", "nfcapd.12:05", "nfcapd.empty"]
+    assert sent_bytes(job.results) == [("nfcapd.1", 1), ("nfcapd.12:05", 2)]
+
+
 def test_a_table_name_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError, match="table name"):
         DatabaseTable(spark, database, "features; DROP TABLE features")
@@ -195,14 +314,15 @@ def test_a_watched_folder_survives_a_stop_between_write_and_commit(spark, job, l
     assert committed_names(job) == sorted(ODD_NAMES[1:4])
 
 
-def test_appending_to_the_ledger_twice_equals_doing_so_once(spark, awkward_tables, tmp_path):
+def test_a_second_append_to_the_ledger_adds_and_reports_nothing(spark, awkward_tables, tmp_path):
     first = ledger_append(spark, awkward_tables, str(tmp_path / "ledger")).toArrow()
     rows = {name: rest for name, *rest in rows_of(first)}
     assert rows[LOG_NAMES[0]] == [False, 2, None, None]
     added = {name: rest for name, (is_new, *rest) in rows.items() if is_new}
     assert set(added) == {*LOG_NAMES[1:], "nfcapd.0"}
     assert all(entries == 1 and at and seconds >= 0 for entries, at, seconds in added.values())
-    assert_same(ledger_append(spark, awkward_tables, str(tmp_path / "ledger")), first)
+    second = rows_of(ledger_append(spark, awkward_tables, str(tmp_path / "ledger")))
+    assert second == [(name, False, entries, None, None) for name, (_, entries, *_) in rows.items()]
 
 
 def test_the_command_line_ingests_and_runs_plans(spark, logs, awkward_tables, tmp_path, capsys):

@@ -14,7 +14,7 @@ from flowgauge.operators import skew
 from flowgauge.operators.features import host_minute_features
 from flowgauge.operators.networks import network_traffic_matrix
 from flowgauge.operators.parsing import parse_flows
-from flowgauge.plans import security, traffic
+from flowgauge.plans import ledger, security, traffic
 from flowgauge.plans.definitions import definition
 from flowgauge.sinks.database import embedded_database
 from flowgauge.sources.tables import read_records, read_table
@@ -62,6 +62,17 @@ def test_a_top_list_is_cut_before_the_shuffle_and_scans_once(spark, awkward_tabl
     assert re.search(r"WindowGroupLimit .* Partial", plan) and plan.count("FileScan") == 1
 
 
+@pytest.mark.parametrize("plan", [ledger.unprocessed_lines, ledger.committed_features])
+def test_rows_are_never_shuffled_by_file_name_alone(spark, awkward_tables, plan_of, monkeypatch, plan):
+    broadcast = plan(spark, awkward_tables)
+    assert "hashpartitioning" not in plan_of(broadcast)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 4)
+    salted = plan(spark, awkward_tables)
+    assert re.search(r"hashpartitioning\(filename#\d+, salt#", plan_of(salted))
+    assert_same(salted, broadcast)
+
+
 def test_a_hot_key_is_dealt_among_tasks_and_loses_no_row(spark, plan_of, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SHARD", 100)
     rows = spark.range(9000).withColumn("key", F.when(F.col("id") < 6000, 0).otherwise(F.col("id")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from flowgauge import cli
 from flowgauge.plans.definitions import definition
+from flowgauge.sinks import upsert_table
+from flowgauge.sinks.upsert_table import UpsertTable
 from flowgauge.streaming.fanout import LiveFanoutAlerts
 from flowgauge.streaming.runner import LiveJob, read_record_stream
 from flowgauge.streaming.sessions import LiveHostSessions
 from flowgauge.streaming.traffic import LiveDistinctTraffic, LiveHostMinutes, LiveHostRates
 from flowgauge.streaming.unanswered import LiveUnansweredFlows
-from tests.building import INNER, OUTER, arrow_table, flow
+from tests.building import INNER, OUTER, arrow_table, flow, records, write_tables
 from tests.comparing import assert_same, rows_of, run_sql
 
 DEFINED_BY = {
@@ -87,11 +91,41 @@ def test_a_late_reply_clears_a_flow_but_no_flow_answers_itself(spark, deliver, t
 
 
 @pytest.mark.parametrize("kind", [LiveHostRates, LiveDistinctTraffic])
-def test_only_records_behind_the_horizon_are_ignored(spark, deliver, tmp_path, kind):
-    job = kind(spark, str(tmp_path / "job"), horizon="3 hours")
+def test_no_record_is_too_late(spark, deliver, tmp_path, kind):
+    job = kind(spark, str(tmp_path / "job"))
     deliver(job, [flow(at=0, bytes=1)])
-    deliver(job, [flow(at=-3600, bytes=2), flow(at=-86400, bytes=3)])
-    assert rows_of(job.read().select("bytes").distinct()) == [(1,), (2,)]
+    deliver(job, [flow(at=-3600, bytes=2), flow(start_ts=datetime(1970, 1, 1), bytes=3)])
+    assert rows_of(job.read().select("bytes").distinct()) == [(1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize("kind", [LiveHostSessions, LiveFanoutAlerts, LiveUnansweredFlows])
+def test_a_small_batch_reads_only_the_hours_it_touches(spark, deliver, tmp_path, monkeypatch, kind):
+    job = kind(spark, str(tmp_path / "job"))
+    deliver(job, [flow(f"{INNER}{n}", at=3600 * hour + 60) for hour in range(10) for n in range(5)])
+    scan, scanned = UpsertTable._scan, []
+
+    def counting(table, parts):
+        versions = scan(table, parts)
+        scanned.append(versions.count())
+        return versions
+
+    monkeypatch.setattr(UpsertTable, "_scan", counting)
+    deliver(job, [flow(at=90), flow(start_ts=datetime(1970, 1, 1))])
+    assert max(scanned) == 5
+
+
+def test_an_hour_is_compacted_and_a_replay_finds_what_the_batch_found(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert_table, "MAX_PARTS", 3)
+    schema = {"start_ts": "timestamp_ntz", "src_ip": "string", "bytes": "bigint"}
+    table = UpsertTable(spark, str(tmp_path / "table"), schema, ["start_ts", "src_ip"], "start_ts")
+    touched = records(spark, [flow()]).select("start_ts")
+    table.upsert(records(spark, [flow("still", bytes=7), flow("busy", bytes=0)]), 0)
+    for batch_id in (1, 2, 3, 3, 4, 5, 5):
+        found = table.read_before(batch_id, touched).select("src_ip", "bytes")
+        assert rows_of(found) == [("busy", batch_id - 1), ("still", 7)]
+        table.upsert(records(spark, [flow("busy", bytes=batch_id)]), batch_id)
+    assert rows_of(table.read().select("src_ip", "bytes")) == [("busy", 5), ("still", 7)]
+    assert (table.versions().count(), len(table.superseded())) == (3, 6)
 
 
 def test_the_session_keeps_its_own_state_settings(spark, deliver, tmp_path):
@@ -107,3 +141,16 @@ def test_the_command_line_continues_a_view(spark, deliver, tmp_path, capsys):
     pq.write_table(arrow_table("flow_records", [flow(bytes=321)]), tmp_path / "inbox/late.parquet")
     cli.main(["live", "host_minutes", str(tmp_path / "inbox"), job.folder])
     assert "4321" in capsys.readouterr().out
+
+
+def test_reports_and_views_take_another_marker(spark, tmp_path, capsys):
+    rows = [flow("192.0.2.9"), flow(INNER)]
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("flow_records", rows), tmp_path / "inbox/first.parquet")
+    for command in (
+        ["run", "daily_peer_churn", write_tables(tmp_path, flow_records=rows)],
+        ["live", "host_sessions", str(tmp_path / "inbox"), str(tmp_path / "job")],
+    ):
+        cli.main([*command, "--marker", "192.0.2."])
+        printed = capsys.readouterr().out
+        assert "192.0.2.9" in printed and INNER not in printed
