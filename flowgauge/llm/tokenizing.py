@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import batched, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,19 +11,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flowgauge.llm.words import Words, offsets, ranges
+from flowgauge.llm.words import Words, as_list, offsets, ranges
 
 # A sentence ends at a line feed, or where whitespace follows this.
 _SENTENCE_END = r"""[.!?]["')\]]*"""
 _BREAK = re.compile(rf"{_SENTENCE_END}(?=\s)|\n", re.ASCII)
 
-# A tokenizer that gives this text the ids of its words one by one takes no notice of whitespace.
-_PROBE = " It's  a\tprobe,\r\n\n42 7 ... (of)\vwhite\fspace . "
+# A plain word is Latin-1 letters, which normalisation leaves alone, and then some punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = f"^[{_LETTERS}]+[!-&(-/:;?]*$"
 
-# The cache starts over when it holds this many words, and leaves out longer words than this.
-_CACHED_WORDS = 600_000
-_CACHED_WORD_BYTES = 64
-_WORDS_PER_CALL = 4096
+# A tokenizer that gives this text the same ids piece by piece takes no notice of whitespace or
+# case, and keeps punctuation apart from letters.
+_PROBE = " It's  a\tPROBE,\r\n\n42 7 ... (of)\vWhite\fspace . Élan!? Straße; x### don't. "
+
+# The cache drops its newer half when it holds this many pieces, and leaves out longer ones.
+_CACHED_PIECES = 800_000
+_CACHED_PIECE_BYTES = 64
+_PIECES_PER_CALL = 256
+
+_ID_BYTES = 4
 
 
 class Tokens(NamedTuple):
@@ -36,8 +44,9 @@ class Tokens(NamedTuple):
 class Encoder:
     """Encodes whole texts with a ``tokenizers`` definition, adding no special tokens.
 
-    If the tokenizer drops whitespace, a text's ids are those of its words, so each distinct word is
-    encoded only once. That is many times faster and gives the same ids.
+    If the tokenizer drops whitespace and case, a text's ids are those of its words and punctuation
+    one after another, so each distinct piece is encoded only once. That is many times faster and
+    gives the same ids. Any other tokenizer gets the texts as they are.
     """
 
     def __init__(self, definition: str) -> None:
@@ -45,34 +54,43 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache: dict[bytes, bytes] = {}
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        by_word = np.frombuffer(b"".join(self._encode_words(_PROBE.encode().split())), np.int32)
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+        probe = pa.array([_PROBE])
         added = self._tokenizer.get_added_tokens_decoder().values()
-        spaced_tokens = any(re.search(r"\s", token.content) for token in added)
-        self._by_word = whole == by_word.tolist() and not spaced_tokens
+        self._by_piece = all(re.fullmatch(r"[<\[]\S+", token.content) for token in added) and (
+            np.array_equal(self._piece_by_piece(probe).ids, self._text_by_text(probe).ids)
+        )
 
     def encode(self, texts: pa.Array) -> Tokens:
         """The tokens of the texts; null has none."""
-        return self._word_by_word(texts) if self._by_word else self._text_by_text(texts)
+        return self._piece_by_piece(texts) if self._by_piece else self._text_by_text(texts)
 
-    def _word_by_word(self, texts: pa.Array) -> Tokens:
+    def _piece_by_piece(self, texts: pa.Array) -> Tokens:
         words = Words.of(texts)
         codes, vocabulary = words.encode()
-        encoded = self._look_up(vocabulary.to_pylist())
-        table = np.frombuffer(b"".join(encoded), np.int32)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // table.itemsize
-        lengths = sizes[codes]
-        before = offsets(lengths)
+        pieces = pa.concat_arrays(_stems_and_tails(vocabulary)).dictionary_encode()
+        encoded = self._look_up(as_list(pieces.dictionary.view(pa.large_binary())))
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // _ID_BYTES
+        by_word = pieces.indices.to_numpy().reshape(2, -1).T.ravel()
+        table, sizes = _gather(np.frombuffer(b"".join(encoded), np.int32), sizes, by_word)
+        ids, lengths = _gather(table, sizes[0::2] + sizes[1::2], codes)
+
         closes = pc.match_substring_regex(vocabulary, f"{_SENTENCE_END}$")
         line_feeds = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
         opens = np.append(False, closes.to_numpy(zero_copy_only=False)[codes])
         opens[np.searchsorted(words.edges, line_feeds, "right") // 2] = True
-        ids = table[ranges(offsets(sizes)[codes], lengths)]
+        before = offsets(lengths)
         return Tokens(ids, before[words.bounds], before[opens])
 
     def _text_by_text(self, texts: pa.Array) -> Tokens:
         ids, ends, bounds = [], [], [0]
-        for text in texts.fill_null("").to_pylist():
+        for text in as_list(texts.cast(pa.large_binary()).fill_null(b"")):
+            text = text.decode(errors="replace")
             encoding = self._tokenizer.encode(text, add_special_tokens=False)
             starts = [start for start, _ in encoding.offsets]
             breaks = [found.end() for found in _BREAK.finditer(text)]
@@ -81,25 +99,50 @@ class Encoder:
             bounds.append(bounds[-1] + len(starts))
         return Tokens(np.concatenate(ids), np.array(bounds), np.concatenate(ends))
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        encoded = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for begin in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[begin : begin + _WORDS_PER_CALL]
-            fresh = self._encode_words([words[place] for place in places])
-            for place, ids in zip(places, fresh, strict=True):
-                encoded[place] = ids
-                if len(words[place]) <= _CACHED_WORD_BYTES:
-                    self._cache[words[place]] = ids
+    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece, as packed 32-bit integers."""
+        if len(self._cache) > _CACHED_PIECES:
+            # Common pieces are met early, so the older half is the more useful one.
+            self._cache = dict(islice(self._cache.items(), _CACHED_PIECES // 2))
+        encoded = list(map(self._cache.get, pieces))
+        missing = {
+            place: pieces[place].decode(errors="replace")
+            for place, ids in enumerate(encoded)
+            if ids is None
+        }
+        stems_last = sorted(missing, key=lambda place: missing[place].isalpha())
+        for places in batched(stems_last, _PIECES_PER_CALL):
+            ids, bounds = self._encode_pieces([missing[place] for place in places])
+            packed, cuts = ids.tobytes(), pairwise((bounds * _ID_BYTES).tolist())
+            for place, (begin, end) in zip(places, cuts, strict=True):
+                encoded[place] = packed[begin:end]
+                if len(pieces[place]) <= _CACHED_PIECE_BYTES:
+                    self._cache[pieces[place]] = encoded[place]
         return encoded
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, as packed 32-bit integers."""
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        cuts, packed = (offsets(counts) * ids.itemsize).tolist(), ids.tobytes()
-        return [packed[begin:end] for begin, end in zip(cuts, cuts[1:])]
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids and the pieces' offsets. Word-end marks save tracking where ids come from."""
+        if all(map(str.isalpha, pieces)):
+            (encoding,) = self._tokenizer.encode_batch_fast([" ".join(pieces)], False, False)
+            ids = np.array(encoding.ids, np.int32)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(pieces):
+                return ids, np.append(0, ends)
+        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
+        return np.array(encoding.ids, np.int32), offsets(counts)
+
+
+def _stems_and_tails(vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """A plain word's letters in lower case and its punctuation; any other word is all tail."""
+    words = vocabulary.view(pa.large_string())
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    plain = pc.if_else(is_plain, words, "")
+    stems = pc.utf8_lower(pc.ascii_rtrim(plain, "".join(map(chr, range(ord("!"), ord("A"))))))
+    return stems, pc.if_else(is_plain, pc.utf8_ltrim(plain, _LETTERS), words)
+
+
+def _gather(table: np.ndarray, sizes: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Some of the consecutive parts of ``table`` in a row, and their sizes."""
+    lengths = sizes[picks]
+    return table[ranges(offsets(sizes)[picks], lengths)], lengths

@@ -72,7 +72,7 @@ class Words:
     def of(cls, texts: pa.Array, word_bytes: bytes = NOT_WHITESPACE, lower: bool = False) -> Words:
         """Split at every byte outside ``word_bytes``. ``lower`` folds A to Z and nothing else."""
         encoded = texts.cast(pa.large_binary()).fill_null(b"")
-        data = b"\n".join([*encoded.to_pylist(), b""])
+        data = b"\n".join([*as_list(encoded), b""])
         data = data.lower() if lower else data
         text_starts = offsets(pc.binary_length(encoded).to_numpy() + 1)
         in_word = np.frombuffer(data.translate(word_bytes), bool)
@@ -119,7 +119,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         codes, vocabulary = self.encode()
-        return hash_each(vocabulary)[codes]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(vocabulary)), np.uint64)[codes]
 
     def cover(self, first_words: np.ndarray, end_words: np.ndarray) -> np.ndarray:
         """Marks the words inside any of some ranges, which may overlap."""
@@ -132,9 +132,9 @@ class Words:
         return np.diff(np.searchsorted(np.flatnonzero(marked), self.bounds))
 
 
-def hash_each(values: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each byte string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_pylist()), np.uint64, len(values))
+def as_list(strings: pa.Array) -> list:
+    """Strings or byte strings as Python objects, many times faster than ``to_pylist`` does it."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
 
 
 def cut_out(texts: pa.Array, words: Words, marked: np.ndarray) -> tuple[pa.Array, pa.Array]:
