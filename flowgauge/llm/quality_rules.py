@@ -13,17 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions.rows import computed_once, record
+from flowgauge.functions.rows import computed_once, let, record
 from flowgauge.llm.corpus import KEY, Corpus
-from flowgauge.llm.expressions import (
-    WORD,
-    has_word,
-    indexes,
-    let,
-    lines_of,
-    or_empty,
-    without_lines,
-)
+from flowgauge.llm.expressions import WORD, has_word, indexes, lines_of, or_empty, without_lines
 from flowgauge.operators.skew import salted_join
 from flowgauge.storage import write_table
 
@@ -38,9 +30,9 @@ class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
     A line is boilerplate if it is in more than ``max_line_documents`` documents of a host and in
-    more than ``max_line_percent`` of them. A document is depleted if boilerplate held more than
-    ``max_removed_percent`` of its words. Whatever its lines, it needs ``min_words`` words, and at
-    most ``max_repeat_percent`` of them may lie in repeated three-word windows.
+    more than ``max_line_percent`` of them. A document needs ``min_words`` words, of which at most
+    ``max_repeat_percent`` lie in repeated three-word windows. It is depleted if removing its
+    boilerplate leaves fewer than ``min_words``, or takes over ``max_removed_percent`` of them.
     """
 
     max_line_documents: int = 4
@@ -83,7 +75,8 @@ def apply_quality_rules(
     words, removed_words = counted["n_words"], F.zeroifnull("removed_words")
     repetitive = 100 * counted["n_repeat_words"] > limits.max_repeat_percent * words
     base_failed = (words < limits.min_words) | repetitive
-    depleted = 100 * removed_words > limits.max_removed_percent * words
+    mostly_removed = 100 * removed_words > limits.max_removed_percent * words
+    depleted = mostly_removed | (words - removed_words < limits.min_words)
     return corpus.finish(
         judged,
         text=without_lines("text", F.col("removed_lines")),
@@ -99,7 +92,7 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each document that has any, its ``removed_lines`` by number and their words."""
     normalised = F.regexp_replace(F.lower(F.array_join("words", " ")), "[0-9]+", "0")
     lines = write_table(
-        rows.select(*KEY, F.xxhash64("host").alias("host"), F.xxhash64("text").alias("page"), "text")
+        rows.withColumns({"host": F.xxhash64("host"), "page": F.xxhash64("text")})
         .select(*KEY, "host", "page", F.posexplode(lines_of("text")).alias("number", "line"))
         .withColumn("words", computed_once(F.regexp_extract_all("line", F.lit(WORD), 0)))
         .where(F.size("words") > 0)

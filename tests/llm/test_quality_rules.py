@@ -45,7 +45,7 @@ def test_statistics_of_odd_long_and_borderline_texts(spark):
 
 def test_lines_go_per_host_and_depleted_documents_are_rejected(spark, tiny_shards):
     banner = prose("banner", 60)
-    rows = [(at, f"{prose(at, 60)}\nPage  {at} of 99".upper(), None) for at in range(5)]
+    rows = [(at, f"{prose(at, 53 - at)}\nPage  {at} of 99".upper(), None) for at in range(5)]
     rows += [(at, f"{prose(at, 60)}\npage {at} of 9\npage 1 of 9", "four") for at in range(10, 14)]
     rows += [(at, f"{banner}\n{prose(at, 38 + at)}", "banner") for at in range(20, 25)]
     rows += [(at, prose("copied", 60), "mirror") for at in range(30, 40)]
@@ -55,9 +55,10 @@ def test_lines_go_per_host_and_depleted_documents_are_rejected(spark, tiny_shard
     result = in_order(judged)
     by_id = {row["doc_id"]: row for row in result}
     assert result[0] == result[1] and len(result) == len(rows)
-    assert {at for at, row in by_id.items() if row["n_removed_lines"]} == {*range(5), *range(20, 25)}
-    assert {at for at, row in by_id.items() if not row["kept"]} == {20, 21}
-    assert (by_id[3]["text"], by_id[3]["n_removed_words"]) == (prose(3, 60).upper(), 4)
+    cleaned = {at for at, row in by_id.items() if row["n_removed_lines"]}
+    assert cleaned == {*range(5), *range(20, 25)}
+    assert {at for at, row in by_id.items() if not row["kept"]} == {4, 20, 21}
+    assert (by_id[3]["text"], by_id[3]["n_removed_words"]) == (prose(3, 50).upper(), 4)
 
 
 def test_the_plan_on_the_corpus(spark, site_tables):
