@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched, groupby
 from urllib.parse import unquote
 
@@ -78,21 +78,21 @@ def format_conversations(
     )
     banded = _in_bands(rows, max_turns)
 
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for (conv_id, _), band in groupby(_rows(batches), lambda row: row[:2]):
+    def render(ordered: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, _), band in groupby(ordered, lambda row: row[:2]):
             *_, first_turn, conv_turns = next(band)
             for part in batched((row[2:4] for row in band), max_turns):
                 rendered = template.render(part, first_turn, conv_turns)
                 yield conv_id, first_turn, len(part), conv_turns, *rendered
                 first_turn += len(part)
 
-    header_first = F.isnull("conv_turns")
+    header_first, in_turn = F.isnull("conv_turns"), (F.asc_nulls_last("turn"), "role", "text")
     return (
         banded.unionByName(_band_headers(banded), allowMissingColumns=True)
         .repartition("conv_id", "band")
-        .sortWithinPartitions("conv_id", "band", header_first, F.asc_nulls_last("turn"), "role", "text")
+        .sortWithinPartitions("conv_id", "band", header_first, *in_turn)
         .select("conv_id", "band", "role", "text", "first_turn", "conv_turns")
-        .mapInArrow(lambda batches: _batches(render(batches), _RENDERED), from_arrow_schema(_RENDERED))
+        .transform(_map_rows, render, _RENDERED)
     )
 
 
@@ -105,8 +105,8 @@ def audit_chatml(rendered: DataFrame) -> DataFrame:
     stream.
     """
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(_rows(batches), lambda row: row[0]):
+    def audit(ordered: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, parts in groupby(ordered, lambda row: row[0]):
             turns, loss = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = chars = 0
             for _, text, loss_spans in parts:
@@ -121,9 +121,7 @@ def audit_chatml(rendered: DataFrame) -> DataFrame:
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
 
     def audited(parts: DataFrame) -> DataFrame:
-        return parts.select("conv_id", "text", "loss_spans").mapInArrow(
-            lambda batches: _batches(audit(batches), _AUDITED), from_arrow_schema(_AUDITED)
-        )
+        return _map_rows(parts.select("conv_id", "text", "loss_spans"), audit, _AUDITED)
 
     whole = F.col("n_turns") == F.col("conv_turns")
     divided = rendered.where(~whole).repartition("conv_id")
@@ -168,11 +166,14 @@ def _band_headers(banded: DataFrame) -> DataFrame:
     )
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+def _map_rows(
+    frame: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition's rows through ``convert``, in Arrow batches both ways."""
 
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for some in batched(convert(rows), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
 
-def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for some in batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
+    return frame.mapInArrow(in_batches, from_arrow_schema(schema))

@@ -123,7 +123,7 @@ def parse(source: str, constants: Mapping[str, Value]) -> Block:
 
 
 def _tokens(source: str) -> Iterator[Emit | Constant | str]:
-    """The text between tags as ``Emit``, literals as ``Constant``, and all else as it is written."""
+    """Text between tags as ``Emit``, literals as ``Constant``, and all else as it is written."""
     done = 0
     while opening := _OPENING.search(source, done):
         yield Emit(Constant(source[done : opening.start()]))

@@ -247,7 +247,8 @@ def _compile_statement(statement: Statement) -> _Step:
             value = _compile_expression(expression)
             return lambda turn, output: output.values.append(str(value(turn)))
         case If(test, then, otherwise):
-            holds, yes, no = _compile_expression(test), _compile_block(then), _compile_block(otherwise)
+            holds = _compile_expression(test)
+            yes, no = _compile_block(then), _compile_block(otherwise)
             return lambda turn, output: (yes if holds(turn) else no)(turn, output)
     body = _compile_block(statement.body)
 

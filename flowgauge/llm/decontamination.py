@@ -139,7 +139,8 @@ class _Phrases:
         matches = np.stack([first_rows, end_rows - first_rows, self.lengths[found]])
         (first_rows, counts, lengths), match_of = np.unique(matches, axis=1, return_inverse=True)
         positions = index.locate(ranges(first_rows, counts))
-        owners = np.searchsorted(words.bounds + np.arange(len(words.bounds)), positions, "right") - 1
+        text_starts = words.bounds + np.arange(len(words.bounds))
+        owners = np.searchsorted(text_starts, positions, "right") - 1
         hits = positions - owners
 
         known = earlier.flatten()

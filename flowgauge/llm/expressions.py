@@ -8,19 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flowgauge.functions.numbers import as_column
+from flowgauge.functions.rows import let
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITESPACE = " \t\n\v\f\r"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once.
-
-    Catalyst may inline a column into the lambda that uses it, and so recompute it per element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def indexes(count: Column) -> Column:
     """The integers from 0 up to but excluding ``count``."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(no_items("int"))

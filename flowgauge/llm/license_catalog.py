@@ -111,7 +111,8 @@ _LICENSES = (
 )
 
 _GRANT_VERBS = (
-    "(?:licensed|released|distributed|published|available|provided|shared|offered|covered|modify it)"
+    "(?:licensed|released|distributed|published|available"
+    "|provided|shared|offered|covered|modify it)"
 )
 
 # What comes before a licence's name in a sentence that grants it. The last form continues a grant

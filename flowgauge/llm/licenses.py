@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.numbers import any_of
-from flowgauge.functions.rows import computed_once
+from flowgauge.functions.rows import computed_once, let
 from flowgauge.llm.corpus import Corpus
-from flowgauge.llm.expressions import let, no_items, or_empty
+from flowgauge.llm.expressions import no_items, or_empty
 from flowgauge.llm.license_catalog import (
     ALL_RIGHTS_RESERVED,
     CATEGORIES,
@@ -25,6 +25,9 @@ from flowgauge.llm.license_catalog import (
 # A single line break does not end a sentence, because notices are usually wrapped.
 _SENTENCE_BREAK = r"[.!?]\s|\n[^\w\n]*+\n"
 
+# Applied in this order; "GPL-2.0+" becomes "gpl 2 0 or later".
+_SPELLINGS = {"licenc": "licens", r"(?<=\d)\+": " or later", "[^a-z0-9]+": " "}
+
 # A sentence that is not known but speaks like this breaks a run, and is reported.
 _LEGAL_WORDING = r"\b(?:licens|copyright|redistribut)"
 UNKNOWN = "unknown"
@@ -33,8 +36,8 @@ UNKNOWN = "unknown"
 def scan_licenses(documents: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     """Add what each document says about its licence, anywhere in its text.
 
-    - ``license_sentences``: the identifiers of its legal sentences, in order. A sentence that grants
-      a licence by name is ``grant:<licence>``, and one that is not known is ``unknown``.
+    - ``license_sentences``: the identifiers of its legal sentences, in order. One that grants a
+      licence by name is ``grant:<licence>``, and one that is not known is ``unknown``.
     - ``licenses``: the distinct licences that the rules find, in the order of the text. "All rights
       reserved" alone counts only if there is no other, since it heads many open licences.
     - ``license_category``: the most restrictive category among them; else ``unknown`` if there are
@@ -91,7 +94,7 @@ def _identify(text: Column, catalog: Catalog) -> Column:
 
 def _normalise(sentence: Column) -> Column:
     """Comment marks, quotes and wrapping vanish along with all other punctuation."""
-    for pattern, replacement in (("licenc", "licens"), (r"(?<=\d)\+", " or later"), ("[^a-z0-9]+", " ")):
+    for pattern, replacement in _SPELLINGS.items():
         sentence = F.regexp_replace(sentence, pattern, replacement)
     return F.trim(sentence)
 
@@ -101,7 +104,8 @@ def _apply_rules(sentences: Column, catalog: Catalog) -> Column:
     sequence = F.concat_ws(" ", F.lit(""), sentences)
     for rule in catalog.rules:
         steps = (
-            rf"(?: {step.rstrip('?')}\b){'?' * step.endswith('?')}" for step in rule.sentences.split()
+            rf"(?: {step.rstrip('?')}\b){'?' * step.endswith('?')}"
+            for step in rule.sentences.split()
         )
         sequence = F.regexp_replace(sequence, "".join(steps), f" grant:{rule.license}")
     reserved = F.array_contains(sentences, "rights_reserved")

@@ -100,7 +100,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, rules: PackingRules, pad_id: int = 0) -> DataFrame:
-    """One row for each sequence: its ``ids``, their unpadded ``length`` and its pieces' ``offsets``.
+    """One row per sequence: its ``ids``, their unpadded ``length`` and its pieces' ``offsets``.
 
     Sequences are padded to the full length, except those whose length is a power of two.
     """
@@ -166,7 +166,9 @@ def _comparable(ids: pa.Array, digests: pa.Array) -> np.ndarray:
     return np.asarray(np.rec.fromarrays([ids.to_numpy(), digests.to_numpy()], names=list(KEY)))
 
 
-def _runs(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _runs(
+    batches: Iterator[pa.RecordBatch], max_bytes: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Sorted rows regrouped by shard, and cut again whenever ``max_bytes`` have been reached."""
     held, current, used = [], -1, 0
     for batch in batches:
@@ -215,7 +217,7 @@ def _pack_run(
 
 
 def _token_stream(texts: pa.Array, encoder: Encoder, end_id: int) -> tuple[np.ndarray, ...]:
-    """All ids with an end id after each text, and the offsets of texts and sentence ends in them."""
+    """All ids with an end id after each text, and the offsets of texts and of sentence ends."""
     ids, bounds, sentence_ends, done = [], [np.zeros(1, np.int64)], [], 0
     for part in chunks(texts):
         tokens = encoder.encode(texts[part])

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions.rows import computed_once, record
+from flowgauge.functions.rows import computed_once, let, record
 from flowgauge.llm.corpus import Corpus
-from flowgauge.llm.expressions import indexes, let, or_empty, running
+from flowgauge.llm.expressions import indexes, or_empty, running
 from flowgauge.llm.pii_candidates import CERTAIN_KINDS, candidates, certain_spans
 from flowgauge.llm.pii_model import SpanModel, default_model
 
@@ -21,10 +21,10 @@ def redact_personal_data(documents: DataFrame, model: SpanModel | None = None) -
 
     A span has a ``kind``, a ``score``, and ``start`` and ``end`` in code points of the original
     text, the end excluded. Spans are ordered by start, longer ones first. Well-formed emails, IPv4
-    addresses, card numbers and international phone numbers are always taken, with score 1. The model
-    adds disguised emails, IPv6 addresses, IBANs, other cards and phones, national ids, secrets and
-    birth dates, unless they lie inside another span; of two equal ones the higher score stays.
-    Overlapping spans share one tag.
+    addresses, card numbers and international phone numbers are always taken, with score 1. The
+    model adds disguised emails, IPv6 addresses, IBANs, other cards and phones, national ids,
+    secrets and birth dates, unless they lie inside another span; of two equal ones the higher score
+    stays. Overlapping spans share one tag.
 
     Every row is judged on its own whole text, whatever its id. Null and empty texts have no spans
     and are unchanged. For other columns and empty tables see :mod:`flowgauge.llm.corpus`.
@@ -48,7 +48,8 @@ def redact_personal_data(documents: DataFrame, model: SpanModel | None = None) -
 def _without_nested(spans: Column) -> Column:
     def ranked(span: Column) -> Column:
         proposed = ~span.kind.isin(*CERTAIN_KINDS)
-        return record(start=span.start, end=-span.end, proposed=proposed, score=-span.score, span=span)
+        order = F.struct(span.start, -span.end, proposed, -span.score)
+        return record(order=order, span=span)
 
     def outermost(ordered: Column, reached: Column) -> Column:
         return F.filter(

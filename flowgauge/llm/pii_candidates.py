@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowgauge.functions.rows import record
-from flowgauge.llm.expressions import let, running
+from flowgauge.functions.rows import let, record
+from flowgauge.llm.expressions import running
 
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 32, 12
 

@@ -29,7 +29,7 @@ _PLACEHOLDER = re.compile(r"<(\w)(\d+)(?:-(\d+))?>")
 
 
 class _Family(NamedTuple):
-    """Formats that are personal in any prose, formats that are so only after a cue, and the cues."""
+    """Formats that are personal in any prose, those that are so only after a cue, and the cues."""
 
     kind: str
     evident: Sequence[str]
@@ -58,13 +58,24 @@ _FAMILIES = (
     ),
     _Family(
         "iban",
-        ("DE?? <d4> <d4> <d4> <d4> <d2>", "GB?? <u4> <d4> <d4> <d4> <d2>", "NL??<u4><d10>", "FR??<d23>"),
+        (
+            "DE?? <d4> <d4> <d4> <d4> <d2>",
+            "GB?? <u4> <d4> <d4> <d4> <d2>",
+            "NL??<u4><d10>",
+            "FR??<d23>",
+        ),
         (),
         ("IBAN: ", "transfer to ", "account "),
     ),
     _Family(
         "other_card",
-        ("37<d2> <d6> <d4>?", "34<d12>?", "4<d3>.<d4>.<d4>.<d3>?", "4<d14>?", "5<d3> <d4> <d4> <d3>?"),
+        (
+            "37<d2> <d6> <d4>?",
+            "34<d12>?",
+            "4<d3>.<d4>.<d4>.<d3>?",
+            "4<d14>?",
+            "5<d3> <d4> <d4> <d3>?",
+        ),
         (),
         ("card number ", "Amex: ", "pay by card "),
     ),
@@ -129,7 +140,7 @@ _UNITS = (" USD", " bytes", " views", " km")
 
 
 def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
-    """``count`` rows of ``text`` and the ``spans`` of personal data in it, the same for one seed."""
+    """``count`` rows of ``text`` and the ``spans`` of personal data in it, fixed by the seed."""
     draw = random.Random(seed)
     return spark.createDataFrame(pa.Table.from_pylist([_example(draw) for _ in range(count)]))
 

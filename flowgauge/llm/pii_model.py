@@ -73,9 +73,8 @@ def fit_span_model(
     growing = sample.where(~F.col("calibrates")).coalesce(1)
     if growing.isEmpty():
         raise ValueError("the examples hold no candidates to learn from")
-    boosted = GBTClassifier(maxIter=12, maxDepth=5, stepSize=0.4, minInstancesPerNode=5, seed=0).fit(
-        growing.select(array_to_vector(F.col("features")).alias("features"), "label")
-    )
+    learner = GBTClassifier(maxIter=12, maxDepth=5, stepSize=0.4, minInstancesPerNode=5, seed=0)
+    boosted = learner.fit(growing.withColumn("features", array_to_vector(F.col("features"))))
     terms = (
         f"{weight!r}D * {_tree_sql(_NODE.finditer(tree.toDebugString))}"
         for tree, weight in zip(boosted.trees, boosted.treeWeights, strict=True)
@@ -85,7 +84,7 @@ def fit_span_model(
     score = model.scores("array(features)")[0].alias("score")
     scored = sample.where("calibrates").select("kind", score, "label").collect()
     thresholds = {
-        kind: calibrate([(row.score, row.label) for row in scored if row.kind == kind], min_precision)
+        kind: calibrate([row[1:] for row in scored if row.kind == kind], min_precision)
         for kind in (generator.kind for generator in PROPOSERS)
     }
     return replace(model, thresholds=thresholds)

@@ -83,7 +83,9 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(read_table(spark, data_dir, "conversations"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     texts = _texts(spark, data_dir)
     return pack_documents(texts, tokenizer_file(tokenizer_dir), PACKING).drop("ids")
@@ -128,6 +130,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _listed(spans: Column) -> Column:
     def entry(span: Column) -> Column:
         label = F.concat_ws(":", span.kind, span.start, span.end)
-        return record(kind=F.array_position(F.lit(list(KINDS)), span.kind), at=span.start, label=label)
+        place = F.array_position(F.lit(list(KINDS)), span.kind)
+        return record(place=place, start=span.start, label=label)
 
     return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")

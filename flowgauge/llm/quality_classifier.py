@@ -60,7 +60,7 @@ def fit_quality_model(
     max_examples: int = 12_000,
     dimensions: int = 48,
 ) -> NeighbourModel:
-    """Embed the documents that ``labels`` marks, by ``doc_id``, with 0 or 1 in the column ``label``.
+    """Embed the documents that ``labels`` marks, by ``doc_id``, with 0 or 1 as ``label``.
 
     Term rarity is counted over all documents. The examples are at most ``max_examples`` labelled
     documents, chosen by hash, which bounds what is collected and broadcast. Null labels, null ids
@@ -85,7 +85,8 @@ def fit_quality_model(
 
     examples = (
         texts.join(F.broadcast(chosen), "doc_id")
-        .select(F.xxhash64("doc_id", "text").alias("draw"), "label", packed_terms("text").alias("terms"))
+        .select(F.xxhash64("doc_id", "text"), "label", packed_terms("text"))
+        .toDF("draw", "label", "terms")
         .distinct()
         .orderBy("draw")
         .limit(max_examples)

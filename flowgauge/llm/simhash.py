@@ -99,7 +99,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
             yield pa.record_batch({"src": values[roots[linked]], "dst": values[linked]})
 
     return (
-        fingerprints.select(F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"), "fingerprint")
+        fingerprints.select("fingerprint")
+        .withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>")))
         .repartition(*bucket)
         .sortWithinPartitions(*bucket, "fingerprint")
         .mapInArrow(search, "src bigint, dst bigint")

@@ -40,7 +40,7 @@ def digests(rows):
         turns = [(role or "", text or "") for _, _, role, text in turns]
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
-        whole_hash, loss_hash = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+        whole_hash, loss_hash = (hashlib.sha256(s.encode()).hexdigest() for s in (whole, loss))
         yield conv_id, len(turns), whole_hash, len(loss), loss_hash
 
 
@@ -73,7 +73,7 @@ def test_neither_filters_nor_neighbours_can_assemble_a_control_string():
     "source",
     [
         *map(in_loop, ["{{ m.__class__ }}", "{{ m.role.upper() }}", "{{ open }}", "{{ 'a' * 9 }}"]),
-        *map(in_loop, ["{{ '%9s' % m.role }}", "{{ loop.index % 0 }}", "{{ m.role + 1 }}", "{{ }}"]),
+        *map(in_loop, ["{{ '%9s' % 1 }}", "{{ loop.index % 0 }}", "{{ m.role + 1 }}", "{{ }}"]),
         *map(in_loop, ["{{ m.role | eval }}", "{% include 'x' %}", "{% if true %}", in_loop("")]),
         *["", "{{", "{# x", "{% for %}", "{{ m.role }}", in_loop("a") * 2],
     ],

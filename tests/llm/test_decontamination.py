@@ -48,7 +48,8 @@ def scan(texts, items, width):
 @given(st.lists(st.sampled_from([1, 2, 3, 70_000]), min_size=1, max_size=150), st.data())
 def test_the_index_finds_every_occurrence(symbols, data):
     text = [*symbols, 0]
-    assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
+    by_suffix = sorted(range(len(text)), key=lambda at: text[at:])
+    assert suffix_array(np.array(text)).tolist() == by_suffix
     phrase = data.draw(st.lists(st.sampled_from([*symbols, -1]), min_size=1, max_size=4))
     index = FMIndex(np.array(symbols))
     _, first, end = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))

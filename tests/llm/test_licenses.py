@@ -34,8 +34,8 @@ NOTICES = {
     GPL: (["LGPL-2.1-or-later"], "weak_copyleft"),
     "// SPDX-License-Identifier: GPL-2.0+ OR MIT": (["GPL-2.0-or-later", "MIT"], "copyleft"),
     "Released under GPLv3": (["GPL-3.0-only"], "copyleft"),
-    "Licensed under the MIT licence or the Apache License 2.0.": (["MIT", "Apache-2.0"], "permissive"),
-    "Shared under a Creative Commons Attribution-ShareAlike 4.0 licence": (["CC-BY-SA-4.0"], "copyleft"),
+    "Licensed under the MIT licence or Apache License 2.0.": (["MIT", "Apache-2.0"], "permissive"),
+    "Shared under Creative Commons Attribution-ShareAlike 4.0": (["CC-BY-SA-4.0"], "copyleft"),
     "Released under the MIT License.\nLicensed under CC BY-NC 4.0.": (
         ["MIT", "CC-BY-NC-4.0"],
         "restricted",
@@ -71,7 +71,8 @@ def test_the_plan_on_the_corpus(spark, site_tables):
         "All rights reserved.": ALL_RIGHTS_RESERVED,
     }
     corpus = in_order(plans.read_table(spark, site_tables, "documents"))
-    for row, source in zip(in_order(plans.document_licenses(spark, site_tables)), corpus, strict=True):
+    rows = in_order(plans.document_licenses(spark, site_tables))
+    for row, source in zip(rows, corpus, strict=True):
         stated = [name for line, name in lines.items() if line in source["text"]]
         if stated or " under " not in source["text"]:
             assert row["licenses"] == ",".join(stated)

@@ -18,7 +18,9 @@ def assert_matches_brute_force(rows, texts, min_lines):
         assert row["text"] == "\n".join(line for at, line in enumerate(own) if at not in repeated)
 
 
-@pytest.mark.parametrize(("min_lines", "gram_lines", "alphabet"), [(3, 2, "abcdefghij"), (6, 2, "abc")])
+@pytest.mark.parametrize(
+    ("min_lines", "gram_lines", "alphabet"), [(3, 2, "abcdefghij"), (6, 2, "abc")]
+)
 def test_exact_where_every_fingerprint_is_hot(spark, tiny_shards, min_lines, gram_lines, alphabet):
     draw = random.Random(min_lines)
     texts = ["\n".join(draw.choices(alphabet, k=draw.randint(1, 25))) for _ in range(50)]

@@ -34,7 +34,8 @@ def assert_holds_every_token_in_order(pieces, rows, length):
         ids, done = np.array([*ids, 1], "<u4"), 0
         while done < len(ids):
             piece = next(remaining)
-            assert (piece["doc_id"], piece["start"], piece["doc_tokens"]) == (doc_id, done, len(ids))
+            assert (piece["doc_id"], piece["start"]) == (doc_id, done)
+            assert piece["doc_tokens"] == len(ids)
             assert piece["ids_crc32"] == zlib.crc32(ids[done : done + piece["length"]])
             done += piece["length"]
         assert done == len(ids)
@@ -70,7 +71,8 @@ def test_the_encoder_agrees_with_the_tokenizer(monkeypatch, name):
     path = Path(os.environ["TOKENIZER_DIR"], name)
     encoder = Encoder(path.read_text())
     for _ in range(3):
-        texts = ["".join(draw.choices(parts, k=15)) for _ in range(300)] + ODD_TEXTS + [prose(0, 999)]
+        texts = ["".join(draw.choices(parts, k=15)) for _ in range(300)]
+        texts += [*ODD_TEXTS, prose(0, 999)]
         tokens = encoder.encode(pa.array(texts))
         found = [tokens.ids[begin:end].tolist() for begin, end in pairwise(tokens.bounds)]
         assert found == token_ids(texts, str(path))
@@ -105,6 +107,7 @@ def test_odd_rows_over_many_shards_whatever_the_partitioning(spark):
 def test_the_plan_on_the_corpus(spark, site_tables):
     corpus = in_order(plans.read_table(spark, site_tables, "documents"))
     pieces = in_sequence(plans.packed_pieces(spark, site_tables))
-    assert_holds_every_token_in_order(pieces, [(row["doc_id"], row["text"]) for row in corpus], 2048)
+    rows = [(row["doc_id"], row["text"]) for row in corpus]
+    assert_holds_every_token_in_order(pieces, rows, 2048)
     room = 2048 * len({piece["sequence_id"] for piece in pieces})
     assert sum(piece["length"] for piece in pieces) > 0.97 * room

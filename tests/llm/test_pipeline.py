@@ -21,7 +21,8 @@ def write_corpus(folder, texts, items):
         "n_chars": pa.array([len(text or "") for text in texts], pa.int64()),
     }
     pq.write_table(pa.table(columns), folder / "documents.parquet")
-    benchmark = {"item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, pa.string())}
+    item_ids = pa.array(range(len(items)), pa.int64())
+    benchmark = {"item_id": item_ids, "text": pa.array(items, pa.string())}
     pq.write_table(pa.table(benchmark), folder / "benchmark.parquet")
     return str(folder)
 

@@ -55,7 +55,8 @@ def test_tied_examples_all_vote_and_no_examples_give_one_half(spark):
 
 
 def test_held_out_accuracy_on_the_corpus(spark, site_tables):
-    labels = dict(plans.read_table(spark, site_tables, "labels").select("doc_id", "quality").collect())
+    labelled = in_order(plans.read_table(spark, site_tables, "labels"))
+    labels = {row["doc_id"]: row["quality"] for row in labelled}
     rows = in_order(plans.quality_scores(spark, site_tables))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in rows)
     for label in (0, 1):

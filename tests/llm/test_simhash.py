@@ -42,7 +42,8 @@ def all_close_pairs(values, distance=2):
 def assert_matches_brute_force(rows, texts):
     expected = [fingerprint(text) for text in texts]
     assert [row["fingerprint"] for row in rows] == [f"{value:016x}" for value in expected]
-    assert [row["component_id"] for row in rows] == components(len(texts), all_close_pairs(expected))
+    groups = components(len(texts), all_close_pairs(expected))
+    assert [row["component_id"] for row in rows] == groups
 
 
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
@@ -85,7 +86,7 @@ def test_groups_of_odd_long_and_much_copied_texts(spark, tiny_shards):
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 80) for seed in range(3))
     rows = [(4, first, "b"), (4, first, "a"), (9, first, "a"), (None, first, "a")]
-    rows += [(None, second, "a"), (None, second, "a"), (9, third, "a"), (2, None, "a"), (3, "", "a")]
+    rows += [(None, second, "a")] * 2 + [(9, third, "a"), (2, None, "a"), (3, "", "a")]
     kept = drop_near_duplicates(table(spark, DOCUMENTS.append(pa.field("id", pa.string())), rows))
     expected = [(2, None, "a"), (4, first, "a"), (9, third, "a"), (None, second, "a")]
     assert [tuple(row.values()) for row in in_order(kept)] == expected
