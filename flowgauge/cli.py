@@ -127,7 +127,8 @@ def _sink(spark: SparkSession, options: argparse.Namespace, site: Site) -> FileS
     if options.sink == "parquet":
         return ParquetTable(spark, options.destination)
     login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    properties = {key: value for key, value in (login | {"driver": options.driver}).items() if value}
+    given = {**login, "driver": options.driver}
+    properties = {key: value for key, value in given.items() if value}
     return DatabaseTable(spark, Connection(options.destination, properties), options.table)
 
 

@@ -38,7 +38,7 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 
 
 def wide_total(value: Column | str, where: Column | None = None) -> Column:
-    """As :func:`total`, for counters that a router reports: however corrupt, they cannot overflow."""
+    """As :func:`total`, for a router's counters: however corrupt they are, it cannot overflow."""
     return total(as_column(value).cast(WIDE_TOTAL), where)
 
 

@@ -41,7 +41,7 @@ class _Level(NamedTuple):
 
 
 class _Survey(NamedTuple):
-    """Each node's ``leader``, the ``best`` one for it and what that would ``gain`` in modularity."""
+    """Each node's ``leader``, the ``best`` one for it, and the ``gain`` in modularity from that."""
 
     nodes: DataFrame
     modularity: float

@@ -1,6 +1,6 @@
 """Exact order statistics of the 32 features.
 
-Both jobs rank a histogram instead of the rows. Equal values, above all the many zeros, collapse
+These jobs rank a histogram instead of the rows. Equal values, above all the many zeros, collapse
 before any shuffle, and the distinct values are ranked band by band in parallel.
 """
 
@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge import schemas
+from flowgauge.functions import clock
 from flowgauge.functions.addresses import scope
-from flowgauge.functions.numbers import total, weighted_deviation
+from flowgauge.functions.numbers import total, weighted_deviation, wide
+from flowgauge.functions.rows import each_of, record
 from flowgauge.models.vectors import DIMENSIONS, FEATURE_NAMES, Moments, training_rows
-from flowgauge.operators.skew import running_count
+from flowgauge.operators.skew import broadcast_if_small, running_count
 from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.storage import checkpoint, write_table
 
@@ -57,6 +59,44 @@ def feature_profile(
     )
 
 
+def feature_drift(features: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """How far each feature's distribution has moved since the day before, per day and scope.
+
+    ``drift`` is the two-sample Kolmogorov-Smirnov distance: the largest gap between the two days'
+    shares of rows up to any value. The gaps are summed as integers, so equal days give exactly 0.
+    Rows without a real minute, and days that follow an idle one, are left out.
+    """
+    day = clock.as_date(clock.read_minute_label("tstamp")).alias("day")
+    rows = write_table(training_rows(features).select("*", day).where(F.isnotnull("day")))
+    rows = rows.withColumn("scope", scope("keyIp", site))
+    comparison = ["feature_date", "scope"]
+
+    def on_both_days(counted: DataFrame, *keys: str) -> DataFrame:
+        sides = each_of(
+            record(feature_date="day", today="count", yesterday=0),
+            record(feature_date=F.date_add("day", 1), today=0, yesterday="count"),
+        )
+        per_day = counted.groupBy("day", "scope", *keys).count().select("scope", *keys, sides)
+        return per_day.groupBy(*comparison, *keys).sum("today", "yesterday")
+
+    sizes = on_both_days(rows).toDF(*comparison, "row_count", "previous_count")
+    sizes = broadcast_if_small(checkpoint(sizes.where("row_count > 0 AND previous_count > 0")))
+    lead = wide("today") * wide("previous_count") - wide("yesterday") * wide("row_count")
+    histogram = checkpoint(
+        on_both_days(rows.select("day", "scope", _cells()), "feature", "value")
+        .toDF(*comparison, "feature", "value", "today", "yesterday")
+        .join(sizes, comparison)
+        .withColumn("lead", lead)
+    )
+    widest = F.max(F.abs("running")).cast("double") / F.col("row_count") / F.col("previous_count")
+    return (
+        running_count(histogram, [*comparison, "feature"], "value", "lead")
+        .groupBy(*comparison, "feature", "row_count", "previous_count")
+        .agg(widest.alias("drift"))
+        .withColumn("feature", F.get(F.lit(FEATURE_NAMES), "feature"))
+    )
+
+
 def feature_correlations(features: DataFrame) -> DataFrame:
     """Spearman's rank correlation of each pair of features; null if either is constant.
 

@@ -142,7 +142,8 @@ class NeighbourSearch:
             visits = tile["visits"].to_numpy()
             # Measuring from a resident keeps tiny differences from drowning in large products.
             vectors = vectors - vectors[np.argmin(visits)]
-            return compare(tile.filter(visits), vectors[visits], tile.filter(~visits), vectors[~visits])
+            hosts, others = tile.filter(visits), tile.filter(~visits)
+            return compare(hosts, vectors[visits], others, vectors[~visits])
 
         tiles = dealt.unionByName(repeated, allowMissingColumns=True).groupBy("cell", "tile")
         return tiles.applyInArrow(in_tile, schema)
@@ -174,7 +175,9 @@ def _router() -> _Comparison:
     away, and no member of the other cell can be nearer than that.
     """
 
-    def route(hosts: pa.Table, points: np.ndarray, pivots: pa.Table, centres: np.ndarray) -> pa.Table:
+    def route(
+        hosts: pa.Table, points: np.ndarray, pivots: pa.Table, centres: np.ndarray
+    ) -> pa.Table:
         excess = np.square(centres).sum(axis=1) - 2 * points @ centres.T
         near = np.zeros(excess.shape, bool)
         if len(pivots):
@@ -193,7 +196,9 @@ def _router() -> _Comparison:
 def _matcher(keep: int) -> _Comparison:
     """Finds the ``keep`` residents nearest to each visitor."""
 
-    def match(hosts: pa.Table, points: np.ndarray, others: pa.Table, sought: np.ndarray) -> pa.Table:
+    def match(
+        hosts: pa.Table, points: np.ndarray, others: pa.Table, sought: np.ndarray
+    ) -> pa.Table:
         # The squared distance, less a term that is the same along a visitor's whole row.
         remoteness = np.square(sought).sum(axis=1) - 2 * points @ sought.T
         count = min(keep, len(others))

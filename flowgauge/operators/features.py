@@ -13,7 +13,7 @@ from flowgauge.functions import clock
 from flowgauge.functions.addresses import scope, touches_monitored
 from flowgauge.functions.numbers import MAX_BIGINT, div, increments, wide
 from flowgauge.functions.rows import either, let, record
-from flowgauge.schemas import DIRECTIONS, RECEIVED, SENT, DirectionColumns
+from flowgauge.schemas import RECEIVED, SENT, DirectionColumns
 from flowgauge.settings import DEFAULT_SITE, Site
 
 # The columns of a flow on which its features depend.
@@ -164,7 +164,7 @@ def _huge_byte_features(names: DirectionColumns) -> Column:
         return record(
             rate=F.when(total < F.lit(Decimal(60 * (MAX_BIGINT + 1))), div(total, 60)),
             mean=mean,
-            variance=F.coalesce(let(exact, lambda spread: _floored_quotient(spread, flows)), rounded),
+            variance=F.coalesce(let(exact, lambda value: _floored_quotient(value, flows)), rounded),
         )
 
     return let(div(total, flows), about)

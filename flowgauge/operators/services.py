@@ -1,4 +1,4 @@
-"""Combinations of well-known services that hosts use together."""
+"""The services that hosts offer, and the combinations of services that they use."""
 
 from __future__ import annotations
 
@@ -8,11 +8,48 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions.addresses import LAST_WELL_KNOWN_PORT, port_number
+from flowgauge.functions.addresses import LAST_WELL_KNOWN_PORT, is_monitored, port_number
 from flowgauge.operators.skew import salted_join
+from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.storage import checkpoint, checkpoint_with
 
 
+def service_inventory(
+    connections: DataFrame, host_roles: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """The TCP and UDP ports on which monitored hosts have answered another host.
+
+    ``connections`` are two-way connections. Clients and times cover the answered ones only, so a
+    scan neither creates a service nor counts as its use. Connections are first totalled per client,
+    which spreads a busy service over all tasks.
+    """
+    service, replied = ["server_ip", "protocol", "server_port"], F.col("server_flows") > 0
+    served = F.col("answered") > 0
+    services = (
+        connections.where(F.col("protocol").isin("TCP", "UDP") & F.isnotnull("server_port"))
+        .where(is_monitored("server_ip", site) & (F.col("server_ip") != F.col("client_ip")))
+        .groupBy(*service, "client_ip")
+        .agg(
+            F.count_if(replied).alias("answered"),
+            F.count_if(~replied).alias("unanswered"),
+            F.min(F.when(replied, F.col("start_ts"))).alias("first_ts"),
+            F.max(F.when(replied, F.col("end_ts"))).alias("last_ts"),
+        )
+        .groupBy(*service)
+        .agg(
+            F.sum("answered").alias("answered"),
+            F.sum("unanswered").alias("unanswered"),
+            F.count_if(served).alias("clients"),
+            F.count_if(served & ~is_monitored("client_ip", site)).alias("outside_clients"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
+    )
+    roles = host_roles.select(F.col("host_ip").alias("server_ip"), "host_role")
+    found = services.where(F.col("clients") > 0).join(roles, "server_ip", "left")
+    return found.select(*service, "host_role", *services.drop(*service).columns)
+
+
 def frequent_port_sets(
     records: DataFrame, max_size: int = 4, min_hosts: int = 5, min_percent: int = 1
 ) -> DataFrame:

@@ -28,6 +28,11 @@ def feature_profile(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SIT
     return distributions.feature_profile(read_features(spark, data_dir), site)
 
 
+def feature_drift(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """How far each feature moves from one day to the next, which is when models go stale."""
+    return distributions.feature_drift(read_features(spark, data_dir), site)
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of every pair of features, to find redundant ones."""
     return distributions.feature_correlations(read_features(spark, data_dir))

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.operators import history, quality
+from flowgauge.operators.anonymizing import anonymize_records
 from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.sources.tables import read_features, read_lines, read_records
 from flowgauge.storage import write_table
 
+log = logging.getLogger(__name__)
+
+EXPORT_KEY_VARIABLE = "FLOWGAUGE_EXPORT_KEY"
+_TRIAL_KEY = "for trials only"
+
 
 def log_file_quality(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each log's line counts and rejects, and whether it is as long as it says it is."""
@@ -50,3 +59,22 @@ def hourly_feature_rollup(
 def dense_host_series(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Gap-free minute series per monitored host and hour, for time-series algorithms."""
     return history.dense_host_series(read_features(spark, data_dir), site)
+
+
+def anonymized_flow_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    key: str | None = None,
+    site: Site = DEFAULT_SITE,
+) -> DataFrame:
+    """Write the decoded records with pseudonyms for addresses, keeping the subnet structure.
+
+    The key is the argument or else ``$FLOWGAUGE_EXPORT_KEY``. With neither, a public trial key is
+    used and a warning logged: anyone can reverse such an export.
+    """
+    key = key or os.environ.get(EXPORT_KEY_VARIABLE)
+    if not key:
+        log.warning("%s is not set, so this export is not safe to share", EXPORT_KEY_VARIABLE)
+    exported = anonymize_records(read_records(spark, data_dir), key or _TRIAL_KEY, site)
+    return write_table(exported, output)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowgauge.operators import detection, incidents, peers, services
+from flowgauge.operators import detection, incidents, peers, services, triage
+from flowgauge.operators.connections import two_way_connections
 from flowgauge.settings import DEFAULT_SITE, Site
 from flowgauge.sources.tables import read_records, read_table
+from flowgauge.storage import write_table
 
 
 def scan_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +50,18 @@ def similar_hosts(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE)
 def frequent_port_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of well-known services that hosts commonly use together."""
     return services.frequent_port_sets(read_records(spark, data_dir))
+
+
+def alert_triage(
+    spark: SparkSession, data_dir: str, output: str | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Store all detectors' alerts, merge them into cases, and match those with the tickets."""
+    alerts = write_table(triage.gather_alerts(read_records(spark, data_dir), site), output)
+    tickets = read_table(spark, data_dir, "incidents")
+    return triage.match_tickets(triage.merge_into_cases(alerts), tickets)
+
+
+def service_inventory(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The services that monitored hosts really offer, and which of them answer outsiders."""
+    connections = two_way_connections(read_records(spark, data_dir))
+    return services.service_inventory(connections, read_table(spark, data_dir, "host_roles"), site)

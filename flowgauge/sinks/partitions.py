@@ -34,7 +34,8 @@ def replace_partitions(rows: DataFrame, path: str, kind: str, partitions: DataFr
     """
     columns, written = partitions.columns, Observation()
     filled = F.collect_set(F.array(*columns)).alias("filled")
-    overwrite_partitions(rows.hint("rebalance", *columns).observe(written, filled), path, kind, columns)
+    laid_out = rows.hint("rebalance", *columns).observe(written, filled)
+    overwrite_partitions(laid_out, path, kind, columns)
     unfilled = set(map(tuple, partitions.collect())) - set(map(tuple, written.get["filled"]))
     nothing = rows.drop(*columns).limit(0)
 

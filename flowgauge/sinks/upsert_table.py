@@ -31,8 +31,8 @@ class UpsertTable:
     Rows lie in a folder for each ``hour`` of that column, counted from 1970. There, batch N writes
     its rows as the part ``N-changes``; written again, it replaces that part. So a write costs what
     it changes, however old the rows are. When an hour has many parts, the batch also writes
-    ``N-base``, the hour's rows as it found them. Readers start from the newest base, and a replay of
-    the batch finds the same rows with or without it.
+    ``N-base``, the hour's rows as it found them. Readers start from the newest base, and a replay
+    of the batch finds the same rows with or without it.
     """
 
     spark: SparkSession
@@ -53,7 +53,8 @@ class UpsertTable:
                 self._as_part(base, batch_id - 1, f"{batch_id}-base")
             )
             folders = ["hour", "part"]
-            overwrite_partitions(labelled.hint("rebalance", *folders), self.path, "parquet", folders)
+            laid_out = labelled.hint("rebalance", *folders)
+            overwrite_partitions(laid_out, self.path, "parquet", folders)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The newest version of each key, among the versions that meet ``where``."""

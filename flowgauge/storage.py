@@ -88,7 +88,7 @@ def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterato
 
 
 def append_file(spark: SparkSession, folder: str, rows: pa.Table) -> None:
-    """Add a few rows to a Parquet table without a Spark job. The file appears whole or not at all."""
+    """Add a few rows to a Parquet table without a Spark job; the file appears all at once."""
     content, name = pa.BufferOutputStream(), f"part-{uuid.uuid4().hex}.parquet"
     pq.write_table(rows, content)
     file_system, hidden = locate(spark, f"{folder}/_{name}")

@@ -71,7 +71,8 @@ class LiveUnansweredFlows(LiveJob):
             near = arrived.select("pair_hash", F.explode(F.array(*around)).alias("slot_start"))
             waiting = self.table.read_before(batch_id, near).where(~F.col("answered"))
             slots, heaviest = checkpoint_with(
-                _add_up(self.slots.read_before(batch_id, near), arrived), F.zeroifnull(F.max("rows"))
+                _add_up(self.slots.read_before(batch_id, near), arrived),
+                F.zeroifnull(F.max("rows")),
             )
             self.slots.upsert(slots.where("changed"), batch_id)
 

@@ -182,6 +182,7 @@ def _features(chance: random.Random) -> list[dict]:
         for _ in range(300)
     ]
     unsound = [{"bBytes": -61}, {"Favgduration": math.nan}, {"stdLenFqsm": math.inf}, {}]
+    rows += [row | {"tstamp": "2024-02-28-00:00"} for row in rows[:40]]
     return rows + rows[:20] + [feature_row(filename=f"x{n}", **v) for n, v in enumerate(unsound)]
 
 

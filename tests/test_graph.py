@@ -79,7 +79,8 @@ def test_communities_recover_planted_groups_despite_a_gateway(spark, tiny_shards
 def test_no_further_sweep_would_raise_modularity(spark, monkeypatch):
     chance = random.Random(11)
     hosts = [f"h{n:02}" for n in range(60)]
-    pairs = [(a, b) for a, b in combinations(hosts, 2) if chance.random() < 0.02 + 0.3 * (a[1] == b[1])]
+    possible = combinations(hosts, 2)
+    pairs = [(a, b) for a, b in possible if chance.random() < 0.02 + 0.3 * (a[1] == b[1])]
     move_nodes, levels = communities._move_nodes, []
 
     def remember(*arguments):
@@ -99,7 +100,8 @@ def test_no_further_sweep_would_raise_modularity(spark, monkeypatch):
         reached = modularity({host: leaders[node] for host, node in node_of.items()})
         for mover, target in product(leaders, set(leaders.values())):
             moved = leaders | {mover: target}
-            assert modularity({host: moved[node] for host, node in node_of.items()}) < reached + 1e-9
+            after = modularity({host: moved[node] for host, node in node_of.items()})
+            assert after < reached + 1e-9
         node_of = {host: leaders[node] for host, node in node_of.items()}
     assert all(node == leader for node, leader in leaders.items())
     assert modularity(final) == pytest.approx(reached)

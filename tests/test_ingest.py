@@ -186,7 +186,7 @@ def test_rows_doubled_by_a_repeated_task_do_not_stay(spark, job, logs, database,
 
 def test_odd_addresses_come_back_and_survive_a_failed_strict_backfill(job_with_any_sink, logs):
     job, addresses = job_with_any_sink, [f"#{INNER}", f'"{INNER},\\', INNER + "9" * 10_000]
-    write_logs(logs, {"nfcapd.1": [line(ends=f"{address}:1 -> {address}:2") for address in addresses]})
+    write_logs(logs, {"nfcapd.1": [line(ends=f"{host}:1 -> {host}:2") for host in addresses]})
     job.run()
     write_logs(logs, {"nfcapd.1": log_of(1), "nfcapd.damaged": [line(duration="soon")]})
     with pytest.raises(PySparkException, match="nfcapd.damaged"):
@@ -273,7 +273,7 @@ def test_an_archive_is_read_once_however_many_groups_it_takes(spark, job):
 
 
 def test_groups_of_a_folder_are_bounded_by_bytes(job, logs):
-    write_logs(logs, {"nfcapd.1": ["a" * 9], "nfcapd.2": ["b"], "nfcapd.3": ["c"], "nfcapd.4": ["dd"]})
+    write_logs(logs, {f"nfcapd.{n}": ["x" * size] for n, size in enumerate([9, 1, 1, 2])})
     folder = replace(job.logs, bytes_per_group=5)
     groups = folder.groups(folder.filenames(), 10, lambda lines: lines)
     assert [len(group.filenames) for group in groups] == [1, 2, 1]
@@ -287,7 +287,8 @@ def test_a_watch_takes_empty_logs_and_those_that_arrive_meanwhile(spark, job, lo
 
     write_logs(logs, {"nfcapd.1": log_of(1), "nfcapd.empty": []})
     (logs / "nfcapd.loop").symlink_to(logs)
-    watch_logs(replace(job, ledger=DeliveringLedger(spark, job.ledger.path)), str(tmp_path / "state"))
+    delivering = replace(job, ledger=DeliveringLedger(spark, job.ledger.path))
+    watch_logs(delivering, str(tmp_path / "state"))
     assert committed_names(job) == ["nfcapd.1", "nfcapd.12:05", "nfcapd.empty"]
     assert sent_bytes(job.results) == [("nfcapd.1", 1), ("nfcapd.12:05", 2)]
 

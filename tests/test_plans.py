@@ -31,6 +31,7 @@ ON_REAL_TRAFFIC = [
     "ledger_entries",
     "missing_capture_slots",
     "feature_table_audit",
+    "feature_drift",
     "network_traffic_matrix",
     "heavy_prefixes",
     "smoothed_host_baseline",

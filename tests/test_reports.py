@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import accumulate
 
 import pytest
 
 from flowgauge import parse_flows
-from flowgauge.operators import connections, detection, host_series, peers, quality, traffic
+from flowgauge.models.distributions import feature_drift
+from flowgauge.operators import connections, detection, host_series, peers, quality, traffic, triage
 from flowgauge.operators.incidents import incident_contacts
-from tests.building import INNER, NOON, OUTER, flow, line, lines, records, table
+from tests.building import INNER, NOON, OUTER, feature_row, flow, line, lines, records, table
 from tests.comparing import rows_of
 
 HUGE = 2**63 - 1
@@ -24,8 +26,8 @@ def reply(seconds: float, **changes) -> dict:
     return flow(OUTER, INNER, seconds, src_port="443", dst_port="40000", **changes)
 
 
-def collected(frame, *columns: str) -> list[tuple]:
-    return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+def collected(frame) -> list[tuple]:
+    return sorted(map(tuple, frame.collect()))
 
 
 def test_a_gap_of_exactly_a_minute_keeps_a_connection_open(spark):
@@ -49,7 +51,8 @@ def test_fifteen_sources_flood_a_minute_and_fourteen_end_the_episode(spark):
         for minute, bots in sources.items()
         for n in bots
     ]
-    flows += [flow("large", INNER, 120, packets=4), flow("udp", INNER, 120, packets=1, protocol="UDP")]
+    flows.append(flow("large", INNER, 120, packets=4))
+    flows.append(flow("udp", INNER, 120, packets=1, protocol="UDP"))
     assert collected(detection.flood_episodes(records(spark, flows))) == [
         (INNER, at(0), at(60), 31, 26, 16, 62),
         (INNER, at(180), at(180), 15, 15, 15, 30),
@@ -73,7 +76,7 @@ def test_a_beacon_needs_ten_contacts_and_four_fifths_of_steady_gaps(spark):
         "unsteady": [100] * 6 + [90, 111, 89, 111],
         "brief": [100] * 8 + [0],
     }
-    flows = [flow(INNER, name, sum(own[:n])) for name, own in gaps.items() for n in range(len(own) + 1)]
+    flows = [flow(INNER, to, time) for to in gaps for time in accumulate(gaps[to], initial=0)]
     assert collected(detection.beaconing_pairs(records(spark, flows))) == [
         (INNER, "steady", "443", 11, 8, 100.0, at(0), at(1000))
     ]
@@ -110,7 +113,7 @@ def test_rolling_windows_count_idle_minutes(spark):
 
 def test_the_billing_rate_is_the_274th_of_288_windows(spark):
     busy = {"10.202.113.1": 15, "11.202.113.1": 14}
-    flows = [flow(host, at=300 * n, bytes=300 * (n + 1)) for host in busy for n in range(busy[host])]
+    flows = [flow(ip, at=300 * n, bytes=300 * (n + 1)) for ip in busy for n in range(busy[ip])]
     assert collected(traffic.subnet_peak_rates(records(spark, flows))) == [
         ("10.202.113", NOON.date(), "sent", pytest.approx(8 * 120 / 288), 8.0, 120.0, at(4200)),
         ("11.202.113", NOON.date(), "sent", pytest.approx(8 * 105 / 288), 0.0, 112.0, at(3900)),
@@ -167,6 +170,39 @@ def test_lateness_counts_whole_minutes_before_the_file_opened(spark):
     ]
 
 
+def test_alerts_that_share_an_instant_are_one_case(spark):
+    spans = [("sweep", 0, 300), ("sweep", 0, 300), ("beacon", 300, 310), ("flood", 310.001, 400)]
+    rows = [{"kind": k, "host_ip": "a", "begin_ts": at(x), "end_ts": at(y)} for k, x, y in spans]
+    alerts = table(spark, "incidents", rows).withColumnsRenamed(
+        {"begin_ts": "first_ts", "end_ts": "last_ts"}
+    )
+    tickets = [
+        {"incident_id": 1, "host_ip": "a", "begin_ts": at(400)},
+        {"incident_id": 2, "host_ip": "a", "begin_ts": at(-9), "end_ts": at(-0.001)},
+    ]
+    cases = triage.merge_into_cases(alerts)
+    found = triage.match_tickets(cases, table(spark, "incidents", tickets))
+    assert [tuple(row) for row in found.orderBy("outcome").collect()] == [
+        ("a", at(310.001), at(400), 1, ["flood"], 1, "confirmed"),
+        ("a", None, None, None, None, 2, "missed"),
+        ("a", at(0), at(310), 3, ["beacon", "sweep"], None, "unticketed"),
+    ]
+
+
+def test_drift_is_the_widest_gap_between_two_days(spark):
+    days = {"01": [1, 2, 3, 4], "02": [3, 9], "04": [5]}
+    rows = [
+        feature_row(tstamp=f"2024-03-{day}-00:0{n}", fBytes=size)
+        for day, sizes in days.items()
+        for n, size in enumerate(sizes)
+    ]
+    drift = feature_drift(table(spark, "stored_features", rows)).where("feature LIKE '_bytes'")
+    assert collected(drift) == [
+        (date(2024, 3, 2), "inner", "bbytes", 2, 4, 0.0),
+        (date(2024, 3, 2), "inner", "fbytes", 2, 4, 0.5),
+    ]
+
+
 def test_a_corrupt_counter_stops_no_report(spark):
     log = [line(counts=f"1 {HUGE} 1"), line(ends=f"{OUTER}:1 -> 10.59.67.2:2", counts="1 10 1")]
     talkers = traffic.top_talkers(parse_flows(lines(spark, log)))

@@ -63,7 +63,7 @@ def test_a_top_list_is_cut_before_the_shuffle_and_scans_once(spark, awkward_tabl
 
 
 @pytest.mark.parametrize("plan", [ledger.unprocessed_lines, ledger.committed_features])
-def test_rows_are_never_shuffled_by_file_name_alone(spark, awkward_tables, plan_of, monkeypatch, plan):
+def test_no_row_is_shuffled_by_file_name_alone(spark, awkward_tables, plan_of, monkeypatch, plan):
     broadcast = plan(spark, awkward_tables)
     assert "hashpartitioning" not in plan_of(broadcast)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
