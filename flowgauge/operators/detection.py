@@ -182,9 +182,7 @@ def volume_spikes(
         .select(
             "host_ip",
             clock.as_timestamp("minute").alias("minute_start"),
-            "sent_bytes",
-            "median_bytes",
-            "mad_bytes",
+            *(narrow(name).alias(name) for name in ("sent_bytes", "median_bytes", "mad_bytes")),
         )
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowgauge import schemas
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import is_monitored
-from flowgauge.functions.numbers import div
+from flowgauge.functions.numbers import narrow, wide_total
 from flowgauge.functions.rows import computed_once
 from flowgauge.schemas import RECEIVED, SENT, DirectionColumns
 from flowgauge.settings import DEFAULT_SITE, Site
@@ -35,15 +35,16 @@ def _merged_features(names: DirectionColumns) -> dict[str, Column]:
         """The extremes of a minute without flows are placeholders, not measurements."""
         return F.when(F.col(names.flows) > 0, F.col(column))
 
-    flows = F.sum(names.flows)
+    flows, total_bytes = F.sum(names.flows), wide_total(names.bytes)
+    mean = narrow((total_bytes - total_bytes % flows) / flows)
     return {
         names.flows: flows,
-        names.packets: F.sum(names.packets),
-        names.bytes: F.sum(names.bytes),
+        names.packets: narrow(wide_total(names.packets)),
+        names.bytes: narrow(total_bytes),
         names.total_seconds: F.sum(names.total_seconds),
         names.min_size: F.coalesce(F.min(if_active(names.min_size)), F.lit(0)),
         names.max_size: F.coalesce(F.max(if_active(names.max_size)), F.lit(0)),
-        names.mean_size: F.when(flows > 0, div(F.sum(names.bytes), flows)).otherwise(0),
+        names.mean_size: F.when(flows > 0, mean).otherwise(0),
     }
 
 
@@ -57,11 +58,10 @@ def dense_host_series(features: DataFrame, site: Site = DEFAULT_SITE) -> DataFra
 
     def series(measure: str) -> Column:
         minutes = F.sequence(F.col("hour"), F.col("hour") + clock.HOUR - 1, F.lit(clock.MINUTE))
-        return F.transform(
-            minutes, lambda at: F.coalesce(F.try_element_at("active", at)[measure], F.lit(0))
-        )
+        found = F.transform(minutes, lambda minute: F.try_element_at("active", minute))
+        return F.transform(found, lambda sums: F.when(sums.isNull(), 0).otherwise(sums[measure]))
 
-    sums = F.struct(*(F.sum(value).alias(name) for name, value in measures.items()))
+    sums = F.struct(*(narrow(wide_total(value)).alias(name) for name, value in measures.items()))
     per_minute = (
         features.where(is_monitored("keyIp", site))
         .distinct()

@@ -35,11 +35,11 @@ _NEGLIGIBLE_WEIGHT = 1e-40
 
 
 def sent_bytes_per_minute(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """``sent_bytes`` of each monitored ``host_ip`` in each end ``minute`` in which it sent any."""
+    """The wide ``sent_bytes`` of each monitored ``host_ip`` in each end ``minute`` with any."""
     return (
         records.where(is_monitored("src_ip", site) & (F.col("bytes") > 0))
         .groupBy(F.col("src_ip").alias("host_ip"), clock.end_window(clock.MINUTE).alias("minute"))
-        .agg(F.sum("bytes").alias("sent_bytes"))
+        .agg(wide_total("bytes").alias("sent_bytes"))
     )
 
 
@@ -49,9 +49,10 @@ def packet_length_features(records: DataFrame, site: Site = DEFAULT_SITE) -> Dat
     The standard features measure bytes per flow. Here every packet of a flow is taken to be of
     the flow's mean length, so a flow weighs as much as it has packets.
     """
-    length, packets = F.col("length"), F.sum("packets")
-    whole_length = div("bytes", "packets")
-    buckets = increments([*(total("packets", whole_length < n) for n in SIZE_LIMITS), packets])
+    length, packets = F.col("length"), wide_total("packets")
+    whole_length, weight = div("bytes", "packets"), F.col("packets").cast("double")
+    shorter = (wide_total("packets", whole_length < limit) for limit in SIZE_LIMITS)
+    buckets = map(narrow, increments([*shorter, packets]))
     bucket_names = [*(f"under_{limit}" for limit in SIZE_LIMITS), f"from_{SIZE_LIMITS[-1]}"]
     return (
         records.where((F.col("packets") > 0) & (F.col("bytes") >= 0))
@@ -63,12 +64,12 @@ def packet_length_features(records: DataFrame, site: Site = DEFAULT_SITE) -> Dat
             direction_name().alias("direction"),
         )
         .agg(
-            packets.alias("packets"),
-            (packets / 60).alias("packets_per_second"),
+            narrow(packets).alias("packets"),
+            (packets.cast("double") / 60).alias("packets_per_second"),
             F.min(length).alias("min_length"),
             F.max(length).alias("max_length"),
             (F.sum(F.col("bytes").cast("double")) / packets).alias("mean_length"),
-            zero_below(weighted_deviation(length, F.col("packets")), 0.001).alias("std_length"),
+            zero_below(weighted_deviation(length, weight), 0.001).alias("std_length"),
             *(count.alias(name) for name, count in zip(bucket_names, buckets, strict=True)),
         )
     )
@@ -207,6 +208,9 @@ def smoothed_host_baseline(
         .withColumn("baseline", baseline)
         .where(F.col("minute") >= F.col("block"))
         .select(
-            "host_ip", clock.as_timestamp("minute").alias("minute_start"), "sent_bytes", "baseline"
+            "host_ip",
+            clock.as_timestamp("minute").alias("minute_start"),
+            narrow("sent_bytes").alias("sent_bytes"),
+            "baseline",
         )
     )

@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from flowgauge.functions import clock
 from flowgauge.functions.numbers import narrow, wide_total
 from flowgauge.functions.rows import both_ends
-from flowgauge.operators.skew import broadcast_if_small
+from flowgauge.operators.skew import broadcast_if_small, salted_join
 from flowgauge.storage import write_table
 
-# The rows of one host in one hour are dealt among this many tasks.
-_SHARDS = 32
-
 _CELL = ["host_ip", "start_hour", "end_hour"]
 
 
@@ -48,11 +45,10 @@ def incident_contacts(incidents: DataFrame, records: DataFrame) -> DataFrame:
         .join(tickets, "host_ip")
         .where(_overlaps_ticket("first_start", "last_end"))
         .withColumn("whole", _overlaps_ticket("last_start", "first_end"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(_SHARDS - 1))))
     )
+    contacts = _totals_and_single_flows(flows)
     summaries = (
-        _totals_and_single_flows(flows)
-        .join(ticket_cells, [*_CELL, "whole", "shard"])
+        salted_join(contacts, ticket_cells, [*_CELL, "whole"], ["peer_ip", "record_id"])
         .where(F.col("whole") | _overlaps_ticket("start", "end"))
         .groupBy("incident_id", "peer_ip")
         .agg(F.sum("flow_count").alias("flow_count"), wide_total("bytes").alias("bytes"))
@@ -82,18 +78,12 @@ def _flows_of_ticketed_hosts(records: DataFrame, tickets: DataFrame) -> DataFram
 
 def _totals_and_single_flows(flows: DataFrame) -> DataFrame:
     """Each cell twice: as totals per peer, marked ``whole``, and flow by flow."""
-
-    def shard_by(column: str) -> Column:
-        return F.pmod(F.hash(column), F.lit(_SHARDS))
-
     totals = (
         flows.groupBy(*_CELL, "peer_ip")
         .agg(F.count("*").alias("flow_count"), wide_total("bytes").alias("bytes"))
-        .withColumns({"whole": F.lit(True), "shard": shard_by("peer_ip")})
-    )
-    singles = flows.withColumns(
-        {"flow_count": F.lit(1), "whole": F.lit(False), "shard": shard_by("record_id")}
+        .withColumn("whole", F.lit(True))
     )
+    singles = flows.withColumns({"flow_count": F.lit(1), "whole": F.lit(False)})
     return singles.unionByName(totals, allowMissingColumns=True)
 
 

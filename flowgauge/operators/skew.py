@@ -39,13 +39,13 @@ def salted_join(
     how: str = "inner",
     heaviest: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key, splitting hot keys among tasks.
+    """Join ``rows`` to a ``lookup`` that has few rows per key, splitting hot keys among tasks.
 
-    The rows of a hot key are dealt into shards by ``spread_by``, and only that key's lookup row
-    is repeated for each shard. The list of hot keys is broadcast; it has at most ``HOT_KEYS``
-    rows. If ``lookup`` has a column that tells how many rows share each key, naming it as
-    ``row_count`` saves a pass over ``rows``. A caller that has measured the most rows any key can
-    have passes that as ``heaviest``, and gets a plain join if it is harmless.
+    The rows of a hot key are dealt into shards by ``spread_by``, and only that key's lookup rows
+    are repeated for each shard. The list of hot keys is broadcast; it has at most ``HOT_KEYS``
+    rows. If ``lookup`` has one row per key and a column that tells how many rows share it, naming
+    that as ``row_count`` saves a pass over ``rows``. A caller that has measured the most rows any
+    key can have passes that as ``heaviest``, and gets a plain join if it is harmless.
     """
     if heaviest is not None and heaviest <= ROWS_PER_SHARD:
         return rows.join(lookup, list(keys), how)

@@ -9,7 +9,16 @@ import pytest
 
 from flowgauge import parse_flows
 from flowgauge.models.distributions import feature_drift
-from flowgauge.operators import connections, detection, host_series, peers, quality, traffic, triage
+from flowgauge.operators import (
+    connections,
+    detection,
+    history,
+    host_series,
+    peers,
+    quality,
+    traffic,
+    triage,
+)
 from flowgauge.operators.incidents import incident_contacts
 from tests.building import INNER, NOON, OUTER, feature_row, flow, line, lines, records, table
 from tests.comparing import rows_of
@@ -216,3 +225,11 @@ def test_a_corrupt_counter_stops_no_report(spark):
     assert rows_of(series) == [(1, 8 / 300), (None, pytest.approx(2 * HUGE * 8 / 300))]
     rolling = host_series.rolling_host_features(flows)
     assert rows_of(rolling.select("bytes_5", "bytes_60")) == [(1, None), (None, None)]
+    first_minute = host_series.smoothed_host_baseline(flows).orderBy("minute_start").first()
+    assert (first_minute.sent_bytes, first_minute.baseline) == (None, pytest.approx(HUGE / 5))
+
+    stored = [feature_row(filename=name, fBytes=HUGE, InnerOneToMulty=1) for name in "ab"]
+    hour = history.hourly_rollup(table(spark, "stored_features", stored)).first()
+    assert (hour.fBytes, hour.meanLenFsm) == (None, HUGE)
+    minutes = history.dense_host_series(table(spark, "stored_features", stored)).first()
+    assert minutes.sent_bytes == [None, *[0] * 59]
