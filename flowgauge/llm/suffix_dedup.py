@@ -3,15 +3,16 @@
 1. **Sample.** In every window of ``min_words`` words, keep the suffix whose first ``seed_words``
    words hash lowest: its minimiser. The choice depends only on the window's content, so all copies
    of a passage keep the same suffix. With the defaults, one suffix in 18 is kept.
-2. **Sort** the kept suffixes by that seed and then by their place in the corpus. The sort is by
-   range, so a seed that a third of the corpus shares is spread over a third of the tasks.
-3. **Compare neighbours.** Only suffixes with an equal neighbour go on, and only they fetch the
-   words around them from their documents.
-4. **Extend** each match with the preceding suffix to the left and to the right, word by word.
-
-A suffix that shares only the seed can stand between two copies, and so can the edge of a block of
-the array. The few windows that the neighbour leaves undecided are therefore compared with each
-other, which makes the result exact. Words are compared by hash.
+2. **Sort** the kept suffixes, first by that seed alone. The sort is by range, so a seed that a
+   third of the corpus shares is spread over many tasks. Only suffixes that tie with a neighbour
+   fetch the words around them from their documents, and each block of them is then sorted on by
+   the words that follow.
+3. **Compare neighbours, and extend** each match to the left and to the right, word by word. If it
+   reaches ``min_words``, the later of the two is a repeat.
+
+A suffix that differs on the left can stand between two copies, and so can the edge of a block. The
+windows that the neighbours leave undecided are therefore compared with each other, which makes the
+result exact. Words are compared, and ordered, by hash.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
@@ -29,10 +31,11 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions.rows import computed_once
 from flowgauge.llm.corpus import KEY, KEY_SCHEMA, Corpus
-from flowgauge.llm.words import SPANS, Words, changes, chunks, cut_out, struct_of
+from flowgauge.llm.words import SPANS, Words, as_list, changes, chunks, cut_out, struct_of
 from flowgauge.storage import write_table
 
 _ORDER = ("seed", *KEY, "position")
+_SIDES = ("before", "after")
 _SUFFIXES = f"seed bigint, {KEY_SCHEMA}, position int"
 _REPEATS = f"{KEY_SCHEMA}, first_word int, end_word int, seed bigint, passage bigint"
 _RESULT = f"text string, n_words bigint, n_removed bigint, removed {SPANS}"
@@ -79,7 +82,7 @@ def remove_repeated_passages(
     extended = (
         texts.join(matched, list(KEY))
         .dropDuplicates(list(KEY))
-        .mapInArrow(array.fetch_flanks, f"{_SUFFIXES}, block bigint, flanks binary")
+        .mapInArrow(array.fetch_flanks, f"{_SUFFIXES}, block bigint, before binary, after binary")
         .groupBy("block")
         .applyInArrow(lambda block: array.extend(block), _REPEATS)
     )
@@ -166,12 +169,13 @@ class _SparseSuffixArray:
                 inside = (near >= kept.first_words[chosen, None]) & (
                     near < kept.end_words[chosen, None]
                 )
-                flanks = short_hashes.take(near, mode="clip") * inside
+                flanks = np.hsplit(short_hashes.take(near, mode="clip") * inside, 2)
+                packed = (pa.array(list(map(np.ndarray.tobytes, side))) for side in flanks)
                 yield pa.record_batch(
                     {
                         **_suffix_columns(documents, words, wanted[part], kept.seeds[chosen]),
                         "block": matched.field("block")[part],
-                        "flanks": pa.array(list(map(np.ndarray.tobytes, flanks)), pa.binary()),
+                        **dict(zip(_SIDES, packed, strict=True)),
                     }
                 )
 
@@ -179,16 +183,28 @@ class _SparseSuffixArray:
         """The repeats in one block, and the passages that another block may hold as well."""
         block = _without_repeats(block.sort_by([(name, "ascending") for name in _ORDER]))
         seeds, positions = block["seed"].to_numpy(), block["position"].to_numpy()
-        flanks = np.frombuffer(b"".join(block["flanks"].to_pylist()), np.uint32)
-        flanks = flanks.reshape(len(block), 2 * self.reach)
-
-        agrees = (flanks == np.roll(flanks, 1, axis=0)) & (flanks != 0) & ~changes(seeds)[:, None]
-        left, right = self._outwards(agrees)
-        long = np.flatnonzero(left + right >= self.reach)
-        ends = positions + self.seed_words + right
-        matches = _repeats(block, long, (positions - left)[long], ends[long])
-
-        undecided = self._windows_in(*self._outwards(flanks != 0)) & ~self._windows_in(left, right)
+        sides = (np.frombuffer(b"".join(as_list(block[side])), np.uint32) for side in _SIDES)
+        flanks = np.hstack([side.reshape(len(block), self.reach) for side in sides])
+
+        order = pc.sort_indices(block, [("seed", "ascending"), ("after", "ascending")]).to_numpy()
+        earlier, later = np.sort([order[:-1], order[1:]], axis=0)
+        agrees = (flanks[earlier] == flanks[later]) & (flanks[later] != 0)
+        left, right = self._outwards(agrees & (seeds[earlier] == seeds[later])[:, None])
+        long = left + right >= self.reach
+        later, left, right = later[long], left[long], right[long]
+        ends = positions[later] + self.seed_words + right
+        matches = _repeats(block, later, positions[later] - left, ends)
+
+        undecided = self._windows_in(*self._outwards(flanks != 0))
+        pairs, shifts = np.nonzero(self._windows_in(left, right))
+        undecided[later[pairs], shifts] = False
+        return pa.concat_tables([matches, *self._settle(block, flanks, undecided)])
+
+    def _settle(
+        self, block: pa.Table, flanks: np.ndarray, undecided: np.ndarray
+    ) -> Iterator[pa.Table]:
+        """Of equal windows all but the first repeat; a first at the block's edge may yet do so."""
+        seeds = block["seed"].to_numpy()
         rows, shifts = np.nonzero(undecided)
         passages = seeds[rows].view(np.uint64) + shifts.astype(np.uint64)
         for column in sliding_window_view(flanks, self.reach, axis=1)[rows, shifts].T:
@@ -196,11 +212,10 @@ class _SparseSuffixArray:
         first = np.zeros(len(rows), bool)
         first[np.unique(passages, return_index=True)[1]] = True
         at_edge = first & np.isin(seeds[rows], seeds[[0, -1]])
-        starts = positions[rows] - self.reach + shifts
+        starts = block["position"].to_numpy()[rows] - self.reach + shifts
         ends = starts + self.min_words
-        later = _repeats(block, rows[~first], starts[~first], ends[~first])
-        open_ = _repeats(block, rows[at_edge], starts[at_edge], ends[at_edge], passages[at_edge])
-        return pa.concat_tables([matches, later, open_])
+        yield _repeats(block, rows[~first], starts[~first], ends[~first])
+        yield _repeats(block, rows[at_edge], starts[at_edge], ends[at_edge], passages[at_edge])
 
     def _outwards(self, holds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For how many words to the left and to the right of each seed a condition holds."""
