@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from flowgauge.llm.words import Words, as_list, offsets, ranges
 
-# A sentence ends at a line feed, or where whitespace follows this.
-_SENTENCE_END = r"""[.!?]["')\]]*"""
+# A sentence ends at a line feed, or at whitespace after a stop and any other ASCII punctuation.
+_SENTENCE_END = r'[.!?]["-\-/:->@\[-`{-~]*'
 _BREAK = re.compile(rf"{_SENTENCE_END}(?=\s)|\n", re.ASCII)
 
 # A plain word is Latin-1 letters, which normalisation leaves alone, and then some punctuation.
