@@ -59,7 +59,7 @@ _ROWS_PER_BATCH = 256
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = CHATML, max_turns: int = 1024
 ) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
+    """Render rows of integer ``conv_id`` and ``turn``, ``role`` and ``text``, ignoring the rest.
 
     Returns ``conv_id``, the rendered ``text`` and its ``loss_spans`` in code points. A conversation
     of up to ``max_turns`` turns is one row. A longer one is divided among tasks by its turn numbers

@@ -147,9 +147,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     spaced = np.where(in_word, np.frombuffer(words.data, np.uint8), np.uint8(ord(" ")))
     joined = spaced[in_word | np.roll(in_word, 1)].tobytes()
     starts = offsets(words.ends - words.starts + 1)
-    slices = zip(starts[first].tolist(), (starts[after] - 1).tolist(), strict=True)
+    slices = zip(starts[first].data, (starts[after] - 1).data, strict=True)
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[begin:end], _SEED) for begin, end in slices], np.uint64)
+    hashes = np.fromiter((digest(joined[begin:end], _SEED) for begin, end in slices), np.uint64)
 
     voters = np.flatnonzero(shingles)
     begins = offsets(shingles)[voters]

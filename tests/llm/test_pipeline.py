@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from flowgauge.llm import plans
+from flowgauge.llm.__main__ import main
 from tests.llm.corpora import in_order, prose
 
 
@@ -50,3 +51,9 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
+
+
+def test_the_command_line_writes_a_table(spark, tmp_path):
+    folder = write_corpus(tmp_path, ["Released under the MIT License."], [])
+    main(["document_licenses", folder, str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).first().licenses == "MIT"
