@@ -40,7 +40,7 @@ class _Level(NamedTuple):
         return cls(*write_table_with(nodes, F.count("*")), links)
 
 
-class _Survey(NamedTuple):
+class _Choices(NamedTuple):
     """Each node's ``leader``, the ``best`` one for it, and the ``gain`` in modularity from that."""
 
     nodes: DataFrame
@@ -92,7 +92,7 @@ def _move_nodes(level: _Level, all_volume: int, tolerance: float) -> DataFrame:
     edges = salted_join(both_ways(level.links), targets, ["dst"], ["src"], heaviest=heaviest)
     with adjacency(edges, heaviest) as graph:
         alone = level.nodes.withColumns({"leader": F.col("node"), "leader_volume": F.col("volume")})
-        current, share, seeds = _survey(graph, alone, all_volume), _MOVING_SHARE, count()
+        current, share, seeds = _weigh_moves(graph, alone, all_volume), _MOVING_SHARE, count()
         while current.best_gain > tolerance:
             draw = F.pmod(F.xxhash64(F.lit(next(seeds)), "node"), F.lit(2**53)) / 2**53
             moves = (draw < share) | (F.col("node") == current.keenest)
@@ -101,7 +101,7 @@ def _move_nodes(level: _Level, all_volume: int, tolerance: float) -> DataFrame:
             )
             communities = members.groupBy("leader").agg(F.sum("volume").alias("leader_volume"))
             offers = salted_join(members, communities, ["leader"], ["node"], heaviest=heaviest)
-            moved = _survey(graph, offers, all_volume)
+            moved = _weigh_moves(graph, offers, all_volume)
             if moved.modularity > current.modularity + tolerance / 2:
                 current, share = moved, min(2 * share, _MOVING_SHARE)
             else:
@@ -109,7 +109,7 @@ def _move_nodes(level: _Level, all_volume: int, tolerance: float) -> DataFrame:
     return current.nodes.select("node", "volume", "leader")
 
 
-def _survey(graph: Adjacency, offers: DataFrame, all_volume: int) -> _Survey:
+def _weigh_moves(graph: Adjacency, offers: DataFrame, all_volume: int) -> _Choices:
     """Weigh, for every node, its own community against those of its neighbours."""
     heard = graph.send(offers.drop("volume")).select(
         F.col("dst").alias("node"), "volume", "leader", "leader_volume", "weight"
@@ -133,4 +133,4 @@ def _survey(graph: Adjacency, offers: DataFrame, all_volume: int) -> _Survey:
     )
     # The fits add up to the modularity, less a term that is constant within a level.
     measures = (total("fit"), F.zeroifnull(F.max("gain")), F.max(F.struct("gain", "node"))["node"])
-    return _Survey(*write_table_with(nodes, *measures))
+    return _Choices(*write_table_with(nodes, *measures))

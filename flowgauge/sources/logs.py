@@ -22,6 +22,9 @@ _WITHOUT_CHECKSUMS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# Hadoop's copy commands add this to a file's name until the file is complete.
+_IN_TRANSIT = "._COPYING_"
+
 Prepare = Callable[[DataFrame], DataFrame]
 
 
@@ -104,7 +107,7 @@ class LogFolder:
         return {
             name: entry.getLen()
             for name, entry in entries
-            if name.startswith(LOG_PREFIX) and entry.isFile()
+            if name.startswith(LOG_PREFIX) and not name.endswith(_IN_TRANSIT) and entry.isFile()
         }
 
 

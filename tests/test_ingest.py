@@ -92,6 +92,7 @@ def job_with_any_sink(request, spark, job, database, tmp_path):
 
 def test_only_regular_log_files_at_the_top_of_the_folder_are_read(job, logs):
     others = ["a", "notes.txt", "NFCAPD.3", "nfcapd.dir/nfcapd.4", "site=b/nfcapd.5"]
+    others.append("nfcapd.6._COPYING_")
     write_logs(logs, {name: [name, ""] for name in ODD_NAMES + others} | {"nfcapd.empty": []})
     assert {row.filename for row in job.logs.filenames().collect()} == {*ODD_NAMES, "nfcapd.empty"}
     assert set(rows_of(job.logs.lines())) == {(n, text) for n in ODD_NAMES for text in (n, "")}
