@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from flowgauge.functions import clock
 from flowgauge.functions.addresses import scope, touches_monitored
 from flowgauge.functions.numbers import MAX_BIGINT, div, increments, wide
 from flowgauge.functions.rows import either, let, record
-from flowgauge.schemas import RECEIVED, SENT, DirectionColumns
+from flowgauge.schemas import DIRECTIONS, RECEIVED, SENT, DirectionColumns
 from flowgauge.settings import DEFAULT_SITE, Site
 
 # The columns of a flow on which its features depend.
@@ -66,16 +67,30 @@ def host_minute_features(flows: DataFrame, by: Sequence[str] = ("filename",)) ->
     All features derive from sums, counts and extremes, so the job is one shuffle of fixed-size
     partial results. A host with a third of all flows sends one row per task and minute.
     """
+    totals, spreads, features = _feature_steps()
     return (
         host_flows(flows)
         .groupBy(*by, "keyIp", "minute")
-        .agg(*(aggregate.alias(name) for name, aggregate in feature_totals().items()))
-        .withColumns(_spreads(SENT) | _spreads(RECEIVED))
-        .withColumns(_derived_features(SENT) | _derived_features(RECEIVED))
-        .select(*by, "keyIp", clock.minute_label("minute").alias("tstamp"), *schemas.FEATURES)
+        .agg(*totals)
+        .select("*", *spreads)
+        .select(*by, "keyIp", *features)
     )
 
 
+@cache
+def _feature_steps() -> tuple[list[Column], ...]:
+    """Every group of files and every batch needs these expressions, so they are built once."""
+    stored = {name: F.col(name) for name in schemas.FEATURES}
+    derived = _derived_features(SENT) | _derived_features(RECEIVED)
+    spreads = {f"{names.bytes}_spread": _squared_deviations(names) for names in DIRECTIONS}
+    steps = (
+        feature_totals(),
+        {"huge": _huge_byte_features()} | spreads,
+        {"tstamp": clock.minute_label("minute")} | stored | derived,
+    )
+    return tuple([value.alias(name) for name, value in step.items()] for step in steps)
+
+
 def measurable_flows(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The monitored decoded records whose duration and counts are known and not negative."""
     return records.where(
@@ -130,51 +145,68 @@ def _split(size: Column) -> tuple[Column, Column]:
     return F.shiftright(size, 2 * _PIECE_BITS), size.bitwiseAND(_HIGH_UNIT - 1)
 
 
-def _spreads(names: DirectionColumns) -> dict[str, Column]:
+def _is_huge(names: DirectionColumns) -> Column:
+    return (F.col(f"{names.bytes}_high") != 0) | F.isnull(names.bytes)
+
+
+def _squared_deviations(names: DirectionColumns) -> Column:
     """sum((x - m)^2) about the truncated mean m, exactly and without a second pass.
 
-    With sum(x) = n * m + r it equals sum(x^2) - m * (sum(x) + r); null for fewer than two flows.
-    A group whose sums are too large for that gets its byte features as ``huge`` instead.
+    With sum(x) = n * m + r it equals sum(x^2) - m * (sum(x) + r). Null for fewer than two flows,
+    and for sums that are too large for this formula.
     """
     flows, total_bytes = F.col(names.flows), F.col(names.bytes)
     mean, remainder = wide(div(total_bytes, flows)), wide(total_bytes % flows)
-    spread = F.col(f"{names.bytes}_low_squares") - mean * (wide(total_bytes) + remainder)
-    is_huge = (F.col(f"{names.bytes}_high") != 0) | total_bytes.isNull()
-    return {
-        f"{names.bytes}_spread": F.when((flows > 1) & ~is_huge, spread),
-        f"{names.bytes}_huge": F.when(is_huge, _huge_byte_features(names)),
-    }
+    squares = F.col(f"{names.bytes}_low_squares")
+    return F.when((flows > 1) & ~_is_huge(names), squares - mean * (wide(total_bytes) + remainder))
+
+
+def _huge_byte_features() -> Column:
+    """Both directions' ``rate``, ``mean`` and ``variance``, for a group with a corrupt counter.
+
+    These are the same formulas on high and low parts, which keeps every product within 38 digits.
+    """
+
+    def sums_of(names: DirectionColumns) -> Column:
+        return record(
+            flows=names.flows,
+            high=wide(f"{names.bytes}_high"),
+            low=wide(f"{names.bytes}_middle") * 2**_PIECE_BITS + F.col(f"{names.bytes}_bottom"),
+            high_squares=F.zeroifnull(f"{names.bytes}_high_squares"),
+            low_squares=f"{names.bytes}_low_squares",
+        )
 
+    def with_mean(sums: Column) -> Column:
+        total = sums.high * _HIGH_UNIT + sums.low
+        return record(sums=sums, total=total, mean=div(total, sums.flows))
 
-def _huge_byte_features(names: DirectionColumns) -> Column:
-    """The same formulas on high and low parts, which keeps every product within 38 digits."""
-    flows = F.col(names.flows)
-    high, middle, bottom = (wide(f"{names.bytes}_{part}") for part in ("high", "middle", "bottom"))
-    low = middle * 2**_PIECE_BITS + bottom
-    total = high * _HIGH_UNIT + low
+    def with_spread(known: Column) -> Column:
+        sums, (mean_high, mean_low) = known.sums, map(wide, _split(known.mean))
+        high, low = 2 * sums.high - sums.flows * mean_high, 2 * sums.low - sums.flows * mean_low
+        upper = sums.high_squares - known.mean * high - mean_high * low
+        return record(known=known, upper=upper, lower=sums.low_squares - mean_low * low)
 
-    def about(mean: Column) -> Column:
-        mean_high, mean_low = map(wide, _split(mean))
-        factor_high, factor_low = 2 * high - flows * mean_high, 2 * low - flows * mean_low
-        upper = F.col(f"{names.bytes}_high_squares") - mean * factor_high - mean_high * factor_low
-        lower = F.col(f"{names.bytes}_low_squares") - mean_low * factor_low
-        exact = F.try_add(F.try_multiply(F.zeroifnull(upper), F.lit(_HIGH_UNIT)), lower)
+    def features(spread: Column) -> Column:
+        total, flows = spread.known.total, spread.known.sums.flows
+        exact = F.try_add(F.try_multiply(spread.upper, F.lit(_HIGH_UNIT)), spread.lower)
         # Beyond 38 digits the two parts cannot cancel, so doubles lose nothing there.
-        rounded = (upper.cast("double") * _HIGH_UNIT + lower.cast("double")) / flows
+        rounded = (spread.upper.cast("double") * _HIGH_UNIT + spread.lower) / flows
         return record(
             rate=F.when(total < F.lit(Decimal(60 * (MAX_BIGINT + 1))), div(total, 60)),
-            mean=mean,
-            variance=F.coalesce(let(exact, lambda value: _floored_quotient(value, flows)), rounded),
+            mean=spread.known.mean,
+            variance=F.coalesce((exact - exact % flows).cast("double") / flows, rounded),
         )
 
-    return let(div(total, flows), about)
+    directions = F.array(sums_of(SENT), sums_of(RECEIVED))
+    both = reduce(F.transform, (with_mean, with_spread, features), directions)
+    return F.when(_is_huge(SENT) | _is_huge(RECEIVED), both)
 
 
 def _derived_features(names: DirectionColumns) -> dict[str, Column]:
     """The features of one direction that follow from its totals."""
-    flows, huge = F.col(names.flows), F.col(f"{names.bytes}_huge")
+    flows, huge = F.col(names.flows), F.col("huge")[DIRECTIONS.index(names)]
     divisor = F.greatest(flows, F.lit(1))
-    variance = F.coalesce(huge.variance, _floored_quotient(F.col(f"{names.bytes}_spread"), flows))
+    variance = F.coalesce(_floored_quotient(F.col(f"{names.bytes}_spread"), flows), huge.variance)
     return {
         names.byte_rate: F.coalesce(div(names.bytes, 60), huge.rate),
         names.mean_size: F.coalesce(div(names.bytes, divisor), huge.mean),
