@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from flowgauge.storage import is_local
+
 # Results do not depend on any of these, so every job also accepts a session of your own.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -21,8 +23,14 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from ``spark-submit`` or ``settings``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("flowgauge").config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName("flowgauge").config(map=chosen).getOrCreate()
+    if is_local(spark) and spark.conf.get(_LISTING_TASKS, None) is None:
+        # Spark would list each folder in a task of its own, which pays off only on a cluster.
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
