@@ -13,7 +13,7 @@ from flowgauge import schemas
 from flowgauge.functions import clock
 from flowgauge.functions.addresses import scope, touches_monitored
 from flowgauge.functions.numbers import MAX_BIGINT, div, increments, wide
-from flowgauge.functions.rows import either, let, record
+from flowgauge.functions.rows import either, record
 from flowgauge.schemas import DIRECTIONS, RECEIVED, SENT, DirectionColumns
 from flowgauge.settings import DEFAULT_SITE, Site
 
