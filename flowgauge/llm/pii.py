@@ -23,8 +23,8 @@ def redact_personal_data(documents: DataFrame, model: SpanModel | None = None) -
     text, the end excluded. Spans are ordered by start, longer ones first. Well-formed emails, IPv4
     addresses, card numbers and international phone numbers are always taken, with score 1. The
     model adds disguised emails, IPv6 addresses, IBANs, other cards and phones, national ids,
-    secrets and birth dates, unless they lie inside another span; of two equal ones the higher score
-    stays. Overlapping spans share one tag.
+    birth dates and secrets (passwords, tokens and private keys), unless they lie inside another
+    span; of two equal ones the higher score stays. Overlapping spans share one tag.
 
     Every row is judged on its own whole text, whatever its id. Null and empty texts have no spans
     and are unchanged. For other columns and empty tables see :mod:`flowgauge.llm.corpus`.

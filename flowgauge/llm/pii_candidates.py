@@ -25,6 +25,9 @@ _DECOYS = (
 )
 _UNITS = "usd|eur|km|kg|ms|bytes|items|people|views|points"
 
+# Matches with only this between them form a list, and what announces the first announces them all.
+_LIST_SEPARATOR = r"(?i)\A(?:[,;] ?|,? (?:/|or|and|oder|und|ou|et|o|y) )\z"
+
 
 @dataclass(frozen=True)
 class Generator:
@@ -96,6 +99,8 @@ CERTAIN = (
 
 _SECRET_CUES = "password|passwd|pwd|secret|token|key|apikey|bearer|credentials?"
 _is_vendor_key = _looks_like(r"(?:AKIA|ASIA)[A-Z0-9]{16}|(?:gh[pos]_|sk[-_]|xox[bp]-|AIza).{16,}")
+_is_placeholder = _looks_like(r"(?i)[$<{%*].*|x+|pass(?:word)?|pwd|secret")
+_is_grouped_like_a_card = _looks_like(r"[3-6]\d{3}([ .-]?)\d++(?:\1\d++)*+")
 
 # These aim at recall, overlap freely, and leave the decision to the model.
 PROPOSERS = (
@@ -125,7 +130,7 @@ PROPOSERS = (
         "other_card",
         r"\d",
         r"(?<!\d)\d(?:[ .-]?\d){12,18}(?!\d)",
-        lambda value: _is_card(value, 13) & value.rlike(r"\A[3-6]"),
+        lambda value: _is_card(value, 13) & _is_grouped_like_a_card(value),
         "card|visa|amex|mastercard|karte|carte|tarjeta",
     ),
     Generator(
@@ -149,6 +154,28 @@ PROPOSERS = (
     Generator(
         "secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"'=:,;]{6,}+""", _is_vendor_key, _SECRET_CUES
     ),
+    # Secrets of several parts: a PEM block, a JSON web token, and the password within a URL.
+    Generator(
+        "secret",
+        "-----BEGIN ",
+        r"-----BEGIN [A-Z\d ]{1,32}+-----(?:[^-]++|-(?!----))*+-----END [A-Z\d ]{1,32}+-----",
+        lambda value: value.contains("PRIVATE KEY"),
+        _SECRET_CUES,
+    ),
+    Generator(
+        "secret",
+        "eyJ",
+        r"(?<![\w-])eyJ[\w-]{8,}+(?:\.[\w-]{8,}+){2}",
+        lambda value: value.contains(".eyJ"),
+        _SECRET_CUES,
+    ),
+    Generator(
+        "secret",
+        r"://[^\s:/@]*+:[^\s/@]++@",
+        r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]++(?=@)",
+        lambda value: ~_is_placeholder(value),
+        _SECRET_CUES,
+    ),
     Generator(
         "birth_date",
         r"\d",
@@ -237,13 +264,18 @@ def _matches(text: Column, pattern: str) -> Column:
 
     def place(values: Column, gaps: Column) -> Column:
         lengths = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(
+        found = F.zip_with(
             running(lengths, operator.add),
-            lambda end, at: record(
+            _lead_ins(F.slice(gaps, 1, F.size(values))),
+            lambda end, before: record(end=end, before=before),
+        )
+        return F.transform(
+            found,
+            lambda match, at: record(
                 value=values[at],
-                start=end - F.length(values[at]),
-                end=end,
-                before=F.right(gaps[at], F.lit(_CONTEXT_BEFORE)),
+                start=match.end - F.length(values[at]),
+                end=match.end,
+                before=match.before,
                 after=F.left(gaps[at + 1], F.lit(_CONTEXT_AFTER)),
             ),
         )
@@ -253,3 +285,12 @@ def _matches(text: Column, pattern: str) -> Column:
         return F.when(F.size(values) > 0, placed).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
+
+
+def _lead_ins(gaps: Column) -> Column:
+    """The end of the gap before each match, or before the list that the match is in."""
+
+    def own(gap: Column, at: Column) -> Column:
+        return F.when((at == 0) | ~gap.rlike(_LIST_SEPARATOR), F.right(gap, F.lit(_CONTEXT_BEFORE)))
+
+    return running(F.transform(gaps, own), lambda earlier, later: F.coalesce(later, earlier))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # In a format, ``<d4>`` stands for four digits, ``<l3-9>`` for three to nine letters, and so on.
+# If only a part of a format is personal, it stands between « and ».
 _ALPHABETS = {
     "d": string.digits,
     "n": "23456789",
@@ -100,7 +101,15 @@ _FAMILIES = (
     ),
     _Family(
         "secret",
-        ("AKIA<k15><n1>", "ghp_<a35><d1>", "sk-<a24-47><d1>"),
+        (
+            "AKIA<k15><n1>",
+            "ghp_<a35><d1>",
+            "sk-<a24-47><d1>",
+            "eyJ<a16-33>.eyJ<a16-80>.<a24-43>",
+            "-----BEGIN PRIVATE KEY-----\n<a64>\n<a8-60>=\n-----END PRIVATE KEY-----",
+            "<l4-8>://<l3-8>:«<l4-9><d2>»@<l2-8>/<l3-8>",
+            "<l4-8>://<l3-8>:«<a6-20>»@<l2-8>:<d4>",
+        ),
         ("<h15-63><d1>", "<a15-40><d1>", "<l5-9><d2-4>", "<u1><l4-8>!<d2>"),
         ("password=", "Password: ", 'token = "', "api_key: ", "SECRET='", "pwd="),
     ),
@@ -133,6 +142,8 @@ _LOOK_ALIKES = (
     "password: <l7-10>",
     "key = <l4-6>_<l4-6>",
     "https://<l4-9>.org/<l4-9>",
+    "<l4-8>://<l3-8>:${<u3-9>}@<l2-8>/<l3-8>",
+    "-----BEGIN CERTIFICATE-----\n<a64>\n<a8-60>=\n-----END CERTIFICATE-----",
     "look at the dot <l5-9>",
 )
 _HARMLESS_CUES = ("order ", "Invoice #", "commit ", "serial: ", "version ", "published ", "id=")
@@ -159,6 +170,9 @@ def _example(draw: random.Random) -> dict[str, object]:
     value = _with_check_digits(_fill(draw, draw.choice(formats)))
     closing = {'"': '"', "'": "'", "(": ")"}.get(before[-1:], "")
     after = closing + draw.choice(units) + _fill(draw, " <l2-9>" * draw.randrange(5) + " in <d1>.")
+    if "«" in value:
+        head, value, tail = re.split("[«»]", value)
+        before, after = before + head, tail + after
     span = {"kind": family.kind, "start": len(before), "end": len(before) + len(value)}
     return {"text": before + value + after, "spans": [span] if personal else []}
 

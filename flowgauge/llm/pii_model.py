@@ -51,15 +51,22 @@ def fit_span_model(
 ) -> SpanModel:
     """Learn from rows of ``text`` with ``spans``, an array of ``kind``, ``start`` and ``end``.
 
-    A candidate is right if it equals a labelled span. At most ``max_candidates``, chosen by hash,
-    are used. Those of two thirds of the texts grow the trees. The rest calibrate each kind's
-    threshold: the lowest at which ``min_precision`` of the accepted candidates are right. A kind
-    that never gets there is not redacted.
+    A candidate is right if it equals a labelled span. A fragment of one is neither right nor wrong,
+    and is left out. At most ``max_candidates``, chosen by hash, are used. Those of two thirds of
+    the texts grow the trees. The rest calibrate each kind's threshold: the lowest at which
+    ``min_precision`` of the accepted candidates are right. A kind that never gets there is not
+    redacted.
     """
+    start, end = F.col("start"), F.col("end")
+
+    def surrounds(known: Column) -> Column:
+        return (known.start <= start) & (end <= known.end) & (end - start < known.end - known.start)
+
     span = F.struct("kind", "start", "end")
     is_right = F.exists("spans", lambda known: F.struct(known.kind, known.start, known.end) == span)
     sample = write_table(
         examples.select("text", "spans", F.inline(candidates(or_empty("text"))))
+        .where(~F.exists("spans", surrounds).eqNullSafe(True))
         .select(
             "kind",
             "features",
