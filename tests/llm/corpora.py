@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
@@ -33,6 +35,23 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return table(spark, DOCUMENTS, enumerate(texts))
 
 
+def write_corpus(folder: Path, texts: list[str | None], items: list[str | None]) -> str:
+    """Store ``documents`` of one host and a ``benchmark``, both numbered from 0."""
+    count = len(texts)
+    columns = {
+        "doc_id": pa.array(range(count), pa.int64()),
+        "text": pa.array(texts, pa.string()),
+        "lang": pa.nulls(count, pa.string()),
+        "source": pa.array(["site"] * count, pa.string()),
+        "n_chars": pa.array([len(text or "") for text in texts], pa.int64()),
+    }
+    pq.write_table(pa.table(columns), folder / "documents.parquet")
+    item_ids = pa.array(range(len(items)), pa.int64())
+    benchmark = {"item_id": item_ids, "text": pa.array(items, pa.string())}
+    pq.write_table(pa.table(benchmark), folder / "benchmark.parquet")
+    return str(folder)
+
+
 def in_order(result: DataFrame) -> list[dict]:
     """The rows by ``doc_id``, nulls last."""
     return result.toArrow().sort_by("doc_id").to_pylist()
