@@ -8,7 +8,9 @@ without rows. :mod:`flowgauge.llm.corpus` says how null ids, ties and repeated r
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from flowgauge.llm.packing import pack_documents
 from flowgauge.llm.plans import PACKING, read_table, tokenizer_file
 from flowgauge.llm.quality_rules import apply_quality_rules
 from flowgauge.llm.simhash import drop_near_duplicates
-from flowgauge.storage import write_table
+from flowgauge.session import build_session
+from flowgauge.storage import glob, literal_path, work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,15 +70,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, keeping each result as Parquet in shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The packed pieces that :func:`write_stages` leaves in ``output``, or in a new work folder."""
+    *_, packed = write_stages(spark, sf_dir, output or work_folder(spark, "pipeline")).values()
+    return spark.read.parquet(literal_path(packed))
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Apply all stages to ``documents``, and return the path of each one's Parquet table.
+
+    A run that has stopped is continued by starting it with the same ``output``: finished stages are
+    read, not redone, so other input needs another ``output``. Each attempt at a stage has a folder
+    of its own, and counts once Spark has marked it complete. Nothing is overwritten or deleted.
+    """
+    docs, tables = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        attempts = f"{output}/{name}/attempt-"
+        if marks := glob(spark, f"{literal_path(attempts)}*/_SUCCESS"):
+            tables[name] = min(marks).removesuffix("/_SUCCESS")
+        else:
+            tables[name] = attempts + uuid.uuid4().hex
+            stage(spark, docs, sf_dir).write.parquet(tables[name])
+        docs = spark.read.parquet(literal_path(tables[name]))
+    return tables
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or continue the pipeline, and print each stage's rows and table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder of the corpus tables")
+    parser.add_argument("output", help="folder for the tables of all stages")
+    options = parser.parse_args(argv)
+    spark = build_session()
+    for name, path in write_stages(spark, options.data_dir, options.output).items():
+        print(name, spark.read.parquet(literal_path(path)).count(), path, sep="\t")
 
 
 def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What ``operator`` leaves of the rows and texts, in the columns of ``docs``."""
     corpus = Corpus.of(docs, source="source", n_chars="n_chars")
     return corpus.finish(operator(corpus.rows).withColumn("n_chars", F.length("text").cast("long")))
+
+
+if __name__ == "__main__":
+    main()

@@ -2,30 +2,13 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from flowgauge.llm import plans
 from flowgauge.llm.__main__ import main
-from tests.llm.corpora import in_order, prose
-
-
-def write_corpus(folder, texts, items):
-    count = len(texts)
-    columns = {
-        "doc_id": pa.array(range(count), pa.int64()),
-        "text": pa.array(texts, pa.string()),
-        "lang": pa.nulls(count, pa.string()),
-        "source": pa.array(["site"] * count, pa.string()),
-        "n_chars": pa.array([len(text or "") for text in texts], pa.int64()),
-    }
-    pq.write_table(pa.table(columns), folder / "documents.parquet")
-    item_ids = pa.array(range(len(items)), pa.int64())
-    benchmark = {"item_id": item_ids, "text": pa.array(items, pa.string())}
-    pq.write_table(pa.table(benchmark), folder / "benchmark.parquet")
-    return str(folder)
+from tests.llm.corpora import in_order, prose, write_corpus
 
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
@@ -53,6 +36,31 @@ def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
 
 
+def test_a_stopped_run_continues_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, output = write_corpus(tmp_path, ["a", "b", "c"], []), tmp_path / "out[1]"
+    calls = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [0, 1]:
+                unfinished = output / "second" / "attempt-stopped"
+                unfinished.mkdir(parents=True)
+                write_corpus(unfinished, ["half written"], [])
+                raise InterruptedError
+            return docs.where(docs.doc_id != doc_id)
+
+        return stage
+
+    stages = [("first", dropping(0)), ("second", dropping(1))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, str(output))
+    corpus_pipeline.main([folder, str(output)])
+    assert [row.text for row in corpus_pipeline.run(spark, folder, str(output)).collect()] == ["c"]
+    assert calls == [0, 1, 1]
+
+
 def test_the_command_line_writes_a_table(spark, tmp_path):
     folder = write_corpus(tmp_path, ["Released under the MIT License."], [])
     main(["document_licenses", folder, str(tmp_path / "out")])
