@@ -90,6 +90,8 @@ def pack_documents(
             pieces = _pack_run(run, tokenizer.value["encoder"], rules, first_id)
             next_id = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
+            # Arrow's allocator would otherwise hold on to its peak, also while the worker is idle.
+            pa.default_memory_pool().release_unused()
 
     return (
         rows.withColumn("shard", _shard_number(rows, shard_bytes))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from itertools import batched, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,18 +19,16 @@ _BREAK = re.compile(rf"{_SENTENCE_END}(?=\s)|\n", re.ASCII)
 # A plain word is Latin-1 letters, which normalisation leaves alone, and then some punctuation.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PLAIN_WORD = f"^[{_LETTERS}]+[!-&(-/:;?]*$"
+_STEM = f"^[{_LETTERS}]+$"
 
 # A tokenizer that gives this text the same ids piece by piece takes no notice of whitespace or
 # case, and keeps punctuation apart from letters.
 _PROBE = " It's  a\tPROBE,\r\n\n42 7 ... (of)\vWhite\fspace . Élan!? Straße; x### don't. "
 
-# The cache drops its newer half when it holds this many pieces, and leaves out longer ones.
-_CACHED_PIECES = 800_000
-_CACHED_PIECE_BYTES = 64
+# The cache drops its newer half when its pieces and ids take more than this.
+CACHE_BYTES = 24 << 20
 _PIECES_PER_CALL = 256
 
-_ID_BYTES = 4
-
 
 class Tokens(NamedTuple):
     """The ids of several texts in a row, and the offsets of texts and of sentence ends in them."""
@@ -41,6 +38,21 @@ class Tokens(NamedTuple):
     sentence_ends: np.ndarray
 
 
+class _Encoded(NamedTuple):
+    """Pieces, their ids in a row and how many each has, without a Python object for any."""
+
+    pieces: pa.Array
+    ids: np.ndarray
+    sizes: np.ndarray
+
+    def within(self, max_bytes: int) -> _Encoded:
+        """Halved until it fits. Common pieces are met early, so the older half is the one kept."""
+        if sum(part.nbytes for part in self) <= max_bytes or not len(self.pieces):
+            return self
+        sizes = self.sizes[: len(self.sizes) // 2]
+        return _Encoded(self.pieces[: len(sizes)], self.ids[: sizes.sum()], sizes).within(max_bytes)
+
+
 class Encoder:
     """Encodes whole texts with a ``tokenizers`` definition, adding no special tokens.
 
@@ -53,7 +65,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _Encoded(pa.array([], pa.large_binary()), *np.empty((2, 0), np.int32))
         vocabulary = self._tokenizer.get_vocab()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -74,10 +86,9 @@ class Encoder:
         words = Words.of(texts)
         codes, vocabulary = words.encode()
         pieces = pa.concat_arrays(_stems_and_tails(vocabulary)).dictionary_encode()
-        encoded = self._look_up(as_list(pieces.dictionary.view(pa.large_binary())))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // _ID_BYTES
+        places = self._look_up(pieces.dictionary.view(pa.large_binary()))
         by_word = pieces.indices.to_numpy().reshape(2, -1).T.ravel()
-        table, sizes = _gather(np.frombuffer(b"".join(encoded), np.int32), sizes, by_word)
+        table, sizes = _gather(self._cache.ids, self._cache.sizes, places[by_word])
         ids, lengths = _gather(table, sizes[0::2] + sizes[1::2], codes)
 
         closes = pc.match_substring_regex(vocabulary, f"{_SENTENCE_END}$")
@@ -99,26 +110,27 @@ class Encoder:
             bounds.append(bounds[-1] + len(starts))
         return Tokens(np.concatenate(ids), np.array(bounds), np.concatenate(ends))
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece, as packed 32-bit integers."""
-        if len(self._cache) > _CACHED_PIECES:
-            # Common pieces are met early, so the older half is the more useful one.
-            self._cache = dict(islice(self._cache.items(), _CACHED_PIECES // 2))
-        encoded = list(map(self._cache.get, pieces))
-        missing = {
-            place: pieces[place].decode(errors="replace")
-            for place, ids in enumerate(encoded)
-            if ids is None
-        }
-        stems_last = sorted(missing, key=lambda place: missing[place].isalpha())
-        for places in batched(stems_last, _PIECES_PER_CALL):
-            ids, bounds = self._encode_pieces([missing[place] for place in places])
-            packed, cuts = ids.tobytes(), pairwise((bounds * _ID_BYTES).tolist())
-            for place, (begin, end) in zip(places, cuts, strict=True):
-                encoded[place] = packed[begin:end]
-                if len(pieces[place]) <= _CACHED_PIECE_BYTES:
-                    self._cache[pieces[place]] = encoded[place]
-        return encoded
+    def _look_up(self, pieces: pa.Array) -> np.ndarray:
+        """Where each of some distinct pieces is in the cache, once the missing ones are added."""
+        cache = self._cache.within(CACHE_BYTES)
+        wanted_as = pc.index_in(cache.pieces, pieces).fill_null(-1).to_numpy()
+        cached = np.flatnonzero(wanted_as >= 0)
+        places = np.full(len(pieces), -1)
+        places[wanted_as[cached]] = cached
+
+        missing = np.flatnonzero(places < 0)
+        is_stem = pc.match_substring_regex(pieces.take(missing).view(pa.large_string()), _STEM)
+        stems_last = missing[np.argsort(is_stem.to_numpy(zero_copy_only=False), kind="stable")]
+        places[stems_last] = len(cache.pieces) + np.arange(len(missing))
+        parts = [cache]
+        for begin in range(0, len(missing), _PIECES_PER_CALL):
+            some = pieces.take(stems_last[begin : begin + _PIECES_PER_CALL])
+            texts = [piece.decode(errors="replace") for piece in as_list(some)]
+            ids, bounds = self._encode_pieces(texts)
+            parts.append(_Encoded(some, ids, np.diff(bounds).astype(np.int32)))
+        known, ids, sizes = zip(*parts, strict=True)
+        self._cache = _Encoded(pa.concat_arrays(known), np.concatenate(ids), np.concatenate(sizes))
+        return places
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids and the pieces' offsets. Word-end marks save tracking where ids come from."""

@@ -64,7 +64,7 @@ def test_the_cuts_are_optimal(seed):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_agrees_with_the_tokenizer(monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "_CACHED_PIECES", 50)
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 1000)
     draw = random.Random(0)
     parts = [*" \n\t.,!?'\"#<7ßÿΣİJ̌́ 　\x1c😀語", "'s", "Word", "ÉLAN", "re", " "]
     parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
