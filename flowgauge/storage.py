@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from flowgauge.schemas import Schema, ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one JVM."""
@@ -39,7 +42,32 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in shared storage that nothing has used yet."""
-    return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    parent = _scratch_folder.get() or shared_root(spark).rstrip("/")
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put the work folders that this thread takes meanwhile into one, and remove that afterwards.
+
+    Results that read work tables must be written somewhere else before the block ends.
+    """
+    with _removed_afterwards(spark) as path:
+        token = _scratch_folder.set(path)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
+
+
+@contextmanager
+def _removed_afterwards(spark: SparkSession) -> Iterator[str]:
+    path = work_folder(spark, "scratch")
+    try:
+        yield path
+    finally:
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -79,12 +107,8 @@ def write_table(
 @contextmanager
 def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``frame`` as a table in a new work folder, which is removed again afterwards."""
-    path = work_folder(frame.sparkSession, "scratch")
-    try:
+    with _removed_afterwards(frame.sparkSession) as path:
         yield write_table(frame, path, partition_by)
-    finally:
-        file_system, location = locate(frame.sparkSession, path)
-        file_system.delete(location, True)
 
 
 def append_file(spark: SparkSession, folder: str, rows: pa.Table) -> None:

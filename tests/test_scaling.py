@@ -96,6 +96,17 @@ def test_blocks_too_many_to_broadcast_give_the_same_matrix(spark, awkward_tables
     assert_same(matrix, run_sql(definition("network_traffic_matrix"), awkward_tables))
 
 
+def test_a_scratch_space_takes_only_its_own_work_tables_with_it(spark, tmp_path):
+    earlier = storage.write_table(spark.range(1))
+    with pytest.raises(InterruptedError), storage.scratch_space(spark):
+        work = storage.write_table(spark.range(2))
+        result = storage.write_table(work, str(tmp_path / "result"))
+        raise InterruptedError
+    assert not any(storage.exists(spark, path) for path in work.inputFiles())
+    assert (earlier.count(), result.count()) == (1, 2)
+    assert storage.work_folder(spark, "job").startswith(f"{storage.shared_root(spark)}/job-")
+
+
 def stand_in_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(
