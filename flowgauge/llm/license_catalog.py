@@ -53,7 +53,7 @@ class Catalog:
 
 def _version(number: str) -> str:
     major, minor = number.split(".")
-    return rf" ?(?:version |v ?)?{major}{'(?: 0)?' if minor == '0' else f' {minor}'}"
+    return rf" ?(?:version |ver |v ?)?{major}{'(?: 0)?' if minor == '0' else f' {minor}'}"
 
 
 def _gnu_licenses() -> Iterator[License]:
@@ -63,6 +63,7 @@ def _gnu_licenses() -> Iterator[License]:
         ("AGPL", "copyleft", "affero general public", ["3.0"]),
         ("LGPL", "weak_copyleft", "(?:lesser|library) general public", ["3.0", "2.1", "2.0"]),
         ("GPL", "copyleft", "general public", ["3.0", "2.0"]),
+        ("GFDL", "copyleft", "free documentation", ["1.3", "1.2"]),
     ):
         short = family.lower()
         name = f"(?:gnu )?(?:{title} license(?: {short})?|{short}(?: license)?)"
@@ -80,11 +81,13 @@ def _creative_commons_licenses() -> Iterator[License]:
         "SA": "(?:sa|share ?alike)",
         "ND": "(?:nd|no ?deriv(?:ative)?s)",
     }
+    steward = "(?:cc|creative commons|creativecommons org licenses)"
     for terms in ("BY-NC-SA", "BY-NC-ND", "BY-NC", "BY-ND", "BY-SA", "BY"):
         category = {"BY": "permissive", "BY-SA": "copyleft"}.get(terms, "restricted")
-        name = " ".join(["(?:cc|creative commons)", *map(spelled.get, terms.split("-"))])
+        name = " ".join([steward, *map(spelled.get, terms.split("-"))])
         for number in ("4.0", "3.0", "2.5", "2.0"):
-            yield License(f"CC-{terms}-{number}", category, name + _version(number))
+            versioned = f"{name}(?: license)?{_version(number)}"
+            yield License(f"CC-{terms}-{number}", category, versioned)
         yield License(f"CC-{terms}", category, name)
 
 
@@ -97,11 +100,18 @@ _LICENSES = (
     License("MPL-2.0", "weak_copyleft", "(?:mozilla public license|mpl)" + _version("2.0")),
     License("EPL-2.0", "weak_copyleft", "(?:eclipse public license|epl)" + _version("2.0")),
     License("EPL-1.0", "weak_copyleft", "(?:eclipse public license|epl)" + _version("1.0")),
+    License("EUPL-1.2", "copyleft", "(?:european union public license|eupl)" + _version("1.2")),
+    License("OFL-1.1", "weak_copyleft", "(?:sil )?(?:open font license|ofl)" + _version("1.1")),
+    License("ODbL-1.0", "copyleft", "(?:open database license|odbl)"),
+    License("BUSL-1.1", "restricted", "(?:business source license|busl)"),
+    License("SSPL-1.0", "restricted", "(?:server side public license|sspl)"),
     License("BSD-4-Clause", "permissive", "(?:bsd 4 clause|(?:4 clause|original) bsd)"),
     License("BSD-3-Clause", "permissive", "(?:bsd 3 clause|(?:3 clause|new|modified) bsd)"),
     License("BSD-2-Clause", "permissive", "(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
     License("BSD", "permissive", "bsd(?: style)? license"),
     License("BSL-1.0", "permissive", "(?:boost software license|bsl 1 0)"),
+    License("0BSD", "permissive", "(?:0bsd|zero clause bsd)"),
+    License("MIT-0", "permissive", "mit (?:0|no attribution)"),
     License("MIT", "permissive", "(?:mit|expat)"),
     License("ISC", "permissive", "isc"),
     License("Zlib", "permissive", "zlib"),
@@ -112,15 +122,15 @@ _LICENSES = (
 
 _GRANT_VERBS = (
     "(?:licensed|released|distributed|published|available"
-    "|provided|shared|offered|covered|modify it)"
+    r"|provided|shared|offered|covered|modify (?:it|this \w+)|licenses this \w+ to you)"
 )
 
 # What comes before a licence's name in a sentence that grants it. The last form continues a grant
-# with a second licence.
+# with a second licence. The name may also end a web address.
 GRANT = (
     rf"(?:(?:{_GRANT_VERBS} under|subject to|governed by)(?: the terms(?: and conditions)? of)?"
     r"|spdx license identifier|^license|\G(?!^)(?: license)? (?:or|and)(?: under)?)"
-    r"(?: either)?(?: the| an?)? "
+    r"(?: either)?(?: the| an?| https?(?: www)?(?: (?:opensource|spdx|gnu) org licenses?)?)? "
 )
 
 _SENTENCES = {
@@ -136,6 +146,7 @@ _SENTENCES = {
     "bsd_advertising": "all advertising materials mentioning features",
     "bsd_endorsement": "be used to endorse or promote products derived from",
     "isc_permission": "permission to use copy modify and (?:or )?distribute this software for any",
+    "isc_notice": "this permission notice appears? in all copies",
     "zlib_permission": "permission is granted to anyone to use this software for any purpose",
     "zlib_origin": "the origin of this software must not be misrepresented",
     "boost_permission": "permission is hereby granted free of charge to any person or organization",
@@ -144,6 +155,9 @@ _SENTENCES = {
     "apache_title": "apache license version 2 0 january 2004",
     "gpl2_title": "gnu general public license version 2 june 1991",
     "gpl3_title": "gnu general public license version 3 29 june 2007",
+    "lgpl2_title": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl3_title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl3_title": "gnu affero general public license version 3 19 november 2007",
     "as_is": "software is provided (?:by .{1,80}? )?as is",
 }
 
@@ -152,13 +166,17 @@ _RULES = (
     Rule("BSD-3-Clause", "bsd_permission bsd_source bsd_binary bsd_endorsement"),
     Rule("BSD-2-Clause", "bsd_permission bsd_source bsd_binary as_is"),
     Rule("MIT", "mit_permission mit_notice as_is?"),
-    Rule("ISC", "isc_permission as_is"),
+    Rule("ISC", "isc_permission isc_notice as_is?"),
+    Rule("0BSD", "isc_permission as_is"),
     Rule("Zlib", "zlib_permission zlib_origin"),
     Rule("BSL-1.0", "boost_permission"),
     Rule("Unlicense", "unlicense_dedication"),
     Rule("Apache-2.0", "apache_title"),
     Rule("GPL-2.0-only", "gpl2_title"),
     Rule("GPL-3.0-only", "gpl3_title"),
+    Rule("LGPL-2.1-only", "lgpl2_title"),
+    Rule("LGPL-3.0-only", "lgpl3_title"),
+    Rule("AGPL-3.0-only", "agpl3_title"),
     Rule("LicenseRef-Public-Domain", "public_domain"),
     Rule(ALL_RIGHTS_RESERVED, "rights_reserved? no_copying"),
 )

@@ -22,8 +22,9 @@ from flowgauge.llm.license_catalog import (
     Catalog,
 )
 
-# A single line break does not end a sentence, because notices are usually wrapped.
-_SENTENCE_BREAK = r"[.!?]\s|\n[^\w\n]*+\n"
+# A single line break does not end a sentence, because notices are usually wrapped. Nor do the stops
+# in 'License, v. 2.0' and in 'provided by Example Inc. "as is"'.
+_SENTENCE_BREAK = r"[.!?](?<!\bv\.|\bver\.)\s(?!\W{0,4}as is\b)|\n[^\w\n]*+\n"
 
 # Applied in this order; "GPL-2.0+" becomes "gpl 2 0 or later".
 _SPELLINGS = {"licenc": "licens", r"(?<=\d)\+": " or later", "[^a-z0-9]+": " "}

@@ -25,6 +25,8 @@ copies or substantial portions of the Software."""
 GPL = """# This program is free software; you can redistribute it and/or modify it
 # under the terms of the GNU Lesser General Public License as published by the Free Software
 # Foundation; either version 2.1 of the License, or (at your option) any later version."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted"""
 
 NOTICES = {
     BSD + SOURCE + BINARY + ENDORSE + AS_IS: (["BSD-3-Clause"], "permissive"),
@@ -48,6 +50,37 @@ NOTICES = {
     **dict.fromkeys(ODD_TEXTS, ([], "none")),
 }
 
+# The wording that each licence's steward recommends, and the titles of full licence texts.
+STANDARD_WORDING = {
+    "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a "
+    "copy of the MPL was not distributed with this file, You can obtain one.": ["MPL-2.0"],
+    "Made available under the terms of the Eclipse Public License v. 2.0 which is": ["EPL-2.0"],
+    "The ASF licenses this file\n# to You under the Apache License, Version 2.0": ["Apache-2.0"],
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the "
+    "GNU Free Documentation License, Version 1.3 or any later version": ["GFDL-1.3-or-later"],
+    "Available under the Creative Commons Attribution-ShareAlike License 4.0;": ["CC-BY-SA-4.0"],
+    "This database is made available under the Open Database License.": ["ODbL-1.0"],
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.": ["OFL-1.1"],
+    "Licensed under the EUPL, Version 1.2": ["EUPL-1.2"],
+    "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007": ["AGPL-3.0-only"],
+    "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999": ["LGPL-2.1-only"],
+    "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": ["LGPL-3.0-only"],
+    "SPDX-License-Identifier: MIT-0 OR 0BSD": ["MIT-0", "0BSD"],
+    f"{ISC}, provided that the above copyright notice and this permission notice appear in all "
+    f"copies.\n{AS_IS}": ["ISC"],
+    f"{ISC}.\n{AS_IS}": ["0BSD"],
+    f'{BSD}{SOURCE}{BINARY}THIS SOFTWARE IS PROVIDED BY EXAMPLE INC. "AS IS".': ["BSD-2-Clause"],
+    "Licence: https://creativecommons.org/licenses/by-nc-nd/3.0/de/": ["CC-BY-NC-ND-3.0"],
+    "Released under <https://opensource.org/licenses/MIT>": ["MIT"],
+    "Read about it at https://creativecommons.org/licenses/by/4.0/": [],
+    "This document may not be used under the GPL.": [],
+}
+
+
+def test_standard_wording(spark):
+    rows = in_order(scan_licenses(documents(spark, STANDARD_WORDING)))
+    assert {row["text"]: row["licenses"] for row in rows} == STANDARD_WORDING
+
 
 def test_notices(spark):
     rows = in_order(scan_licenses(documents(spark, NOTICES)))
