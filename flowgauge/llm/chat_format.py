@@ -8,7 +8,7 @@ from itertools import batched, groupby
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -17,6 +17,7 @@ from flowgauge.llm.chat_template import ChatTemplate, compile_template
 from flowgauge.llm.corpus import Corpus
 from flowgauge.llm.expressions import or_empty
 from flowgauge.operators import skew
+from flowgauge.storage import write_table
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -55,6 +56,9 @@ _AUDITED = pa.schema(
 )
 _ROWS_PER_BATCH = 256
 
+# Names a stretch of a conversation that one task renders.
+_SECTION = ("conv_id", "band", "section")
+
 
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = CHATML, max_turns: int = 1024
@@ -64,7 +68,8 @@ def format_conversations(
     Returns ``conv_id``, the rendered ``text`` and its ``loss_spans`` in code points. A conversation
     of up to ``max_turns`` turns is one row. A longer one is divided among tasks by its turn numbers
     and comes as several rows, whose texts add up to the whole: each holds ``n_turns`` of the
-    ``conv_turns`` turns, starting at ``first_turn``.
+    ``conv_turns`` turns, starting at ``first_turn``. Very many turns that share their numbers are
+    divided as well, at places that may differ from run to run.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text; a repeated row is another
     turn. A null role or text is empty, and no text is shortened. Rows without ``conv_id`` form one
@@ -76,22 +81,22 @@ def format_conversations(
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    banded = _in_bands(rows, max_turns)
+    banded = _divide_crowded(_in_bands(rows, max_turns), max_turns)
 
     def render(ordered: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, _), band in groupby(ordered, lambda row: row[:2]):
-            *_, first_turn, conv_turns = next(band)
-            for part in batched((row[2:4] for row in band), max_turns):
+        for (conv_id, *_), section in groupby(ordered, lambda row: row[:3]):
+            *_, first_turn, conv_turns = next(section)
+            for part in batched((row[3:5] for row in section), max_turns):
                 rendered = template.render(part, first_turn, conv_turns)
                 yield conv_id, first_turn, len(part), conv_turns, *rendered
                 first_turn += len(part)
 
-    header_first, in_turn = F.isnull("conv_turns"), (F.asc_nulls_last("turn"), "role", "text")
+    header_first = F.isnull("conv_turns")
     return (
-        banded.unionByName(_band_headers(banded), allowMissingColumns=True)
-        .repartition("conv_id", "band")
-        .sortWithinPartitions("conv_id", "band", header_first, *in_turn)
-        .select("conv_id", "band", "role", "text", "first_turn", "conv_turns")
+        banded.unionByName(_section_headers(banded), allowMissingColumns=True)
+        .repartition(*_SECTION)
+        .sortWithinPartitions(*_SECTION, header_first, *_turn_order())
+        .select(*_SECTION, "role", "text", "first_turn", "conv_turns")
         .transform(_map_rows, render, _RENDERED)
     )
 
@@ -136,6 +141,10 @@ def parse_chatml(text: str) -> Iterator[tuple[str, str]]:
         yield unquote(CHATML.escaping.unescape(role)), CHATML.escaping.unescape(content)
 
 
+def _turn_order() -> tuple[Column | str, ...]:
+    return F.asc_nulls_last("turn"), "role", "text"
+
+
 def _in_bands(rows: DataFrame, max_turns: int) -> DataFrame:
     """Adds ``band``: a range of turn numbers in the longest conversations, and 0 in all others."""
     longest = (
@@ -150,16 +159,44 @@ def _in_bands(rows: DataFrame, max_turns: int) -> DataFrame:
     return joined.select(*rows.columns, band)
 
 
-def _band_headers(banded: DataFrame) -> DataFrame:
-    """For each band, how many turns come before it and how many its conversation has."""
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("band"))
+def _divide_crowded(banded: DataFrame, max_turns: int) -> DataFrame:
+    """Adds ``section``: a range of rows in a band that tied turn numbers overfill, and else 0.
+
+    No range can part equal rows, so those are counted and travel as numbered bundles.
+    """
+    band = F.struct("conv_id", "band")
+    crowded = skew.hot_keys(banded, ["conv_id", "band"]).select(band.alias("crowded"))
+    undivided = banded.withColumn("section", F.lit(0))
+    if crowded.isEmpty():
+        return undivided
+    crowded, is_crowded = F.broadcast(write_table(crowded)), band == F.col("crowded")
+    bundles = F.sequence(F.lit(0), F.col("count") - 1, F.lit(max_turns))
+    copies = F.sequence(F.lit(1), F.least(F.col("count") - F.col("bundle"), F.lit(max_turns)))
+    # Bundles are small until unpacked, so adaptive execution must not be left to merge the ranges.
+    ranges = int(banded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark samples for its ranges, so they are written down once and every reader sees the same.
+    divided = write_table(
+        banded.join(crowded, is_crowded, "left_semi")
+        .groupBy(*banded.columns)
+        .count()
+        .withColumn("bundle", F.explode(bundles))
+        .repartitionByRange(ranges, "conv_id", *_turn_order(), "bundle")
+        .withColumn("section", F.spark_partition_id())
+        .withColumn("copy", F.explode(copies))
+        .select(*undivided.columns)
+    )
+    return undivided.join(crowded, is_crowded, "left_anti").union(divided)
+
+
+def _section_headers(banded: DataFrame) -> DataFrame:
+    """For each section, how many turns come before it and how many its conversation has."""
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("band"), "section")
     overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        banded.groupBy("conv_id", "band")
+        banded.groupBy(*_SECTION)
         .count()
         .select(
-            "conv_id",
-            "band",
+            *_SECTION,
             (F.sum("count").over(in_order) - F.col("count")).alias("first_turn"),
             F.sum("count").over(overall).alias("conv_turns"),
         )

@@ -12,11 +12,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from flowgauge.llm import plans
 from flowgauge.llm.chat_format import CHATML, audit_chatml, format_conversations, parse_chatml
 from flowgauge.llm.chat_syntax import Constant, Emit, Field, Loop, TemplateError, parse
 from flowgauge.llm.chat_template import compile_template, fold
+from flowgauge.operators import skew
 from tests.llm.corpora import ODD_TEXTS, prose, table
 
 TURNS = pa.schema(
@@ -106,6 +108,22 @@ def test_odd_rows_and_a_conversation_that_is_divided(spark):
     assert [part.n_turns for part in parts if part.conv_id == 1] == [9]
 
 
+@pytest.mark.parametrize("wordings", [1, 600], ids=["copies of one row", "different texts"])
+def test_a_conversation_of_tied_turns_is_shared_among_tasks(spark, monkeypatch, wordings):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 100)
+    rows = [(None, None, "assistant", f"text {at % wordings}") for at in range(603)]
+    rows += [(None, 0, "user", "first"), (1, None, "user", "another conversation")]
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, False)
+    try:
+        rendered = format_conversations(table(spark, TURNS, rows), max_turns=10)
+        by_task = rendered.withColumn("task", F.spark_partition_id()).groupBy("task").sum("n_turns")
+        assert max(turns for _, turns in by_task.collect()) < 0.6 * len(rows)
+        assert {row[:5] for row in audit_chatml(rendered).collect()} == set(digests(rows))
+    finally:
+        spark.conf.unset(coalescing)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audit_chatml(format_conversations(table(spark, TURNS, []))).collect() == []
 
