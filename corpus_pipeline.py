@@ -24,7 +24,7 @@ from flowgauge.llm.plans import PACKING, read_table, tokenizer_file
 from flowgauge.llm.quality_rules import apply_quality_rules
 from flowgauge.llm.simhash import drop_near_duplicates
 from flowgauge.session import build_session
-from flowgauge.storage import glob, literal_path, work_folder
+from flowgauge.storage import glob, literal_path, scratch_space, work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,17 +80,20 @@ def write_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str
     """Apply all stages to ``documents``, and return the path of each one's Parquet table.
 
     A run that has stopped is continued by starting it with the same ``output``: finished stages are
-    read, not redone, so other input needs another ``output``. Each attempt at a stage has a folder
-    of its own, and counts once Spark has marked it complete. Nothing is overwritten or deleted.
+    read, not redone, unless a file of ``documents`` or ``benchmark`` has changed. Each attempt at a
+    stage has a folder of its own, and counts once Spark has marked it complete. Nothing in
+    ``output`` is overwritten or deleted; a stage's work tables go as soon as it ends.
     """
     docs, tables = read_table(spark, sf_dir, "documents"), {}
+    edition = _edition(docs) + _edition(read_table(spark, sf_dir, "benchmark"))
     for name, stage in STAGES:
-        attempts = f"{output}/{name}/attempt-"
+        attempts = f"{output}/{name}/input-{edition}/attempt-"
         if marks := glob(spark, f"{literal_path(attempts)}*/_SUCCESS"):
             tables[name] = min(marks).removesuffix("/_SUCCESS")
         else:
             tables[name] = attempts + uuid.uuid4().hex
-            stage(spark, docs, sf_dir).write.parquet(tables[name])
+            with scratch_space(spark):
+                stage(spark, docs, sf_dir).write.parquet(tables[name])
         docs = spark.read.parquet(literal_path(tables[name]))
     return tables
 
@@ -106,6 +109,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(name, spark.read.parquet(literal_path(path)).count(), path, sep="\t")
 
 
+def _edition(table: DataFrame) -> str:
+    """A hash of the names, sizes and times of a table's files. No column is read for it."""
+    described = (f"_metadata.file_{fact}" for fact in ("name", "size", "modification_time"))
+    files = table.select(F.xxhash64(*described).alias("file")).distinct()
+    return files.agg(F.format_string("%016x", F.zeroifnull(F.bit_xor("file")))).first()[0]
+
+
 def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What ``operator`` leaves of the rows and texts, in the columns of ``docs``."""
     corpus = Corpus.of(docs, source="source", n_chars="n_chars")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from flowgauge.llm import plans
 from flowgauge.session import build_session
+from flowgauge.storage import scratch_space
 
 JOBS = {
     job.__name__: job
@@ -32,7 +33,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder of the corpus tables")
     parser.add_argument("output", help="new Parquet table for the result")
     options = parser.parse_args(argv)
-    JOBS[options.job](build_session(), options.data_dir).write.parquet(options.output)
+    spark = build_session()
+    with scratch_space(spark):
+        JOBS[options.job](spark, options.data_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from flowgauge import storage
 from flowgauge.llm import plans
 from flowgauge.llm.__main__ import main
 from tests.llm.corpora import in_order, prose, write_corpus
@@ -44,7 +45,8 @@ def test_a_stopped_run_continues_after_its_last_finished_stage(spark, tmp_path,
         def stage(spark, docs, sf_dir):
             calls.append(doc_id)
             if calls == [0, 1]:
-                unfinished = output / "second" / "attempt-stopped"
+                (edition,) = (output / "first").iterdir()
+                unfinished = output / "second" / edition.name / "attempt-stopped"
                 unfinished.mkdir(parents=True)
                 write_corpus(unfinished, ["half written"], [])
                 raise InterruptedError
@@ -61,6 +63,28 @@ def test_a_stopped_run_continues_after_its_last_finished_stage(spark, tmp_path,
     assert calls == [0, 1, 1]
 
 
+def test_stages_of_other_input_are_not_reused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("clean", corpus_pipeline.drop_contaminated)])
+
+    def kept(texts, items):
+        folder = write_corpus(tmp_path, texts, items)
+        result = corpus_pipeline.run(spark, folder, f"{folder}/out")
+        return [row["text"] for row in in_order(result)]
+
+    assert kept(["one", "three"], ["one"]) == ["three"]
+    assert kept(["one", "three", "four"], ["one"]) == ["three", "four"]
+    assert kept(["one", "three", "four"], ["three"]) == ["one", "four"]
+
+
+def test_a_finished_stage_leaves_no_work_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("lines", corpus_pipeline.dedup_lines)])
+    folder, work = write_corpus(tmp_path, ["a\nb\nc"] * 2, []), f"{storage.shared_root(spark)}/*"
+    before = set(storage.glob(spark, work))
+    result = corpus_pipeline.run(spark, folder, f"{folder}/out")
+    assert set(storage.glob(spark, work)) <= before
+    assert [row.doc_id for row in result.collect()] == [0]
+
+
 def test_the_command_line_writes_a_table(spark, tmp_path):
     folder = write_corpus(tmp_path, ["Released under the MIT License."], [])
     main(["document_licenses", folder, str(tmp_path / "out")])
