@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 from dataclasses import replace
+from textwrap import dedent
 from zipfile import ZipFile
 
 import pytest
@@ -222,8 +225,9 @@ def test_each_file_has_its_own_transaction_and_ledger_time(spark, job, logs, dat
     ]
 
 
-def test_a_jdbc_class_that_comes_with_the_job_is_found(spark, job, logs, database, tmp_path):
-    # A made-up vendor whose connections lead to the embedded database.
+@pytest.fixture
+def vendor_jar(spark, tmp_path) -> str:
+    """The JDBC class of a made-up vendor, whose connections lead to an embedded database."""
     source = """public class VendorJdbc extends org.apache.derby.iapi.jdbc.AutoloadedDriver {
         public boolean acceptsURL(String url) { return url.startsWith("jdbc:derby-vendor:"); }
         public java.sql.Connection connect(String url, java.util.Properties login)
@@ -235,8 +239,31 @@ def test_a_jdbc_class_that_comes_with_the_job_is_found(spark, job, logs, databas
     compiler.cook(source)
     with ZipFile(tmp_path / "vendor.jar", "w") as jar:
         jar.writestr("VendorJdbc.class", compiler.getBytecodes()["VendorJdbc"])
-    spark.sql(f"ADD JAR '{tmp_path / 'vendor.jar'}'")
-
+    return str(tmp_path / "vendor.jar")
+
+
+def test_the_command_line_finds_a_jdbc_class_in_a_submitted_jar(vendor_jar, logs, tmp_path):
+    url = f"jdbc:derby-vendor:{tmp_path}/derby;create=true"
+    ingest = ["ingest", write_logs(logs, {"nfcapd.1": log_of(7)}), url, f"{tmp_path}/state"]
+    ingest += ["--sink", "database", "--table", "features", "--driver", "VendorJdbc"]
+    script = f"""
+        from flowgauge import Connection, DatabaseTable, cli
+        from flowgauge.session import build_session
+
+        spark = build_session({{"spark.master": "local[2]", "spark.jars": {vendor_jar!r}}})
+        table = DatabaseTable(spark, Connection({url!r}, {{"driver": "VendorJdbc"}}), "features")
+        table.create()
+        cli.main({ingest!r})
+        assert sorted(row.fBytes for row in table.read().collect()) == [0, 7]
+    """
+    # Jars are submitted when a JVM starts, so this takes a process of its own.
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(map(os.path.abspath, sys.path))}
+    command = [sys.executable, "-c", dedent(script)]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+
+
+def test_a_jdbc_class_that_comes_with_the_job_is_found(spark, job, logs, database, vendor_jar):
+    spark.sql(f"ADD JAR '{vendor_jar}'")
     vendor = Connection(database.url.replace("derby:", "derby-vendor:"), {"driver": "VendorJdbc"})
     DatabaseTable(spark, vendor, "by_vendor").create()
     write_logs(logs, {"nfcapd.1": log_of(7)})
