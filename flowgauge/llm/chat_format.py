@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowgauge.functions.numbers import div
 from flowgauge.llm.chat_template import ChatTemplate, compile_template
-from flowgauge.llm.corpus import Corpus
+from flowgauge.llm.corpus import Corpus, number_copies
 from flowgauge.llm.expressions import or_empty
 from flowgauge.operators import skew
 from flowgauge.storage import write_table
@@ -81,7 +81,7 @@ def format_conversations(
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    banded = _divide_crowded(_in_bands(rows, max_turns), max_turns)
+    banded = _divide_crowded(_in_bands(rows, max_turns))
 
     def render(ordered: Iterator[tuple]) -> Iterator[tuple]:
         for (conv_id, *_), section in groupby(ordered, lambda row: row[:3]):
@@ -159,31 +159,19 @@ def _in_bands(rows: DataFrame, max_turns: int) -> DataFrame:
     return joined.select(*rows.columns, band)
 
 
-def _divide_crowded(banded: DataFrame, max_turns: int) -> DataFrame:
-    """Adds ``section``: a range of rows in a band that tied turn numbers overfill, and else 0.
-
-    No range can part equal rows, so those are counted and travel as numbered bundles.
-    """
+def _divide_crowded(banded: DataFrame) -> DataFrame:
+    """Adds ``section``: a range of rows in a band that tied turn numbers overfill, and else 0."""
     band = F.struct("conv_id", "band")
     crowded = skew.hot_keys(banded, ["conv_id", "band"]).select(band.alias("crowded"))
     undivided = banded.withColumn("section", F.lit(0))
     if crowded.isEmpty():
         return undivided
     crowded, is_crowded = F.broadcast(write_table(crowded)), band == F.col("crowded")
-    bundles = F.sequence(F.lit(0), F.col("count") - 1, F.lit(max_turns))
-    copies = F.sequence(F.lit(1), F.least(F.col("count") - F.col("bundle"), F.lit(max_turns)))
-    # Bundles are small until unpacked, so adaptive execution must not be left to merge the ranges.
-    ranges = int(banded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Spark samples for its ranges, so they are written down once and every reader sees the same.
     divided = write_table(
-        banded.join(crowded, is_crowded, "left_semi")
-        .groupBy(*banded.columns)
-        .count()
-        .withColumn("bundle", F.explode(bundles))
-        .repartitionByRange(ranges, "conv_id", *_turn_order(), "bundle")
-        .withColumn("section", F.spark_partition_id())
-        .withColumn("copy", F.explode(copies))
-        .select(*undivided.columns)
+        number_copies(banded.join(crowded, is_crowded, "left_semi"))
+        .repartitionByRange("conv_id", *_turn_order(), "copy")
+        .select(*banded.columns, F.spark_partition_id().alias("section"))
     )
     return undivided.join(crowded, is_crowded, "left_anti").union(divided)
 

@@ -20,11 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.numbers import MAX_BIGINT, as_column
+from flowgauge.operators.skew import hot_keys
 
 # Identifies a document and puts it in order. Neither column is ever null.
 KEY = ("id", "digest")
 KEY_SCHEMA = "id bigint, digest bigint"
 
+_COPIES_PER_BUNDLE = 256
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -50,6 +53,10 @@ class Corpus:
             F.xxhash64("text", F.isnull("doc_id"), *also).alias("digest"),
         )
 
+    def has_hot_id(self) -> bool:
+        """Whether more rows share an id than one task should get. Only ``doc_id`` is read."""
+        return not hot_keys(self.rows, ["doc_id"]).isEmpty()
+
     def finish(self, rows: DataFrame, **results: Column | str) -> DataFrame:
         """The input columns of ``rows`` under their own names, with ``results`` set or added."""
         pending = {name: as_column(value).alias(name) for name, value in results.items()}
@@ -60,3 +67,22 @@ class Corpus:
             elif name.lower() in pending:
                 columns.append(pending.pop(name.lower()))
         return rows.select(*columns, *pending.values())
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0, so that a shuffle can part them.
+
+    A window would send all copies to one task, and random numbers would change when a task is run
+    again. So equal rows are counted, dealt out as bundles, and only then written out in full.
+    """
+    bundles = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_BUNDLE))
+    copies = F.sequence("bundle", F.least(F.col("bundle") + _COPIES_PER_BUNDLE, "count") - 1)
+    # Bundles are small until unpacked, so adaptive execution must not merge their partitions.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("bundle", F.explode(bundles))
+        .repartition(tasks, *rows.columns, "bundle")
+        .select(*rows.columns, F.explode(copies).alias("copy"))
+    )

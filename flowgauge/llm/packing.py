@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.llm.corpus import KEY, Corpus
+from flowgauge.llm.corpus import KEY, Corpus, number_copies
 from flowgauge.llm.expressions import or_empty
 from flowgauge.llm.tokenizing import Encoder
 from flowgauge.llm.words import chunks
@@ -71,12 +71,13 @@ def pack_documents(
     see :mod:`flowgauge.llm.corpus`. An empty table gives no rows. The result does not depend on how
     the input is partitioned; each shard of about ``shard_bytes`` adds half a sequence of padding.
     """
-    rows = (
-        Corpus.of(documents)
-        .keyed()
-        .select(*KEY, F.col("doc_id").cast("bigint"), "text")
-        .withColumn("size", F.octet_length(or_empty("text")) + 1)
-    )
+    corpus = Corpus.of(documents)
+    rows = corpus.keyed().select(*KEY, F.col("doc_id").cast("bigint"), "text")
+    if corpus.has_hot_id():
+        # With neighbouring digests, the copies of a row stay side by side and can span many shards.
+        apart = F.col("digest").bitwiseXOR(F.col("copy"))
+        rows = number_copies(rows).withColumn("digest", apart).drop("copy")
+    rows = rows.withColumn("size", F.octet_length(or_empty("text")) + 1)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 

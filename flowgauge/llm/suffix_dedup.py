@@ -70,6 +70,9 @@ def remove_repeated_passages(
     corpus = Corpus.of(documents)
     rows = corpus.keyed()
     texts = rows.select("doc_id", "text", *KEY)
+    if corpus.has_hot_id():
+        # The copies of one row have equal suffixes, which no range could part.
+        texts = write_table(texts.distinct())
 
     suffixes = write_table(texts.mapInArrow(array.sample, _SUFFIXES))
     matched = (

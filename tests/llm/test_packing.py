@@ -104,6 +104,17 @@ def test_odd_rows_over_many_shards_whatever_the_partitioning(spark):
     assert len({piece["sequence_id"] >> 32 for piece in pieces}) > 5
 
 
+def test_a_much_repeated_row_spans_many_shards_in_order(spark, tiny_shards):
+    rows = [(1, "first"), *[(2, prose(0, 20))] * 600, (3, "next"), *[(None, None)] * 10]
+    packed = pack_documents(
+        table(spark, DOCUMENTS, rows), plans.tokenizer_file(), plans.PACKING, shard_bytes=8000
+    )
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+    assert [piece.doc_id for piece in pieces if piece.start == 0] == [row[0] for row in rows]
+    assert sum(p.length for p in pieces) == sum(p.doc_tokens for p in pieces if p.start == 0)
+    assert len({piece.sequence_id >> 32 for piece in pieces if piece.doc_id == 2}) > 5
+
+
 def test_the_plan_on_the_corpus(spark, site_tables):
     corpus = in_order(plans.read_table(spark, site_tables, "documents"))
     pieces = in_sequence(plans.packed_pieces(spark, site_tables))

@@ -65,6 +65,13 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     assert (removed[:2], sorted(removed[2:4]), removed[4]) == ([0, 0], [0, 60], 60)
 
 
+def test_every_copy_of_a_much_repeated_row_gets_its_result(spark, tiny_shards):
+    text = prose(1, 60)
+    rows = [(5, text)] * 30 + [(5, prose(2, 60))] + [(None, f"{text} more")] * 30
+    result = in_order(remove_repeated_passages(table(spark, DOCUMENTS, rows)))
+    assert [row["n_removed"] for row in result] == [0] * 31 + [60] * 30
+
+
 def test_the_plan_on_the_corpus(spark, site_tables):
     texts = [row["text"] for row in in_order(plans.read_table(spark, site_tables, "documents"))]
     assert_matches_brute_force(in_order(plans.passage_dedup(spark, site_tables)), texts, 50)
