@@ -9,18 +9,23 @@ WITH lines AS (
     SELECT doc_id, text, unnest(parts) AS line, generate_subscripts(parts, 1) - 1 AS number
     FROM (SELECT DISTINCT doc_id, text, split(coalesce(text, ''), chr(10)) AS parts FROM documents)
 ), filled AS (
-    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS trimmed
+    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS trimmed,
+        len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS size
     FROM lines
     WHERE trimmed <> ''
-), runs AS (
-    SELECT doc_id, text, number, list(trimmed) OVER three AS run, max(number) OVER three AS reach
+), ahead AS (
+    SELECT doc_id, text, number, list(trimmed) OVER three AS members,
+        list(number) OVER three AS numbers, list(size) OVER three AS sizes
     FROM filled
     WINDOW three AS (
         PARTITION BY doc_id, text ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING
     )
+), runs AS (
+    SELECT doc_id, text, number, members[1:width] AS run, numbers[width] AS reach
+    FROM ahead, range(1, 4) AS widths(width)
+    WHERE len(members) >= width AND (width = 3 OR list_sum(sizes[1:width]) >= 50)
 ), later AS (
     FROM runs
-    WHERE len(run) = 3
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id NULLS LAST, number) > 1
 ), marked AS (
     SELECT doc_id, text, number, any_value(line) AS line,

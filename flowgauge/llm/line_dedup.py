@@ -7,6 +7,9 @@ and the match is extended both ways over the neighbouring line hashes.
 
 A run may share only the fingerprint with that earliest position and still repeat elsewhere. Such
 runs are matched against each other in the same way, which makes the result exact.
+
+A line can be a whole paragraph, so a long passage need not fill a window. Every shorter run that
+has enough words is therefore a fingerprint of its own.
 """
 
 from __future__ import annotations
@@ -31,10 +34,11 @@ _PLACE = (*KEY, "position")
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = 3, gram_lines: int = 2
+    documents: DataFrame, min_lines: int = 3, gram_lines: int = 2, min_words: int = 50
 ) -> DataFrame:
-    """Delete every run of ``min_lines`` or more lines that has already occurred.
+    """Delete every long run of whole lines that has already occurred.
 
+    A run is long if it has at least ``min_lines`` lines, or at least ``min_words`` words in fewer.
     The first occurrence stays, whether it is in an earlier document or earlier in the same one.
     Lines are compared without the whitespace at their ends. Blank lines neither count nor break a
     run, and go with the run that surrounds them. ``text`` is replaced, and these columns are added:
@@ -48,14 +52,16 @@ def remove_repeated_lines(
     """
     if not 0 < gram_lines < min_lines:
         raise ValueError("gram_lines must be positive and less than min_lines")
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
     corpus = Corpus.of(documents)
     rows = corpus.keyed()
-    trimmed = F.transform(lines_of("text"), lambda line: F.btrim(line, F.lit(WHITESPACE)))
-    hashes = F.transform(F.filter(trimmed, lambda line: line != ""), lambda line: F.xxhash64(line))
-    winnowed = let(hashes, lambda bound: _winnow(bound, min_lines, gram_lines))
-    fingerprints = write_table(rows.select(*KEY, F.inline(winnowed)))
+    lines = write_table(_hashed_lines(rows, min_words))
+    winnowed = _winnow(F.col("hashes"), min_lines, gram_lines)
+    fingerprints = write_table(lines.select(*KEY, F.inline(winnowed)))
     repeats = (
         _later_runs(fingerprints, min_lines, gram_lines)
+        .union(_later_paragraphs(lines, min_lines, min_words))
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
     )
@@ -72,6 +78,24 @@ def remove_repeated_lines(
     )
 
 
+def _hashed_lines(rows: DataFrame, min_words: int) -> DataFrame:
+    """The ``hashes`` of each document's non-blank lines, and how many ``words`` each has.
+
+    Counting stops at ``min_words``, as any run with such a line is long enough.
+    """
+
+    def count_words(line: Column) -> Column:
+        return F.size(F.split(line, f"[{WHITESPACE}]+", min_words))
+
+    trimmed = F.transform(lines_of("text"), lambda line: F.btrim(line, F.lit(WHITESPACE)))
+    non_blank = F.filter(trimmed, lambda line: line != "")
+    return rows.withColumn("lines", computed_once(non_blank)).select(
+        *KEY,
+        F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+        F.transform("lines", count_words).alias("words"),
+    )
+
+
 def _winnow(hashes: Column, min_lines: int, gram_lines: int) -> Column:
     """Each window's lowest gram, once, with the line hashes on either side, nearest first."""
     reach = min_lines - gram_lines
@@ -126,6 +150,25 @@ def _later_runs(fingerprints: DataFrame, min_lines: int, gram_lines: int) -> Dat
     return matches.union(hidden.select(*KEY, position, position + min_lines))
 
 
+def _later_paragraphs(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Ranges ``start`` to ``end`` of the later runs that have enough words but fill no window."""
+    hashes, words, position = F.col("hashes"), F.col("words"), F.col("position")
+
+    def runs_of(width: int) -> Column:
+        def is_long(at: Column) -> Column:
+            return sum(words[at + shift] for shift in range(width)) >= min_words
+
+        def fingerprint(at: Column) -> Column:
+            members = (hashes[at + shift] for shift in range(width))
+            return record(fingerprint=F.xxhash64(*members), width=width, position=at)
+
+        return F.transform(F.filter(indexes(F.size(hashes) - width + 1), is_long), fingerprint)
+
+    runs = lines.select(*KEY, F.inline(F.concat(*map(runs_of, range(1, min_lines)))))
+    later = _with_earliest(runs, ["fingerprint", "width"])
+    return later.select(*KEY, position.alias("start"), (position + F.col("width")).alias("end"))
+
+
 def _with_earliest(places: DataFrame, keys: list[str], *payload: str) -> DataFrame:
     """Every place but the earliest of its key, with that one as the struct ``earliest``."""
     firsts = (

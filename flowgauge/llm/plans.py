@@ -41,7 +41,7 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that have occurred before."""
+    """Every document without the repeats of runs of lines that reach three lines or 50 words."""
     return remove_repeated_lines(_texts(spark, data_dir))
 
 

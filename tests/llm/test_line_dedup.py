@@ -6,14 +6,36 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from flowgauge.llm import plans
 from flowgauge.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, in_order, later_windows, table
+from tests.llm.corpora import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    in_order,
+    later_windows,
+    prose,
+    table,
+    words_of,
+)
+
+
+def later_lines(lines, min_lines):
+    covered, seen = later_windows(lines, min_lines), set()
+    for own, repeated in zip(lines, covered, strict=True):
+        for width in range(1, min_lines):
+            for start in range(len(own) - width + 1):
+                run = "\n".join(own[start : start + width])
+                if run in seen and len(words_of(run)) >= 50:
+                    repeated.update(range(start, start + width))
+                seen.add(run)
+    return covered
 
 
 def assert_matches_brute_force(rows, texts, min_lines):
     lines = [text.split("\n") for text in texts]
-    for row, own, repeated in zip(rows, lines, later_windows(lines, min_lines), strict=True):
+    for row, own, repeated in zip(rows, lines, later_lines(lines, min_lines), strict=True):
         assert (row["removed_lines"], row["n_removed"]) == (sorted(repeated), len(repeated))
         assert row["text"] == "\n".join(line for at, line in enumerate(own) if at not in repeated)
 
@@ -46,6 +68,28 @@ def test_blank_lines_odd_rows_and_a_very_long_text(spark):
     assert (result[2]["n_lines"], result[2]["removed_lines"]) == (5, [2, 3, 4, 5])
 
 
+def test_passages_of_one_or_two_lines_go_from_fifty_words(spark, tiny_shards):
+    one, short, twice = prose("one", 50), prose("short", 49).replace(" ", " \t"), prose("twice", 70)
+    first, second, lesser = prose("first", 20), prose("second", 30), prose("lesser", 29)
+    cases = {
+        f"title\n{one}\na\n{first}\n{second}\nb": None,
+        f"c\n {one}\r\nd": "c\nd",
+        f"e\n{first}\n\n{second}\nf": "e\nf",
+        f"title\n{one}\ng": "g",
+        f"{twice}\nh\n{twice}": f"{twice}\nh",
+        f"{second}\n{first}": None,
+        f"{short}\ni\n{first}\n{lesser}": None,
+        f"{short}\nj\n{first}\n{lesser}": None,
+        one: "",
+        f"{first}\n{second}": "",
+    }
+    expected = [before if after is None else after for before, after in cases.items()]
+    docs = documents(spark, cases)
+    assert [row["text"] for row in in_order(remove_repeated_lines(docs))] == expected
+    staged = in_order(corpus_pipeline.dedup_lines(spark, docs, ""))
+    assert [row["text"] for row in staged] == [text for text in expected if text]
+
+
 def test_the_plan_on_the_corpus(spark, site_tables):
     texts = [row["text"] for row in in_order(plans.read_table(spark, site_tables, "documents"))]
     assert_matches_brute_force(in_order(plans.line_dedup(spark, site_tables)), texts, 3)
