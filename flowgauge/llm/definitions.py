@@ -78,7 +78,8 @@ WITH pages AS MATERIALIZED (
 ), judged AS (
     SELECT page, line, len(words) AS size,
         count(DISTINCT wording) OVER (PARTITION BY source, normalised)
-            > greatest(4, count(DISTINCT wording) OVER (PARTITION BY source) / 200) AS removed
+            > least(200, greatest(4, count(DISTINCT wording) OVER (PARTITION BY source) / 200))
+            AS removed
     FROM lines
 ), totals AS (
     SELECT page, count(*) - count(DISTINCT line) AS doubled,

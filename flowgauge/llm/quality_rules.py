@@ -30,9 +30,13 @@ class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
     A line is boilerplate if it is in more than ``max_line_documents`` documents of a host and in
-    more than ``max_line_percent`` of them. A document needs ``min_words`` words, of which at most
-    ``max_repeat_percent`` lie in repeated three-word windows. It is depleted if removing its
-    boilerplate leaves fewer than ``min_words``, or takes over ``max_removed_percent`` of them.
+    more than ``max_line_percent`` of them. In more than ``line_documents_ceiling`` documents it is
+    boilerplate whatever its share, so that the limit does not keep growing with the host. Keep the
+    ceiling above the size of a group of near copies, or all of them lose the lines they share.
+
+    A document needs ``min_words`` words, of which at most ``max_repeat_percent`` lie in repeated
+    three-word windows. It is depleted if removing its boilerplate leaves fewer than ``min_words``,
+    or takes over ``max_removed_percent`` of them.
     """
 
     max_line_documents: int = 4
@@ -40,6 +44,7 @@ class QualityLimits:
     max_removed_percent: float = 50
     min_words: int = 50
     max_repeat_percent: float = 50
+    line_documents_ceiling: int = 200
 
 
 DEFAULT_LIMITS = QualityLimits()
@@ -100,14 +105,16 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
     )
     pages = F.count_distinct("page")
     hosts = lines.groupBy("host").agg(pages.alias("host_pages"), F.count("*").alias("host_lines"))
+    over_ceiling = F.col("pages") > limits.line_documents_ceiling
+    over_share = 100 * F.col("pages") > limits.max_line_percent * F.col("host_pages")
     recurring = (
         lines.groupBy("host", "line")
         .agg(pages.alias("pages"), F.count("*").alias("uses"))
-        .where(F.col("pages") > limits.max_line_documents)
+        .where((F.col("pages") > limits.max_line_documents) | over_ceiling)
     )
     frequent = write_table(
         salted_join(recurring, hosts, ["host"], ["line"], row_count="host_lines")
-        .where(100 * F.col("pages") > limits.max_line_percent * F.col("host_pages"))
+        .where(over_share | over_ceiling)
         .select("host", "line", "uses")
     )
     found = F.collect_set(F.struct("number", "words"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 
-from flowgauge.llm import plans
+from flowgauge.llm import definitions, plans
 from flowgauge.llm.quality_rules import STATISTICS, QualityLimits, apply_quality_rules
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, in_order, prose, table, words_of
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, in_order, prose, table, words_of, write_corpus
 
 PAGES = DOCUMENTS.append(pa.field("source", pa.string()))
 
@@ -61,6 +62,19 @@ def test_lines_go_per_host_and_depleted_documents_are_rejected(spark, tiny_shard
     assert (by_id[3]["text"], by_id[3]["n_removed_words"]) == (prose(3, 50).upper(), 4)
 
 
+def test_a_line_over_the_ceiling_goes_whatever_its_share(spark, tmp_path):
+    footers = ["\nover the ceiling"] * 201 + ["\nat the ceiling"] * 200 + [""] * 40_000
+    folder = write_corpus(tmp_path, [f"{at}{footer}" for at, footer in enumerate(footers)], [])
+    # All numbers are alike, so every page also loses its first line.
+    expected = [2] * 201 + [1] * 40_200
+    rows = in_order(plans.quality_verdicts(spark, folder))
+    assert [row["n_removed_lines"] for row in rows] == expected
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        defined = pa.table(database.sql(definitions.QUALITY_VERDICTS_SQL)).sort_by("doc_id")
+    assert defined["n_removed_lines"].to_pylist() == expected
+
+
 def test_the_plan_on_the_corpus(spark, site_tables):
     texts = [row["text"] for row in in_order(plans.read_table(spark, site_tables, "documents"))]
     rows = in_order(plans.quality_verdicts(spark, site_tables))
