@@ -33,6 +33,7 @@ _LIST_SEPARATOR = r"(?i)\A(?:[,;] ?|,? (?:/|or|and|oder|und|ou|et|o|y) )\z"
 class Generator:
     """Proposes the matches of ``pattern`` in texts that hold a match of the cheaper ``trigger``.
 
+    The trigger only saves time: every text that matches ``pattern`` must match it too.
     ``check`` is the strict format or checksum of the kind, and ``cues`` are words that announce it.
     """
 
@@ -106,7 +107,7 @@ _is_grouped_like_a_card = _looks_like(r"[3-6]\d{3}([ .-]?)\d++(?:\1\d++)*+")
 PROPOSERS = (
     Generator(
         "masked_email",
-        r"[\[({ ](?:(?i:at)[\])}]|(?i:dot)[\])} ]|@ )",
+        r"[\[({ ](?:(?i:at)[\])} ]|@ )",
         r"(?i)(?<![\w.+-])[\w.+-]{1,64}+(?: ?[\[({]at[\])}] ?| at | @ )[a-z\d-]{1,63}+"
         r"(?:(?: ?[\[({]dot[\])}] ?| dot |\.)[a-z\d-]{1,63}+){1,4}",
         _looks_like(r"(?i).*(?:[\[({]at[\])}]| @ ).*|.* dot (?:com|org|net|edu|gov|[a-z]{2})"),
@@ -150,7 +151,7 @@ PROPOSERS = (
         _looks_like(r"(?!000|666)\d{3}-(?!00)\d\d-(?!0000)\d{4}"),
         "ssn|social security|taxpayer",
     ),
-    Generator("secret", r"\d", r"(?<![\w/+-])[\w/+-]{16,}+", _is_vendor_key, _SECRET_CUES),
+    Generator("secret", r"[\w/+-]{16}", r"(?<![\w/+-])[\w/+-]{16,}+", _is_vendor_key, _SECRET_CUES),
     Generator(
         "secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"'=:,;]{6,}+""", _is_vendor_key, _SECRET_CUES
     ),

@@ -22,6 +22,7 @@ _ALPHABETS = {
     "n": "23456789",
     "l": string.ascii_lowercase,
     "u": string.ascii_uppercase,
+    "m": string.ascii_letters,
     "h": "0123456789abcdef",
     "k": string.ascii_uppercase + "234567",
     "a": string.ascii_letters + string.digits,
@@ -48,7 +49,7 @@ _FAMILIES = (
             "<l3-9> @ <l4-9>.de",
             "<u1><l3-9> AT <l4-9> DOT edu",
         ),
-        (),
+        ("<l3-9> at <l4-9>.com", "<l3-7>.<l3-9> at <l4-9>.org"),
         ("Email: ", "write to ", "contact "),
     ),
     _Family(
@@ -105,6 +106,9 @@ _FAMILIES = (
             "AKIA<k15><n1>",
             "ghp_<a35><d1>",
             "sk-<a24-47><d1>",
+            "AKIA<u16>",
+            "ghp_<m36>",
+            "sk-<m25-48>",
             "eyJ<a16-33>.eyJ<a16-80>.<a24-43>",
             "-----BEGIN PRIVATE KEY-----\n<a64>\n<a8-60>=\n-----END PRIVATE KEY-----",
             "<l4-8>://<l3-8>:«<l4-9><d2>»@<l2-8>/<l3-8>",
