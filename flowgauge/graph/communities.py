@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowgauge.functions.numbers import total
 from flowgauge.functions.rows import either
 from flowgauge.graph.adjacency import Adjacency, adjacency, both_ways, undirected_links
+from flowgauge.graph.blocks import settle_in_blocks
 from flowgauge.graph.contraction import (
     Merge,
     collapse,
@@ -19,12 +20,10 @@ from flowgauge.graph.contraction import (
     name_groups,
     save_links,
 )
+from flowgauge.graph.sweeps import MOVING_SHARE
 from flowgauge.operators.skew import salted_join
 from flowgauge.storage import write_table_with
 
-# Were all nodes to move at once, neighbours would swap communities for ever.
-_MOVING_SHARE = 0.8
-
 
 class _Level(NamedTuple):
     """A graph whose nodes are communities; a node's ``volume`` is its hosts' summed degree."""
@@ -84,31 +83,40 @@ def _describe(members: DataFrame, level: _Level) -> DataFrame:
 def _move_nodes(level: _Level, all_volume: int, tolerance: float) -> DataFrame:
     """Each node with the ``leader`` of a community that it has no reason to leave.
 
+    The nodes settle in blocks. A hub's edges fit into no block, so if there is one, sweeps over
+    the whole graph finish the work.
+
     Moves made side by side can add up to a loss. Such a sweep is taken back and tried with fewer
     nodes. The keenest node always moves, and alone it must gain, so the sweeps come to an end.
     """
     heaviest = level.node_count
+    members, hubs = settle_in_blocks(level.nodes, heaviest, level.links, all_volume, tolerance)
+    if not hubs:
+        return members
     targets = level.nodes.withColumnRenamed("node", "dst")
     edges = salted_join(both_ways(level.links), targets, ["dst"], ["src"], heaviest=heaviest)
     with adjacency(edges, heaviest) as graph:
-        alone = level.nodes.withColumns({"leader": F.col("node"), "leader_volume": F.col("volume")})
-        current, share, seeds = _weigh_moves(graph, alone, all_volume), _MOVING_SHARE, count()
+        current = _weigh_moves(graph, _offers(members, heaviest), all_volume)
+        share, seeds = MOVING_SHARE, count()
         while current.best_gain > tolerance:
             draw = F.pmod(F.xxhash64(F.lit(next(seeds)), "node"), F.lit(2**53)) / 2**53
             moves = (draw < share) | (F.col("node") == current.keenest)
             members = current.nodes.select(
                 "node", "volume", either(moves, "best", "leader").alias("leader")
             )
-            communities = members.groupBy("leader").agg(F.sum("volume").alias("leader_volume"))
-            offers = salted_join(members, communities, ["leader"], ["node"], heaviest=heaviest)
-            moved = _weigh_moves(graph, offers, all_volume)
+            moved = _weigh_moves(graph, _offers(members, heaviest), all_volume)
             if moved.modularity > current.modularity + tolerance / 2:
-                current, share = moved, min(2 * share, _MOVING_SHARE)
+                current, share = moved, min(2 * share, MOVING_SHARE)
             else:
                 share /= 2
     return current.nodes.select("node", "volume", "leader")
 
 
+def _offers(members: DataFrame, heaviest: int) -> DataFrame:
+    communities = members.groupBy("leader").agg(F.sum("volume").alias("leader_volume"))
+    return salted_join(members, communities, ["leader"], ["node"], heaviest=heaviest)
+
+
 def _weigh_moves(graph: Adjacency, offers: DataFrame, all_volume: int) -> _Choices:
     """Weigh, for every node, its own community against those of its neighbours."""
     heard = graph.send(offers.drop("volume")).select(

@@ -6,12 +6,15 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from flowgauge.graph import communities
 from flowgauge.graph.adjacency import undirected_links
 from flowgauge.graph.communities import host_communities
 from flowgauge.graph.components import connected_components
+from flowgauge.graph.contraction import save_links
 from flowgauge.graph.cores import host_core_numbers
 from flowgauge.graph.pagerank import host_pagerank
 from flowgauge.graph.reach import lateral_movement_reach
@@ -107,6 +110,61 @@ def test_no_further_sweep_would_raise_modularity(spark, monkeypatch):
     assert modularity(final) == pytest.approx(reached)
 
 
+def loose_groups(size: int) -> list[tuple[str, str]]:
+    """Links among ten groups of hosts, so weakly knit that they take many sweeps to settle."""
+    chance = random.Random(2)
+    possible = combinations([f"h{n:03}" for n in range(size)], 2)
+    return [(a, b) for a, b in possible if size * chance.random() < 2 + 15 * (a[-1] == b[-1])]
+
+
+def first_level(spark, pairs) -> dict[str, str]:
+    """Each host's leader once the hosts have stopped moving."""
+    degrees = Counter(host for pair in pairs for host in pair)
+    nodes = spark.createDataFrame(pa.table({"node": [*degrees], "volume": [*degrees.values()]}))
+    links, _ = save_links(undirected_links(graph(spark, pairs)).withColumn("weight", F.lit(1)))
+    level = communities._Level(nodes, len(degrees), links)
+    return dict(rows_of(communities._move_nodes(level, 2 * len(pairs), 1e-9).drop("volume")))
+
+
+def test_many_sweeps_take_few_spark_jobs(spark):
+    def next_job_id() -> int:
+        context = spark.sparkContext
+        context.setJobGroup("marker", "find the next job id")
+        spark.range(1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return max(context.statusTracker().getJobIdsForGroup("marker"))
+
+    start = next_job_id()
+    first_level(spark, loose_groups(400))
+    assert 0 < next_job_id() - start < 50
+
+
+def test_sweeps_in_one_block_equal_sweeps_over_the_whole_graph(spark, monkeypatch):
+    def leave_all_alone(nodes, node_count, *_):
+        return nodes.withColumn("leader", F.col("node")), node_count
+
+    pairs = loose_groups(80)
+    in_one_block = first_level(spark, pairs)
+    monkeypatch.setattr(communities, "settle_in_blocks", leave_all_alone)
+    assert in_one_block == first_level(spark, pairs)
+
+
+@pytest.mark.parametrize("hubs", [[], ["gateway", "resolver"]])
+def test_no_host_of_a_graph_in_many_blocks_would_gain_by_moving(spark, monkeypatch, hubs):
+    monkeypatch.setattr("flowgauge.graph.blocks.EDGES_PER_BLOCK", 50)
+    pairs = [*loose_groups(60), ("x", "y"), *product(hubs, (f"h{n:03}" for n in range(5, 65)))]
+    leaders = first_level(spark, pairs)
+
+    def modularity(community):
+        volumes = Counter(community[host] for pair in pairs for host in pair)
+        inside = sum(community[a] == community[b] for a, b in pairs) / len(pairs)
+        return inside - sum((volume / 2 / len(pairs)) ** 2 for volume in volumes.values())
+
+    assert set(leaders) == {host for pair in pairs for host in pair}
+    moves = product(leaders, set(leaders.values()))
+    assert max(modularity(leaders | {host: to}) for host, to in moves) < modularity(leaders) + 1e-9
+
+
 def test_one_pagerank_iteration_shares_out_the_score_of_a_sink(spark):
     ranked = host_pagerank(graph(spark, [("a", "b"), ("a", "b"), ("b", "b")]), iterations=1)
     assert rows_of(ranked) == [
