@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -41,32 +41,33 @@ class UpsertTable:
     key: Sequence[str]
     time_column: str
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the current rows of their keys."""
-        typed = (F.col(name).cast(kind) for name, kind in self.schema.items())
-        with storage.cached(rows.select(*typed)) as changes:
-            parts = self._parts(self._rows_by_hour(changes), batch_id)
-            crowded = (folders for folders in parts if len(folders) >= MAX_PARTS)
-            base = self._newest(self._scan(crowded))
-            # Whether a base is written before or after the changes, no reader misses a row.
-            labelled = self._as_part(changes, batch_id, f"{batch_id}-changes").union(
-                self._as_part(base, batch_id - 1, f"{batch_id}-base")
-            )
-            folders = ["hour", "part"]
-            laid_out = labelled.hint("rebalance", *folders)
-            overwrite_partitions(laid_out, self.path, "parquet", folders)
+    def upsert(self, rows: DataFrame, batch_id: int, hours: Iterable[int] | None = None) -> None:
+        """Make ``rows`` the current rows of their keys.
+
+        Naming ``hours`` that cover the rows saves caching them and a pass to find their hours.
+        """
+        typed = rows.select(*(F.col(name).cast(kind) for name, kind in self.schema.items()))
+        if hours is None:
+            with storage.cached(typed) as changes:
+                self._write(changes, batch_id, self.rows_by_hour(changes))
+        else:
+            self._write(typed, batch_id, hours)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The newest version of each key, among the versions that meet ``where``."""
         return self._newest(self.versions() if where is None else self.versions().where(where))
 
-    def read_before(self, batch_id: int, touched: DataFrame) -> DataFrame:
+    def read_before(
+        self, batch_id: int, touched: DataFrame, hours: Mapping[int, int] | None = None
+    ) -> DataFrame:
         """The rows as a batch found them, even if it has already written once.
 
         ``touched`` has ``time_column`` and any other key columns. Only its hours are listed and
-        read, and only the versions that match one of its rows are shuffled.
+        read, and only the versions that match one of its rows are shuffled. A caller that has
+        :meth:`rows_by_hour` of ``touched``, or of a superset, saves a pass by giving ``hours``.
         """
-        hours = self._rows_by_hour(touched)
+        if hours is None:
+            hours = self.rows_by_hour(touched)
         if sum(hours.values()) <= skew.MAX_BROADCAST_ROWS:
             touched = F.broadcast(touched)
         versions = self._scan(self._parts(hours, batch_id))
@@ -81,12 +82,25 @@ class UpsertTable:
         folders = storage.glob(self.spark, f"{storage.literal_path(self.path)}/hour=*/part=*")
         return sorted(set(folders).difference(*self._parts(["*"])))
 
+    def rows_by_hour(self, rows: DataFrame) -> dict[int, int]:
+        """How many of ``rows`` fall into each hour of ``time_column``."""
+        return dict(rows.groupBy(self._hour()).count().collect())
+
     def _hour(self) -> Column:
         start = clock.floor_to(clock.micros(self.time_column), clock.HOUR)
         return div(start, clock.HOUR).alias("hour")
 
-    def _rows_by_hour(self, rows: DataFrame) -> dict[int, int]:
-        return dict(rows.groupBy(self._hour()).count().collect())
+    def _write(self, changes: DataFrame, batch_id: int, hours: Iterable[int]) -> None:
+        parts = self._parts(hours, batch_id)
+        crowded = (folders for folders in parts if len(folders) >= MAX_PARTS)
+        base = self._newest(self._scan(crowded))
+        # Whether a base is written before or after the changes, no reader misses a row.
+        labelled = self._as_part(changes, batch_id, f"{batch_id}-changes").union(
+            self._as_part(base, batch_id - 1, f"{batch_id}-base")
+        )
+        folders = ["hour", "part"]
+        laid_out = labelled.hint("rebalance", *folders)
+        overwrite_partitions(laid_out, self.path, "parquet", folders)
 
     def _as_part(self, rows: DataFrame, batch_id: int, part: str) -> DataFrame:
         version = F.lit(batch_id).cast("bigint").alias("batch_id")

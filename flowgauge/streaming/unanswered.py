@@ -64,18 +64,22 @@ class LiveUnansweredFlows(LiveJob):
         """Store new flows that have no answer yet, and mark the waiting ones that got theirs.
 
         Only the batch's own slots and those next to them can matter, so no others are looked at.
+        The batch is read once, and the hours of those slots are found once for both tables.
         """
         start, delay = clock.micros("start_ts"), self.max_delay_seconds * clock.SECOND
         around = (clock.as_timestamp(clock.micros("slot_start") + n * delay) for n in (-1, 0, 1))
-        with cached(_summarise_slots(self._in_slots(batch))) as arrived:
+        with cached(batch), cached(_summarise_slots(self._in_slots(batch))) as arrived:
             near = arrived.select("pair_hash", F.explode(F.array(*around)).alias("slot_start"))
-            waiting = self.table.read_before(batch_id, near).where(~F.col("answered"))
+            hours = self.slots.rows_by_hour(near)
             slots, heaviest = checkpoint_with(
-                _add_up(self.slots.read_before(batch_id, near), arrived),
+                _add_up(self.slots.read_before(batch_id, near, hours), arrived),
                 F.zeroifnull(F.max("rows")),
             )
-            self.slots.upsert(slots.where("changed"), batch_id)
+            self.slots.upsert(slots.where("changed"), batch_id, hours)
 
+            # A flow can be waiting only in a slot that an earlier batch has stored.
+            revisited = slots.where("was_stored").select(*_PLACE)
+            waiting = self.table.read_before(batch_id, revisited, hours).where(~F.col("answered"))
             flows = self._in_slots(
                 batch.distinct()
                 .withColumn("was_waiting", F.lit(False))
@@ -88,7 +92,8 @@ class LiveUnansweredFlows(LiveJob):
             nearby = F.coalesce((before >= start - delay) | (after <= start + delay), F.lit(False))
             in_own_slot = F.isnull("rows")
             judged = checked.withColumn("answered", in_own_slot | nearby)
-            self.table.upsert(judged.where(F.col("answered") == F.col("was_waiting")), batch_id)
+            changes = judged.where(F.col("answered") == F.col("was_waiting"))
+            self.table.upsert(changes, batch_id, hours)
 
     def read(self) -> DataFrame:
         return self.table.read().where(~F.col("answered")).select(*_TCP_FLOW)
@@ -112,7 +117,7 @@ def _summarise_slots(flows: DataFrame) -> DataFrame:
 
 
 def _add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each slot's summary so far, and whether the batch has ``changed`` it."""
+    """Each slot's summary so far, whether it ``was_stored``, and if the batch ``changed`` it."""
     return (
         stored.withColumn("changed", F.lit(False))
         .unionByName(arrived.withColumn("changed", F.lit(True)))
@@ -121,6 +126,7 @@ def _add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             *(F.min(name).alias(name) for name in ("low_first", "high_first", "min_id")),
             *(F.max(name).alias(name) for name in ("low_last", "high_last", "max_id", "changed")),
             F.sum("rows").alias("rows"),
+            F.bool_or(~F.col("changed")).alias("was_stored"),
         )
     )
 

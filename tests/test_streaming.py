@@ -8,8 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from flowgauge import cli
+from flowgauge.functions.rows import computed_once
 from flowgauge.plans.definitions import definition
 from flowgauge.sinks import upsert_table
 from flowgauge.sinks.upsert_table import UpsertTable
@@ -90,6 +92,38 @@ def test_a_late_reply_clears_a_flow_but_no_flow_answers_itself(spark, deliver, t
     assert rows_of(job.read().select("record_id")) == [(2,)]
 
 
+def test_matching_reads_a_batch_once_and_finds_its_hours_once(spark, tmp_path, monkeypatch):
+    job = LiveUnansweredFlows(spark, str(tmp_path / "job"))
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: reads.add(1) or value)
+    batch = job.updates(records(spark, [flow(at=60 * n) for n in range(5)]))
+    collect, fetched = type(batch).collect, []
+
+    def noting(frame):
+        fetched.append(frame.columns)
+        return collect(frame)
+
+    monkeypatch.setattr(type(batch), "collect", noting)
+    job.write_batch(batch.withColumn("src_ip", computed_once(counted("src_ip"))), 0)
+    assert (reads.value, fetched) == (5, [["hour", "count"]])
+    assert job.read().count() == 5
+
+
+def test_matching_across_an_hour_with_nulls_repeats_and_compaction(
+    spark, deliver, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(upsert_table, "MAX_PARTS", 1)
+    job = LiveUnansweredFlows(spark, str(tmp_path / "job"))
+    columns = ("start_ts", "protocol", "src_ip", "src_port", "dst_ip", "dst_port")
+    odd = [flow(at=300, record_id=9) | {name: None} for name in columns]
+    odd += [flow(at=at, record_id=2) for at in (100, 100, 101)]
+    deliver(job, [flow(at=-1, record_id=1), *odd])
+    assert rows_of(job.read().select("record_id")) == [(1,), (2,), (2,)]
+    deliver(job, [flow(OUTER, INNER, 4, src_port="443", dst_port="40000", record_id=3), *odd])
+    assert rows_of(job.read().select("record_id")) == [(2,), (2,)]
+    assert len(job.table.superseded()) == 2
+
+
 @pytest.mark.parametrize("kind", [LiveHostRates, LiveDistinctTraffic])
 def test_no_record_is_too_late(spark, deliver, tmp_path, kind):
     job = kind(spark, str(tmp_path / "job"))
