stream_unanswered_flows: save one shuffle of every batch

Symptom: Each batch's flows were shuffled to drop repeats, then shuffled again for the join.
Evidence: On 214,063 records the three de-duplication shuffles moved 151,949 rows, though the result table already reads repeats as one row.
Fix: Drop repeats before the join only when a time slot is hot, where copies of one record would otherwise land in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1615 -> 1161 s, shuffle 7.25 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 8.71 -> 5.36 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5244 -> 3909 s, shuffle 43.34 -> 35.01 GB, spill 0.00 -> 0.00 GB, read 52.03 -> 32.01 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1925 -> 1340 s, shuffle 10.32 -> 9.01 GB, spill 0.00 -> 0.00 GB, read 11.65 -> 6.49 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge.functions import clock
+from flowgauge.operators import skew
 from flowgauge.operators.connections import ENDPOINT_PAIR, with_endpoint_pair
-from flowgauge.operators.skew import salted_join
 from flowgauge.sinks.upsert_table import UpsertTable
 from flowgauge.storage import cached, checkpoint_with
 from flowgauge.streaming.runner import LiveJob
@@ -80,12 +80,15 @@ class LiveUnansweredFlows(LiveJob):
             # A flow can be waiting only in a slot that an earlier batch has stored.
             revisited = slots.where("was_stored").select(*_PLACE)
             waiting = self.table.read_before(batch_id, revisited, hours).where(~F.col("answered"))
+            # The table reads repeats as one row. Dropping them here is worth a shuffle only if a
+            # slot is hot, because salting cannot spread the copies of one record.
+            new = batch.distinct() if heaviest > skew.ROWS_PER_SHARD else batch
             flows = self._in_slots(
-                batch.distinct()
-                .withColumn("was_waiting", F.lit(False))
-                .unionByName(waiting.select(*_TCP_FLOW, F.lit(True).alias("was_waiting")))
+                new.withColumn("was_waiting", F.lit(False)).unionByName(
+                    waiting.select(*_TCP_FLOW, F.lit(True).alias("was_waiting"))
+                )
             )
-            checked = salted_join(
+            checked = skew.salted_join(
                 flows, _one_sided(slots), _SLOT_KEY, ["record_id"], "rows", "left", heaviest
             )
             before, after = F.col("reply_before"), F.col("reply_after")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowgauge import cli
 from flowgauge.functions.rows import computed_once
+from flowgauge.operators import skew
 from flowgauge.plans.definitions import definition
 from flowgauge.sinks import upsert_table
 from flowgauge.sinks.upsert_table import UpsertTable
@@ -124,6 +125,19 @@ def test_matching_across_an_hour_with_nulls_repeats_and_compaction(
     assert len(job.table.superseded()) == 2
 
 
+@pytest.mark.parametrize(("rows_per_shard", "versions"), [(3, 6), (2, 2)])
+def test_repeats_count_once_and_are_dropped_early_only_if_a_slot_is_hot(
+    spark, tmp_path, monkeypatch, rows_per_shard, versions
+):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", rows_per_shard)
+    job = LiveUnansweredFlows(spark, str(tmp_path / "job"))
+    rows = [flow(record_id=1), flow(at=60, record_id=None)]
+    rows += [flow(src_ip=None, record_id=2), flow(start_ts=None, record_id=3)]
+    job.write_batch(job.updates(records(spark, rows * 3)), 0)
+    assert [row.record_id for row in job.read().orderBy("start_ts").collect()] == [1, None]
+    assert job.table.versions().count() == versions
+
+
 @pytest.mark.parametrize("kind", [LiveHostRates, LiveDistinctTraffic])
 def test_no_record_is_too_late(spark, deliver, tmp_path, kind):
     job = kind(spark, str(tmp_path / "job"))
