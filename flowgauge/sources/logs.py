@@ -92,7 +92,7 @@ class LogFolder:
 
     def _bundle(self, files: DataFrame, max_files: int) -> Iterator[list[str]]:
         sizes, bundle, used = self._sizes(), [], 0
-        for name in filter(sizes.__contains__, names_in(files)):
+        for name in filter(sizes.__contains__, names_in(files, from_listing=True)):
             if bundle and (len(bundle) == max_files or used + sizes[name] > self.bytes_per_group):
                 yield bundle
                 bundle, used = [], 0
@@ -136,6 +136,15 @@ class LogTable:
                     yield LogGroup(filenames, staged.where(wanted).drop("bucket"))
 
 
-def names_in(files: DataFrame) -> Iterator[str]:
-    """The values of ``filename`` in ascending order, fetched a partition at a time."""
-    return (row.filename for row in files.select("filename").orderBy("filename").toLocalIterator())
+def names_in(files: DataFrame, from_listing: bool = False) -> Iterator[str]:
+    """The values of ``filename`` in ascending order, fetched a partition at a time.
+
+    Spark computes the names twice to sort them, first for a sample. Names ``from_listing`` of a
+    folder, which the driver holds whole anyway, are fetched in one pass and sorted there instead.
+    """
+    names = files.select("filename")
+    if from_listing:
+        rows = sorted(names.collect(), key=lambda row: (row.filename is not None, row.filename))
+    else:
+        rows = names.orderBy("filename").toLocalIterator()
+    return (row.filename for row in rows)

@@ -31,6 +31,8 @@ from flowgauge import (
 from flowgauge.functions.rows import computed_once
 from flowgauge.plans.ledger import ledger_append
 from flowgauge.sinks.database import embedded_database
+from flowgauge.sources.logs import names_in
+from flowgauge.storage import filename_frame
 from flowgauge.streaming.logs import watch_logs
 from tests.awkward import LOG_NAMES
 from tests.building import INNER, line, table, write_logs
@@ -59,6 +61,11 @@ def committed_names(job: IngestJob) -> list[str]:
     return sorted(row.filename for row in job.ledger.recorded().collect())
 
 
+def counting_names(files, reads):
+    counted = F.udf(lambda name: reads.add(1) or name)
+    return files.select(computed_once(counted("filename")).alias("filename"))
+
+
 @pytest.fixture(scope="module")
 def database(spark, tmp_path_factory):
     return embedded_database(spark, str(tmp_path_factory.mktemp("database") / "derby"))
@@ -307,6 +314,21 @@ def test_groups_of_a_folder_are_bounded_by_bytes(job, logs):
     assert [len(group.filenames) for group in groups] == [1, 2, 1]
 
 
+def test_grouping_a_folder_computes_the_names_once(spark, job, logs):
+    write_logs(logs, {f"nfcapd.{n}": [] for n in range(3)})
+    reads = spark.sparkContext.accumulator(0)
+    wanted = filename_frame(spark, ["nfcapd.2", None, "nfcapd.gone", "nfcapd.0", "nfcapd.2"])
+    groups = job.logs.groups(counting_names(wanted, reads), 2, lambda lines: lines)
+    assert [group.filenames for group in groups] == [["nfcapd.0", "nfcapd.2"], ["nfcapd.2"]]
+    assert reads.value == 5
+
+
+@pytest.mark.parametrize("names", [[], [*ODD_NAMES, None, "", "Z", "\U0001f600", "\uff5e"] * 2])
+def test_names_from_a_listing_come_in_the_order_that_spark_gives(spark, names):
+    files = filename_frame(spark, names)
+    assert list(names_in(files, from_listing=True)) == list(names_in(files))
+
+
 def test_a_watch_takes_empty_logs_and_those_that_arrive_meanwhile(spark, job, logs, tmp_path):
     class DeliveringLedger(Ledger):
         def record(self, filenames, elapsed_s):
