@@ -17,7 +17,7 @@ from flowgauge.models.vectors import Moments, fit_scaling, training_rows
 from flowgauge.operators.bookkeeping import uncommitted_files
 from flowgauge.sinks import OnStored, ignore
 from flowgauge.sinks.parquet_table import ParquetTable
-from flowgauge.sources.logs import names_in
+from flowgauge.sources.logs import LogFolder, names_in
 from flowgauge.streaming.runner import POLL_SECONDS, run_stream
 
 SCORES = {**schemas.FEATURE_KEY, "score": "double", "is_alert": "boolean"}
@@ -38,7 +38,8 @@ def watch_logs(job: IngestJob, checkpoint: str, keep_polling: bool = False) -> N
 
     def announce() -> bool:
         filenames = ()
-        for filenames in batched(names_in(job.pending()), job.files_per_commit):
+        pending = names_in(job.pending(), from_listing=isinstance(job.logs, LogFolder))
+        for filenames in batched(pending, job.files_per_commit):
             storage.append_file(job.spark, announced, pa.table({"filename": filenames}))
         return bool(filenames)
 

@@ -343,6 +343,17 @@ def test_a_watch_takes_empty_logs_and_those_that_arrive_meanwhile(spark, job, lo
     assert sent_bytes(job.results) == [("nfcapd.1", 1), ("nfcapd.12:05", 2)]
 
 
+def test_a_watch_computes_the_pending_names_once(spark, job, logs, tmp_path, monkeypatch):
+    write_logs(logs, {"nfcapd.2": log_of(2, 2), "nfcapd.1": []})
+    reads = spark.sparkContext.accumulator(0)
+    listings = iter([counting_names(job.pending(), reads), filename_frame(spark, [])])
+    monkeypatch.setattr(IngestJob, "pending", lambda _: next(listings))
+    watch_logs(job, str(tmp_path / "state"))
+    assert committed_names(job) == ["nfcapd.1", "nfcapd.2"]
+    assert sent_bytes(job.results) == [("nfcapd.2", 4)]
+    assert reads.value == 2
+
+
 def test_a_table_name_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError, match="table name"):
         DatabaseTable(spark, database, "features; DROP TABLE features")
